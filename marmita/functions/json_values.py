@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
 
 from marmita.functions.columns import ColumnOrName, evaluate_once, first_label, quoted
 from marmita.functions.numbers import finite
@@ -56,6 +56,11 @@ def object_with(keys: Iterable[str]) -> str:
     return "struct<" + ",".join(f"{quoted(key)}:variant" for key in keys) + ">"
 
 
+def only(fields: Fields, *keys: str) -> Fields:
+    """Some of the declared fields, for a job that needs no others."""
+    return {key: fields[key] for key in keys}
+
+
 def typed(value: Column, data_type: str) -> Column:
     """A VARIANT as string, bigint, double, boolean or array<bigint>; null if it is anything else."""
     found = F.schema_of_variant(value)

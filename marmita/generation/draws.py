@@ -9,29 +9,24 @@ import hashlib
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from marmita.functions.columns import ColumnOrName
-
 
 @dataclass(frozen=True)
 class Draws:
-    """One random number for each value of the ``key`` column. Other purposes give independent numbers."""
+    """One random number for each value of ``key``. The key and the draws are SQL expressions."""
 
     seed: int
     purpose: str
-    key: ColumnOrName
+    key: str
 
     def __getitem__(self, part: str | int) -> Self:
         """Independent draws for one part of this purpose."""
         return replace(self, purpose=f"{self.purpose}/{part}")
 
-    def bits(self) -> Column:
+    def bits(self) -> str:
         """64 random bits. The hash is one-to-one on BIGINT keys, so distinct ones never share them."""
         digest = hashlib.blake2b(f"{self.seed}:{self.purpose}".encode(), digest_size=8).digest()
-        return F.xxhash64(F.lit(int.from_bytes(digest, signed=True)), self.key)
+        return f"xxhash64({int.from_bytes(digest, signed=True)}L, {self.key})"
 
-    def below(self, bound: int) -> Column:
-        """A uniform integer from 0 up to, but not including, ``bound``."""
-        return F.pmod(self.bits(), F.lit(bound))
+    def below(self, bound: int | str) -> str:
+        """A uniform BIGINT from 0 up to, but not including, ``bound``."""
+        return f"pmod({self.bits()}, {bound})"

@@ -10,6 +10,8 @@ from marmita.functions import tax_ids
 from marmita.generation import specs
 from marmita.generation.draws import Draws
 
+# Source systems land a whole array of ids with each row. USER_ID is for tables that want just one.
+USER_ID = specs.integer(low=1, high=49_999)
 USER_IDS = specs.integer_array(size=100, low=1, high=49_999)
 CPF = specs.tax_id(tax_ids.CPF)
 CNPJ = specs.tax_id(tax_ids.CNPJ)
@@ -28,7 +30,7 @@ def stamp_batch(rows: DataFrame, batch_time: datetime) -> DataFrame:
 def assign(rows: DataFrame, key: str, seed: int, /, **columns: specs.Spec) -> DataFrame:
     """Add or replace columns with values drawn for each ``key``."""
     draws = Draws(seed, "enrichment", key)
-    return rows.withColumns({name: spec(draws[name]) for name, spec in columns.items()})
+    return rows.withColumns({name: F.expr(spec(draws[name])) for name, spec in columns.items()})
 
 
 def enrich(

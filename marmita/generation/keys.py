@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marmita.generation.draws import Draws
 from marmita.generation.specs import Spec
@@ -25,7 +26,7 @@ def zip_keys(
     tables = (rows.drop(column), keys.select(*order_by, column))
     numbered, listed = in_parallel(rows.sparkSession, (partial(with_position, table, order_by) for table in tables))
     if listed.size == 0:
-        return numbered.rows.withColumn(column, fallback(Draws(seed, column, "position")))
+        return numbered.rows.withColumn(column, F.expr(fallback(Draws(seed, column, "position"))))
     if listed.size < numbered.size:
         raise ValueError(f"{numbered.size} rows need a {column}, but the list has only {listed.size}")
     return numbered.rows.join(listed.rows.select("position", column), "position")
@@ -40,6 +41,6 @@ def assign_foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame], draws
     for name, parent in zip(parents, in_parallel(rows.sparkSession, numbering)):
         if parent.size == 0:
             raise ValueError(f"There is no {name} to refer to")
-        drawn = rows.withColumn("_parent", draws[name].below(parent.size))
+        drawn = rows.withColumn("_parent", F.expr(draws[name].below(parent.size)))
         rows = drawn.join(parent.rows.withColumnRenamed("position", "_parent"), "_parent", "left").drop("_parent")
     return rows

@@ -17,7 +17,7 @@ def expand_lifecycle(orders: DataFrame, seed: int) -> DataFrame:
     own row before it is exploded, so no window and no shuffle is needed.
     """
     draws, step = Draws(seed, "lifecycle", "order_id"), specs.integer(MIN_STEP_MINUTES, MAX_STEP_MINUTES)
-    elapsed = accumulate((step(draws[stage]) for stage in STAGES[1:]), initial=F.lit(0))
+    elapsed = accumulate((F.expr(step(draws[stage])) for stage in STAGES[1:]), initial=F.lit(0))
     timed = orders.withColumn("_elapsed", F.array(*elapsed))
     events = timed.select(*orders.columns, F.posexplode("_elapsed").alias("_stage", "_minutes"))
     return events.select(

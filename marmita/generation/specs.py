@@ -1,24 +1,22 @@
 """Column specifications, and the job that turns them into a table of any size.
 
-A specification is a function from :class:`Draws` to a column. Ranges are uniform and include both ends.
+A specification is a function from :class:`Draws` to a Spark SQL expression. As text, even a table with
+thousands of small operations reaches the JVM in a single call. Ranges are uniform and include both ends.
 """
 
-import json
 import math
 import re
 import string
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from marmita.functions.columns import quoted, sql_string
 from marmita.functions.tax_ids import TaxId
-from marmita.functions.text import render
-from marmita.functions.times import timestamp_literal
 from marmita.generation.draws import Draws
 
-Spec = Callable[[Draws], Column]
+Spec = Callable[[Draws], str]
 Specs = Mapping[str, Spec]
 
 ROW_NO = "row_no"
@@ -47,136 +45,143 @@ def row_numbers(spark: SparkSession, row_count: int) -> DataFrame:
 
 def with_drawn(rows: DataFrame, columns: Specs, draws: Draws) -> DataFrame:
     """Add new columns. A specification may refer by name to the columns listed before it."""
-    return rows.select("*", *(spec(draws[name]).alias(name) for name, spec in columns.items()))
+    return rows.selectExpr("*", *_named(columns, draws))
 
 
-def constant(value: object) -> Spec:
-    return lambda draws: F.lit(value)
+def constant(value: str) -> Spec:
+    return lambda draws: sql_string(value)
 
 
-def column(name: str) -> Spec:
-    """The value of an earlier column."""
-    return lambda draws: F.col(name)
+def derived(expression: str) -> Spec:
+    """A SQL expression over earlier columns that draws nothing."""
+    return lambda draws: f"({expression})"
 
 
 def integer(low: int, high: int) -> Spec:
     if high < low:
         raise ValueError(f"The range {low} to {high} is empty")
-    return lambda draws: draws.below(high - low + 1) + low if low else draws.below(high + 1)
+    return lambda draws: f"({low} + {draws.below(high - low + 1)})"
 
 
 def stepped(low: float, high: float, decimals: int) -> Spec:
     """A number with at most ``decimals`` decimal places."""
     scale = 10**decimals
     steps = integer(round(low * scale), round(high * scale))
-    return lambda draws: steps(draws) / scale
+    return lambda draws: f"({steps(draws)} / {scale})"
 
 
-def offset_from(name: str, low: int, high: int) -> Spec:
+def offset_from(column: str, low: int, high: int) -> Spec:
     """An earlier column plus an integer."""
     offset = integer(low, high)
-    return lambda draws: F.col(name) + offset(draws)
+    return lambda draws: f"({quoted(column)} + {offset(draws)})"
 
 
 def chance(probability: float) -> Spec:
     """True with the given probability."""
     resolution = 10**_MAX_DIGITS_PER_DRAW
-    return lambda draws: draws.below(resolution) < round(probability * resolution)
+    return lambda draws: f"({draws.below(resolution)} < {round(probability * resolution)})"
 
 
 def one_of(options: Sequence[str]) -> Spec:
-    if not options:
-        raise ValueError("There must be an option to choose")
-    return lambda draws: F.get(_constant_json(list(options), "array<string>"), draws.below(len(options)).cast("int"))
+    choices = _string_array(options)
+    return lambda draws: f"{choices}[{draws.below(len(options))}]"
 
 
-def one_of_by(name: str, options: Mapping[str, Sequence[str]]) -> Spec:
+def one_of_by(column: str, options: Mapping[str, Sequence[str]]) -> Spec:
     """One of the options listed for the value of an earlier column."""
-
-    def draw(draws: Draws) -> Column:
-        own = F.try_element_at(_constant_json(dict(options), "map<string,array<string>>"), name)
-        return F.get(own, F.pmod(draws.bits(), F.size(own)).cast("int"))
-
-    return draw
+    entries = ", ".join(f"{sql_string(value)}, {_string_array(own)}" for value, own in options.items())
+    choices = f"map({entries})[{quoted(column)}]"
+    return lambda draws: f"{choices}[{draws.below(f'array_size({choices})')}]"
 
 
-def uuid4(draws: Draws) -> Column:
+def uuid4(draws: Draws) -> str:
     """A version-4 UUID. It holds all 64 bits of one draw, so it never repeats within a table."""
-    unique, filler = (F.lower(F.lpad(F.hex(draws[part].bits()), 16, "0")) for part in ("unique", "filler"))
-    variant = F.translate(F.substring(filler, 4, 1), "0123456789abcdef", "89ab" * 4)
-    return render(
-        "{time_low}-{time_mid}-4{time_high}-{variant}{sequence}-{node_high}{node_low}",
-        time_low=F.substring(unique, 1, 8),
-        time_mid=F.substring(unique, 9, 4),
-        time_high=F.substring(filler, 1, 3),
-        variant=variant,
-        sequence=F.substring(filler, 5, 3),
-        node_high=F.substring(filler, 9, 8),
-        node_low=F.substring(unique, 13, 4),
-    )
+    unique, filler = (f"lpad(hex({draws[part].bits()}), 16, '0')" for part in ("unique", "filler"))
+    variant = one_of("89ab")(draws["variant"])
+    return f"""lower(concat_ws('-',
+        substr({unique}, 1, 8),
+        substr({unique}, 9, 4),
+        '4' || substr({filler}, 1, 3),
+        {variant} || substr({filler}, 4, 3),
+        substr({filler}, 9, 8) || substr({unique}, 13, 4)))"""
 
 
 def pattern(layout: str) -> Spec:
     """Text in which each ``#`` becomes a digit and each ``?`` an ASCII letter of either case."""
     pieces = re.findall(rf"#{{1,{_MAX_DIGITS_PER_DRAW}}}|\?|[^#?]+", layout)
 
-    def fill(piece: str, draws: Draws) -> Column:
+    def fill(piece: str, draws: Draws) -> str:
         if piece == "?":
-            return F.substring(F.lit(string.ascii_letters), (draws.below(52) + 1).cast("int"), 1)
+            return f"substr('{string.ascii_letters}', int({draws.below(len(string.ascii_letters))}) + 1, 1)"
         if piece.startswith("#"):
-            return F.lpad(draws.below(10 ** len(piece)), len(piece), "0")
-        return F.lit(piece)
+            return f"lpad(string({draws.below(10 ** len(piece))}), {len(piece)}, '0')"
+        return sql_string(piece)
 
-    return lambda draws: F.concat(*(fill(piece, draws[place]) for place, piece in enumerate(pieces)))
+    return lambda draws: _joined(fill(piece, draws[place]) for place, piece in enumerate(pieces))
 
 
 def digits(shortest: int, longest: int) -> Spec:
     """A string of digits whose length varies."""
     full, length = pattern("#" * longest), integer(shortest, longest)
-    return lambda draws: F.left(full(draws["digits"]), length(draws["length"]).cast("int"))
+    return lambda draws: f"left({full(draws['digits'])}, int({length(draws['length'])}))"
 
 
 def text(template: str, /, **parts: Spec) -> Spec:
     """A template whose ``{name}`` slots are drawn from ``parts``, or else taken from earlier columns."""
-    return lambda draws: render(template, **{name: spec(draws[name]) for name, spec in parts.items()})
+
+    def pieces(draws: Draws) -> Iterable[str]:
+        for literal, name, _, _ in string.Formatter().parse(template):
+            if literal:
+                yield sql_string(literal)
+            if name:
+                yield f"string({parts[name](draws[name]) if name in parts else quoted(name)})"
+
+    return lambda draws: _joined(pieces(draws))
 
 
 def date_between(first: date, last: date) -> Spec:
     days = integer(0, (last - first).days)
-    return lambda draws: F.date_add(F.lit(first.isoformat()), days(draws).cast("int"))
+    return lambda draws: f"date_add(DATE '{first}', int({days(draws)}))"
 
 
 def moment_between(first: datetime, last: datetime) -> Spec:
     """A zone-less time, a whole number of seconds after ``first``."""
     seconds = integer(0, int((last - first).total_seconds()))
-    return lambda draws: F.timestamp_add("SECOND", seconds(draws), timestamp_literal(first))
+    return lambda draws: f"timestampadd(SECOND, {seconds(draws)}, TIMESTAMP_NTZ '{first.replace(tzinfo=None)}')"
 
 
 def as_text(spec: Spec, separator: str = " ") -> Spec:
     """A date or time as ISO text, with ``separator`` between the day and the clock."""
-    return lambda draws: F.replace(spec(draws).cast("string"), F.lit(" "), F.lit(separator))
+    return lambda draws: f"replace(string({spec(draws)}), ' ', {sql_string(separator)})"
 
 
 def tax_id(kind: TaxId) -> Spec:
     """A valid CPF or CNPJ in its written form."""
     # Bases of one repeated digit are invalid. They are the multiples of 11...1, which this steps over.
     ones = int("1" * (kind.length - 2))
-    return lambda draws: kind.from_base(draws["block"].below(9) * ones + draws["rest"].below(ones - 1) + 1)
+    block, rest = integer(0, 8), integer(1, ones - 1)
+    return lambda draws: kind.from_base(f"{block(draws['block'])} * {ones} + {rest(draws['rest'])}")
 
 
 def integer_array(size: int, low: int, high: int) -> Spec:
-    def draw(draws: Draws) -> Column:
-        span = F.lit(high - low + 1)
-        return F.transform(F.array_repeat(draws.bits(), size), lambda bits, i: F.pmod(F.xxhash64(bits, i), span) + low)
-
-    return draw
+    element = f"{low} + pmod(xxhash64(bits, place), {high - low + 1}L)"
+    return lambda draws: f"transform(array_repeat({draws.bits()}, {size}), (bits, place) -> {element})"
 
 
 def record(**fields: Spec) -> Spec:
     """A struct; records can hold further records."""
-    return lambda draws: F.struct(*(spec(draws[name]).alias(name) for name, spec in fields.items()))
+    return lambda draws: f"struct({', '.join(_named(fields, draws))})"
 
 
-def _constant_json(value: list | dict, data_type: str) -> Column:
-    """A collection as a single literal; ``lit`` would build it one element at a time."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _named(columns: Specs, draws: Draws) -> list[str]:
+    return [f"{spec(draws[name])} AS {quoted(name)}" for name, spec in columns.items()]
+
+
+def _joined(texts: Iterable[str]) -> str:
+    return f"concat({', '.join(texts)})"
+
+
+def _string_array(options: Sequence[str]) -> str:
+    if not options:
+        raise ValueError("There must be an option to choose")
+    return f"array({', '.join(map(sql_string, options))})"

@@ -6,7 +6,6 @@ were closed days late from dragging every estimate up.
 """
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,6 +18,7 @@ from marmita.models.training import category, fit_and_store, split_at, with_feat
 from marmita.operators.joins import lookup_all
 from marmita.plans.deliveries import LICENCE, delivery_minutes
 from marmita.plans.orders import as_parent, dated, distinct_orders
+from marmita.sources.tables import Tables
 from marmita.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ class MedianErrors:
     baseline: float | None
 
 
-def predict_delivery_times(tables: Mapping[str, DataFrame], lake: Lake, cutoff: datetime) -> tuple[DataFrame, MedianErrors]:
+def predict_delivery_times(tables: Tables, lake: Lake, cutoff: datetime) -> tuple[DataFrame, MedianErrors]:
     """Learn from the delivered orders placed before ``cutoff``, store the model, and score the others."""
     inputs = {
         "hour": F.hour("ordered_at").cast("string"),
@@ -53,17 +53,20 @@ def predict_delivery_times(tables: Mapping[str, DataFrame], lake: Lake, cutoff:
     regression = LinearRegression(solver="normal", regParam=0.001)
     model = fit_and_store(regression, training.withColumn("label", label), lake.model("delivery_time"))
 
-    scored = model.transform(later).selectExpr("order_id", "minutes AS actual_minutes", "exp(prediction) AS predicted_minutes")
+    scored = model.transform(later).selectExpr(
+        "order_id", "minutes AS actual_minutes", "exp(prediction) AS predicted_minutes"
+    )
     misses = (F.abs(F.col("actual_minutes") - guess) for guess in (F.col("predicted_minutes"), median))
     errors = MedianErrors(*scored.agg(*(F.percentile_approx(miss, 0.5) for miss in misses)).first())
     log.info("%s", errors)
     return scored, errors
 
 
-def _deliveries(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _deliveries(tables: Tables) -> DataFrame:
     parents = {
         "restaurant_cnpj": as_parent(tables["restaurants"], "cnpj", "restaurant_cnpj", "cuisine_type"),
         LICENCE: as_parent(tables["drivers"], "license_number", LICENCE, "vehicle_type"),
     }
-    orders = distinct_orders(dated(lookup_all(tables["food_orders"], parents)), "ordered_at", "cuisine_type", "vehicle_type")
+    described = lookup_all(tables["food_orders"], parents)
+    orders = distinct_orders(dated(described), "ordered_at", "cuisine_type", "vehicle_type")
     return orders.join(delivery_minutes(tables["order_status"]).drop("placed_at"), "order_id")

@@ -47,4 +47,5 @@ def predict_failures(payments: DataFrame, lake: Lake, cutoff: datetime) -> tuple
     scored = fit_and_store(regression, training, lake.model("payment_failure")).transform(later)
     area_under_roc = BinaryClassificationEvaluator().evaluate(scored)
     log.info("Area under the ROC curve: %.3f", area_under_roc)
-    return scored.select("uuid", "failed", vector_to_array("probability")[1].alias("failure_probability")), area_under_roc
+    failure_probability = vector_to_array("probability")[1].alias("failure_probability")
+    return scored.select("uuid", "failed", failure_probability), area_under_roc

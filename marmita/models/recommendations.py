@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marmita.functions.times import timestamp_literal
+from marmita.operators.dedup import keep_last
 from marmita.operators.joins import lookup
 from marmita.operators.ordered import with_position
 from marmita.plans.orders import dated
@@ -49,12 +50,13 @@ class Evaluation:
 def recommend_restaurants(orders: DataFrame, cutoff: datetime, places: int = 5) -> tuple[DataFrame, Evaluation]:
     """Learn from the orders before ``cutoff``, list ``places`` restaurants per buyer, and test the lists."""
     known = dated(orders.dropna(subset=[BUYER, RESTAURANT]))
-    first_visits = known.groupBy(BUYER, RESTAURANT).agg((F.min("ordered_at") < timestamp_literal(cutoff)).alias("is_past"))
-    first_visits = materialize(first_visits, "visits")
+    is_past = F.min("ordered_at") < timestamp_literal(cutoff)
+    first_visits = materialize(known.groupBy(BUYER, RESTAURANT).agg(is_past.alias("is_past")), "visits")
     visits, later_visits = (first_visits.where(side).drop("is_past") for side in ("is_past", "NOT is_past"))
 
     buyer_count = visits.select(BUYER).distinct().count()
-    shares = visits.groupBy(RESTAURANT).agg((F.count("*") / (buyer_count + 1)).alias("share"), F.count("*").alias("buyers"))
+    popularity = visits.groupBy(RESTAURANT).agg(F.count("*").alias("buyers"))
+    shares = popularity.withColumn("share", F.col("buyers") / (buyer_count + 1))
     rated = materialize(lookup(visits, shares, RESTAURANT), "visits")
     markets = _learn_markets(rated.where(F.col("share") <= _UBIQUITOUS_SHARE))
     offers = materialize(_offers(visits, markets, _rankings(rated, markets, shares), places), "offers")
@@ -72,17 +74,28 @@ def _learn_markets(visits: DataFrame) -> DataFrame:
     landmark = F.max_by(F.xxhash64(RESTAURANT), F.struct("buyers", RESTAURANT))
     markets = visits.groupBy(BUYER).agg(landmark.alias("market"))
     for _ in range(_PROPAGATION_PASSES):
-        custom = lookup(visits, markets, BUYER).groupBy(RESTAURANT, "buyers", "market").agg(F.count("*").alias("votes"))
-        # A landmark's own market counts half, or it would outvote its neighbours for ever.
-        support = F.when(F.col("market") == F.xxhash64(RESTAURANT), 0.5).otherwise(1.0) * F.col("votes")
-        choice = F.struct("market", (F.col("votes") / (F.col("buyers") + 1)).alias("certainty"))
-        homes = custom.groupBy(RESTAURANT).agg(F.max_by(choice, F.struct(support, "market")).alias("home"))
-        pulls = lookup(visits, materialize(homes, "markets"), RESTAURANT).groupBy(BUYER, "home.market")
-        pulls = pulls.agg(F.sum(F.col("home.certainty").cast("decimal(7,6)")).alias("pull"))
-        markets = materialize(pulls.groupBy(BUYER).agg(F.max_by("market", F.struct("pull", "market")).alias("market")), "markets")
+        markets = _buyer_markets(visits, _restaurant_markets(visits, markets))
     return markets
 
 
+def _restaurant_markets(visits: DataFrame, buyer_markets: DataFrame) -> DataFrame:
+    """The market that most of a restaurant's buyers are in, and the ``certainty`` of that."""
+    ballots = lookup(visits, buyer_markets, BUYER).groupBy(RESTAURANT, "buyers", "market").count()
+    # A landmark's own market counts half, or it would outvote its neighbours for ever.
+    support = F.when(F.col("market") == F.xxhash64(RESTAURANT), 0.5).otherwise(1.0) * F.col("count")
+    # As decimals, certainties add up to the same sum in any order.
+    certainty = (F.col("count") / (F.col("buyers") + 1)).cast("decimal(7,6)").alias("certainty")
+    candidates = ballots.select(RESTAURANT, "market", certainty, support.alias("support"))
+    return materialize(keep_last(candidates, [RESTAURANT], F.struct("support", "market")), "markets")
+
+
+def _buyer_markets(visits: DataFrame, restaurant_markets: DataFrame) -> DataFrame:
+    """The market that a buyer's restaurants are most certainly in."""
+    ballots = lookup(visits, restaurant_markets, RESTAURANT).groupBy(BUYER, "market")
+    candidates = ballots.agg(F.sum("certainty").alias("support"))
+    return materialize(keep_last(candidates, [BUYER], F.struct("support", "market")).drop("support"), "markets")
+
+
 def _rankings(rated: DataFrame, markets: DataFrame, shares: DataFrame) -> DataFrame:
     """All markets' restaurants, best first, at consecutive values of ``position``.
 

@@ -5,27 +5,35 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys on at least this share of the rows are salted; at most 1 / HOT_SHARE of them are ever collected.
-# Milder skew is left to adaptive execution.
+# Keys on at least this share of the sampled rows are salted, so at most 1 / HOT_SHARE of them are ever
+# collected. Milder skew is left to adaptive execution. The sample affects balance only, never the result.
 HOT_SHARE = 0.01
+_SAMPLE_FRACTION = 0.02
 
 _SALT = "_salt"
 
 
-def lookup(rows: DataFrame, parent: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, parent: DataFrame, key: str, how: str = "left", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to ``parent``, in which ``key`` is unique. See :func:`lookup_all`."""
-    return lookup_all(rows, {key: parent}, how)
+    return lookup_all(rows, {key: parent}, how, keys_like)
 
 
-def lookup_all(rows: DataFrame, parents: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+def lookup_all(
+    rows: DataFrame, parents: Mapping[str, DataFrame], how: str = "left", keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to several parents, each on the column it is listed under.
 
     A parent whose estimated size is within the session's broadcast limit is joined plainly, and Spark
-    broadcasts it. For the others, one pass over the key columns finds the hot keys. Their rows, and
+    broadcasts it. For the others, one sample of the key columns finds the hot keys. Their rows, and
     those with a null key, are spread over all reducers, and only their parent rows are replicated.
-    ``how`` is left, inner, left_semi or left_anti.
+
+    ``how`` is left, inner, left_semi or left_anti. If ``rows`` are costly to compute, ``keys_like`` can
+    name a cheaper table to sample, such as the one that they are derived from.
     """
-    hot = _hot_values(rows, [key for key, parent in parents.items() if not fits_broadcast(parent)])
+    large = [key for key, parent in parents.items() if not fits_broadcast(parent)]
+    hot = _hot_values(rows if keys_like is None else keys_like, large)
     for key, parent in parents.items():
         rows = _salted_join(rows, parent, key, hot[key], how) if key in hot else rows.join(parent, key, how)
     return rows
@@ -53,7 +61,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def _hot_values(rows: DataFrame, keys: list[str]) -> dict[str, list]:
     if not keys:
         return {}
-    frequent = rows.select(*keys).freqItems(keys, HOT_SHARE).first()
+    frequent = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).freqItems(keys, HOT_SHARE).first()
     return {key: [value for value in values if value is not None] for key, values in zip(keys, frequent)}
 
 

@@ -69,9 +69,7 @@ def merge_order_status(statuses: DataFrame, lake: Lake) -> DataFrame:
 
 def audit_lifecycles(statuses: DataFrame) -> DataFrame:
     """Compare each order's history with the lifecycle: missing stages, extra events and unusual steps."""
-    staged = statuses.select("order_id", _stage_no().alias("stage_no"), "status_time")
-    timed = staged.select("order_id", "stage_no", F.when(F.isnotnull("stage_no"), parse_timestamp("status_time")).alias("time"))
-    events = timed.groupBy("order_id", "stage_no", "time").agg(F.count("*").alias("copies"))
+    events = _stage_events(statuses).groupBy("order_id", "stage_no", "time").agg(F.count("*").alias("copies"))
     orders = events.groupBy("order_id").agg(
         _earliest_per_stage().alias("times"),
         F.count("time").alias("events"),
@@ -88,14 +86,12 @@ def audit_lifecycles(statuses: DataFrame) -> DataFrame:
         F.get(missing, 0).alias("first_missing"),
         F.size(unusual).alias("bad_gaps"),
     )
-    return audited.withColumn("conforms", F.expr("first_missing IS NULL AND extra_events + unusable_rows + bad_gaps = 0"))
+    return audited.selectExpr("*", "first_missing IS NULL AND extra_events + unusable_rows + bad_gaps = 0 AS conforms")
 
 
 def stage_durations(statuses: DataFrame, orders: DataFrame, drivers: DataFrame) -> DataFrame:
     """How long orders stay in each stage, by the courier's vehicle type. Negative stays do not count."""
-    staged = statuses.where(F.col("status").isin(list(STAGES)))
-    timed = staged.select("order_id", _stage_no().alias("stage_no"), parse_timestamp("status_time").alias("time"))
-    histories = timed.groupBy("order_id").agg(_earliest_per_stage().alias("times"))
+    histories = _stage_events(statuses).groupBy("order_id").agg(_earliest_per_stage().alias("times"))
     couriers = as_parent(drivers, "license_number", LICENCE, "vehicle_type")
     vehicles = distinct_orders(lookup(orders.select("order_id", LICENCE), couriers, LICENCE, "inner"), "vehicle_type")
     stays = histories.join(vehicles, "order_id", "left").select(
@@ -134,6 +130,13 @@ def _stage_no() -> Column:
     return F.nullifzero(F.array_position(F.lit(list(STAGES)), F.col("status")))
 
 
+def _stage_events(statuses: DataFrame) -> DataFrame:
+    """Every row's ``stage_no`` and ``time``. The time is null unless it is readable and that of a stage."""
+    staged = statuses.withColumn("stage_no", _stage_no())
+    time = F.when(F.isnotnull("stage_no"), parse_timestamp("status_time"))
+    return staged.select("order_id", "stage_no", time.alias("time"))
+
+
 def _earliest_per_stage() -> Column:
     """An aggregate: the earliest ``time`` of each ``stage_no``, in lifecycle order."""
     return F.array(*(F.expr(f"min(if(stage_no = {number}, time, NULL))") for number in range(1, len(STAGES) + 1)))

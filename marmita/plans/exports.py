@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marmita.domain.schemas import PAYMENT_DOCUMENT, USER_DOCUMENT
 from marmita.functions.extended_json import read_date, read_object_id
-from marmita.functions.json_values import Fields, object_with, typed, with_json
+from marmita.functions.json_values import Fields, object_with, only, typed, with_json
 from marmita.functions.numbers import sum_cents, to_cents
 from marmita.operators.dedup import last_per_key
 from marmita.operators.schemaless import field_types
@@ -41,13 +41,12 @@ def payer_totals(docs: DataFrame) -> DataFrame:
     Payments are totalled and users made unique before they meet, so the join can neither skew nor fan out.
     """
 
-    def latest(collection: str, declared: Fields, key: str, *others: str) -> DataFrame:
-        fields = {name: declared[name] for name in (key, *others)}
+    def latest(collection: str, key: str, fields: Fields) -> DataFrame:
         return last_per_key(typed_documents(in_collection(docs, collection), fields, ["seq"]).drop("parsed"), key)
 
-    payments = latest("payments", PAYMENT_DOCUMENT, "uuid", "cpf", "currency", "amount", "status")
+    payments = latest("payments", "uuid", only(PAYMENT_DOCUMENT, "uuid", "cpf", "currency", "amount", "status"))
+    users = latest("users", "cpf", only(USER_DOCUMENT, "cpf", "uuid", "city"))
     completed_cents = F.when(F.col("status") == "Completed", to_cents("amount"))
     per_payer = payments.where(F.isnotnull("cpf")).groupBy("cpf", "currency")
     totals = per_payer.agg(F.count("*").alias("payment_count"), sum_cents(completed_cents).alias("completed_cents"))
-    users = latest("users", USER_DOCUMENT, "cpf", "uuid", "city")
     return totals.join(project(users, "cpf", user_uuid="uuid", city="city"), "cpf", "left")

@@ -1,7 +1,5 @@
 """Finding the records, across systems, that belong to one person."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +7,11 @@ from marmita.functions.text import digits_of, render
 from marmita.operators.components import connected_components
 from marmita.operators.joins import lookup
 from marmita.operators.shaping import union_labelled
+from marmita.sources.tables import Tables
 from marmita.workspace import materialize
 
 
-def identity_clusters(tables: Mapping[str, DataFrame]) -> DataFrame:
+def identity_clusters(tables: Tables) -> DataFrame:
     """Cluster the records that any chain of shared CPFs or phone numbers connects.
 
     Each record, named by ``table_name`` and ``seq``, gets its cluster's least record and size. Records
@@ -28,7 +27,8 @@ def identity_clusters(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     components = connected_components(nodes.select("node", "phone_cpf").dropna())
     members = lookup(nodes, components, "node").selectExpr("table_name", "seq", "coalesce(component, node) AS cluster")
-    clusters = members.groupBy("cluster").agg(F.min(F.struct("table_name", "seq")).alias("least"), F.count("*").alias("cluster_size"))
+    least = F.min(F.struct("table_name", "seq"))
+    clusters = members.groupBy("cluster").agg(least.alias("least"), F.count("*").alias("cluster_size"))
     return lookup(members, materialize(clusters, "clusters"), "cluster").selectExpr(
         "table_name", "seq", "least.table_name AS cluster_table", "least.seq AS cluster_seq", "cluster_size"
     )

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marmita.domain.schemas import MENU_TABLE
+from marmita.domain.schemas import MENU_TABLE, STAMP
 from marmita.functions.times import parse_timestamp
 from marmita.lake import Lake
 from marmita.operators.dedup import keep_last
 from marmita.operators.ordered import collapse_runs
 from marmita.operators.temporal import as_of_join
-from marmita.plans.orders import distinct_orders
+from marmita.plans.orders import distinct_orders, ordered_at
 from marmita.sources.snapshots import replace_snapshot
 from marmita.sources.warehouse import insert_by_name, recreate_table
 
@@ -38,7 +38,7 @@ GROUP BY cuisine_type, dish.category
 def recreate_menu(menu_items: DataFrame, lake: Lake, table: str = "menu") -> DataFrame:
     """Drop and recreate the typed catalog table of all dish versions, fill it, and read it by name."""
     spark = menu_items.sparkSession
-    typed = {"price": F.col("price").try_cast("decimal(10,2)"), "dt_current_timestamp": parse_timestamp("dt_current_timestamp")}
+    typed = {"price": F.col("price").try_cast("decimal(10,2)"), STAMP: parse_timestamp(STAMP)}
     recreate_table(spark, lake, table, StructType.fromDDL(MENU_TABLE))
     insert_by_name(menu_items.withColumns(typed), table)
     return spark.table(table)
@@ -62,10 +62,11 @@ def price_history(menu_items: DataFrame, lake: Lake) -> DataFrame:
 
 def price_as_of_order(orders: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Each order with the version of its dish that was known when it was placed."""
-    placed = distinct_orders(orders, "menu_id", parse_timestamp("order_date").alias("ordered_at"))
-    return as_of_join(placed, _versions(menu_items), "menu_id", at="ordered_at", since="known_since", tie_break="menu_seq")
+    placed = distinct_orders(orders, "menu_id", ordered_at())
+    versions = _versions(menu_items)
+    return as_of_join(placed, versions, "menu_id", at="ordered_at", since="known_since", tie_break="menu_seq")
 
 
 def _versions(menu_items: DataFrame) -> DataFrame:
-    known_since = parse_timestamp("dt_current_timestamp").alias("known_since")
+    known_since = parse_timestamp(STAMP).alias("known_since")
     return menu_items.select("menu_id", F.col("seq").alias("menu_seq"), "price", "availability", known_since)

@@ -1,6 +1,5 @@
 """Facts and summaries of orders. A repeated ``order_id`` is a redelivered copy, and counts once."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,12 +13,30 @@ from marmita.lake import Lake
 from marmita.operators.dedup import first_per_key
 from marmita.operators.joins import lookup, lookup_all
 from marmita.operators.profiling import DISTINCT_SKETCH_BITS, distinct_sketch
-from marmita.operators.shaping import project
+from marmita.operators.shaping import project, union_by_name
 from marmita.sources.batches import BATCH
 from marmita.sources.ledger import MONTH, Ledger
 from marmita.sources.snapshots import replace_snapshot
+from marmita.sources.tables import Tables
 from marmita.sources.warehouse import load_table
 
+# For each of an order's links to a master table: that table, its key, and the columns that it adds.
+_FACT_PARENTS = {
+    "user_id": ("app_users", "cpf", {"user_uuid": "uuid", "user_city": "city"}),
+    "restaurant_cnpj": (
+        "restaurants",
+        "cnpj",
+        {"restaurant_name": "name", "restaurant_city": "city", "cuisine_type": "cuisine_type"},
+    ),
+    "menu_id": ("menu_items", "menu_id", {"item_name": "item_name", "item_price": "price"}),
+    "driver_license_number": ("drivers", "license_number", {"driver_id": "driver_id", "vehicle_type": "vehicle_type"}),
+}
+
+
+def ordered_at() -> Column:
+    """When an order was placed; null if its date is unreadable."""
+    return parse_timestamp("order_date").alias("ordered_at")
+
 
 def distinct_orders(orders: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Each ``order_id`` once, with the wanted columns. Only those are shuffled."""
@@ -28,7 +45,7 @@ def distinct_orders(orders: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def dated(orders: DataFrame) -> DataFrame:
     """The orders with a readable date, with that as ``ordered_at`` and their amount as ``cents``."""
-    timed = evaluate_once(orders, "ordered_at", parse_timestamp("order_date"))
+    timed = evaluate_once(orders, "ordered_at", ordered_at())
     return timed.where(F.isnotnull("ordered_at")).withColumn("cents", to_cents("total_amount"))
 
 
@@ -44,7 +61,7 @@ def as_parent(rows: DataFrame, key: str, link: str, /, *kept: str, **renamed: st
 
 def flag_black_friday(orders: DataFrame) -> DataFrame:
     """Each order's day and whether that is the last Friday of November."""
-    days = distinct_orders(orders, F.to_date(parse_timestamp("order_date")).alias("order_day"))
+    days = distinct_orders(orders, F.to_date(ordered_at()).alias("order_day"))
     return days.withColumn("is_black_friday", is_black_friday("order_day"))
 
 
@@ -63,15 +80,16 @@ def restaurant_daily_revenue(orders: DataFrame) -> DataFrame:
     known = dated(orders.where(F.isnotnull("restaurant_cnpj")))
     unique = distinct_orders(known, "restaurant_cnpj", F.to_date("ordered_at").alias("order_day"), "user_id", "cents")
     order_count, total_cents = order_totals()
-    daily = unique.groupBy("restaurant_cnpj", "order_day").agg(order_count, F.count_distinct("user_id").alias("buyer_count"), total_cents)
+    buyer_count = F.count_distinct("user_id").alias("buyer_count")
+    daily = unique.groupBy("restaurant_cnpj", "order_day").agg(order_count, buyer_count, total_cents)
     week = Window.partitionBy("restaurant_cnpj").orderBy(F.unix_date("order_day")).rangeBetween(-6, 0)
     return daily.withColumn("week_cents", F.try_sum("total_cents").over(week))
 
 
 def top_restaurants(orders: DataFrame, restaurants: DataFrame, places: int = 3) -> DataFrame:
     """The restaurants with the most orders in each city and month, and their share of its orders."""
-    unique = distinct_orders(dated(orders), F.col("restaurant_cnpj").alias("cnpj"), month_start("ordered_at").alias("order_month"))
-    counts = unique.groupBy("cnpj", "order_month").agg(F.count("*").alias("order_count"))
+    unique = distinct_orders(dated(orders), "restaurant_cnpj", month_start("ordered_at").alias("order_month"))
+    counts = unique.groupBy("restaurant_cnpj", "order_month").count().toDF("cnpj", "order_month", "order_count")
     located = counts.join(as_parent(restaurants, "cnpj", "cnpj", "city", "name").dropna(subset="city"), "cnpj")
     # Totals come from an aggregate and not from the window. That lets Spark cut each task's rows to the
     # top places before the shuffle, so a city with most of the restaurants is never sorted in one task.
@@ -83,30 +101,24 @@ def top_restaurants(orders: DataFrame, restaurants: DataFrame, places: int = 3)
     )
 
 
-def order_fact(tables: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
+def order_fact(tables: Tables, lake: Lake) -> DataFrame:
     """Load the warehouse table ``order_fact``: one wide row per order, from its five parents.
 
     Parent keys repeat in the raw tables, so each parent is cut to one row per key before it is joined.
     """
-    payments = project(
-        tables["payments"], payment_id="uuid", payment_method="payment_method", payment_status="status", paid_amount="amount"
-    )
     parents = {
-        "user_id": as_parent(tables["app_users"], "cpf", "user_id", user_uuid="uuid", user_city="city"),
-        "restaurant_cnpj": as_parent(
-            tables["restaurants"], "cnpj", "restaurant_cnpj", restaurant_name="name", restaurant_city="city", cuisine_type="cuisine_type"
-        ),
-        "menu_id": as_parent(tables["menu_items"], "menu_id", "menu_id", "item_name", item_price="price"),
-        "driver_license_number": as_parent(
-            tables["drivers"], "license_number", "driver_license_number", "driver_id", "vehicle_type"
-        ),
-        "payment_id": payments.distinct(),
+        link: as_parent(tables[table], key, link, **columns) for link, (table, key, columns) in _FACT_PARENTS.items()
     }
-    orders = distinct_orders(tables["food_orders"], "order_date", "total_amount", *parents)
-    joined = lookup_all(orders, {link: rows.withColumn(f"has_{link}", F.lit(1)) for link, rows in parents.items()})
+    parents["payment_id"] = project(
+        tables["payments"], "payment_method", payment_status="status", paid_amount="amount", payment_id="uuid"
+    ).distinct()
+    # The parents that add the least are joined first, which keeps the earlier shuffles narrow.
+    flagged = {link: parents[link].withColumn(f"has_{link}", F.lit(1)) for link in reversed(parents)}
+    orders = tables["food_orders"]
+    joined = lookup_all(distinct_orders(orders, ordered_at(), "total_amount", *parents), flagged, keys_like=orders)
     fact = joined.select(
         "order_id",
-        parse_timestamp("order_date").alias("ordered_at"),
+        "ordered_at",
         "total_amount",
         *(name for link, rows in parents.items() for name in rows.columns if name != link),
         sum(F.zeroifnull(f"has_{link}") for link in parents).alias("parents_found"),
@@ -116,15 +128,15 @@ def order_fact(tables: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
 
 def reconcile_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """A ``verdict`` on every order's payment, and a row for every payment that no order names."""
-    billed = distinct_orders(orders, F.col("payment_id").alias("payment_uuid"), to_cents("total_amount").alias("order_cents"))
+    orders = orders.withColumnRenamed("payment_id", "payment_uuid")
+    billed = distinct_orders(orders, "payment_uuid", to_cents("total_amount").alias("order_cents"))
     paid = payments.select(
         F.col("uuid").alias("payment_uuid"),
         to_cents("amount").alias("paid_cents"),
         F.equal_null("status", F.lit("Completed")).alias("is_completed"),
     ).distinct()
-    claims = billed.groupBy("payment_uuid").agg(F.count("*").alias("claims"))
-    claimed = paid.join(claims, "payment_uuid", "left")
-    pairs = lookup(billed, claimed, "payment_uuid").unionByName(claimed.where(F.isnull("claims")), allowMissingColumns=True)
+    claimed = paid.join(billed.groupBy("payment_uuid").agg(F.count("*").alias("claims")), "payment_uuid", "left")
+    matched = lookup(billed, claimed, "payment_uuid", keys_like=orders)
     problems = {
         "no_order": F.isnull("order_id"),
         "no_payment": F.isnull("is_completed"),
@@ -133,7 +145,8 @@ def reconcile_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
         "amount_unknown": F.isnull("order_cents") | F.isnull("paid_cents"),
         "amount_differs": F.col("order_cents") != F.col("paid_cents"),
     }
-    return pairs.select(*billed.columns, "paid_cents", first_label(problems, default="ok").alias("verdict"))
+    verdict = first_label(problems, default="ok").alias("verdict")
+    return union_by_name([matched, claimed.where(F.isnull("claims"))]).select(*billed.columns, "paid_cents", verdict)
 
 
 def load_daily_summary(orders: DataFrame, lake: Lake, load: str) -> DataFrame:

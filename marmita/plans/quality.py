@@ -1,6 +1,5 @@
 """Checks on the raw tables: contracts, tax IDs, links between tables and the shape of their keys."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,12 +9,11 @@ from marmita.functions.tax_ids import CNPJ, CPF, TaxId, without_punctuation
 from marmita.lake import Lake
 from marmita.operators import profiling
 from marmita.operators.contracts import VIOLATIONS, Contract, ContractError, check_rows, coerce_types, split_checked
-from marmita.operators.shaping import union_by_name, union_labelled
+from marmita.operators.shaping import project, union_by_name, union_labelled
 from marmita.sources.snapshots import replace_snapshot
+from marmita.sources.tables import Tables
 from marmita.workspace import in_parallel
 
-Tables = Mapping[str, DataFrame]
-
 TAX_ID_COLUMNS = {"cpf": CPF, "cnpj": CNPJ}
 
 # Each link's child table and column, then its parent table and column.
@@ -61,16 +59,17 @@ def enforce_contract(
 
 def judge_tax_ids(rows: DataFrame, kind: TaxId, column: str = "tax_id") -> DataFrame:
     """Add a ``verdict`` on each tax ID and, for the valid ones, their ``formatted`` form."""
-    judged = rows.withColumn("_digits", without_punctuation(column)).withColumn("verdict", kind.verdict("_digits"))
-    formatted = F.when(F.col("verdict") == "valid", kind.format("_digits"))
-    return judged.withColumn("formatted", formatted).drop("_digits")
+    bare = rows.selectExpr("*", f"{without_punctuation(column)} AS _digits", "try_cast(_digits AS BIGINT) AS _number")
+    verdict = f"{kind.verdict('_digits', '_number')} AS verdict"
+    formatted = f"if(verdict = 'valid', {kind.format('_digits')}, NULL) AS formatted"
+    return bare.selectExpr("* EXCEPT (_digits, _number)", verdict, formatted)
 
 
 def validate_tax_ids(tables: Tables) -> DataFrame:
     """Judge the ``cpf`` or ``cnpj`` of every row of the given tables."""
     judged = []
     for column, kind in TAX_ID_COLUMNS.items():
-        holders = {name: rows.selectExpr("seq", f"{column} AS tax_id") for name, rows in tables.items() if column in rows.columns}
+        holders = {name: project(rows, "seq", tax_id=column) for name, rows in tables.items() if column in rows.columns}
         if holders:
             judged.append(judge_tax_ids(union_labelled(holders), kind))
     return union_by_name(judged)

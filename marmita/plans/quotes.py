@@ -57,8 +57,7 @@ def logged_quotes(responses: DataFrame, asset: str | None = ASSET) -> DataFrame:
     Either is null if the body lacks it. Works on streams too.
     """
     asked = responses if asset is None else responses.where(F.col("asset") == asset)
-    quote = F.try_element_at("payload", "asset")
-    return _payloads(asked).select("response_id", "asset", "fetched_at", _number(quote, "usd"), _number(quote, "change"))
+    return _payloads(asked).select("response_id", "asset", "fetched_at", _asked_for("usd"), _asked_for("change"))
 
 
 def quoted_assets(responses: DataFrame, strict: bool = False) -> DataFrame:
@@ -68,10 +67,10 @@ def quoted_assets(responses: DataFrame, strict: bool = False) -> DataFrame:
     """
     payloads = _payloads(responses)
     if strict:
-        has_price = F.isnotnull(_number(F.try_element_at("payload", "asset"), "usd"))
+        complaint = render("Response {response_id} lacks the requested price")
         # As a filter the assertion always runs; as an unused column it would be optimized away.
-        payloads = payloads.where(F.assert_true(has_price, render("Response {response_id} lacks the requested price")).isNull())
-    entries = payloads.select("response_id", F.col("asset").alias("asked"), F.explode("payload").alias("asset", "quote"))
+        payloads = payloads.where(F.assert_true(F.isnotnull(_asked_for("usd")), complaint).isNull())
+    entries = payloads.withColumnRenamed("asset", "asked").select("*", F.explode("payload").alias("asset", "quote"))
     quote = F.col("quote")
     return entries.where(quote.isNotNull()).select(
         "response_id",
@@ -115,7 +114,7 @@ def price_watchlist(watchlist: DataFrame, requests: DataFrame, client: Client, l
     The outcome is ok, no_price, fetch_failed or no_key. A failure affects only its own asset.
     """
     answers = with_json(fetch(requests, client, lake.bronze("price_answers")), "payload", "body", _PAYLOAD)
-    prices = answers.select("asset", "url", "failure", _number(F.try_element_at("payload", "asset"), "usd"))
+    prices = answers.select("asset", "url", "failure", _asked_for("usd"))
     problems = {"no_key": F.isnull("asset"), "fetch_failed": F.isnotnull("failure"), "no_price": F.isnull("usd")}
     outcome = first_label(problems, default="ok").alias("outcome")
     return lookup(watchlist, prices, "asset").select(*watchlist.columns, "url", outcome, "usd")
@@ -124,10 +123,11 @@ def price_watchlist(watchlist: DataFrame, requests: DataFrame, client: Client, l
 def process_above(quotes: DataFrame, lake: Lake, threshold: float = PROCESSING_THRESHOLD) -> DataFrame:
     """Store the quotes priced strictly above ``threshold``, and report how many were and were not."""
     qualifies = is_above("usd", threshold)
-    counted, counts = counting(quotes, processed=qualifies)
-    processed = replace_snapshot(with_message("Price processed")(counted.where(qualifies)), lake.gold("processed_quotes"))
-    log.info("Processed %d quotes and skipped %d", counts.get["processed"], counts.get["rows"] - counts.get["processed"])
-    return processed
+    counted, counts = counting(quotes, processed=qualifies, skipped=~qualifies)
+    processed = counted.where(qualifies).transform(with_message("Price processed"))
+    stored = replace_snapshot(processed, lake.gold("processed_quotes"))
+    log.info("Processed %(processed)d quotes and skipped %(skipped)d", counts.get)
+    return stored
 
 
 def classify(
@@ -180,5 +180,10 @@ def _payloads(responses: DataFrame) -> DataFrame:
     return with_json(successful, "payload", "body", _PAYLOAD)
 
 
+def _asked_for(name: str) -> Column:
+    """A number from the payload's entry for the row's own asset."""
+    return _number(F.try_element_at("payload", "asset"), name)
+
+
 def _number(quote: Column, name: str) -> Column:
     return typed(quote[_NUMBERS[name]], "double").alias(name)

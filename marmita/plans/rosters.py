@@ -30,7 +30,8 @@ def parse_rosters(responses: DataFrame) -> DataFrame:
     shape = f"struct<number:variant,people:array<{object_with(_PERSON)}>>"
     parsed = with_json(responses.where(F.col("feed") == "roster"), "roster", body, shape)
     people = F.transform("roster.people", lambda person: F.struct(*typed_fields(person, _PERSON)))
-    return parsed.select("response_id", typed(F.col("roster.number"), "bigint").alias("head_count"), people.alias("people"))
+    head_count = typed(F.col("roster.number"), "bigint")
+    return parsed.select("response_id", head_count.alias("head_count"), people.alias("people"))
 
 
 def with_fallback(rosters: DataFrame, fallback: Crew = FALLBACK_CREW) -> DataFrame:
@@ -52,7 +53,9 @@ def crew_members(rosters: DataFrame) -> DataFrame:
     return people.select("response_id", "position", *beside, "person.*")
 
 
-def roster_report(responses: DataFrame, lake: Lake, fallback: Crew = FALLBACK_CREW, greeting: str = GREETING) -> DataFrame:
+def roster_report(
+    responses: DataFrame, lake: Lake, fallback: Crew = FALLBACK_CREW, greeting: str = GREETING
+) -> DataFrame:
     """Store every fetch's roster, and write a line for each person whose name and craft are known."""
     rosters = replace_snapshot(with_fallback(parse_rosters(responses), fallback), lake.silver("rosters"))
     people = crew_members(rosters).withColumn("line", render(LINE_TEMPLATE, greeting=F.lit(greeting)))

@@ -1,6 +1,5 @@
 """Smaller copies of the lake for testing, in which the links between tables still hold."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from marmita.generation.specs import chance
 from marmita.operators.joins import lookup, lookup_all
 from marmita.plans.orders import distinct_orders
 from marmita.sources.snapshots import replace_snapshot
+from marmita.sources.tables import Tables
 from marmita.workspace import in_parallel
 
 # The tables that follow the sampled orders: their own key, and the order column that it matches.
@@ -22,7 +22,7 @@ _FOLLOWERS = {
 _COUNT_NAMES = {"app_users": "user_rows", "order_status": "status_rows", "payments": "payment_rows"}
 
 
-def write_linked_sample(tables: Mapping[str, DataFrame], folder: str, fraction: float, seed: int) -> dict[str, DataFrame]:
+def write_linked_sample(tables: Tables, folder: str, fraction: float, seed: int) -> Tables:
     """Write a ``fraction`` of the buyers with all their orders, user rows, statuses and payments.
 
     A buyer's lot depends on the seed and the buyer alone, so it stays the same as the lake grows. The
@@ -36,16 +36,17 @@ def write_linked_sample(tables: Mapping[str, DataFrame], folder: str, fraction:
         key, link = _FOLLOWERS[name]
         return store(name, lookup(tables[name], orders.select(link).toDF(key).distinct(), key, "left_semi"))
 
-    is_chosen = F.isnotnull("user_id") & chance(fraction)(Draws(seed, "sample", "user_id"))
+    is_chosen = F.isnotnull("user_id") & F.expr(chance(fraction)(Draws(seed, "sample", "user_id")))
     orders = store("food_orders", tables["food_orders"].where(is_chosen))
     followers = in_parallel(orders.sparkSession, (partial(follow, name) for name in _FOLLOWERS))
     return {"food_orders": orders, **dict(zip(_FOLLOWERS, followers))}
 
 
-def count_linked_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_linked_rows(tables: Tables) -> DataFrame:
     """For each order, how many user, status and payment rows it links to, repeats included."""
     counts = {
-        link: tables[name].groupBy(key).count().toDF(link, _COUNT_NAMES[name]) for name, (key, link) in _FOLLOWERS.items()
+        link: tables[name].groupBy(key).count().toDF(link, _COUNT_NAMES[name])
+        for name, (key, link) in _FOLLOWERS.items()
     }
     counted = lookup_all(distinct_orders(tables["food_orders"], "user_id", "payment_id"), counts)
     return counted.select("order_id", "user_id", *_COUNT_NAMES.values()).fillna(0)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marmita.domain.schemas import PAYMENT_DOCUMENT
+from marmita.domain.schemas import PAYMENT_DOCUMENT, STAMP
 from marmita.functions.columns import evaluate_once, first_label
 from marmita.functions.numbers import to_cents
 from marmita.functions.text import digits_of
@@ -17,6 +17,7 @@ from marmita.functions.times import month_start, parse_date, parse_iso_timestamp
 from marmita.lake import Lake
 from marmita.operators.dedup import keep_last, last_per_key
 from marmita.operators.profiling import counting
+from marmita.plans.orders import ordered_at
 from marmita.sources.documents import typed_documents
 from marmita.sources.snapshots import replace_snapshot
 from marmita.workspace import cached, in_parallel
@@ -44,7 +45,9 @@ class OrderCounts:
     rejected: int
 
 
-def publish(rows: DataFrame, rejected: DataFrame, lake: Lake, table: str, partition_by: Sequence[str] = ()) -> Published:
+def publish(
+    rows: DataFrame, rejected: DataFrame, lake: Lake, table: str, partition_by: Sequence[str] = ()
+) -> Published:
     """Replace a silver table and its quarantine."""
     writes = (
         partial(replace_snapshot, rows, lake.silver(table), partition_by),
@@ -70,7 +73,7 @@ def silver_users(users: DataFrame, lake: Lake) -> Published:
         "phone_number",
         parse_iso_timestamp("last_access_time").alias("last_access_time"),
         "time_zone",
-        parse_timestamp("dt_current_timestamp").alias("batch_time"),
+        parse_timestamp(STAMP).alias("batch_time"),
         "cpf",
     )
     return publish(current, users.where(F.isnull("uuid")).withColumn("reason", F.lit("null_key")), lake, "users")
@@ -78,9 +81,10 @@ def silver_users(users: DataFrame, lake: Lake) -> Published:
 
 def silver_payments(docs: DataFrame, lake: Lake) -> Published:
     """The latest exported document of each payment's ``uuid``. ``docs`` has ``seq`` and ``doc``."""
-    fields = {key: kind for key, kind in PAYMENT_DOCUMENT.items() if key not in ("user_id", "dt_current_timestamp")}
-    parsed = typed_documents(docs, fields, kept=["seq", "doc"]).withColumn("doc", F.when(F.isnull("uuid"), F.col("doc")))
-    with cached(parsed):
+    fields = {key: kind for key, kind in PAYMENT_DOCUMENT.items() if key not in ("user_id", STAMP)}
+    is_keyless = F.isnull("uuid")
+    typed = typed_documents(docs, fields, kept=["seq", "doc"])
+    with cached(typed.withColumn("doc", F.when(is_keyless, F.col("doc")))) as parsed:
         current = last_per_key(parsed.drop("doc", "parsed"), "uuid").select(
             "uuid",
             "seq",
@@ -94,7 +98,7 @@ def silver_payments(docs: DataFrame, lake: Lake) -> Published:
             "cpf",
         )
         reason = F.when(F.col("parsed"), "null_key").otherwise("not_an_object")
-        return publish(current, parsed.where(F.isnull("uuid")).select("seq", "doc", reason.alias("reason")), lake, "payments")
+        return publish(current, parsed.where(is_keyless).select("seq", "doc", reason.alias("reason")), lake, "payments")
 
 
 def silver_customers(profiles: DataFrame, lake: Lake) -> DataFrame:
@@ -133,16 +137,18 @@ def silver_orders(orders: DataFrame, lake: Lake) -> tuple[Published, OrderCounts
     Orders are judged before they are deduplicated, so each of the two writes shuffles only its own rows.
     """
     renamed = orders.withColumnsRenamed({"user_id": "user_cpf", "payment_id": "payment_uuid"})
-    typed = evaluate_once(renamed, "ordered_at", parse_timestamp("order_date"))
+    typed = evaluate_once(renamed, "ordered_at", ordered_at()).withColumn("amount_cents", to_cents("total_amount"))
     problems = {
         "bad_date": F.isnull("ordered_at"),
         "bad_amount": F.isnull("amount_cents") | (F.col("amount_cents") < 0),
         "missing_key": F.greatest(*map(F.isnull, ORDER_LINKS)),
     }
-    judged = typed.withColumn("amount_cents", to_cents("total_amount")).withColumn("reject_reason", first_label(problems))
+    judged = typed.withColumn("reject_reason", first_label(problems))
     accepted, accepted_count = counting(judged.where(F.isnull("reject_reason")).select(*ORDER_COLUMNS).distinct())
     rejected, rejected_count = counting(judged.where(F.isnotnull("reject_reason")).distinct())
-    published = publish(accepted.withColumn("order_month", month_start("ordered_at")), rejected, lake, "orders", ["order_month"])
+    by_month = accepted.withColumn("order_month", month_start("ordered_at"))
+    published = publish(by_month, rejected, lake, "orders", ["order_month"])
+
     read, kept, refused = orders.count(), accepted_count.get["rows"], rejected_count.get["rows"]
     counts = OrderCounts(read, repeated=read - kept - refused, accepted=kept, rejected=refused)
     log.info("%s", counts)

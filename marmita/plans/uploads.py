@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marmita.domain.schemas import CREDIT_CARD_RECORD, MERCHANT_CONTRACT_RECORD, MERCHANT_PROFILE_RECORD
 from marmita.functions.columns import first_label
-from marmita.functions.json_values import OBJECT, Fields, object_with, typed, typed_fields
+from marmita.functions.json_values import OBJECT, Fields, object_with, only, typed, typed_fields
 from marmita.functions.times import parse_date
 from marmita.lake import Lake
 from marmita.operators.dedup import keep_last
@@ -22,8 +22,8 @@ from marmita.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
-_PROFILE_COLUMNS = ("city", "min_order", "group_id", "shift_opening", "shift_closing", "cnpj")
-_CONTRACT_COLUMNS = ("name", "contract_type", "category", "sub_category", "delivery_time", "cnpj")
+_PROFILE = only(MERCHANT_PROFILE_RECORD, "city", "min_order", "group_id", "shift_opening", "shift_closing", "cnpj")
+_CONTRACT = only(MERCHANT_CONTRACT_RECORD, "name", "contract_type", "category", "sub_category", "delivery_time", "cnpj")
 
 
 def manifest(files: DataFrame) -> DataFrame:
@@ -53,10 +53,14 @@ def manifest(files: DataFrame) -> DataFrame:
 def credit_cards(files: DataFrame, lake: Lake) -> Published:
     """Every record of the readable credit card uploads, with its file, position and batch time."""
     with cached(_inspected(in_folder(files, "mssql", "credit_card"), object_with(CREDIT_CARD_RECORD))) as uploads:
-        records = upload_records(uploads, "file_path", "batch_time")
-        cards = records.select("file_path", "position", "batch_time", *typed_fields(F.col("record"), CREDIT_CARD_RECORD))
-        cards = cards.withColumnRenamed("credit_card_expiry_date", "expiry_date")
-        return _publish(cards.withColumn("expiry_date", parse_date("expiry_date")), unreadable_uploads(uploads), lake, "credit_cards")
+        fields = typed_fields(F.col("record"), CREDIT_CARD_RECORD)
+        cards = (
+            upload_records(uploads, "file_path", "batch_time")
+            .select("file_path", "position", "batch_time", *fields)
+            .withColumnRenamed("credit_card_expiry_date", "expiry_date")
+            .withColumn("expiry_date", parse_date("expiry_date"))
+        )
+        return _publish(cards, unreadable_uploads(uploads), lake, "credit_cards")
 
 
 def accumulate_merchants(files: DataFrame, lake: Lake) -> Published:
@@ -78,8 +82,8 @@ def merchant_master(files: DataFrame, lake: Lake) -> Published:
     with cached(_inspected(feeds)) as uploads:
         records = upload_records(uploads, "file_path", "system_name", "batch_time")
         records = records.withColumn("merchant_id", typed(F.col("record.merchant_id"), "bigint"))
-        profiles = _current(records, "kafka", "profile", {name: MERCHANT_PROFILE_RECORD[name] for name in _PROFILE_COLUMNS})
-        contracts = _current(records, "salesforce", "contract", {name: MERCHANT_CONTRACT_RECORD[name] for name in _CONTRACT_COLUMNS})
+        profiles = _current(records, "kafka", "profile", _PROFILE)
+        contracts = _current(records, "salesforce", "contract", _CONTRACT)
         found_in = first_label({"profile": F.isnull("contract"), "contract": F.isnull("profile")}, default="both")
         merchants = profiles.join(contracts, "merchant_id", "full").select(
             "merchant_id", found_in.alias("found_in"), "profile.*", "contract.*"

@@ -12,6 +12,7 @@ from marmita.sources.reports import replace_lines
 from marmita.sources.tables import read_table
 
 PRICE_URL = "https://quotes.example/price?ids={crypto}&vs_currencies=usd"
+ACCESS_LOG_LINE = "{fetched_at} GET {url}: {http_status}"
 
 
 def http_fetch(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -20,7 +21,9 @@ def http_fetch(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     return fetch(requests, replay_client(spark), (lake or Lake.scratch(spark)).bronze("feed_answers"))
 
 
-def http_fanout(spark: SparkSession, data_dir: str, lake: Lake | None = None, url_template: str = PRICE_URL) -> DataFrame:
+def http_fanout(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, url_template: str = PRICE_URL
+) -> DataFrame:
     """The price for every watchlist entry, asking once per distinct asset."""
     watchlist = read_table(spark, data_dir, "asset_watchlist")
     requests = with_latest_answer(quotes.price_requests(watchlist, url_template), _responses(spark, data_dir))
@@ -71,7 +74,7 @@ def price_tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report_lines(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, template: str = "{fetched_at} GET {url}: {http_status}"
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, template: str = ACCESS_LOG_LINE
 ) -> DataFrame:
     """An access log rendered from a template, one line per answered attempt, as read back."""
     path = (lake or Lake.scratch(spark)).report("access_log")

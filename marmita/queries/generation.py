@@ -45,7 +45,9 @@ _ORDER_PARENTS = {
 }
 
 
-def synthesize(spark: SparkSession, data_dir: str, seed: int = SEED, columns: specs.Specs = EXAMPLE_COLUMNS) -> DataFrame:
+def synthesize(
+    spark: SparkSession, data_dir: str, seed: int = SEED, columns: specs.Specs = EXAMPLE_COLUMNS
+) -> DataFrame:
     """A table drawn from column specifications, as long as the orders."""
     return specs.synthesize(spark, "example", columns, _size(spark, data_dir, "food_orders"), seed)
 
@@ -125,7 +127,8 @@ def assign_user_ids(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
 def enrich_batch(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """The dishes as one batch, each with drawn user ids, a CPF and a CNPJ."""
     dishes = enrichment.enrich(read_table(spark, data_dir, "menu_items"), "seq", seed, ENRICHMENT_TIME)
-    return array_to_text(dishes.select("seq", "menu_id", "item_name", "user_id", STAMP, "cpf", "cnpj"), "user_id", "user_ids")
+    flat = array_to_text(dishes, "user_id", "user_ids")
+    return flat.select("seq", "menu_id", "item_name", "user_ids", STAMP, "cpf", "cnpj")
 
 
 def zip_keys(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -146,10 +149,13 @@ def assign_foreign_keys(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 def expand_lifecycle(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Nine status events for every order, starting at its batch time."""
     orders = distinct_orders(read_table(spark, data_dir, "food_orders"), parse_timestamp(STAMP).alias("start_time"))
-    return lifecycle.expand_lifecycle(orders, seed).select("order_id", "stage_no", "status", "start_time", "status_time")
+    events = lifecycle.expand_lifecycle(orders, seed)
+    return events.select("order_id", "stage_no", "status", "start_time", "status_time")
 
 
-def linked_sample(spark: SparkSession, data_dir: str, lake: Lake | None = None, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
+def linked_sample(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, fraction: float = 0.1, seed: int = SEED
+) -> DataFrame:
     """The orders of a tenth of the buyers, with the number of linked rows that were sampled with each."""
     raw = read_tables(spark, data_dir, "food_orders", "app_users", "order_status", "payments")
     folder = (lake or Lake.scratch(spark)).gold("linked_sample")
@@ -163,7 +169,9 @@ def seed_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None, s
     return seeding.audit_landed_batch(spark, lake, BATCH_TIME)
 
 
-def seed_documents(spark: SparkSession, data_dir: str, lake: Lake | None = None, runs: int = 10, seed: int = SEED) -> DataFrame:
+def seed_documents(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, runs: int = 10, seed: int = SEED
+) -> DataFrame:
     """Ten runs of users and payments that share their CPFs, appended to two collections and read back."""
     lake = lake or Lake.scratch(spark)
     rows_per_run = math.ceil(_size(spark, data_dir, "app_users") / runs)

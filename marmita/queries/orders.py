@@ -9,8 +9,8 @@ from marmita.sources.tables import read_table, read_tables
 
 def order_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The wide warehouse table of orders with their buyer, restaurant, dish, courier and payment."""
-    tables = read_tables(spark, data_dir, "food_orders", "app_users", "restaurants", "menu_items", "drivers", "payments")
-    return orders.order_fact(tables, lake or Lake.scratch(spark))
+    names = ("food_orders", "app_users", "restaurants", "menu_items", "drivers", "payments")
+    return orders.order_fact(read_tables(spark, data_dir, *names), lake or Lake.scratch(spark))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def enforce_contract(spark: SparkSession, data_dir: str, lake: Lake | None = Non
 
 def validate_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every CPF and CNPJ of the master tables, and the standard form of the valid ones."""
-    return quality.validate_tax_ids(read_tables(spark, data_dir, "app_users", "customer_profiles", "drivers", "restaurants"))
+    tables = read_tables(spark, data_dir, "app_users", "customer_profiles", "drivers", "restaurants")
+    return quality.validate_tax_ids(tables)
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,9 @@ def document_number(object_id: ColumnOrName) -> Column:
 
 
 def _as_documents(rows: DataFrame, collection: str, second: Column, number: Column) -> DataFrame:
-    tag = F.lit(f"{zlib.crc32(collection.encode()) % 256:02x}")
-    digits = F.concat(F.lpad(F.hex(F.pmod(second, F.lit(2**32))), 8, "0"), tag, F.lpad(F.hex(number), _NUMBER_DIGITS, "0"))
+    digits = F.concat(
+        F.lpad(F.hex(F.pmod(second, F.lit(2**32))), 8, "0"),
+        F.lit(f"{zlib.crc32(collection.encode()) % 256:02x}"),
+        F.lpad(F.hex(number), _NUMBER_DIGITS, "0"),
+    )
     return extended_json_ready(rows.select(F.struct(F.lower(digits).alias("$oid")).alias("_id"), "*"))

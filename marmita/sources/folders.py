@@ -44,6 +44,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def empty_file_names(self) -> list[str]:
+        """The files of length zero directly inside this folder, which Spark's readers pass over."""
+        entries = self._file_system.listStatus(self._location)
+        return [entry.getPath().getName() for entry in entries if entry.getLen() == 0 and entry.isFile()]
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application exits."""
         if self.exists():

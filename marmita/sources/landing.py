@@ -6,6 +6,7 @@ Such a file cannot be split, so the batches written here are folders of JSON lin
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,20 +42,27 @@ def read_landed(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return read_batches(spark, folder, schema, "json")
 
 
-def stream_landed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_landed_batch(spark: SparkSession, folder: str, batch_time: datetime, schema: StructType) -> DataFrame:
+    """Read one batch, without listing the others."""
+    return spark.read.schema(schema).json(batch_path(folder, batch_time.strftime(BATCH_NAME_FORMAT)))
+
+
+def stream_landed(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Follow a folder as a stream of the records of each batch that lands in it."""
     return stream_files(spark, batch_path(folder, "*"), schema, "json")
 
 
 def read_uploads(spark: SparkSession, lake: Lake, system: str, entity: str) -> DataFrame:
-    """Each non-empty file of a source as a row of ``file_path``, from ``landing/`` on, and ``file_text``."""
-    folder, prefix = lake.landing(system, entity), f"landing/{system}/{entity}/"
-    if not Folder(spark, folder).exists():
+    """Each file that a source uploaded, as ``file_path`` (from ``landing/`` on) and ``file_text``."""
+    folder, prefix = Folder(spark, lake.landing(system, entity)), f"landing/{system}/{entity}/"
+    if not folder.exists():
         return empty_table(spark, StructType.fromDDL(RAW_TABLES["landing_files"]))
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    file_path = F.concat(F.lit(prefix), F.substring_index("_metadata.file_path", prefix, -1))
-    uploads = files.select(file_path.alias("file_path"), F.col("value").alias("file_text"))
-    return uploads.where(~F.col("file_path").startswith(f"{prefix}{BATCH}="))
+    texts = spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)
+    files = texts.select(F.substring_index("_metadata.file_path", prefix, -1).alias("name"), "value")
+    if empty_names := folder.empty_file_names():
+        files = files.union(spark.createDataFrame(pa.table({"name": empty_names})).withColumn("value", F.lit("")))
+    uploads = files.where(~F.col("name").startswith(f"{BATCH}="))
+    return uploads.select(F.concat(F.lit(prefix), "name"), "value").toDF("file_path", "file_text")
 
 
 def in_folder(files: DataFrame, system: str, entity: str) -> DataFrame:

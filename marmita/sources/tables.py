@@ -1,10 +1,15 @@
 """The raw tables: ``<name>.parquet`` files or folders, read with their declared schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marmita.domain.schemas import RAW_TABLES
+from marmita.sources.folders import Folder
+
+Tables = Mapping[str, DataFrame]
 
 MICRO_BATCH_BYTES = 64 * 2**30
 
@@ -14,13 +19,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
     """Read several raw tables, by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a raw table as a stream of the files it has now and gains later."""
+    if not Folder(spark, f"{data_dir}/{name}.parquet").exists():
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     # A stream's source must be a folder or a pattern; as a pattern, the name also matches a single file.
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", RAW_TABLES[name], "parquet")
 

@@ -70,8 +70,9 @@ def pair_with_payments(orders: DataFrame, payments: DataFrame, lake: Lake, every
     def pair(batch: DataFrame, batch_id: int) -> None:
         load = load_name(batch_id)
         arrived = {side: batch.where(F.col("side") == side).select(*rows.columns) for side, rows in sides.items()}
-        entries = in_parallel(batch.sparkSession, (partial(ledgers[side].record, arrived[side], load) for side in sides))
-        append_batch(_completed_pairs(*entries, load), lake.silver(PAID_ORDERS), load)
+        recordings = (partial(ledgers[side].record, arrived[side], load) for side in sides)
+        order_entry, payment_entry = in_parallel(batch.sparkSession, recordings)
+        append_batch(_completed_pairs(order_entry, payment_entry, load), lake.silver(PAID_ORDERS), load)
 
     return start(union_labelled(sides, "side").writeStream.foreachBatch(pair), lake.progress(PAID_ORDERS), every)
 
@@ -88,8 +89,9 @@ def _completed_pairs(orders: Entry, payments: Entry, load: str) -> DataFrame:
     def paired(order_rows: DataFrame, payment_rows: DataFrame) -> DataFrame:
         return lookup(order_rows.drop(BATCH, MONTH), payment_rows.drop(BATCH, MONTH), "payment_uuid", "inner")
 
-    of_new_orders = paired(orders.ledger_rows.where(is_new), payments.in_months(_with_neighbours(orders.months)))
-    of_old_orders = paired(orders.in_months(_with_neighbours(payments.months)).where(~is_new), payments.ledger_rows.where(is_new))
+    new_orders, new_payments = orders.ledger_rows.where(is_new), payments.ledger_rows.where(is_new)
+    of_new_orders = paired(new_orders, payments.in_months(_with_neighbours(orders.months)))
+    of_old_orders = paired(orders.in_months(_with_neighbours(payments.months)).where(~is_new), new_payments)
     delay = minutes_between("ordered_at", "paid_at")
     return of_new_orders.unionByName(of_old_orders).where(delay.between(0, PAYMENT_WINDOW_MINUTES))
 

@@ -76,7 +76,7 @@ def run_duckdb(data_dir: str, statement: str) -> pa.Table:
 def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
     """The column names, their order and types, and the rows in any order must all agree."""
     actual, expected = rows.toArrow(), run_duckdb(data_dir, statement)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     found, wanted = _counted(actual), _counted(expected)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], []), "unexpected rows, missing rows"
 
