@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_LITERAL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def to_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -18,8 +20,8 @@ def quoted(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal, safe also from Spark's substitution of ``${variables}``."""
+    return "'" + text.translate(_LITERAL_ESCAPES) + "'"
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:

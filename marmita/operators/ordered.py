@@ -46,7 +46,7 @@ def running_totals(rows: DataFrame, key: str, order_by: Sequence[str], sums: Map
     per_slice = sliced.groupBy(key, _SLICE).agg(*(F.sum(column).alias(name) for name, column in sums.items()))
     carried = _continued_slices(per_slice, key, {name: F.sum(name) for name in sums})
     so_far = _rows_so_far(key, order_by)
-    totals = {name: F.sum(column).over(so_far) + F.coalesce(name, F.lit(0)) for name, column in sums.items()}
+    totals = {name: F.sum(F.zeroifnull(column)).over(so_far) + F.zeroifnull(name) for name, column in sums.items()}
     return _with_summary(sliced, carried, key).withColumns(totals).drop(_SLICE, _INDEX)
 
 

@@ -36,7 +36,7 @@ EXAMPLE_COLUMNS = {
 }
 
 # The raw table and column that each foreign key of an order is drawn from.
-_ORDER_PARENTS = {
+ORDER_PARENTS = {
     "user_id": ("app_users", "cpf"),
     "restaurant_cnpj": ("restaurants", "cnpj"),
     "menu_id": ("menu_items", "menu_id"),
@@ -99,7 +99,7 @@ def gen_merchant_contracts(spark: SparkSession, data_dir: str, seed: int = SEED)
 
 def gen_orders(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Generated orders, one for each payment, whose five foreign keys all exist in the raw tables."""
-    parents = {key: read_table(spark, data_dir, name).select(column) for key, (name, column) in _ORDER_PARENTS.items()}
+    parents = {key: read_table(spark, data_dir, name).select(column) for key, (name, column) in ORDER_PARENTS.items()}
     return tables.orders_for(parents, _size(spark, data_dir, "payments"), seed, BATCH_TIME)
 
 

@@ -37,6 +37,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._location).isFile()
+
     def child_names(self, prefix: str = "") -> list[str]:
         """The names directly inside this folder, sorted; none if it does not exist."""
         if not self.exists():

@@ -26,10 +26,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a raw table as a stream of the files it has now and gains later."""
-    if not Folder(spark, f"{data_dir}/{name}.parquet").exists():
-        raise FileNotFoundError(f"{data_dir} has no table {name}")
-    # A stream's source must be a folder or a pattern; as a pattern, the name also matches a single file.
-    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", RAW_TABLES[name], "parquet")
+    table = Folder(spark, f"{data_dir}/{name}.parquet")
+    if not table.exists():
+        raise FileNotFoundError(table.path)
+    # A stream's source must be a folder or a pattern, so a single file is named by a pattern.
+    source = f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path
+    return stream_files(spark, source, RAW_TABLES[name], "parquet")
 
 
 def stream_files(

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import operator
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -8,7 +10,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,15 +21,22 @@ from marmita.domain.schemas import RAW_TABLES
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
     """A small table. Rows given as dicts are null in the columns that they leave out."""
-    struct = StructType.fromDDL(schema)
-    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(_arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def raw_table(spark: SparkSession, name: str, rows: Iterable[tuple | dict]) -> DataFrame:
     return table(spark, RAW_TABLES[name], rows)
 
 
+def write_raw_tables(folder: Path, tables: Mapping[str, Iterable[tuple | dict]]) -> str:
+    """Add one file of rows to each named raw table in ``folder``, and return the folder."""
+    for name, rows in tables.items():
+        dataset = folder / f"{name}.parquet"
+        dataset.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow_table(RAW_TABLES[name], rows), dataset / f"{len(list(dataset.iterdir()))}.parquet")
+    return str(folder)
+
+
 def evaluate(spark: SparkSession, data_type: str, values: Iterable, expression) -> list:
     """``expression`` over a column ``x`` that holds ``values``, in their order."""
     rows = table(spark, f"i INT, x {data_type}", enumerate(values))
@@ -38,6 +49,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but computing them raises an error that says ``on purpose``."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "on purpose").isNull())
+
+
 def files_under(path: str) -> dict[Path, int]:
     """Every file below ``path`` with the time it was last changed."""
     return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*") if file.is_file()}
@@ -77,15 +93,35 @@ def assert_matches_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
     """The column names, their order and types, and the rows in any order must all agree."""
     actual, expected = rows.toArrow(), run_duckdb(data_dir, statement)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert expected.num_rows > 0, "an empty result would prove nothing"
     found, wanted = _counted(actual), _counted(expected)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], []), "unexpected rows, missing rows"
 
 
+def is_valid_tax_id(text: str) -> bool:
+    """A CPF or CNPJ in its written form, checked by the textbook rule."""
+    if re.fullmatch(r"\d{3}\.\d{3}\.\d{3}-\d\d", text):
+        weights = range(2, 12)
+    elif re.fullmatch(r"\d\d\.\d{3}\.\d{3}/\d{4}-\d\d", text):
+        weights = [*range(2, 10)] * 2
+    else:
+        return False
+    digits = [int(character) for character in text if character.isdigit()]
+    remainders = (sum(map(operator.mul, reversed(digits[:end]), weights)) % 11 for end in (-2, -1))
+    return len(set(digits)) > 1 and digits[-2:] == [0 if rest < 2 else 11 - rest for rest in remainders]
+
+
 def assert_near_expectation(count: int, trials: int, probability: float) -> None:
     """A binomial count must lie within six standard deviations of its mean."""
     assert abs(count - trials * probability) <= 6 * math.sqrt(trials * probability * (1 - probability))
 
 
+def _arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
 def _counted(rows: pa.Table) -> Counter:
     """Means depend on the order of summing, so they are compared to eleven digits; all else exactly."""
 
