@@ -11,6 +11,7 @@ from marmita.operators.dedup import last_per_key
 from marmita.operators.profiling import counting
 from marmita.workspace import materialize
 
+_MIN_TASKS = 8
 _HOMES_PER_TASK = 250_000
 # Training stops once no centre moves further than this many degrees, about ten metres.
 _SETTLED_DEGREES = 1e-4
@@ -27,7 +28,8 @@ def delivery_zones(profiles: DataFrame, zones: int, seed: int) -> DataFrame:
 
     # The starting centres are sampled per partition. A layout that depends on the data alone makes the
     # zones the same on every cluster.
-    arranged = homes.repartition(math.ceil(counts.get["rows"] / _HOMES_PER_TASK), "uid").sortWithinPartitions("uid")
+    tasks = max(_MIN_TASKS, math.ceil(counts.get["rows"] / _HOMES_PER_TASK))
+    arranged = homes.repartition(tasks, "uid").sortWithinPartitions("uid")
     model = KMeans(k=zones, seed=seed, tol=_SETTLED_DEGREES, maxIter=_MAX_PASSES, predictionCol="zone").fit(arranged)
     latitudes, longitudes = ([round(float(degrees), 9) for degrees in axis] for axis in zip(*model.clusterCenters()))
     centres = {"centre_lat": F.get(F.lit(latitudes), "zone"), "centre_lng": F.get(F.lit(longitudes), "zone")}

@@ -14,6 +14,7 @@ from marmita.plans.orders import distinct_orders, ordered_at
 from marmita.sources.snapshots import replace_snapshot
 from marmita.sources.warehouse import insert_by_name, recreate_table
 
+# Dishes are counted per restaurant before the join, so a restaurant with a huge menu cannot skew it.
 DISHES_BY_CUISINE = """
 WITH places AS (
     SELECT restaurant_id, min_by(cuisine_type, seq) AS cuisine_type
@@ -23,15 +24,24 @@ WITH places AS (
     SELECT min_by(struct(restaurant_id, category, availability, price), seq) AS dish
     FROM {menu_items}
     GROUP BY menu_id
+), menus AS (
+    SELECT dish.restaurant_id,
+           dish.category,
+           count(*) AS items,
+           count_if(dish.availability) AS available,
+           count_if(abs(dish.price) < double('Infinity')) AS priced,
+           sum(dish.price) FILTER (WHERE abs(dish.price) < double('Infinity')) AS price_total
+    FROM dishes
+    GROUP BY ALL
 )
 SELECT cuisine_type,
-       dish.category,
-       count(*) AS item_count,
-       count(DISTINCT restaurant_id) AS restaurant_count,
-       count_if(dish.availability) AS available_count,
-       avg(dish.price) FILTER (WHERE abs(dish.price) < double('Infinity')) AS mean_price
-FROM dishes JOIN places ON dish.restaurant_id = places.restaurant_id
-GROUP BY cuisine_type, dish.category
+       category,
+       sum(items) AS item_count,
+       count(*) AS restaurant_count,
+       sum(available) AS available_count,
+       try_divide(sum(price_total), sum(priced)) AS mean_price
+FROM menus JOIN places USING (restaurant_id)
+GROUP BY ALL
 """
 
 

@@ -15,7 +15,7 @@ from marmita.operators.joins import lookup, lookup_all
 from marmita.operators.profiling import DISTINCT_SKETCH_BITS, distinct_sketch
 from marmita.operators.shaping import project, union_by_name
 from marmita.sources.batches import BATCH
-from marmita.sources.ledger import MONTH, Ledger
+from marmita.sources.ledger import MONTH, Ledger, Summary
 from marmita.sources.snapshots import replace_snapshot
 from marmita.sources.tables import Tables
 from marmita.sources.warehouse import load_table
@@ -155,15 +155,12 @@ def load_daily_summary(orders: DataFrame, lake: Lake, load: str) -> DataFrame:
     Only the months that the load adds to are rewritten. In them ``load`` names it, and ``added_count``
     is the number of orders that it added to each day.
     """
-
-    def summarize(known: DataFrame) -> DataFrame:
-        added = F.count_if(F.col(BATCH) == load).alias("added_count")
-        days = known.groupBy(MONTH, F.to_date("ordered_at").alias("order_day"))
-        return days.agg(*order_totals(), added, F.lit(load).alias("load"))
-
     ledger = Ledger(lake.silver("summarized_orders"), ["order_id"], "ordered_at")
     entry = ledger.record(dated(orders).select("order_id", "ordered_at", "cents"), load)
-    return entry.refresh_summary(summarize, lake.gold("daily_orders"))
+    subtotals = entry.added().groupBy(MONTH, F.to_date("ordered_at").alias("order_day")).agg(*order_totals())
+    added_count = F.sum(F.when(F.col(BATCH) == load, F.col("order_count")).otherwise(0))
+    summary = Summary(lake.gold("daily_orders"), ["order_day"])
+    return summary.add(entry, subtotals, added_count.alias("added_count"), F.lit(load).alias("load"))
 
 
 def store_buyer_sketches(orders: DataFrame, lake: Lake) -> DataFrame:

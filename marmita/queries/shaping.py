@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from marmita.domain.contracts import DRIVERS, RESTAURANTS
+from marmita.domain.contracts import RESTAURANTS
 from marmita.functions.json_values import to_json_records
 from marmita.lake import Lake
 from marmita.operators import contracts, shaping
@@ -42,9 +42,8 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed couriers with their dates and timestamps as ISO text, the form that bronze holds them in."""
-    typed = contracts.coerce_types(read_table(spark, data_dir, "drivers"), DRIVERS.types_only())
-    return shaping.temporal_to_text(typed)
+    """The response log with its times as ISO text, for consumers that have no zone-less timestamp type."""
+    return shaping.temporal_to_text(read_table(spark, data_dir, "feed_responses"))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

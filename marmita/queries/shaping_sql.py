@@ -14,10 +14,7 @@ LIMIT_PREVIEW = "SELECT * FROM drivers ORDER BY seq LIMIT 10"
 
 COERCE_TYPES = f"SELECT * FROM {sql.typed_restaurants('restaurants')}"
 
-TEMPORAL_TO_TEXT = f"""
-SELECT * REPLACE (date_birth::VARCHAR AS date_birth, dt_current_timestamp::VARCHAR AS dt_current_timestamp)
-FROM {sql.typed_drivers("drivers")}
-"""
+TEMPORAL_TO_TEXT = "SELECT * REPLACE (fetched_at::VARCHAR AS fetched_at) FROM feed_responses"
 
 DEDUP_KEEP_FIRST = f"SELECT menu_id, * EXCLUDE (menu_id) FROM {sql.first_rows('menu_items', 'menu_id')}"
 

@@ -18,7 +18,7 @@ from marmita.functions.times import BATCH_NAME_FORMAT, format_batch_name, parse_
 from marmita.lake import Lake
 from marmita.sources.batches import BATCH, append_batch, append_batches, batch_path, read_batches
 from marmita.sources.folders import Folder
-from marmita.sources.tables import empty_table, stream_files
+from marmita.sources.tables import empty_table
 
 _UPLOAD_PATH = r"\Alanding/([^/]+)/([^/]+)/([^/]+)\.json\z"
 
@@ -47,9 +47,9 @@ def read_landed_batch(spark: SparkSession, folder: str, batch_time: datetime, sc
     return spark.read.schema(schema).json(batch_path(folder, batch_time.strftime(BATCH_NAME_FORMAT)))
 
 
-def stream_landed(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def stream_landed(spark: SparkSession, folder: str, schema: StructType | str, **options: str) -> DataFrame:
     """Follow a folder as a stream of the records of each batch that lands in it."""
-    return stream_files(spark, batch_path(folder, "*"), schema, "json")
+    return spark.readStream.schema(schema).options(**options).json(batch_path(folder, "*"))
 
 
 def read_uploads(spark: SparkSession, lake: Lake, system: str, entity: str) -> DataFrame:

@@ -2,19 +2,19 @@
 
 A watermark would drop late rows, and stream state without one would grow on the executors for ever.
 A ledger keeps that memory in the lake instead. Copies of an event share its time, so a load has to be
-compared only with the stored rows of the months that it touches.
+compared only with the stored keys of the months that it touches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marmita.functions.times import month_start
 from marmita.operators.joins import absent_from
-from marmita.sources.batches import append_batch, batch_path, read_batches
+from marmita.sources.batches import BATCH, append_batch, batch_path, read_batches
 from marmita.sources.folders import Folder
 from marmita.sources.snapshots import read_snapshot_or_empty, replace_partitions
 
@@ -23,25 +23,23 @@ MONTH = "month"
 
 @dataclass(frozen=True)
 class Entry:
-    """A recorded load: the whole ledger with it, each row's load as ``batch``, and the months it added to."""
+    """A recorded ``load``, the ``months`` that it added rows to, and the whole ledger after it."""
 
-    ledger_rows: DataFrame
+    load: str
     months: list[date]
+    ledger_rows: DataFrame
 
-    def in_months(self, months: Sequence[date]) -> DataFrame:
-        """The ledger's rows of some months. Only their folders are read."""
-        return self.ledger_rows.where(F.col(MONTH).isin(list(months)))
+    def added(self) -> DataFrame:
+        """The rows that were new with this load."""
+        return self.ledger_rows.where(F.col(BATCH) == self.load).drop(BATCH)
 
-    def refresh_summary(self, summarize: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
-        """Summarize the touched months anew, replace just their folders, and return the whole summary.
+    def known(self, months: list[date]) -> DataFrame:
+        """The rows of some months, this load's included. Only those months' folders are read."""
+        return self.ledger_rows.where(F.col(MONTH).isin(months)).drop(BATCH)
 
-        ``summarize`` must keep the ``month`` column. Totals are recomputed from the ledger rather than
-        added to, so doing this again, or after a stop halfway, counts nothing twice.
-        """
-        summary = summarize(self.in_months(self.months))
-        if self.months:
-            replace_partitions(summary, path, MONTH)
-        return read_snapshot_or_empty(summary.sparkSession, path, summary.schema)
+    def known_before(self, months: list[date]) -> DataFrame:
+        """The rows of some months that other loads brought."""
+        return self.ledger_rows.where(F.col(MONTH).isin(months) & (F.col(BATCH) != self.load)).drop(BATCH)
 
 
 @dataclass(frozen=True)
@@ -66,4 +64,28 @@ class Ledger:
         append_batch(arrived, self.path, load, partition_by=[MONTH])
         folders = Folder(spark, batch_path(self.path, load)).child_names(f"{MONTH}=")
         added = [date.fromisoformat(name.partition("=")[2]) for name in folders]
-        return Entry(read_batches(spark, self.path, arrived.schema), added)
+        return Entry(load, added, read_batches(spark, self.path, arrived.schema))
+
+
+@dataclass(frozen=True)
+class Summary:
+    """Sums over a ledger's rows per ``keys``, stored at ``path`` in one folder per month."""
+
+    path: str
+    keys: Sequence[str]
+
+    def add(self, entry: Entry, subtotals: DataFrame, *extras: Column) -> DataFrame:
+        """Add a load's ``subtotals`` per month and keys, and return the whole summary as stored.
+
+        Each load's subtotals are stored once, and the months that it touches are summed anew from the
+        stored subtotals. No ledger row is read twice, and a repeat or a stop halfway counts nothing
+        twice. ``extras`` are further aggregates over the subtotals, whose load is in ``batch``.
+        """
+        spark, by_load = subtotals.sparkSession, f"{self.path}_by_load"
+        append_batch(subtotals, by_load, entry.load)
+        touched = read_batches(spark, by_load, subtotals.schema).where(F.col(MONTH).isin(entry.months))
+        sums = (F.try_sum(name).alias(name) for name in subtotals.drop(MONTH, *self.keys).columns)
+        totals = touched.groupBy(MONTH, *self.keys).agg(*sums, *extras)
+        if entry.months:
+            replace_partitions(totals, self.path, MONTH)
+        return read_snapshot_or_empty(spark, self.path, totals.schema)

@@ -11,8 +11,6 @@ from marmita.sources.folders import Folder
 
 Tables = Mapping[str, DataFrame]
 
-MICRO_BATCH_BYTES = 64 * 2**30
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table whole. Filters and column choices made later reach the scan."""
@@ -24,26 +22,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> Tables:
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a raw table as a stream of the files it has now and gains later."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """Follow a raw table as a stream of the files it has now and gains later.
+
+    A backlog is cheapest as one micro-batch; ``options`` such as ``maxBytesPerTrigger`` cut it up.
+    """
     table = Folder(spark, f"{data_dir}/{name}.parquet")
     if not table.exists():
         raise FileNotFoundError(table.path)
     # A stream's source must be a folder or a pattern, so a single file is named by a pattern.
     source = f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path
-    return stream_files(spark, source, RAW_TABLES[name], "parquet")
-
-
-def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    file_format: str,
-    micro_batch_bytes: int = MICRO_BATCH_BYTES,
-) -> DataFrame:
-    """Follow a folder of files. A backlog is worked off in micro-batches of bounded size."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("maxBytesPerTrigger", micro_batch_bytes).load(path)
+    return spark.readStream.schema(RAW_TABLES[name]).options(**options).parquet(source)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

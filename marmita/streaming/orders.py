@@ -19,7 +19,7 @@ from marmita.operators.joins import lookup
 from marmita.operators.shaping import project, union_labelled
 from marmita.plans.orders import as_parent, dated, order_totals
 from marmita.sources.batches import BATCH, append_batch, read_batches
-from marmita.sources.ledger import MONTH, Entry, Ledger
+from marmita.sources.ledger import MONTH, Entry, Ledger, Summary
 from marmita.sources.snapshots import read_snapshot_or_empty
 from marmita.streaming.running import load_name, start
 from marmita.workspace import in_parallel
@@ -37,14 +37,15 @@ _PAIR_SCHEMA = """
 def total_by_hour(orders: DataFrame, restaurants: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the order count and revenue of every clock hour and restaurant city up to date."""
     ledger = Ledger(lake.silver("counted_orders"), ["order_id"], "ordered_at")
+    summary = Summary(lake.gold(HOURLY_ORDERS), ["hour_start", "city"])
     cities = as_parent(restaurants, "cnpj", "restaurant_cnpj", "city")
 
-    def summarize(counted: DataFrame) -> DataFrame:
-        return counted.groupBy(MONTH, hour_start("ordered_at").alias("hour_start"), "city").agg(*order_totals())
-
     def count(batch: DataFrame, batch_id: int) -> None:
-        located = dated(lookup(batch, cities, "restaurant_cnpj")).select("order_id", "ordered_at", "city", "cents")
-        ledger.record(located, load_name(batch_id)).refresh_summary(summarize, lake.gold(HOURLY_ORDERS))
+        arrived = dated(batch).select("order_id", "ordered_at", "restaurant_cnpj", "cents")
+        entry = ledger.record(arrived, load_name(batch_id))
+        located = lookup(entry.added(), cities, "restaurant_cnpj")
+        hours = located.groupBy(MONTH, hour_start("ordered_at").alias("hour_start"), "city")
+        summary.add(entry, hours.agg(*order_totals()))
 
     return start(orders.writeStream.foreachBatch(count), lake.progress(HOURLY_ORDERS), every)
 
@@ -72,7 +73,7 @@ def pair_with_payments(orders: DataFrame, payments: DataFrame, lake: Lake, every
         arrived = {side: batch.where(F.col("side") == side).select(*rows.columns) for side, rows in sides.items()}
         recordings = (partial(ledgers[side].record, arrived[side], load) for side in sides)
         order_entry, payment_entry = in_parallel(batch.sparkSession, recordings)
-        append_batch(_completed_pairs(order_entry, payment_entry, load), lake.silver(PAID_ORDERS), load)
+        append_batch(_completed_pairs(order_entry, payment_entry), lake.silver(PAID_ORDERS), load)
 
     return start(union_labelled(sides, "side").writeStream.foreachBatch(pair), lake.progress(PAID_ORDERS), every)
 
@@ -82,16 +83,14 @@ def paid_orders(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_batches(spark, lake.silver(PAID_ORDERS), StructType.fromDDL(_PAIR_SCHEMA)).drop(BATCH)
 
 
-def _completed_pairs(orders: Entry, payments: Entry, load: str) -> DataFrame:
-    """The pairs whose second half came with ``load``: new orders with any payment, old ones with new."""
-    is_new = F.col(BATCH) == load
+def _completed_pairs(orders: Entry, payments: Entry) -> DataFrame:
+    """The pairs whose second half has just come: new orders with any payment, old orders with a new one."""
 
     def paired(order_rows: DataFrame, payment_rows: DataFrame) -> DataFrame:
-        return lookup(order_rows.drop(BATCH, MONTH), payment_rows.drop(BATCH, MONTH), "payment_uuid", "inner")
+        return lookup(order_rows.drop(MONTH), payment_rows.drop(MONTH), "payment_uuid", "inner")
 
-    new_orders, new_payments = orders.ledger_rows.where(is_new), payments.ledger_rows.where(is_new)
-    of_new_orders = paired(new_orders, payments.in_months(_with_neighbours(orders.months)))
-    of_old_orders = paired(orders.in_months(_with_neighbours(payments.months)).where(~is_new), new_payments)
+    of_new_orders = paired(orders.added(), payments.known(_with_neighbours(orders.months)))
+    of_old_orders = paired(orders.known_before(_with_neighbours(payments.months)), payments.added())
     delay = minutes_between("ordered_at", "paid_at")
     return of_new_orders.unionByName(of_old_orders).where(delay.between(0, PAYMENT_WINDOW_MINUTES))
 

@@ -4,10 +4,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marmita.domain.contracts import DRIVERS
 from marmita.operators.contracts import BIGINT, TEXT, Contract, ContractError
 from marmita.plans import deliveries, loading, orders, quality, silver, uploads
+from marmita.sources.folders import Folder
 from marmita.sources.relational import Database
 from tests.support import files_under, raw_table, table, tuples
 
@@ -75,6 +77,13 @@ def test_an_insert_carries_on_after_a_task_that_committed_and_ran_again(spark, d
     assert tuples(database.read(contract)) == tuples(rows)
 
 
+def test_a_table_is_read_in_equal_parts_even_if_one_key_is_far_from_the_rest(spark, database):
+    contract = Contract("t", "id", {"id": BIGINT})
+    database.recreate(contract)
+    database.append(spark.range(-1, 2999).replace(0, 2**60), contract)
+    assert tuples(database.read(contract).groupBy(F.spark_partition_id()).count(), "count") == [(1000,)] * 3
+
+
 def test_a_contract_splits_rows_or_if_strict_writes_nothing(spark, lake):
     rows = raw_table(spark, "drivers", COURIERS)
     with pytest.raises(ContractError):
@@ -112,6 +121,21 @@ def test_late_orders_rewrite_only_their_months_and_count_once(spark, lake):
     assert january and files_under(f"{lake.gold('daily_orders')}/month=2024-01-01") == january
 
 
+def test_a_load_that_stopped_between_two_months_is_completed_by_its_rerun(spark, lake, monkeypatch):
+    rows = raw_table(spark, "food_orders", [{"order_id": m, "order_date": f"2024-0{m}-01 12:00:00"} for m in "12"])
+    replace_with = Folder.replace_with
+
+    def stop_at_february(folder, staged):
+        if folder.name == "month=2024-02-01":
+            raise InterruptedError
+        replace_with(folder, staged)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "replace_with", stop_at_february)
+        orders.load_daily_summary(rows, lake, "only")
+    assert tuples(orders.load_daily_summary(rows, lake, "only"), "order_count") == [(1,), (1,)]
+
+
 def test_silver_orders_account_for_every_row(spark, lake):
     good = ("good", "u", "r", 1, "d", "2024-05-31 23:59:59", 0.0, "p", "")
     rows = [good, good, ("undated", *good[1:5], "soon", *good[6:]), ("unlinked", None, *good[2:])]
