@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marmita.lake import Lake
-from marmita.models.training import category, fit_and_store, split_at, with_features
+from marmita.models.training import category, fit_and_store, is_before, with_features
 from marmita.operators.joins import lookup_all
 from marmita.plans.deliveries import LICENCE, delivery_minutes
 from marmita.plans.orders import as_parent, dated, distinct_orders
@@ -42,18 +42,20 @@ def predict_delivery_times(tables: Tables, lake: Lake, cutoff: datetime) -> tupl
         "cuisine_type": category("cuisine_type"),
         "vehicle_type": category("vehicle_type"),
     }
-    examples = with_features(materialize(_deliveries(tables), "deliveries").withColumns(inputs), list(inputs))
-    training, later = split_at(examples, "ordered_at", cutoff)
+    examples = materialize(_deliveries(tables), "deliveries").withColumns(inputs)
+    is_past = is_before("ordered_at", cutoff)
 
-    quantiles = training.agg(F.percentile_approx("minutes", [*_CLIP_QUANTILES, 0.5])).first()[0]
+    quantiles = examples.where(is_past).agg(F.percentile_approx("minutes", [*_CLIP_QUANTILES, 0.5])).first()[0]
     if quantiles is None:
         raise ValueError(f"No order was placed before {cutoff} and delivered")
     shortest, longest, median = quantiles
     label = F.log(F.greatest(F.lit(shortest), F.least(F.lit(longest), "minutes")))
-    regression = LinearRegression(solver="normal", regParam=0.001)
-    model = fit_and_store(regression, training.withColumn("label", label), lake.model("delivery_time"))
+    # Least squares needs only the mean and the number of the orders that agree in all inputs.
+    cells = examples.where(is_past).groupBy(*inputs).agg(F.avg(label).alias("label"), F.count("*").alias("orders"))
+    regression = LinearRegression(solver="normal", weightCol="orders", regParam=0.001)
+    model = fit_and_store(regression, with_features(cells, list(inputs)), lake.model("delivery_time"))
 
-    scored = model.transform(later).selectExpr(
+    scored = model.transform(with_features(examples.where(~is_past), list(inputs))).selectExpr(
         "order_id", "minutes AS actual_minutes", "exp(prediction) AS predicted_minutes"
     )
     misses = (F.abs(F.col("actual_minutes") - guess) for guess in (F.col("predicted_minutes"), median))

@@ -9,10 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marmita.functions.columns import evaluate_once
 from marmita.functions.numbers import finite
 from marmita.functions.times import parse_timestamp
 from marmita.lake import Lake
-from marmita.models.training import category, fit_and_store, split_at, with_features
+from marmita.models.training import category, fit_and_store, is_before, with_features
 from marmita.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -32,20 +33,25 @@ def predict_failures(payments: DataFrame, lake: Lake, cutoff: datetime) -> tuple
         "method": category("payment_method"),
         "currency": category("currency"),
         "daypart": F.floor(F.hour("paid_at") / _HOURS_PER_DAYPART).cast("string"),
-        "log_amount": F.log1p(F.abs(finite("amount"))),
+        "log_amount": F.round(F.log1p(F.abs(finite("amount"))), 1),
         "lacks_amount": F.isnull(finite("amount")),
     }
     settled = payments.where(F.col("status").isin(list(SETTLED_STATUSES)))
-    timed = settled.withColumns({"paid_at": parse_timestamp("payment_date"), "failed": F.col("status") == "Failed"})
-    unique = materialize(timed.withColumns(inputs).select("uuid", "paid_at", "failed", *inputs).distinct(), "payments")
-    examples = with_features(unique, list(inputs)).withColumn("label", F.col("failed").cast("double"))
-    training, later = split_at(examples, "paid_at", cutoff)
-    if training.isEmpty():
+    timed = evaluate_once(settled, "paid_at", parse_timestamp("payment_date"))
+    outcomes = {"is_past": is_before("paid_at", cutoff), "label": (F.col("status") == "Failed").cast("double")}
+    examples = timed.withColumns(inputs | outcomes).select("uuid", *outcomes, *inputs).distinct()
+
+    # Equal examples become one with a weight, so the optimizer's many passes read a small table.
+    cells = with_features(materialize(examples.groupBy(*outcomes, *inputs).count(), "cells"), list(inputs))
+    if cells.where("is_past").isEmpty():
         raise ValueError(f"No payment was settled before {cutoff}")
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.003, maxIter=30, tol=1e-4)
+    model = fit_and_store(regression, cells.where("is_past"), lake.model("payment_failure"))
 
-    regression = LogisticRegression(family="binomial", regParam=0.003, maxIter=30, tol=1e-4)
-    scored = fit_and_store(regression, training, lake.model("payment_failure")).transform(later)
-    area_under_roc = BinaryClassificationEvaluator().evaluate(scored)
+    evaluator = BinaryClassificationEvaluator(weightCol="count")
+    area_under_roc = evaluator.evaluate(model.transform(cells.where("NOT is_past")))
     log.info("Area under the ROC curve: %.3f", area_under_roc)
-    failure_probability = vector_to_array("probability")[1].alias("failure_probability")
-    return scored.select("uuid", "failed", failure_probability), area_under_roc
+
+    scored = model.transform(with_features(examples.where("NOT is_past"), list(inputs)))
+    scores = scored.select("uuid", F.col("label") == 1, vector_to_array("probability")[1])
+    return scores.toDF("uuid", "failed", "failure_probability"), area_under_roc

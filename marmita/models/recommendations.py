@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marmita.functions.times import timestamp_literal
+from marmita.models.training import is_before
 from marmita.operators.dedup import keep_last
 from marmita.operators.joins import lookup
 from marmita.operators.ordered import with_position
@@ -50,7 +50,7 @@ class Evaluation:
 def recommend_restaurants(orders: DataFrame, cutoff: datetime, places: int = 5) -> tuple[DataFrame, Evaluation]:
     """Learn from the orders before ``cutoff``, list ``places`` restaurants per buyer, and test the lists."""
     known = dated(orders.dropna(subset=[BUYER, RESTAURANT]))
-    is_past = F.min("ordered_at") < timestamp_literal(cutoff)
+    is_past = is_before(F.min("ordered_at"), cutoff)
     first_visits = materialize(known.groupBy(BUYER, RESTAURANT).agg(is_past.alias("is_past")), "visits")
     visits, later_visits = (first_visits.where(side).drop("is_past") for side in ("is_past", "NOT is_past"))
 

@@ -1,4 +1,4 @@
-"""What the supervised models have in common."""
+"""What the models have in common."""
 
 from datetime import datetime
 
@@ -7,6 +7,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marmita.functions.columns import ColumnOrName, to_column
 from marmita.functions.times import timestamp_literal
 from marmita.sources.folders import replacing
 
@@ -14,10 +15,9 @@ from marmita.sources.folders import replacing
 FEATURE_SLOTS = 512
 
 
-def split_at(rows: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows before ``cutoff``, to learn from, and the rest, to score."""
-    is_past = F.col(time) < timestamp_literal(cutoff)
-    return rows.where(is_past), rows.where(~is_past)
+def is_before(time: ColumnOrName, cutoff: datetime) -> Column:
+    """Whether a row may be learned from. Later rows are held out, as they would be in use."""
+    return to_column(time) < timestamp_literal(cutoff)
 
 
 def with_features(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marmita.domain.schemas import MENU_TABLE, STAMP
+from marmita.functions.columns import evaluate_once
 from marmita.functions.times import parse_timestamp
 from marmita.lake import Lake
 from marmita.operators.dedup import keep_last
 from marmita.operators.ordered import collapse_runs
 from marmita.operators.temporal import as_of_join
-from marmita.plans.orders import distinct_orders, ordered_at
+from marmita.plans.orders import distinct_orders, with_order_time
 from marmita.sources.snapshots import replace_snapshot
 from marmita.sources.warehouse import insert_by_name, recreate_table
 
@@ -72,11 +73,11 @@ def price_history(menu_items: DataFrame, lake: Lake) -> DataFrame:
 
 def price_as_of_order(orders: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Each order with the version of its dish that was known when it was placed."""
-    placed = distinct_orders(orders, "menu_id", ordered_at())
+    placed = distinct_orders(with_order_time(orders), "menu_id", "ordered_at")
     versions = _versions(menu_items)
     return as_of_join(placed, versions, "menu_id", at="ordered_at", since="known_since", tie_break="menu_seq")
 
 
 def _versions(menu_items: DataFrame) -> DataFrame:
-    known_since = parse_timestamp(STAMP).alias("known_since")
-    return menu_items.select("menu_id", F.col("seq").alias("menu_seq"), "price", "availability", known_since)
+    timed = evaluate_once(menu_items, "known_since", parse_timestamp(STAMP))
+    return timed.selectExpr("menu_id", "seq AS menu_seq", "price", "availability", "known_since")

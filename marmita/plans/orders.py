@@ -33,9 +33,9 @@ _FACT_PARENTS = {
 }
 
 
-def ordered_at() -> Column:
-    """When an order was placed; null if its date is unreadable."""
-    return parse_timestamp("order_date").alias("ordered_at")
+def with_order_time(orders: DataFrame) -> DataFrame:
+    """Add ``ordered_at``: when each order was placed, or null if its date is unreadable."""
+    return evaluate_once(orders, "ordered_at", parse_timestamp("order_date"))
 
 
 def distinct_orders(orders: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -45,8 +45,7 @@ def distinct_orders(orders: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def dated(orders: DataFrame) -> DataFrame:
     """The orders with a readable date, with that as ``ordered_at`` and their amount as ``cents``."""
-    timed = evaluate_once(orders, "ordered_at", ordered_at())
-    return timed.where(F.isnotnull("ordered_at")).withColumn("cents", to_cents("total_amount"))
+    return with_order_time(orders).where(F.isnotnull("ordered_at")).withColumn("cents", to_cents("total_amount"))
 
 
 def order_totals() -> tuple[Column, Column]:
@@ -61,7 +60,7 @@ def as_parent(rows: DataFrame, key: str, link: str, /, *kept: str, **renamed: st
 
 def flag_black_friday(orders: DataFrame) -> DataFrame:
     """Each order's day and whether that is the last Friday of November."""
-    days = distinct_orders(orders, F.to_date(ordered_at()).alias("order_day"))
+    days = distinct_orders(with_order_time(orders), F.to_date("ordered_at").alias("order_day"))
     return days.withColumn("is_black_friday", is_black_friday("order_day"))
 
 
@@ -114,9 +113,8 @@ def order_fact(tables: Tables, lake: Lake) -> DataFrame:
     ).distinct()
     # The parents that add the least are joined first, which keeps the earlier shuffles narrow.
     flagged = {link: parents[link].withColumn(f"has_{link}", F.lit(1)) for link in reversed(parents)}
-    orders = tables["food_orders"]
-    joined = lookup_all(distinct_orders(orders, ordered_at(), "total_amount", *parents), flagged, keys_like=orders)
-    fact = joined.select(
+    orders = distinct_orders(with_order_time(tables["food_orders"]), "ordered_at", "total_amount", *parents)
+    fact = lookup_all(orders, flagged, keys_like=tables["food_orders"]).select(
         "order_id",
         "ordered_at",
         "total_amount",

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marmita.domain.schemas import PAYMENT_DOCUMENT, STAMP
-from marmita.functions.columns import evaluate_once, first_label
+from marmita.functions.columns import first_label
 from marmita.functions.numbers import to_cents
 from marmita.functions.text import digits_of
 from marmita.functions.times import month_start, parse_date, parse_iso_timestamp, parse_timestamp
 from marmita.lake import Lake
 from marmita.operators.dedup import keep_last, last_per_key
 from marmita.operators.profiling import counting
-from marmita.plans.orders import ordered_at
+from marmita.plans.orders import with_order_time
 from marmita.sources.documents import typed_documents
 from marmita.sources.snapshots import replace_snapshot
 from marmita.workspace import cached, in_parallel
@@ -137,7 +137,7 @@ def silver_orders(orders: DataFrame, lake: Lake) -> tuple[Published, OrderCounts
     Orders are judged before they are deduplicated, so each of the two writes shuffles only its own rows.
     """
     renamed = orders.withColumnsRenamed({"user_id": "user_cpf", "payment_id": "payment_uuid"})
-    typed = evaluate_once(renamed, "ordered_at", ordered_at()).withColumn("amount_cents", to_cents("total_amount"))
+    typed = with_order_time(renamed).withColumn("amount_cents", to_cents("total_amount"))
     problems = {
         "bad_date": F.isnull("ordered_at"),
         "bad_amount": F.isnull("amount_cents") | (F.col("amount_cents") < 0),

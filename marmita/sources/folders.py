@@ -34,6 +34,10 @@ class Folder:
     def sibling(self, name: str) -> Self:
         return type(self)(self.spark, self.path.removesuffix(self.name) + name)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme. A catalog would resolve a relative one against its own folder."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 

@@ -57,12 +57,12 @@ def read_uploads(spark: SparkSession, lake: Lake, system: str, entity: str) -> D
     folder, prefix = Folder(spark, lake.landing(system, entity)), f"landing/{system}/{entity}/"
     if not folder.exists():
         return empty_table(spark, StructType.fromDDL(RAW_TABLES["landing_files"]))
-    texts = spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)
-    files = texts.select(F.substring_index("_metadata.file_path", prefix, -1).alias("name"), "value")
-    if empty_names := folder.empty_file_names():
-        files = files.union(spark.createDataFrame(pa.table({"name": empty_names})).withColumn("value", F.lit("")))
-    uploads = files.where(~F.col("name").startswith(f"{BATCH}="))
-    return uploads.select(F.concat(F.lit(prefix), "name"), "value").toDF("file_path", "file_text")
+    name = F.substring_index("_metadata.file_path", prefix, -1)
+    files = spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True).where(~name.startswith(f"{BATCH}="))
+    uploads = files.select(F.concat(F.lit(prefix), name), F.col("content").cast("string"))
+    if empty := [prefix + name for name in folder.empty_file_names()]:
+        uploads = uploads.union(spark.createDataFrame(pa.table({"path": empty, "text": [""] * len(empty)})))
+    return uploads.toDF("file_path", "file_text")
 
 
 def in_folder(files: DataFrame, system: str, entity: str) -> DataFrame:

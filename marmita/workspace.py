@@ -55,11 +55,16 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]
     return [future.result() for future in futures]
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marmita-"))
     return spark.sparkContext.getCheckpointDir()

@@ -205,6 +205,11 @@ def test_enrichment_draws_valid_values_for_each_row(spark, odd_dir, name, drawn)
     assert all(len(set(values)) == len(rows) for values in zip(*rows))
 
 
+def test_a_single_user_id_can_stand_in_for_the_array(spark):
+    rows = enrichment.assign(spark.range(50), "id", 1, user_id=enrichment.USER_ID).collect()
+    assert_columns_follow(rows, {"user_id": within(1, 49_999)})
+
+
 def test_only_the_stamp_cannot_be_switched_off(spark):
     rows = enrichment.enrich(spark.range(1), "id", 1, BATCH_TIME, user_ids=False, cpf=False, cnpj=False)
     assert tuples(rows) == [(0, "2024-12-31 12:00:00.000")]

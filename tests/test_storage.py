@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from marmita.lake import Lake
 from marmita.operators.hooks import map_batches
 from marmita.operators.ordered import with_position
 from marmita.sources import documents, landing, reports, warehouse
@@ -106,7 +108,7 @@ def test_landed_batches_read_back_unchanged_and_are_never_overwritten(spark, lak
 def test_uploads_are_read_as_whole_files_even_if_empty(spark, lake):
     folder = Path(lake.landing("s", "e"))
     landing.land_batch(spark.range(1), str(folder), NOON)
-    texts = {"2024_01_01_00_00_00.json": '[\n{"a": 1}\n]', "2024_01_02_00_00_00.json": "", "notes.txt": "[]"}
+    texts = {"2024_01_01_00_00_00.json": '[\n{"a": 1}\n]', "2024_01_02_00_00_00.json": "", "notes.gz": "[]"}
     for name, text in texts.items():
         (folder / name).write_text(text)
     uploads = landing.inspect_uploads(landing.read_uploads(spark, lake, "s", "e"))
@@ -149,6 +151,10 @@ def test_a_warehouse_load_replaces_rows_and_schema_but_not_under_a_reader(spark,
     assert earlier.count() == 5
 
 
+def test_a_lake_can_have_a_relative_path(spark, lake):
+    assert warehouse.load_table(spark.range(5), Lake(os.path.relpath(lake.root)), "relative").count() == 5
+
+
 def test_a_recreated_table_takes_columns_by_name_and_joins_unsaved_data(spark, lake):
     spark.range(3).write.saveAsTable("recreated")
     warehouse.recreate_table(spark, lake, "recreated", StructType.fromDDL("a INT, b INT"))
