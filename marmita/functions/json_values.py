@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
 
-from marmita.functions.columns import ColumnOrName, evaluate_once, first_label, quoted
+from marmita.functions.columns import ColumnOrName, evaluate_once, quoted
 from marmita.functions.numbers import finite
 
 OBJECT = "map<string,variant>"
@@ -24,14 +24,6 @@ Encoders = Mapping[type[DataType], Callable[[Column], Column]]
 # cannot know, turn up as the second element.
 _END_MARK = secrets.randbits(62)
 
-# The VARIANT types that each Spark type may be read from. Numbers have many, and are handled apart.
-_VARIANT_TYPES = {
-    "string": ("STRING",),
-    "bigint": ("BIGINT",),
-    "boolean": ("BOOLEAN",),
-    "array<bigint>": ("ARRAY<BIGINT>", "ARRAY<VOID>"),
-}
-
 # By default Spark leaves null fields out and cuts times to milliseconds.
 WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -64,8 +56,15 @@ def only(fields: Fields, *keys: str) -> Fields:
 def typed(value: Column, data_type: str) -> Column:
     """A VARIANT as string, bigint, double, boolean or array<bigint>; null if it is anything else."""
     found = F.schema_of_variant(value)
-    fits = ~found.isin("STRING", "BOOLEAN") if data_type == "double" else found.isin(*_VARIANT_TYPES[data_type])
-    return F.when(fits, F.try_variant_get(value, "$", data_type))
+    match data_type:
+        case "string" | "bigint" | "boolean":
+            return F.when(found == data_type.upper(), F.try_variant_get(value, "$", data_type))
+        case "double":
+            return F.when(~found.isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", data_type))
+        case "array<bigint>":
+            # Reading the text again is about three times faster than casting element by element.
+            return F.when(found.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.from_json(value.cast("string"), data_type))
+    raise ValueError(f"A JSON field cannot be declared as {data_type}")
 
 
 def typed_fields(record: Column, fields: Fields) -> list[Column]:
@@ -75,9 +74,8 @@ def typed_fields(record: Column, fields: Fields) -> list[Column]:
 
 def json_type(value: ColumnOrName) -> Column:
     """Which of null, boolean, string, array, object and number a VARIANT holds."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    kinds = {"string": "STRING", "null": "VOID", "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT"}
-    return first_label({label: kind == name for label, name in kinds.items()}, default="number")
+    names = F.str_to_map(F.lit("VOID:null,BOOLEAN:boolean,STRING:string,ARRAY:array,OBJECT:object"))
+    return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def json_ready(rows: DataFrame, encoders: Encoders | None = None) -> DataFrame:

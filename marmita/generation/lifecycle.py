@@ -19,7 +19,8 @@ def expand_lifecycle(orders: DataFrame, seed: int) -> DataFrame:
     draws, step = Draws(seed, "lifecycle", "order_id"), specs.integer(MIN_STEP_MINUTES, MAX_STEP_MINUTES)
     elapsed = accumulate((F.expr(step(draws[stage])) for stage in STAGES[1:]), initial=F.lit(0))
     timed = orders.withColumn("_elapsed", F.array(*elapsed))
-    events = timed.select(*orders.columns, F.posexplode("_elapsed").alias("_stage", "_minutes"))
+    # A plain explode would make Spark filter out empty arrays first, and draw every step again to do so.
+    events = timed.select(*orders.columns, F.posexplode_outer("_elapsed").alias("_stage", "_minutes"))
     return events.select(
         *orders.columns,
         (F.col("_stage") + 1).alias("stage_no"),

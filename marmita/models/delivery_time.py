@@ -69,6 +69,6 @@ def _deliveries(tables: Tables) -> DataFrame:
         "restaurant_cnpj": as_parent(tables["restaurants"], "cnpj", "restaurant_cnpj", "cuisine_type"),
         LICENCE: as_parent(tables["drivers"], "license_number", LICENCE, "vehicle_type"),
     }
-    described = lookup_all(tables["food_orders"], parents)
-    orders = distinct_orders(dated(described), "ordered_at", "cuisine_type", "vehicle_type")
+    described = lookup_all(dated(tables["food_orders"]).select("order_id", "ordered_at", *parents), parents)
+    orders = distinct_orders(described, "ordered_at", "cuisine_type", "vehicle_type")
     return orders.join(delivery_minutes(tables["order_status"]).drop("placed_at"), "order_id")

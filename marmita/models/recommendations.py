@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from marmita.models.training import is_before
 from marmita.operators.dedup import keep_last
-from marmita.operators.joins import lookup
+from marmita.operators.joins import lookup, lookup_all
 from marmita.operators.ordered import with_position
+from marmita.operators.profiling import counting
 from marmita.plans.orders import dated
 from marmita.workspace import materialize
 
@@ -54,16 +55,17 @@ def recommend_restaurants(orders: DataFrame, cutoff: datetime, places: int = 5)
     first_visits = materialize(known.groupBy(BUYER, RESTAURANT).agg(is_past.alias("is_past")), "visits")
     visits, later_visits = (first_visits.where(side).drop("is_past") for side in ("is_past", "NOT is_past"))
 
-    buyer_count = visits.select(BUYER).distinct().count()
-    popularity = visits.groupBy(RESTAURANT).agg(F.count("*").alias("buyers"))
-    shares = popularity.withColumn("share", F.col("buyers") / (buyer_count + 1))
-    rated = materialize(lookup(visits, shares, RESTAURANT), "visits")
-    markets = _learn_markets(rated.where(F.col("share") <= _UBIQUITOUS_SHARE))
-    offers = materialize(_offers(visits, markets, _rankings(rated, markets, shares), places), "offers")
+    buyers, counts = counting(visits.groupBy(BUYER).agg(F.count("*").alias("tried")))
+    buyers = materialize(buyers, "buyers")
+    popularity = materialize(visits.groupBy(RESTAURANT).agg(F.count("*").alias("buyers")), "restaurants")
+    shares = popularity.withColumn("share", F.col("buyers") / (counts.get["rows"] + 1))
 
+    markets = _learn_markets(lookup(visits, shares.where(F.col("share") <= _UBIQUITOUS_SHARE), RESTAURANT, "inner"))
+    rankings = _rankings(visits, markets, shares)
+    offers = materialize(_offers(buyers.join(markets, BUYER, "left"), visits, rankings, places), "offers")
     lists = _best(offers, "score", places)
-    discoveries = lookup(later_visits, shares, RESTAURANT, "left_semi")
-    discoveries = lookup(discoveries, visits.select(BUYER).distinct(), BUYER, "left_semi")
+
+    discoveries = lookup_all(later_visits, {RESTAURANT: shares, BUYER: buyers}, "left_semi")
     evaluation = _evaluate(discoveries, lists, _best(offers, "share", places))
     log.info("Hit rate %.3f against %.3f for plain popularity", *evaluation.hit_rates)
     return lists, evaluation
@@ -71,6 +73,7 @@ def recommend_restaurants(orders: DataFrame, cutoff: datetime, places: int = 5)
 
 def _learn_markets(visits: DataFrame) -> DataFrame:
     """Each buyer's ``market``. It starts as their best-known restaurant, and then follows the majority."""
+    visits = materialize(visits.drop("share"), "visits")
     landmark = F.max_by(F.xxhash64(RESTAURANT), F.struct("buyers", RESTAURANT))
     markets = visits.groupBy(BUYER).agg(landmark.alias("market"))
     for _ in range(_PROPAGATION_PASSES):
@@ -96,26 +99,25 @@ def _buyer_markets(visits: DataFrame, restaurant_markets: DataFrame) -> DataFram
     return materialize(keep_last(candidates, [BUYER], F.struct("support", "market")).drop("support"), "markets")
 
 
-def _rankings(rated: DataFrame, markets: DataFrame, shares: DataFrame) -> DataFrame:
+def _rankings(visits: DataFrame, markets: DataFrame, shares: DataFrame) -> DataFrame:
     """All markets' restaurants, best first, at consecutive values of ``position``.
 
     The score is the number of the market's buyers plus the share of all buyers, which is below one.
     """
-    local = lookup(rated, markets, BUYER, "inner").groupBy("market", RESTAURANT, "share")
-    local = local.agg((F.count("*") + F.col("share")).alias("score"))
+    rated = lookup_all(visits, {BUYER: markets, RESTAURANT: shares}, "inner")
+    local = rated.groupBy("market", RESTAURANT, "share").agg((F.count("*") + F.col("share")).alias("score"))
     overall = shares.selectExpr(f"{_EVERYWHERE}L AS market", RESTAURANT, "share", "share AS score")
     scored = local.unionByName(overall).withColumn("shortfall", -F.col("score"))
     return with_position(scored, ["market", "shortfall", RESTAURANT]).rows.drop("shortfall")
 
 
-def _offers(visits: DataFrame, markets: DataFrame, rankings: DataFrame, places: int) -> DataFrame:
+def _offers(buyers: DataFrame, visits: DataFrame, rankings: DataFrame, places: int) -> DataFrame:
     """The untried restaurants that can be among a buyer's best, by market score or by overall share.
 
     A buyer who has tried n restaurants finds the best untried ones within a ranking's first
     n + ``places``, so reading that far is exact.
     """
-    tried = visits.groupBy(BUYER).agg(F.count("*").alias("tried")).join(markets, BUYER, "left")
-    memberships = tried.select(BUYER, "tried", F.explode(F.array("market", F.lit(_EVERYWHERE))).alias("market"))
+    memberships = buyers.select(BUYER, "tried", F.explode(F.array("market", F.lit(_EVERYWHERE))).alias("market"))
     spans = rankings.groupBy("market").agg(F.min("position").alias("top"), F.max("position").alias("bottom"))
     reach = F.sequence("top", F.least("bottom", F.col("top") + F.col("tried") + (places - 1)))
     wanted = lookup(memberships, spans, "market", "inner").select(BUYER, F.explode(reach).alias("position"))

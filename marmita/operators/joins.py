@@ -4,6 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
+
+from marmita.functions.columns import quoted
 
 # Keys on at least this share of the sampled rows are salted, so at most 1 / HOT_SHARE of them are ever
 # collected. Milder skew is left to adaptive execution. The sample affects balance only, never the result.
@@ -11,6 +14,7 @@ HOT_SHARE = 0.01
 _SAMPLE_FRACTION = 0.02
 
 _SALT = "_salt"
+_HASHED_TYPES = NumericType | StringType
 
 
 def lookup(
@@ -68,8 +72,11 @@ def _hot_values(rows: DataFrame, keys: list[str]) -> dict[str, list]:
 def _salted_join(rows: DataFrame, parent: DataFrame, key: str, hot_values: list, how: str) -> DataFrame:
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(hot_values)
-    # Unlike a random salt, the partition number is the same when a lost task runs again.
-    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % ways).otherwise(0)
+    # Unlike a random salt, this one is the same when a lost task runs again. The partition number is
+    # part of it so that exact copies of a row are spread too.
+    plain_columns = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES))
+    spread = F.pmod(F.hash(F.spark_partition_id(), *plain_columns), F.lit(ways))
+    salt = F.when(is_hot | F.isnull(key), spread).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
     salted = rows.withColumn(_SALT, salt).join(parent.withColumn(_SALT, every_salt), [key, _SALT], how)
     return salted.drop(_SALT)

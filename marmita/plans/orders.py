@@ -19,6 +19,7 @@ from marmita.sources.ledger import MONTH, Ledger, Summary
 from marmita.sources.snapshots import replace_snapshot
 from marmita.sources.tables import Tables
 from marmita.sources.warehouse import load_table
+from marmita.workspace import materialize
 
 # For each of an order's links to a master table: that table, its key, and the columns that it adds.
 _FACT_PARENTS = {
@@ -126,25 +127,32 @@ def order_fact(tables: Tables, lake: Lake) -> DataFrame:
 
 def reconcile_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """A ``verdict`` on every order's payment, and a row for every payment that no order names."""
-    orders = orders.withColumnRenamed("payment_id", "payment_uuid")
-    billed = distinct_orders(orders, "payment_uuid", to_cents("total_amount").alias("order_cents"))
-    paid = payments.select(
-        F.col("uuid").alias("payment_uuid"),
-        to_cents("amount").alias("paid_cents"),
-        F.equal_null("status", F.lit("Completed")).alias("is_completed"),
-    ).distinct()
-    claimed = paid.join(billed.groupBy("payment_uuid").agg(F.count("*").alias("claims")), "payment_uuid", "left")
-    matched = lookup(billed, claimed, "payment_uuid", keys_like=orders)
+    billed = orders.select("order_id", "payment_id", to_cents("total_amount"))
+    billed = billed.toDF("order_id", "payment_uuid", "order_cents")
+    paid = payments.select("uuid", to_cents("amount"), F.equal_null("status", F.lit("Completed")))
+    paid = paid.toDF("payment_uuid", "paid_cents", "is_completed")
+
+    # One aggregation drops the copies on both sides and finds who names each payment. ``is_shared`` is
+    # null for a payment that no order names.
+    mentions = union_by_name([paid, billed.dropna(subset="payment_uuid")]).groupBy("payment_uuid")
+    per_payment = mentions.agg(
+        F.max("paid_cents").alias("paid_cents"),
+        F.max("is_completed").alias("is_completed"),
+        (F.min("order_id") < F.max("order_id")).alias("is_shared"),
+    )
+    known = materialize(per_payment.dropna(subset="is_completed"), "payments")
+    matched = lookup(billed.distinct(), known, "payment_uuid", keys_like=billed)
+
     problems = {
         "no_order": F.isnull("order_id"),
         "no_payment": F.isnull("is_completed"),
-        "shared_payment": F.col("claims") > 1,
+        "shared_payment": F.col("is_shared"),
         "not_completed": ~F.col("is_completed"),
         "amount_unknown": F.isnull("order_cents") | F.isnull("paid_cents"),
         "amount_differs": F.col("order_cents") != F.col("paid_cents"),
     }
     verdict = first_label(problems, default="ok").alias("verdict")
-    return union_by_name([matched, claimed.where(F.isnull("claims"))]).select(*billed.columns, "paid_cents", verdict)
+    return union_by_name([matched, known.where(F.isnull("is_shared"))]).select(*billed.columns, "paid_cents", verdict)
 
 
 def load_daily_summary(orders: DataFrame, lake: Lake, load: str) -> DataFrame:

@@ -49,7 +49,7 @@ def with_fallback(rosters: DataFrame, fallback: Crew = FALLBACK_CREW) -> DataFra
 def crew_members(rosters: DataFrame) -> DataFrame:
     """One row per person, with their ``position`` in the list from 0."""
     beside = [name for name in rosters.columns if name not in ("response_id", "people")]
-    people = rosters.select("*", F.posexplode("people").alias("position", "person"))
+    people = rosters.select("*", F.posexplode_outer("people").alias("position", "person")).dropna(subset="position")
     return people.select("response_id", "position", *beside, "person.*")
 
 

@@ -56,12 +56,13 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return [entry.getPath().getName() for entry in entries if entry.getLen() == 0 and entry.isFile()]
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application exits."""
+    def create(self, temporary: bool = False) -> None:
+        """Create this folder, which must be new. A temporary one is removed when the application exits."""
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if temporary:
+            self._file_system.deleteOnExit(self._location)
 
     def move_to(self, target: Self) -> None:
         """Rename this folder to ``target``, which must not exist."""

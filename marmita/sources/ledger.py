@@ -58,6 +58,7 @@ class Ledger:
         spark = rows.sparkSession
         arrived = rows.distinct().withColumn(MONTH, month_start(self.time))
         if Folder(spark, self.path).exists():
+            # However large the load, the calendar bounds this list.
             months = [row[0] for row in rows.select(month_start(self.time)).distinct().collect()]
             stored = read_batches(spark, self.path, arrived.schema).where(F.col(MONTH).isin(months))
             arrived = absent_from(arrived, stored, self.keys)

@@ -43,7 +43,7 @@ def total_by_hour(orders: DataFrame, restaurants: DataFrame, lake: Lake, every:
     def count(batch: DataFrame, batch_id: int) -> None:
         arrived = dated(batch).select("order_id", "ordered_at", "restaurant_cnpj", "cents")
         entry = ledger.record(arrived, load_name(batch_id))
-        located = lookup(entry.added(), cities, "restaurant_cnpj")
+        located = lookup(entry.added().drop("order_id"), cities, "restaurant_cnpj")
         hours = located.groupBy(MONTH, hour_start("ordered_at").alias("hour_start"), "city")
         summary.add(entry, hours.agg(*order_totals()))
 

@@ -21,7 +21,7 @@ T = TypeVar("T")
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application exits."""
     folder = Folder(spark, f"{_shared_root(spark)}/marmita-{label}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    folder.create(temporary=True)
     return folder.path
 
 
