@@ -1,71 +1,99 @@
 """Insert-only tables of events, for loads and streams that may be late or repeated without limit.
 
 A watermark would drop late rows, and stream state without one would grow on the executors for ever.
-A ledger keeps that memory in the lake instead. Copies of an event share its time, so a load has to be
-compared only with the stored keys of the months that it touches.
+A ledger keeps that memory in the lake instead, in ``month=<first day>/batch=<load>`` folders. Copies of
+an event share its time, so a load lists and reads only the months that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marmita.functions.times import month_start
 from marmita.operators.joins import absent_from
-from marmita.sources.batches import BATCH, append_batch, batch_path, read_batches
+from marmita.sources.batches import BATCH
 from marmita.sources.folders import Folder
 from marmita.sources.snapshots import read_snapshot_or_empty, replace_partitions
+from marmita.sources.tables import empty_table
 
 MONTH = "month"
 
 
+@dataclass(frozen=True)
+class _MonthlyLoads:
+    """The folders of a ledger. Each load's part of a month appears whole, and only once."""
+
+    root: Folder
+    schema: StructType
+
+    def folder(self, month: date, load: str | None = None) -> Folder:
+        return self.root.child(f"{MONTH}={month}" if load is None else f"{MONTH}={month}/{BATCH}={load}")
+
+    def append(self, rows: DataFrame, load: str) -> list[date]:
+        """Store a load's rows in those of their months that lack this load, and return all their months."""
+        with self.root.staging() as staged:
+            rows.write.partitionBy(MONTH).parquet(staged.path)
+            months = [date.fromisoformat(name.partition("=")[2]) for name in staged.child_names(f"{MONTH}=")]
+            for month in months:
+                if not (target := self.folder(month, load)).exists():
+                    staged.child(f"{MONTH}={month}").move_to(target)
+        return months
+
+    def read(self, months: Iterable[date], load: str | None = None) -> DataFrame:
+        """The rows of some months, of one load or of all, with their load as ``batch``."""
+        spark, schema = self.root.spark, StructType(list(self.schema.fields)).add(BATCH, "string")
+        paths = [folder.path for month in months if (folder := self.folder(month, load)).exists()]
+        if not paths:
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths)
+
+
 @dataclass(frozen=True)
 class Entry:
-    """A recorded ``load``, the ``months`` that it added rows to, and the whole ledger after it."""
+    """A recorded ``load`` and the ``months`` that it added rows to."""
 
     load: str
     months: list[date]
-    ledger_rows: DataFrame
+    _stored: _MonthlyLoads
 
     def added(self) -> DataFrame:
         """The rows that were new with this load."""
-        return self.ledger_rows.where(F.col(BATCH) == self.load).drop(BATCH)
+        return self._stored.read(self.months, self.load).drop(BATCH)
 
-    def known(self, months: list[date]) -> DataFrame:
-        """The rows of some months, this load's included. Only those months' folders are read."""
-        return self.ledger_rows.where(F.col(MONTH).isin(months)).drop(BATCH)
+    def known(self, months: Iterable[date]) -> DataFrame:
+        """The ledger's rows of some months, this load's included."""
+        return self._stored.read(months).drop(BATCH)
 
-    def known_before(self, months: list[date]) -> DataFrame:
-        """The rows of some months that other loads brought."""
-        return self.ledger_rows.where(F.col(MONTH).isin(months) & (F.col(BATCH) != self.load)).drop(BATCH)
+    def known_before(self, months: Iterable[date]) -> DataFrame:
+        """The ledger's rows of some months that other loads brought."""
+        return self._stored.read(months).where(F.col(BATCH) != self.load).drop(BATCH)
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """Rows at ``path`` that are unique by ``keys``, filed by load and by the month of ``time``."""
+    """Rows at ``path`` that are unique by ``keys``, filed by the month of ``time`` and by load."""
 
     path: str
     keys: Sequence[str]
     time: str
 
     def record(self, rows: DataFrame, load: str) -> Entry:
-        """Store the rows that are not stored yet. Recording a ``load`` again changes nothing.
+        """Store the rows that are not stored yet. Recording a ``load`` again only completes it.
 
         Keys and times must not be null, and rows with equal keys must be copies.
         """
-        spark = rows.sparkSession
         arrived = rows.distinct().withColumn(MONTH, month_start(self.time))
-        if Folder(spark, self.path).exists():
-            # However large the load, the calendar bounds this list.
-            months = [row[0] for row in rows.select(month_start(self.time)).distinct().collect()]
-            stored = read_batches(spark, self.path, arrived.schema).where(F.col(MONTH).isin(months))
-            arrived = absent_from(arrived, stored, self.keys)
-        append_batch(arrived, self.path, load, partition_by=[MONTH])
-        folders = Folder(spark, batch_path(self.path, load)).child_names(f"{MONTH}=")
-        added = [date.fromisoformat(name.partition("=")[2]) for name in folders]
-        return Entry(load, added, read_batches(spark, self.path, arrived.schema))
+        stored = _MonthlyLoads(Folder(rows.sparkSession, self.path), arrived.schema)
+        if not stored.root.exists():
+            return Entry(load, stored.append(arrived, load), stored)
+        # However large the load, the calendar bounds this list.
+        months = sorted(row[0] for row in rows.select(month_start(self.time)).distinct().collect())
+        stored.append(absent_from(arrived, stored.read(months), self.keys), load)
+        return Entry(load, [month for month in months if stored.folder(month, load).exists()], stored)
 
 
 @dataclass(frozen=True)
@@ -82,11 +110,10 @@ class Summary:
         stored subtotals. No ledger row is read twice, and a repeat or a stop halfway counts nothing
         twice. ``extras`` are further aggregates over the subtotals, whose load is in ``batch``.
         """
-        spark, by_load = subtotals.sparkSession, f"{self.path}_by_load"
-        append_batch(subtotals, by_load, entry.load)
-        touched = read_batches(spark, by_load, subtotals.schema).where(F.col(MONTH).isin(entry.months))
+        spark = subtotals.sparkSession
+        by_load = _MonthlyLoads(Folder(spark, f"{self.path}_by_load"), subtotals.schema)
+        by_load.append(subtotals, entry.load)
         sums = (F.try_sum(name).alias(name) for name in subtotals.drop(MONTH, *self.keys).columns)
-        totals = touched.groupBy(MONTH, *self.keys).agg(*sums, *extras)
-        if entry.months:
-            replace_partitions(totals, self.path, MONTH)
+        totals = by_load.read(entry.months).groupBy(MONTH, *self.keys).agg(*sums, *extras)
+        replace_partitions(totals, self.path, MONTH)
         return read_snapshot_or_empty(spark, self.path, totals.schema)

@@ -121,17 +121,18 @@ def test_late_orders_rewrite_only_their_months_and_count_once(spark, lake):
     assert january and files_under(f"{lake.gold('daily_orders')}/month=2024-01-01") == january
 
 
-def test_a_load_that_stopped_between_two_months_is_completed_by_its_rerun(spark, lake, monkeypatch):
+@pytest.mark.parametrize("dataset", ["summarized_orders", "daily_orders_by_load", "daily_orders"])
+def test_a_load_that_stopped_between_two_months_is_completed_by_its_rerun(spark, lake, monkeypatch, dataset):
     rows = raw_table(spark, "food_orders", [{"order_id": m, "order_date": f"2024-0{m}-01 12:00:00"} for m in "12"])
-    replace_with = Folder.replace_with
+    move_to = Folder.move_to
 
-    def stop_at_february(folder, staged):
-        if folder.name == "month=2024-02-01":
+    def stop_at_february(folder, target):
+        if f"/{dataset}/month=2024-02-01" in target.path:
             raise InterruptedError
-        replace_with(folder, staged)
+        move_to(folder, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "replace_with", stop_at_february)
+        patch.setattr(Folder, "move_to", stop_at_february)
         orders.load_daily_summary(rows, lake, "only")
     assert tuples(orders.load_daily_summary(rows, lake, "only"), "order_count") == [(1,), (1,)]
 

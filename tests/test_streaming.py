@@ -59,6 +59,16 @@ def test_each_landed_batch_reaches_bronze_once(spark, lake):
     assert files_under(lake.bronze("e")) == before
 
 
+def test_unusable_status_rows_are_quarantined_once(spark, lake, tmp_path):
+    rows = [("a", None, "2024-01-01 10:00:00", ""), ("b", "Accepted", "soon", "")]
+    raw = write_raw_tables(tmp_path, {"order_status": rows})
+    streams.stream_dedup_status(spark, raw, lake)
+    forget_last_commit(lake)
+    assert streams.stream_dedup_status(spark, raw, lake).count() == 0
+    quarantined = spark.read.parquet(lake.quarantine("status_events"))
+    assert tuples(quarantined, "order_id", "reason") == [("a", "null_status"), ("b", "bad_time")]
+
+
 def test_a_late_closing_event_ends_a_stall_and_a_later_one_does_not_reopen_it(spark, lake, tmp_path):
     def stalled_after(*events):
         rows = [(order, status, f"2024-01-01 {time}", "") for order, status, time in events]
