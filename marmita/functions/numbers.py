@@ -1,4 +1,4 @@
-"""Money and other numbers that arrive as floating point."""
+"""Money and exact arithmetic."""
 
 import math
 
@@ -13,6 +13,11 @@ def finite(number: ColumnOrName) -> Column:
     return F.when(F.abs(number) < math.inf, to_column(number))
 
 
+def floor_divided(integer: Column, divisor: int) -> Column:
+    """Like Python's ``//``: exact for all 64 bits, and towards minus infinity."""
+    return F.call_function("div", integer - F.pmod(integer, F.lit(divisor)), F.lit(divisor))
+
+
 def to_cents(amount: ColumnOrName) -> Column:
     """Whole cents, halves going away from zero; null unless the result fits 64 bits.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marmita.functions.columns import ColumnOrName, matches, to_column
+from marmita.functions.numbers import floor_divided
 
 BATCH_NAME_FORMAT = "%Y_%m_%d_%H_%M_%S"
 
@@ -66,10 +67,14 @@ def from_unix_millis(millis: Column) -> Column:
     return _from_epoch(millis, "MILLISECOND", 1000)
 
 
+def from_unix_micros(micros: Column) -> Column:
+    """UTC wall time; null outside the years 1 to 9999."""
+    return _from_epoch(micros, "MICROSECOND", 1_000_000)
+
+
 def to_unix_millis(moment: ColumnOrName) -> Column:
     """The millisecond since 1970 that a UTC wall time falls in."""
-    micros = micros_between(timestamp_literal(_EPOCH), moment)
-    return F.call_function("div", micros - F.pmod(micros, F.lit(1000)), F.lit(1000))
+    return floor_divided(micros_between(timestamp_literal(_EPOCH), moment), 1000)
 
 
 def timestamp_literal(moment: datetime) -> Column:
@@ -86,6 +91,11 @@ def format_timestamp(moment: ColumnOrName, fraction_digits: int = 0) -> Column:
     return F.concat(seconds, F.lit("."), F.rpad(F.substring(text, 21, 6), fraction_digits, "0"))
 
 
+def format_clock_time(moment: ColumnOrName) -> Column:
+    """``HH:mm:ss``."""
+    return F.substring(format_timestamp(moment), 12, 8)
+
+
 def format_batch_name(moment: ColumnOrName) -> Column:
     """``yyyy_MM_dd_HH_mm_ss``."""
     return F.translate(format_timestamp(moment), "- :", "___")

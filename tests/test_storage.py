@@ -3,10 +3,11 @@
 import json
 import math
 import os
-from datetime import datetime
+from datetime import datetime, time
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -18,6 +19,7 @@ from marmita.operators.ordered import with_position
 from marmita.sources import documents, landing, reports, warehouse
 from marmita.sources.batches import BatchExistsError, append_batch, read_batches
 from marmita.sources.folders import Folder
+from marmita.sources.pandas_files import read_pandas_parquet
 from marmita.sources.snapshots import read_snapshot, replace_snapshot
 from marmita.sources.tables import stream_table
 from marmita.workspace import CHECKPOINT_SETTING, scratch_dir
@@ -65,6 +67,17 @@ def test_a_missing_dataset_is_an_error(spark, lake):
         stream_table(spark, lake.root, "payments")
 
 
+def test_nanoseconds_and_times_of_day_from_pandas_can_be_read(spark, tmp_path):
+    stamps = pd.to_datetime(["1969-12-31 23:59:59.999999999", "2024-03-10 02:30:00.000001999", None])
+    pd.DataFrame({"stamp": stamps, "closing": [time(0), time(22, 30), None]}).to_parquet(tmp_path / "t.parquet")
+    schema = StructType.fromDDL("stamp TIMESTAMP_NTZ, closing STRING")
+    assert tuples(read_pandas_parquet(spark, str(tmp_path), schema, ["stamp"], ["closing"])) == [
+        (None, None),
+        (datetime(1969, 12, 31, 23, 59, 59, 999_999), "00:00:00"),
+        (datetime(2024, 3, 10, 2, 30, 0, 1), "22:30:00"),
+    ]
+
+
 def test_a_batch_is_stored_whole_and_once(spark, lake):
     with pytest.raises(PySparkException, match="on purpose"):
         append_batch(failing(spark.range(3)), lake.root, "01")
