@@ -1,15 +1,15 @@
 """How long an order will take to deliver, from what is known when it is placed.
 
-The model is a ridge regression on the logarithm of the minutes, so predictions are positive, and it is
-solved in one pass over the data. Durations are clipped for training, which keeps the few orders that
-were closed days late from dragging every estimate up.
+The model is a ridge regression on the logarithm of the minutes, so predictions are positive. Durations
+are clipped for training, which keeps the few orders that were closed days late from dragging every
+estimate up.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,9 @@ from marmita.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+MODEL_NAME = "delivery_time"
+
+_INPUTS = ["hour", "weekday", "cuisine", "vehicle"]
 _CLIP_QUANTILES = (0.02, 0.98)
 
 
@@ -34,41 +37,52 @@ class MedianErrors:
     baseline: float | None
 
 
-def predict_delivery_times(tables: Tables, lake: Lake, cutoff: datetime) -> tuple[DataFrame, MedianErrors]:
-    """Learn from the delivered orders placed before ``cutoff``, store the model, and score the others."""
-    inputs = {
-        "hour": F.hour("ordered_at").cast("string"),
-        "weekday": F.weekday("ordered_at").cast("string"),
-        "cuisine_type": category("cuisine_type"),
-        "vehicle_type": category("vehicle_type"),
+def order_inputs(orders: DataFrame, restaurants: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Each dated order once, with ``ordered_at`` and what the model looks at. Unknown parents give nulls."""
+    parents = {
+        "restaurant_cnpj": as_parent(restaurants, "cnpj", "restaurant_cnpj", "cuisine_type"),
+        LICENCE: as_parent(drivers, "license_number", LICENCE, "vehicle_type"),
     }
-    examples = materialize(_deliveries(tables), "deliveries").withColumns(inputs)
-    is_past = is_before("ordered_at", cutoff)
+    placed = dated(orders).select("order_id", "ordered_at", *parents)
+    return distinct_orders(
+        lookup_all(placed, parents, keys_like=orders),
+        "ordered_at",
+        F.hour("ordered_at").cast("string").alias("hour"),
+        F.weekday("ordered_at").cast("string").alias("weekday"),
+        category("cuisine_type").alias("cuisine"),
+        category("vehicle_type").alias("vehicle"),
+    )
+
 
-    quantiles = examples.where(is_past).agg(F.percentile_approx("minutes", [*_CLIP_QUANTILES, 0.5])).first()[0]
+def train(deliveries: DataFrame, lake: Lake) -> float:
+    """Store a model learned from :func:`order_inputs` with their ``minutes``, and return the median of those."""
+    quantiles = deliveries.agg(F.percentile_approx("minutes", [*_CLIP_QUANTILES, 0.5])).first()[0]
     if quantiles is None:
-        raise ValueError(f"No order was placed before {cutoff} and delivered")
+        raise ValueError("There is no delivered order to learn from")
     shortest, longest, median = quantiles
     label = F.log(F.greatest(F.lit(shortest), F.least(F.lit(longest), "minutes")))
     # Least squares needs only the mean and the number of the orders that agree in all inputs.
-    cells = examples.where(is_past).groupBy(*inputs).agg(F.avg(label).alias("label"), F.count("*").alias("orders"))
+    cells = deliveries.groupBy(*_INPUTS).agg(F.avg(label).alias("label"), F.count("*").alias("orders"))
     regression = LinearRegression(solver="normal", weightCol="orders", regParam=0.001)
-    model = fit_and_store(regression, with_features(cells, list(inputs)), lake.model("delivery_time"))
+    fit_and_store(regression, with_features(cells, _INPUTS), lake.model(MODEL_NAME))
+    return median
 
-    scored = model.transform(with_features(examples.where(~is_past), list(inputs))).selectExpr(
-        "order_id", "minutes AS actual_minutes", "exp(prediction) AS predicted_minutes"
-    )
-    misses = (F.abs(F.col("actual_minutes") - guess) for guess in (F.col("predicted_minutes"), median))
-    errors = MedianErrors(*scored.agg(*(F.percentile_approx(miss, 0.5) for miss in misses)).first())
-    log.info("%s", errors)
-    return scored, errors
 
+def score(orders: DataFrame, lake: Lake) -> DataFrame:
+    """Add the stored model's ``predicted_minutes`` to :func:`order_inputs`."""
+    predicted = LinearRegressionModel.load(lake.model(MODEL_NAME)).transform(with_features(orders, _INPUTS))
+    return predicted.select(*orders.columns, F.exp("prediction").alias("predicted_minutes"))
 
-def _deliveries(tables: Tables) -> DataFrame:
-    parents = {
-        "restaurant_cnpj": as_parent(tables["restaurants"], "cnpj", "restaurant_cnpj", "cuisine_type"),
-        LICENCE: as_parent(tables["drivers"], "license_number", LICENCE, "vehicle_type"),
-    }
-    described = lookup_all(dated(tables["food_orders"]).select("order_id", "ordered_at", *parents), parents)
-    orders = distinct_orders(described, "ordered_at", "cuisine_type", "vehicle_type")
-    return orders.join(delivery_minutes(tables["order_status"]).drop("placed_at"), "order_id")
+
+def backtest(tables: Tables, lake: Lake, cutoff: datetime) -> tuple[DataFrame, MedianErrors]:
+    """Train on the delivered orders placed before ``cutoff``, and score the later ones."""
+    orders = order_inputs(tables["food_orders"], tables["restaurants"], tables["drivers"])
+    durations = delivery_minutes(tables["order_status"]).drop("placed_at")
+    deliveries, is_past = materialize(orders.join(durations, "order_id"), "deliveries"), is_before("ordered_at", cutoff)
+    median = train(deliveries.where(is_past), lake)
+    scored = score(deliveries.where(~is_past), lake)
+
+    misses = (F.abs(F.col("minutes") - guess) for guess in (F.col("predicted_minutes"), median))
+    errors = MedianErrors(*scored.agg(*(F.percentile_approx(miss, 0.5) for miss in misses)).first())
+    log.info("%s", errors)
+    return scored.selectExpr("order_id", "minutes AS actual_minutes", "predicted_minutes"), errors

@@ -3,55 +3,68 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marmita.functions.columns import evaluate_once
 from marmita.functions.numbers import finite
-from marmita.functions.times import parse_timestamp
 from marmita.lake import Lake
 from marmita.models.training import category, fit_and_store, is_before, with_features
+from marmita.plans.orders import dated_payments
 from marmita.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+MODEL_NAME = "payment_failure"
 # A pending payment has no outcome yet, so it can be neither learned from nor checked.
 SETTLED_STATUSES = ("Completed", "Refunded", "Failed")
 
+_INPUTS = ["method", "currency", "daypart", "log_amount", "lacks_amount"]
 _HOURS_PER_DAYPART = 6
 
 
-def predict_failures(payments: DataFrame, lake: Lake, cutoff: datetime) -> tuple[DataFrame, float]:
-    """Learn from the settled payments before ``cutoff``, store the model, and score the later ones.
+def payment_inputs(payments: DataFrame) -> DataFrame:
+    """Each dated payment once, with what the model looks at and, if it is settled, whether it ``failed``."""
+    status = F.col("status")
+    described = dated_payments(payments).select(
+        "uuid",
+        "paid_at",
+        F.when(status.isin(list(SETTLED_STATUSES)), status == "Failed").alias("failed"),
+        category("payment_method").alias("method"),
+        category("currency").alias("currency"),
+        F.floor(F.hour("paid_at") / _HOURS_PER_DAYPART).cast("string").alias("daypart"),
+        F.round(F.log1p(F.abs(finite("amount"))), 1).alias("log_amount"),
+        F.isnull(finite("amount")).alias("lacks_amount"),
+    )
+    return described.distinct()
 
-    Returns the scores and the area under their ROC curve.
-    """
-    inputs = {
-        "method": category("payment_method"),
-        "currency": category("currency"),
-        "daypart": F.floor(F.hour("paid_at") / _HOURS_PER_DAYPART).cast("string"),
-        "log_amount": F.round(F.log1p(F.abs(finite("amount"))), 1),
-        "lacks_amount": F.isnull(finite("amount")),
-    }
-    settled = payments.where(F.col("status").isin(list(SETTLED_STATUSES)))
-    timed = evaluate_once(settled, "paid_at", parse_timestamp("payment_date"))
-    outcomes = {"is_past": is_before("paid_at", cutoff), "label": (F.col("status") == "Failed").cast("double")}
-    examples = timed.withColumns(inputs | outcomes).select("uuid", *outcomes, *inputs).distinct()
 
+def train(settled: DataFrame, lake: Lake) -> None:
+    """Store a model learned from the :func:`payment_inputs` of settled payments."""
     # Equal examples become one with a weight, so the optimizer's many passes read a small table.
-    cells = with_features(materialize(examples.groupBy(*outcomes, *inputs).count(), "cells"), list(inputs))
-    if cells.where("is_past").isEmpty():
-        raise ValueError(f"No payment was settled before {cutoff}")
+    cells = materialize(settled.groupBy(*_INPUTS, F.col("failed").cast("double").alias("label")).count(), "cells")
+    if cells.isEmpty():
+        raise ValueError("There is no settled payment to learn from")
     regression = LogisticRegression(family="binomial", weightCol="count", regParam=0.003, maxIter=30, tol=1e-4)
-    model = fit_and_store(regression, cells.where("is_past"), lake.model("payment_failure"))
+    fit_and_store(regression, with_features(cells, _INPUTS), lake.model(MODEL_NAME))
+
+
+def score(payments: DataFrame, lake: Lake) -> DataFrame:
+    """Add the stored model's ``failure_probability`` to :func:`payment_inputs`."""
+    predicted = LogisticRegressionModel.load(lake.model(MODEL_NAME)).transform(with_features(payments, _INPUTS))
+    return predicted.select(*payments.columns, vector_to_array("probability")[1].alias("failure_probability"))
 
-    evaluator = BinaryClassificationEvaluator(weightCol="count")
-    area_under_roc = evaluator.evaluate(model.transform(cells.where("NOT is_past")))
-    log.info("Area under the ROC curve: %.3f", area_under_roc)
 
-    scored = model.transform(with_features(examples.where("NOT is_past"), list(inputs)))
-    scores = scored.select("uuid", F.col("label") == 1, vector_to_array("probability")[1])
-    return scores.toDF("uuid", "failed", "failure_probability"), area_under_roc
+def backtest(payments: DataFrame, lake: Lake, cutoff: datetime) -> tuple[DataFrame, float]:
+    """Train on the settled payments before ``cutoff``; return the later ones' scores and area under the ROC curve."""
+    settled, is_past = payment_inputs(payments).dropna(subset="failed"), is_before("paid_at", cutoff)
+    train(settled.where(is_past), lake)
+    scored = score(settled.where(~is_past), lake).select("uuid", "failed", "failure_probability")
+
+    outcomes = scored.groupBy("failure_probability", F.col("failed").cast("double").alias("label")).count()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="failure_probability", weightCol="count")
+    area_under_roc = evaluator.evaluate(outcomes)
+    log.info("Area under the ROC curve: %.3f", area_under_roc)
+    return scored, area_under_roc

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,7 @@ def category(column: str) -> Column:
     return F.lower(F.trim(column))
 
 
-def fit_and_store(estimator: Estimator, training: DataFrame, path: str) -> Model:
-    """Train a model, replace the one at ``path``, and return it as loaded from there."""
-    model = estimator.fit(training)
+def fit_and_store(estimator: Estimator, training: DataFrame, path: str) -> None:
+    """Train a model and, once that has succeeded, put it in place of the one at ``path``."""
     with replacing(training.sparkSession, path) as staged:
-        model.save(staged)
-    return type(model).load(path)
+        estimator.fit(training).save(staged)

@@ -49,6 +49,11 @@ def dated(orders: DataFrame) -> DataFrame:
     return with_order_time(orders).where(F.isnotnull("ordered_at")).withColumn("cents", to_cents("total_amount"))
 
 
+def dated_payments(payments: DataFrame) -> DataFrame:
+    """The payments with a readable date, with that as ``paid_at``."""
+    return evaluate_once(payments, "paid_at", parse_timestamp("payment_date")).where(F.isnotnull("paid_at"))
+
+
 def order_totals() -> tuple[Column, Column]:
     """The aggregates ``order_count`` and ``total_cents``."""
     return F.count("*").alias("order_count"), sum_cents("cents").alias("total_cents")

@@ -21,7 +21,7 @@ def delivery_time_model(
 ) -> DataFrame:
     """The actual and the predicted delivery time of every order from ``cutoff`` on."""
     tables = read_tables(spark, data_dir, "food_orders", "order_status", "restaurants", "drivers")
-    scored, _ = delivery_time.predict_delivery_times(tables, lake or Lake.scratch(spark), cutoff)
+    scored, _ = delivery_time.backtest(tables, lake or Lake.scratch(spark), cutoff)
     return scored
 
 
@@ -30,7 +30,7 @@ def payment_failure_model(
 ) -> DataFrame:
     """Whether each settled payment from ``cutoff`` on failed, and how likely the model held that."""
     payments = read_table(spark, data_dir, "payments")
-    scored, _ = payment_failure.predict_failures(payments, lake or Lake.scratch(spark), cutoff)
+    scored, _ = payment_failure.backtest(payments, lake or Lake.scratch(spark), cutoff)
     return scored
 
 

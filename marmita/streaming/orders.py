@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marmita.functions.columns import evaluate_once
-from marmita.functions.times import hour_start, minutes_between, parse_timestamp
+from marmita.functions.times import hour_start, minutes_between
 from marmita.lake import Lake
 from marmita.operators.joins import lookup
 from marmita.operators.shaping import project, union_labelled
-from marmita.plans.orders import as_parent, dated, order_totals
+from marmita.plans.orders import as_parent, dated, dated_payments, order_totals
 from marmita.sources.batches import BATCH, append_batch, read_batches
 from marmita.sources.ledger import MONTH, Entry, Ledger, Summary
 from marmita.sources.snapshots import read_snapshot_or_empty
@@ -58,7 +57,7 @@ def hourly_totals(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def pair_with_payments(orders: DataFrame, payments: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each order whose payment follows within an hour, as soon as both have arrived."""
-    paid = evaluate_once(payments, "paid_at", parse_timestamp("payment_date")).where(F.isnotnull("paid_at"))
+    paid = dated_payments(payments)
     sides = {
         "orders": project(dated(orders), "order_id", "ordered_at", "total_amount", payment_uuid="payment_id"),
         "payments": project(paid, "paid_at", payment_uuid="uuid", paid_amount="amount", payment_status="status"),

@@ -158,7 +158,7 @@ def test_delivery_times_are_predicted_better_than_by_the_median(spark, data_dir,
     known = fetch(data_dir, f"SELECT order_id, minutes, ordered_at FROM {delivered}")
     usual = median(minutes for _, minutes, time in known if time < TRAINING_CUTOFF)
     tables = read_tables(spark, data_dir, "food_orders", "order_status", "restaurants", "drivers")
-    scored, errors = delivery_time.predict_delivery_times(tables, lake, TRAINING_CUTOFF)
+    scored, errors = delivery_time.backtest(tables, lake, TRAINING_CUTOFF)
     rows = tuples(scored)
     assert [row[:2] for row in rows] == sorted(row[:2] for row in known if row[2] >= TRAINING_CUTOFF)
     assert errors.model == pytest.approx(median(abs(actual - predicted) for _, actual, predicted in rows), abs=0.1)
@@ -168,7 +168,7 @@ def test_delivery_times_are_predicted_better_than_by_the_median(spark, data_dir,
 
 def test_payment_failures_are_ranked_and_calibrated_without_seeing_later_statuses(spark, data_dir, lake):
     payments = read_table(spark, data_dir, "payments")
-    scored, reported_area = payment_failure.predict_failures(payments, lake, TRAINING_CUTOFF)
+    scored, reported_area = payment_failure.backtest(payments, lake, TRAINING_CUTOFF)
     rows = tuples(scored)
     failed, settled = ([risk for _, outcome, risk in rows if outcome is wanted] for wanted in (True, False))
     area = fmean((bad > good) + (bad == good) / 2 for bad in failed for good in settled)
@@ -177,10 +177,17 @@ def test_payment_failures_are_ranked_and_calibrated_without_seeing_later_statuse
 
     is_hidden = (F.col("payment_date") >= str(TRAINING_CUTOFF)) & (F.col("status") == "Failed")
     blinded = payments.withColumn("status", F.when(is_hidden, "Completed").otherwise(F.col("status")))
-    rescored, _ = payment_failure.predict_failures(blinded, lake, TRAINING_CUTOFF)
+    rescored, _ = payment_failure.backtest(blinded, lake, TRAINING_CUTOFF)
     assert [row[2] for row in tuples(rescored)] == pytest.approx([row[2] for row in rows])
 
 
+def test_a_stored_model_scores_payments_that_are_still_pending(spark, odd_dir, lake):
+    payments = payment_failure.payment_inputs(read_table(spark, odd_dir, "payments"))
+    payment_failure.train(payments.dropna(subset="failed"), lake)
+    pending = payment_failure.score(payments.where("failed IS NULL"), lake).collect()
+    assert pending and all(0 < row.failure_probability < 1 for row in pending)
+
+
 def test_odd_inputs_still_get_usable_predictions(spark, odd_dir):
     minutes = [row.predicted_minutes for row in models.delivery_time_model(spark, odd_dir).collect()]
     risks = [row.failure_probability for row in models.payment_failure_model(spark, odd_dir).collect()]
@@ -190,7 +197,7 @@ def test_odd_inputs_still_get_usable_predictions(spark, odd_dir):
 
 @pytest.mark.parametrize("train", [models.delivery_time_model, models.payment_failure_model])
 def test_a_model_needs_something_to_learn_from(spark, odd_dir, train):
-    with pytest.raises(ValueError, match="before"):
+    with pytest.raises(ValueError, match="to learn from"):
         train(spark, odd_dir, cutoff=datetime(1900, 1, 1))
 
 
