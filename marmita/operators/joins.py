@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from marmita.functions.columns import quoted
+from marmita.operators.profiling import estimate_hot_values
 
-# Keys on at least this share of the sampled rows are salted, so at most 1 / HOT_SHARE of them are ever
+# Keys on at least this share of the sampled rows are salted, so only about 1 / HOT_SHARE of them are ever
 # collected. Milder skew is left to adaptive execution. The sample affects balance only, never the result.
 HOT_SHARE = 0.01
 _SAMPLE_FRACTION = 0.02
+# Salts are hashed to reducers. With only one each, some reducers would get several and others none.
+_SALTS_PER_REDUCER = 4
 
 _SALT = "_salt"
 _HASHED_TYPES = NumericType | StringType
@@ -62,16 +65,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_values(rows: DataFrame, keys: list[str]) -> dict[str, list]:
+def _hot_values(rows: DataFrame, keys: list[str]) -> dict[str, list[str]]:
     if not keys:
         return {}
-    frequent = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).freqItems(keys, HOT_SHARE).first()
-    return {key: [value for value in values if value is not None] for key, values in zip(keys, frequent)}
+    found = estimate_hot_values(rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0), keys, HOT_SHARE).collect()
+    return {key: [row.key_value for row in found if row.column_name == key] for key in keys}
 
 
-def _salted_join(rows: DataFrame, parent: DataFrame, key: str, hot_values: list, how: str) -> DataFrame:
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot_values)
+def _salted_join(rows: DataFrame, parent: DataFrame, key: str, hot_values: list[str], how: str) -> DataFrame:
+    ways = _SALTS_PER_REDUCER * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).cast("string").isin(hot_values)
     # Unlike a random salt, this one is the same when a lost task runs again. The partition number is
     # part of it so that exact copies of a row are spread too.
     plain_columns = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES))

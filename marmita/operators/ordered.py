@@ -3,8 +3,8 @@
 A window partitioned by key sorts all rows of a key in one task. Here the rows are first cut into
 slices of about equal size along ``(key, order)``, so a hot key spans many slices. Each slice is worked
 on alone, and what crosses a slice boundary comes from a summary with a row or two per boundary. The
-number of slices is at most ``spark.sql.shuffle.partitions``, which bounds everything that is collected
-or broadcast below. Keys must not be null.
+number of slices is at most a fixed multiple of ``spark.sql.shuffle.partitions``, which bounds everything
+that is collected or broadcast below. Keys must not be null.
 """
 
 import json
@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -22,6 +22,8 @@ _SLICE = "_slice"
 _INDEX = "_index"
 # ``monotonically_increasing_id`` holds the partition number above this many bits of row number.
 _INDEX_BITS = 33
+# Windows hash the slices to reducers, and only many small ones fill the reducers evenly.
+_SLICES_PER_PARTITION = 16
 
 
 class Numbered(NamedTuple):
@@ -33,7 +35,7 @@ class Numbered(NamedTuple):
 
 def with_position(rows: DataFrame, order_by: Sequence[str]) -> Numbered:
     """Add ``position``: each row's rank in ascending order, from 0 and without gaps."""
-    sliced = _slice_in_order(rows, order_by)
+    sliced, _ = _partition_in_order(rows, order_by)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
     offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), _SLICE)
@@ -107,15 +109,24 @@ def _run_boundaries(marked: DataFrame, key: str, time: str, state: Column) -> Da
     return boundaries.where((F.col("_first_run") > 1) | F.isnotnull("_next_slice_time"))
 
 
-def _slice_in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add each row's slice and its index there.
+def _partition_in_order(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
+    """Sort the rows into one slice per partition. Return them with slice and index, and the highest index.
 
     Range bounds come from a sample, so the result is written once for all later readers to agree on.
     The partition that a row came from breaks ties, which also splits a large group of equal rows.
     """
     ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*order_by, _SLICE)
     places = {_SLICE: F.spark_partition_id(), _INDEX: F.monotonically_increasing_id() % 2**_INDEX_BITS}
-    return materialize(ranged.sortWithinPartitions(*order_by).withColumns(places), "slices")
+    placed, measured = ranged.sortWithinPartitions(*order_by).withColumns(places), Observation()
+    stored = materialize(placed.observe(measured, F.max(_INDEX).alias("highest")), "slices")
+    return stored, measured.get["highest"] or 0
+
+
+def _slice_in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add each row's slice, and an index that gives the order within it."""
+    partitioned, highest_index = _partition_in_order(rows, order_by)
+    part = F.expr(f"{_INDEX} DIV {highest_index // _SLICES_PER_PARTITION + 1}")
+    return partitioned.withColumn(_SLICE, F.col(_SLICE) * _SLICES_PER_PARTITION + part)
 
 
 def _continued_slices(per_slice: DataFrame, key: str, carry: Mapping[str, Column]) -> DataFrame:

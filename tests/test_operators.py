@@ -55,7 +55,7 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, as_if_large, hot_key):
     rows = spark.range(0, 20_000, 1, 8).selectExpr(f"if(id % 10 = 0, id, {hot_key}) AS key", "id")
     parent = spark.range(20_000).selectExpr("id AS key", "-id AS value")
     assert largest_partition_share(rows.join(parent, "key", "left")) > 0.9
-    assert largest_partition_share(lookup(rows, parent, "key")) < 0.5
+    assert largest_partition_share(lookup(rows, parent, "key")) < 0.3
 
 
 def test_a_lookup_of_a_small_parent_shuffles_nothing(spark):
@@ -103,6 +103,11 @@ def test_values_are_filled_forward_across_slices(spark, as_if_large, series):
     assert tuples(ordered.fill_forward(shuffled(spark, series), "key", ["time"], "value")) == expected
 
 
+def test_a_single_key_is_worked_on_by_all_tasks(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("'only' AS key", "id")
+    assert largest_partition_share(ordered.running_totals(rows, "key", ["id"], {"total": "id"})) < 0.2
+
+
 def test_runs_are_joined_across_slices(spark, as_if_large, series):
     expected = []
     for key, rows in groupby(series, lambda row: row[0]):
