@@ -2,7 +2,7 @@
 
 Delivery is local, so buyers fall into markets that share their restaurants. The markets are learned by
 label propagation between buyers and restaurants. A buyer is then offered what is most popular in their
-market, and after that what is most popular anywhere, leaving out what they have tried.
+market, with some weight on what is popular anywhere, leaving out what they have tried.
 
 No step pairs buyers with buyers or restaurants with restaurants, and none scores every restaurant for
 every buyer: the work stays linear in the number of visits.
@@ -30,6 +30,8 @@ BUYER, RESTAURANT = "user_id", "restaurant_cnpj"
 # A restaurant with more than this share of all buyers says nothing about which market a buyer is in.
 _UBIQUITOUS_SHARE = 0.25
 _PROPAGATION_PASSES = 2
+# Every market counts this many average buyers besides its own, which steadies the small ones.
+_PRIOR_BUYERS = 10
 # The market that everyone belongs to besides their own.
 _EVERYWHERE = 0
 
@@ -102,12 +104,13 @@ def _buyer_markets(visits: DataFrame, restaurant_markets: DataFrame) -> DataFram
 def _rankings(visits: DataFrame, markets: DataFrame, shares: DataFrame) -> DataFrame:
     """All markets' restaurants, best first, at consecutive values of ``position``.
 
-    The score is the number of the market's buyers plus the share of all buyers, which is below one.
+    The score is the number of the market's buyers who have tried the restaurant, its prior buyers included.
     """
     rated = lookup_all(visits, {BUYER: markets, RESTAURANT: shares}, "inner")
-    local = rated.groupBy("market", RESTAURANT, "share").agg((F.count("*") + F.col("share")).alias("score"))
-    overall = shares.selectExpr(f"{_EVERYWHERE}L AS market", RESTAURANT, "share", "share AS score")
-    scored = local.unionByName(overall).withColumn("shortfall", -F.col("score"))
+    local = rated.groupBy("market", RESTAURANT, "share").count()
+    overall = shares.selectExpr(f"{_EVERYWHERE}L AS market", RESTAURANT, "share", "0L AS count")
+    score = F.col("count") + _PRIOR_BUYERS * F.col("share")
+    scored = local.unionByName(overall).withColumns({"score": score, "shortfall": -score})
     return with_position(scored, ["market", "shortfall", RESTAURANT]).rows.drop("shortfall")
 
 

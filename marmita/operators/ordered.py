@@ -47,7 +47,7 @@ def running_totals(rows: DataFrame, key: str, order_by: Sequence[str], sums: Map
     sliced = _slice_in_order(rows, [key, *order_by])
     per_slice = sliced.groupBy(key, _SLICE).agg(*(F.sum(column).alias(name) for name, column in sums.items()))
     carried = _continued_slices(per_slice, key, {name: F.sum(name) for name in sums})
-    so_far = _rows_so_far(key, order_by)
+    so_far = _rows_so_far(key)
     totals = {name: F.sum(F.zeroifnull(column)).over(so_far) + F.zeroifnull(name) for name, column in sums.items()}
     return _with_summary(sliced, carried, key).withColumns(totals).drop(_SLICE, _INDEX)
 
@@ -58,7 +58,7 @@ def fill_forward(rows: DataFrame, key: str, order_by: Sequence[str], column: str
     last_known = F.max_by(column, F.when(F.isnotnull(column), F.col(_INDEX)))
     per_slice = sliced.groupBy(key, _SLICE).agg(last_known.alias("_carried"))
     carried = _continued_slices(per_slice, key, {"_carried": F.last("_carried", ignorenulls=True)})
-    filled = F.coalesce(F.last(column, ignorenulls=True).over(_rows_so_far(key, order_by)), "_carried")
+    filled = F.coalesce(F.last(column, ignorenulls=True).over(_rows_so_far(key)), "_carried")
     return _with_summary(sliced, carried, key).withColumn(column, filled).drop(_SLICE, _INDEX, "_carried")
 
 
@@ -72,15 +72,14 @@ def collapse_runs(
     ends where the next starts, and the last has no end. Null equals null, and NaN equals NaN.
     """
     time, current = order_by[0], F.struct(*state)
-    in_slice = Window.partitionBy(key, _SLICE).orderBy(*order_by)
-    previous = F.lag(current).over(in_slice)
+    previous = F.lag(current).over(_in_slice(key))
     changed = previous.isNotNull() & ~previous.eqNullSafe(current)
     marked = _slice_in_order(rows, [key, *order_by]).withColumns(
-        {"_changes": changed.cast("bigint"), "_next_time": F.lead(time).over(in_slice)}
+        {"_changes": changed.cast("bigint"), "_next_time": F.lead(time).over(_in_slice(key))}
     )
     numbered = _with_summary(marked, _run_boundaries(marked, key, time, current), key).withColumns(
         {
-            "run_no": F.coalesce("_first_run", F.lit(1)) + F.sum("_changes").over(_rows_so_far(key, order_by)),
+            "run_no": F.coalesce("_first_run", F.lit(1)) + F.sum("_changes").over(_rows_so_far(key)),
             "_next_time": F.coalesce("_next_time", "_next_slice_time"),
         }
     )
@@ -138,9 +137,13 @@ def _continued_slices(per_slice: DataFrame, key: str, carry: Mapping[str, Column
 
 
 def _with_summary(sliced: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Only one key can cross a slice boundary, so a summary has at most two rows per slice."""
     return sliced.join(F.broadcast(summary), [key, _SLICE], "left")
 
 
-def _rows_so_far(key: str, order_by: Sequence[str]) -> WindowSpec:
-    in_slice = Window.partitionBy(key, _SLICE).orderBy(*order_by)
-    return in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _in_slice(key: str) -> WindowSpec:
+    return Window.partitionBy(key, _SLICE).orderBy(_INDEX)
+
+
+def _rows_so_far(key: str) -> WindowSpec:
+    return _in_slice(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
