@@ -23,6 +23,7 @@ Encoders = Mapping[type[DataType], Callable[[Column], Column]]
 # A text is parsed as ``[<text>,<mark>]``. Only if it is one whole value does the mark, which the data
 # cannot know, turn up as the second element.
 _END_MARK = secrets.randbits(62)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # By default Spark leaves null fields out and cuts times to milliseconds.
 WRITE_OPTIONS = {
@@ -43,6 +44,17 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName, shape: str = OBJEC
     return evaluate_once(evaluate_once(rows, name, framed), name, value)
 
 
+def with_json_array(rows: DataFrame, name: str, text: ColumnOrName, element_shape: str = OBJECT) -> DataFrame:
+    """Like :func:`with_json` for a text that should be an array, however long.
+
+    Each element becomes a VARIANT of its own, so Spark's size limit for one applies to the elements only.
+    """
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f",[{_END_MARK}]]")), "array<array<variant>>", _STRICT)
+    is_whole = F.try_variant_get(F.get(F.get(name, 1), 0), "$", "bigint") == _END_MARK
+    elements = F.transform(F.get(name, 0), lambda element: F.try_variant_get(element, "$", element_shape))
+    return evaluate_once(evaluate_once(rows, name, framed), name, F.when(is_whole, elements))
+
+
 def object_with(keys: Iterable[str]) -> str:
     """The shape of an object of which only ``keys`` are wanted."""
     return "struct<" + ",".join(f"{quoted(key)}:variant" for key in keys) + ">"

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from marmita.domain.schemas import RAW_TABLES
 from marmita.functions.columns import first_label
-from marmita.functions.json_values import OBJECT, with_json
+from marmita.functions.json_values import OBJECT, with_json_array
 from marmita.functions.times import BATCH_NAME_FORMAT, format_batch_name, parse_batch_name, parse_timestamp
 from marmita.lake import Lake
 from marmita.sources.batches import BATCH, append_batch, append_batches, batch_path, read_batches
@@ -78,7 +78,7 @@ def inspect_uploads(files: DataFrame, record_shape: str = OBJECT) -> DataFrame:
     """
     timed = files.withColumn("batch_time", parse_batch_name(F.regexp_extract("file_path", _UPLOAD_PATH, 3)))
     is_regular = F.isnotnull("batch_time")
-    parsed = with_json(timed, "records", F.when(is_regular, F.col("file_text")), f"array<{record_shape}>")
+    parsed = with_json_array(timed, "records", F.when(is_regular, F.col("file_text")), record_shape)
     is_readable = F.isnotnull("records") & F.forall("records", lambda record: record.isNotNull())
     problems = {"stray": ~is_regular, "corrupt": ~is_readable, "empty": F.size("records") == 0}
     return parsed.withColumns(

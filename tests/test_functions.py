@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import date, datetime, timedelta
 from urllib.parse import quote
 
@@ -118,6 +119,33 @@ def test_json_must_be_exactly_one_value(spark):
     assert parsed.count() == len(valid + invalid)
 
 
+def test_a_json_array_must_be_the_whole_text(spark):
+    sizes = {"[]": 0, ' [{"a": 1}, 2, null]\n': 3, "[[]]": 1}
+    others = [None, "", '""', "null", "{}", "7", "[] x", "[],[]", "[]]", "[{}", "[{},]", "[{'a': 1}]", "[NaN]", "[01]"]
+    parsed = json_values.with_json_array(table(spark, "text STRING", zip([*sizes, *others])), "value", "text")
+    assert dict(parsed.select("text", F.array_size("value")).collect()) == sizes | dict.fromkeys(others)
+
+
+def test_damaged_json_is_judged_as_python_judges_it(spark):
+    draw, intact = random.Random(1), '[{"a": [1, -2.5e3, null], "b": "x\\n"}, {"cde": {"f": true}}]'
+
+    def damaged(text: str) -> str:
+        place = draw.randrange(len(text) + 1)
+        return text[:place] + draw.choice(["", *'[]{},:"\\ \n\t\f\0.0+e/']) + text[place + draw.choice([0, 1, 9]) :]
+
+    def judged(text: str) -> tuple[bool, bool]:
+        try:
+            return True, isinstance(json.loads(text), list)
+        except ValueError:
+            return False, False
+
+    texts = {damaged(draw.choice([intact, damaged(intact)])) for _ in range(20_000)}
+    rows = json_values.with_json(table(spark, "text STRING", zip(texts)), "value", "text", "variant")
+    rows = json_values.with_json_array(rows, "elements", "text")
+    verdicts = rows.select("text", F.isnotnull("value"), F.isnotnull("elements")).collect()
+    assert [row.text for row in verdicts if row[1:] != judged(row.text)] == []
+
+
 @pytest.mark.parametrize(
     ("data_type", "accepted"),
     [
