@@ -30,7 +30,9 @@ def delivery_zones(profiles: DataFrame, zones: int, seed: int) -> DataFrame:
     # zones the same on every cluster.
     tasks = max(_MIN_TASKS, math.ceil(counts.get["rows"] / _HOMES_PER_TASK))
     arranged = homes.repartition(tasks, "uid").sortWithinPartitions("uid")
-    model = KMeans(k=zones, seed=seed, tol=_SETTLED_DEGREES, maxIter=_MAX_PASSES, predictionCol="zone").fit(arranged)
+    # The block solver fails if there are fewer distinct homes than zones.
+    k_means = KMeans(k=zones, seed=seed, tol=_SETTLED_DEGREES, maxIter=_MAX_PASSES, solver="row", predictionCol="zone")
+    model = k_means.fit(arranged)
     latitudes, longitudes = ([round(float(degrees), 9) for degrees in axis] for axis in zip(*model.clusterCenters()))
     centres = {"centre_lat": F.get(F.lit(latitudes), "zone"), "centre_lng": F.get(F.lit(longitudes), "zone")}
     return model.transform(homes).drop("features").withColumns(centres)

@@ -145,9 +145,11 @@ def test_zones_are_compact_settled_and_repeatable(spark, data_dir):
     assert tuples(zones.delivery_zones(reshuffled, 12, seed=42)) == rows
 
 
-@pytest.mark.parametrize(("latitudes", "kept"), [([999.0, math.nan, None], 0), ([1.0, 1.0, 90.0, 90.1], 3)])
+@pytest.mark.parametrize(
+    ("latitudes", "kept"), [([999.0, math.nan, None], 0), ([1.0], 1), ([1.0, 1.0], 2), ([1.0, 1.0, 90.0, 90.1], 3)]
+)
 def test_zones_with_fewer_homes_than_zones(spark, latitudes, kept):
-    addresses = [{"coordinates": {"lat": lat, "lng": 0.0}} for lat in latitudes]
+    addresses = [{"coordinates": {"lat": lat, "lng": 5.0}} for lat in latitudes]
     profiles = [{"seq": n, "uid": str(n), "address": address} for n, address in enumerate(addresses)]
     rows = zones.delivery_zones(raw_table(spark, "customer_profiles", profiles), 12, seed=1).collect()
     assert [row.lat == row.centre_lat for row in rows] == [True] * kept
