@@ -46,9 +46,10 @@ def enforce_contract(
 
     With ``strict``, any violation raises :class:`ContractError` before anything is written.
     """
-    clean, rejected = split_checked(check_rows(rows, contract, order_by))
-    if strict and (example := rejected.select(order_by, VIOLATIONS).first()):
+    checked = check_rows(rows, contract, order_by)
+    if strict and (example := checked.select(order_by, F.inline(VIOLATIONS)).first()):
         raise ContractError(f"{contract.table} breaks its contract, for example in {example}")
+    clean, rejected = split_checked(materialize(checked, "checked"))
     writes = (
         partial(replace_snapshot, coerce_types(clean, contract), lake.silver(f"{contract.table}_checked")),
         partial(replace_snapshot, rejected, lake.quarantine(f"{contract.table}_checked")),

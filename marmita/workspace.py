@@ -48,7 +48,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent jobs at once and return their results in order.
 
-    All jobs have ended by the time this returns or raises the first failure.
+    All jobs have ended by the time this returns or raises the first failure. Materialize or cache what
+    they share: Spark evaluates in-memory tables while planning, and array lambdas are not thread-safe.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
