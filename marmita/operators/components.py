@@ -5,25 +5,39 @@ edge list never grows, and the number of passes is polylogarithmic even for one
 takes a minimum per node and looks it up, so no node's neighbours are ever gathered in one place.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marmita.operators.joins import lookup
-from marmita.workspace import materialize
+from marmita.workspace import Steps, materialize
+
+# So many links take a task about a second and 100 MB, which is less than one more pass would cost.
+FINISHING_LINKS = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
     """Map ``node`` to ``component``, the least node that it is connected to.
 
-    ``edges`` has two columns of one ordered type. A node that is the least of its component is not
-    listed. Every pass is written to shared storage, so losing an executor costs one pass at most.
+    ``edges`` has two columns of numbers or of strings. A node that is the least of its component is not
+    listed. Every pass is written to shared storage and replaces the one before, so losing an executor
+    costs one pass at most. Once a count shows at most ``finishing_links`` links, one step finishes them.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lesser"))
-    links = materialize(links.where("node != lesser").distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links.withColumnRenamed("lesser", "component")
+    with Steps(edges.sparkSession, "links") as steps:
+        links = steps.store(links.where("node != lesser"))
+        while (too_many := links.count() > finishing_links) and not _are_stars(links):
+            halfway = steps.store(_large_star(links))
+            steps.release(links)
+            links = steps.store(_small_star(halfway))
+            steps.release(halfway)
+        stars = links if too_many else links.coalesce(1).mapInArrow(_contract, links.schema)
+        return materialize(stars.withColumnRenamed("lesser", "component"), "components")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -34,7 +48,6 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all of its lesser neighbours, to the least of them."""
-    links = materialize(links, "links")
     least = links.groupBy("node").agg(F.min("lesser").alias("least"))
     moved = F.when(F.col("lesser") == F.col("least"), F.col("node")).otherwise(F.col("lesser"))
     return lookup(links, least, "node").select(moved.alias("node"), F.col("least").alias("lesser")).distinct()
@@ -45,3 +58,20 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.select(F.posexplode(F.array("lesser", "node")).alias("points_down", "node"))
     degrees = ends.groupBy("node").agg(F.sum("points_down").alias("down"), F.count("*").alias("total"))
     return degrees.where("down > 0 AND total > 1").isEmpty()
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn links into stars: hook the greater root of each link under the lesser, and flatten the trees."""
+    batches = list(batches)
+    if not batches:
+        return
+    links = pa.concat_batches(batches)
+    nodes = pc.unique(pa.concat_arrays(links.columns)).sort()
+    ends = np.stack([pc.index_in(end, nodes).to_numpy() for end in links.columns])
+    root = np.arange(len(nodes))
+    while ((roots := root[ends])[0] != roots[1]).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    hooked = np.flatnonzero(root != np.arange(len(nodes)))
+    yield pa.record_batch([nodes.take(hooked), nodes.take(root[hooked])], schema=links.schema)

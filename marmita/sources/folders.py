@@ -5,12 +5,13 @@ never see half of it. A replaced folder is kept under ``_history``; nothing that
 is ever deleted. Spark skips these underscore folders when it lists their parent.
 """
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -28,11 +29,11 @@ class Folder:
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
 
-    def child(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
+    def child(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
 
-    def sibling(self, name: str) -> Self:
-        return type(self)(self.spark, self.path.removesuffix(self.name) + name)
+    def sibling(self, name: str) -> Folder:
+        return Folder(self.spark, self.path.removesuffix(self.name) + name)
 
     def qualified(self) -> str:
         """The absolute path with its scheme. A catalog would resolve a relative one against its own folder."""
@@ -56,15 +57,13 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return [entry.getPath().getName() for entry in entries if entry.getLen() == 0 and entry.isFile()]
 
-    def create(self, temporary: bool = False) -> None:
-        """Create this folder, which must be new. A temporary one is removed when the application exits."""
+    def create(self) -> None:
+        """Create this folder, which must be new."""
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
-        if temporary:
-            self._file_system.deleteOnExit(self._location)
 
-    def move_to(self, target: Self) -> None:
+    def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, which must not exist."""
         if target.exists():
             raise FileExistsError(target.path)
@@ -73,7 +72,7 @@ class Folder:
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
     @contextmanager
-    def staging(self) -> Iterator[Self]:
+    def staging(self) -> Iterator[Folder]:
         """A new path beside this folder. Whatever is still in it afterwards is discarded."""
         staged = self.sibling(f"_staging/{version_name()}")
         try:
@@ -81,7 +80,7 @@ class Folder:
         finally:
             self._file_system.delete(staged._location, True)
 
-    def replace_with(self, staged: Self) -> None:
+    def replace_with(self, staged: Folder) -> None:
         """Put ``staged`` in this folder's place and file the previous contents under ``_history``."""
         outgoing = self._outgoing
         if self.exists():
@@ -90,16 +89,16 @@ class Folder:
         staged.move_to(self)
         self._archive(outgoing)
 
-    def current(self) -> Self | None:
+    def current(self) -> Folder | None:
         """Where the contents are now: here, or set aside by a replacement that stopped halfway."""
         return next((folder for folder in (self, self._outgoing) if folder.exists()), None)
 
-    def _archive(self, outgoing: Self) -> None:
+    def _archive(self, outgoing: Folder) -> None:
         if outgoing.exists():
             outgoing.move_to(self.sibling(f"_history/{self.name}/{version_name()}"))
 
     @property
-    def _outgoing(self) -> Self:
+    def _outgoing(self) -> Folder:
         return self.sibling(f"_outgoing/{self.name}")
 
     @cached_property
@@ -111,6 +110,19 @@ class Folder:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class TemporaryFolder(Folder):
+    """A folder with a new, unique name. It goes when it is removed or, at the latest, when the application exits."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+        self.create()
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a path to write to; it becomes ``path`` only if the block ends without an error."""

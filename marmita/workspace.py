@@ -5,24 +5,24 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from marmita.sources.folders import Folder
+from marmita.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 T = TypeVar("T")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application exits."""
-    folder = Folder(spark, f"{_shared_root(spark)}/marmita-{label}-{uuid.uuid4().hex}")
-    folder.create(temporary=True)
-    return folder.path
+    return _scratch_folder(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -30,9 +30,40 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of any executor, and tells the optimizer the true size.
     """
-    path = f"{scratch_dir(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, _scratch_folder(rows.sparkSession, label))
+
+
+class Steps:
+    """The intermediate tables of a job with many steps, which take up disk only while they are needed.
+
+    Inside the ``with`` block, the shuffle files of an action go as soon as it has ended. Stored tables go
+    when they are released or the block ends, so a result that outlives the block is :func:`materialize`-d.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to scratch space and read them back."""
+        folder = _scratch_folder(self._spark, self._label)
+        stored = _written(rows, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def __enter__(self) -> Self:
+        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        self.release(*self._folders)
 
 
 @contextmanager
@@ -61,6 +92,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(Folder(spark, _shared_root(spark)), f"marmita-{label}")
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = folder.child("rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
