@@ -73,6 +73,20 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[opens], places
 
 
+def narrowed(values: np.ndarray, size: int) -> np.ndarray:
+    """A matrix of 64-bit integers as a matrix of bytes, with the lowest ``size`` bytes of each."""
+    rows, columns = values.shape
+    lowest = np.ndarray(values.size, f"V{size}", np.ascontiguousarray(values, "<i8"), strides=8)
+    return lowest.copy().view(np.uint8).reshape(rows, columns * size)
+
+
+def widened(data: np.ndarray, size: int) -> np.ndarray:
+    """The reverse of :func:`narrowed`."""
+    rows, columns = len(data), data.shape[1] // size
+    overlapping = np.ndarray(rows * columns, "<u8", np.pad(data.ravel(), (0, 8)), strides=size)
+    return (overlapping & np.uint64(256**size - 1)).view(np.int64).reshape(rows, columns)
+
+
 def packed(records: np.ndarray, counts: Iterable[int]) -> pa.Array:
     """Consecutive groups of ``counts`` records, each group as one binary value.
 

@@ -1,15 +1,19 @@
 """A read-only table from 64-bit hashes to rows of counts, as sorted arrays that tasks write and map.
 
 The table is cut by hash range into shards of bounded size, each one uncompressed Arrow file in a shared
-folder. Rows of counts repeat a great deal, so a shard stores each once and gives its keys a short code.
-Nothing passes through the driver, and a worker's memory holds only the pages that its lookups touch.
+folder. Nothing passes through the driver, and a worker's memory holds only the pages that it touches.
+
+A key takes under six bytes. Sorted hashes have their leading bits in common, so a directory says where
+each bucket of about eight keys starts, and only the next 32 bits are stored; an absent key is taken for a
+stored one about twice in a billion lookups. The commonest rows of counts are stored once, under a code.
 """
 
 import os
 import uuid
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from pathlib import Path
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +23,65 @@ from pyspark import SparkFiles
 from marmita.llm.arrays import changes, distinct_keys, offsets_of, runs
 from marmita.llm.hashing import row_hashes, shard_of
 
+BYTES_PER_KEY = 6
+
+_KEYS_PER_BUCKET = 8
+_UNCOMMON = 255
+# Each mapping uses up one of the 65,530 that a process may have by default.
+_MAPPED_SHARDS = 4096
+
 
 class Shard(NamedTuple):
-    """Ascending keys; the counts of ``keys[i]`` are ``rows[codes[i]]``."""
+    """``layout`` holds the least key, the bits of a key below its bucket, the bits left out, and a row's width.
 
-    keys: np.ndarray
+    ``rows`` has the rows of the codes, and after them those of the keys at the places ``uncommon``.
+    """
+
+    layout: np.ndarray
+    directory: np.ndarray
+    remainders: np.ndarray
     codes: np.ndarray
+    uncommon: np.ndarray
     rows: np.ndarray
 
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray, exact: bool) -> Self:
+        """Lay out one or more ascending keys. An ``exact`` shard leaves out none of their bits."""
+        kind, spans = np.dtype(np.uint64 if exact else np.uint32), keys - keys[0]
+        low_bits = max(0, int(spans[-1]).bit_length() - (len(keys) // _KEYS_PER_BUCKET + 1).bit_length())
+        left_out = max(0, low_bits - 8 * kind.itemsize)
+        directory = offsets_of(np.bincount((spans >> low_bits).view(np.int64))).astype(np.int32)
+
+        distinct, row_of_key = distinct_keys(row_hashes(counts))
+        common = np.argsort(-np.bincount(row_of_key), kind="stable")[:_UNCOMMON]
+        code_of_row, key_of_code = np.full(len(distinct), _UNCOMMON, np.uint8), np.zeros(_UNCOMMON + 1, np.int64)
+        code_of_row[common] = np.arange(len(common))
+        codes = code_of_row[row_of_key]
+        key_of_code[codes] = np.arange(len(keys))
+        uncommon = np.flatnonzero(codes == _UNCOMMON)
+        rows = counts[np.concatenate([key_of_code[:_UNCOMMON], uncommon])].ravel()
+
+        layout = np.array([keys[0], low_bits, left_out, counts.shape[1]], np.uint64)
+        return cls(layout, directory, (spans >> left_out).astype(kind), codes, uncommon, rows)
+
+    def places_of(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1, by a binary search in its bucket."""
+        least, low_bits, left_out, _ = self.layout
+        spans = keys - least
+        buckets = np.minimum(spans >> low_bits, len(self.directory)).view(np.int64)
+        place, end = (self.directory.take(at, mode="clip").astype(np.int64) for at in (buckets, buckets + 1))
+        wanted = (spans >> left_out).astype(self.remainders.dtype)
+        for bit in reversed(range(int((end - place).max()).bit_length())):
+            probe = place + ((1 << bit) - 1)
+            place += ((probe < end) & (self.remainders.take(probe, mode="clip") < wanted)) * (1 << bit)
+        return np.where((place < end) & (self.remainders.take(place, mode="clip") == wanted), place, -1)
+
+    def counts_at(self, places: np.ndarray) -> np.ndarray:
+        row = self.codes.take(places).astype(np.int64)
+        uncommon = np.flatnonzero(row == _UNCOMMON)
+        row[uncommon] += np.searchsorted(self.uncommon, places[uncommon])
+        return self.rows.reshape(-1, self.layout[3]).take(row, axis=0)
+
 
 @dataclass(frozen=True)
 class HashArrays:
@@ -40,27 +95,37 @@ class HashArrays:
     def size(self) -> int:
         return sum(self.sizes)
 
+
+class MappedArrays:
+    """A task's view of a table. It maps each shard when a lookup first needs it."""
+
+    def __init__(self, table: HashArrays):
+        self._table, self._ranks_before = table, offsets_of(table.sizes)
+        self._shard = lru_cache(_MAPPED_SHARDS)(partial(map_shard, table.folder))
+        self.size = int(self._ranks_before[-1])
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For ascending ``keys``: the rank of each in the table, or -1, and its counts, or zeros."""
-        ranks, counts = np.full(len(keys), -1), np.zeros((len(keys), self.width), np.int64)
-        shards, ranks_before = shard_of(keys, len(self.sizes)), offsets_of(self.sizes)
+        ranks, counts = np.full(len(keys), -1), np.zeros((len(keys), self._table.width), np.int64)
+        shards = shard_of(keys, len(self._table.sizes))
         for start, length in zip(*runs(changes(shards)), strict=True):
-            if self.sizes[number := shards[start]]:
-                shard, wanted = map_shard(self.folder, number), keys[start : start + length]
-                places = np.minimum(np.searchsorted(shard.keys, wanted), len(shard.keys) - 1)
-                found = np.flatnonzero(shard.keys[places] == wanted)
-                ranks[start + found] = ranks_before[number] + places[found]
-                counts[start + found] = shard.rows.take(shard.codes[places[found]], axis=0)
+            number, part = int(shards[start]), slice(start, start + length)
+            if self._table.sizes[number]:
+                places = self._shard(number).places_of(keys[part])
+                ranks[part] = np.where(places < 0, -1, self._ranks_before[number] + places)
+                counts[part] = self._shard(number).counts_at(np.maximum(places, 0))
+        counts[ranks < 0] = 0
         return ranks, counts
 
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        return self.find(keys)[1]
+
 
-def write_shard(folder: str, number: int, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Write one shard. It appears whole or not at all, so a task may run again or twice at once."""
-    distinct, codes = distinct_keys(row_hashes(counts))
-    rows = np.empty((len(distinct), counts.shape[1]), "<i8")
-    rows[codes] = counts
-    columns = {"key": keys, "code": codes.astype(np.min_scalar_type(len(rows)))}
-    batch = pa.record_batch(columns, metadata={"rows": rows.tobytes().hex(), "width": str(counts.shape[1])})
+def write_shard(folder: str, number: int, shard: Shard) -> None:
+    """A shard appears whole or not at all, so its task may run again, or twice at once."""
+    batch = pa.record_batch(
+        {name: pa.LargeListArray.from_arrays([0, len(values)], values) for name, values in shard._asdict().items()}
+    )
     store, path = _locate(folder, number)
     unfinished = f"{path}.{uuid.uuid4().hex}"
     with store.open_output_stream(unfinished) as file, pa.ipc.new_file(file, batch.schema) as writer:
@@ -78,9 +143,7 @@ def map_shard(folder: str, number: int) -> Shard:
     store, path = _locate(folder, number)
     with pa.memory_map(path if isinstance(store, fs.LocalFileSystem) else _fetched(store, path)) as file:
         batch = pa.ipc.open_file(file).get_batch(0)
-    notes = batch.schema.metadata
-    rows = np.frombuffer(bytes.fromhex(notes[b"rows"].decode()), "<i8").reshape(-1, int(notes[b"width"]))
-    return Shard(batch["key"].to_numpy(), batch["code"].to_numpy(), rows)
+    return Shard(*(batch[name].values.to_numpy() for name in Shard._fields))
 
 
 def _locate(folder: str, number: int) -> tuple[fs.FileSystem, str]:

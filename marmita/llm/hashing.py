@@ -1,5 +1,7 @@
 """64-bit hashes of words and of sliding windows. They are the same in every process and on every run."""
 
+from functools import reduce
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -62,8 +64,5 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def row_hashes(rows: np.ndarray) -> np.ndarray:
-    """One hash for each row of a matrix of integers."""
-    hashes = mix(rows[:, 0])
-    for column in rows.T[1:]:
-        hashes = mix(extended(hashes, column.astype(np.uint64)))
-    return hashes
+    """One hash for each row of a matrix of 64-bit integers."""
+    return mix(reduce(extended, rows.view(np.uint64).T))

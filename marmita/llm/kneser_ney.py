@@ -1,241 +1,127 @@
-"""An n-gram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+"""Count an n-gram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The tokens of a text are its words, split at ASCII white space with A to Z in lower case, and one end mark.
-Start marks fill the context of the first words. Every n-gram of the training texts is kept; none is pruned.
+The highest order is counted as it occurs. From the distinct n-grams of each order follow the figures of
+their contexts, and the order below, which counts the distinct words before an n-gram. Nothing is pruned.
 
-The highest order is counted as it occurs. Each lower order holds, for an n-gram, the number of distinct
-words before it, and what interpolation needs to know of it as a context. Workers map these tables and
-interpolate as they score. Words travel as their ranks in the vocabulary, in as few bytes as it takes.
+All that follows from an n-gram, down to pairs, has the same word before the predicted one. So a large corpus
+is counted in up to eight passes, each for a share of those words, and needs shuffle space for one pass only.
+The passes read the texts as ranks in the vocabulary, which are stored once in as few bytes as it takes.
 """
 
-import json
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from marmita.llm.arrays import changes, distinct_keys, offsets_of, packed, ragged_range, runs, text_blocks, unpacked
-from marmita.llm.corpus import in_blocks, spread, text_bytes, total_bytes
-from marmita.llm.hash_arrays import HashArrays
-from marmita.llm.hashing import row_hashes, shard_of, word_hashes, words_of
-from marmita.llm.ngram_counts import MESSAGES, CountShuffle, Summary, Tally
+from pyspark.sql import DataFrame
+
+from marmita.llm.arrays import narrowed, packed, text_blocks, unpacked, widened
+from marmita.llm.corpus import spread, text_bytes, total_bytes
+from marmita.llm.hash_arrays import HashArrays, MappedArrays
+from marmita.llm.language_model import BLOCK_BYTES, CONTEXT_WIDTH, LanguageModel, Tokens, keyings, token_hashes
+from marmita.llm.ngram_counts import MESSAGES, CountTable, Keying, Summary, Tally, add_up, finish
+from marmita.operators.shaping import union_by_name
 from marmita.sources.folders import Folder
 from marmita.workspace import Steps, scratch_dir
 
 ORDER = 3
-MAX_MAPPED_BYTES = 16 << 30
-# What the unigram baseline adds to every count.
-BASE_SMOOTHING = 0.1
+TOKENS_PER_PASS = 16_000_000
 
-_BLOCK_BYTES = 4 << 20
-_TOKENS_PER_SHARD = 1_500_000
+_MOST_PASS_BITS = 3
+_TOKENS_PER_SHARD = 1_000_000
 _TEXT_BYTES_PER_VOCABULARY_SHARD = 32 << 20
-_BYTES_PER_NGRAM = 10
-# No word is empty, so this can stand for the end of a text.
-_END_MARK = b""
 # For counts of one, two and more, where a corpus is too small to estimate them.
 _DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
-# An n-gram's own count; then, as a context, its total and the words that follow it once, twice and more often.
-_LOWER_ORDER_COUNTS = 5
-_MANIFEST = "manifest"
-_SCORES = "doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE"
-_LOOKUPS = "block LONG, level LONG, shard LONG, records BINARY"
-
-
-class _Tokens(NamedTuple):
-    """The texts of a block as one stream of ``ids``, with start marks before each text."""
-
-    ids: np.ndarray
-    places: np.ndarray
-    frequencies: np.ndarray
-    per_text: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, vocabulary: HashArrays, order: int) -> Self:
-        """``places`` are those of the tokens in the stream, and ``frequencies`` their counts in training."""
-        hashes, per_text = _token_hashes(texts)
-        keys, token_keys = distinct_keys(row_hashes(hashes))
-        ranks, counts = vocabulary.find(keys)
-        padded = offsets_of(per_text + order - 1)
-        places = ragged_range(padded[:-1] + order - 1, per_text)
-        ids = np.full(padded[-1], vocabulary.size)
-        ids[places] = ranks[token_keys]
-        return cls(ids, places, counts[token_keys, 0], per_text)
-
-    def ngram_keys(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys of the n-grams of a length, and which of them starts at each place of the stream."""
-        return distinct_keys(row_hashes(sliding_window_view(self.ids, length)))
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """Where the tables are, unigrams first, with the few figures that hold for a whole table."""
-
-    vocabulary: HashArrays
-    tables: list[HashArrays]
-    discounts: list[list[float]]
-    empty_context: list[int]
-    train_tokens: int
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The model that :func:`train` wrote to ``folder``."""
-        fields = json.loads(spark.read.text(f"{folder}/{_MANIFEST}").first()[0])
-        tables = [HashArrays(**table) for table in fields["tables"]]
-        return cls(**fields | {"vocabulary": HashArrays(**fields["vocabulary"]), "tables": tables})
-
-    def score(self, documents: DataFrame, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
-        """Return ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` for each row.
-
-        The score is the text's log10 probability, and the base score that under additively smoothed unigrams.
-        All unknown words count as one more word. A null or empty text is just the end mark, and a model of no
-        texts gives every text the probability one.
-
-        Up to ``max_mapped_bytes``, workers map all tables and nothing is shuffled. The n-grams of a larger
-        model are sent to the tasks that map their shards instead, with the same result.
-        """
-        texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        if sum(table.size for table in self.tables) * _BYTES_PER_NGRAM <= max_mapped_bytes:
-            scores = spread(texts).mapInArrow(self._score_in_place, _SCORES)
-        else:
-            blocks = in_blocks(texts, _BLOCK_BYTES).rows
-            asked = blocks.groupBy("block").applyInArrow(lambda block: self._ask(block), _LOOKUPS)
-            answers = asked.groupBy("level", "shard").applyInArrow(lambda keys: self._answer(keys), _LOOKUPS)
-            both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-            scores = both.applyInArrow(lambda block, counts: self._score_answered(block, counts), _SCORES)
-        return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
-
-    def _score_in_place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            yield from self._score_block(block, [partial(_counts_in, table) for table in self.tables]).to_batches()
-
-    def _ask(self, block: pa.Table) -> pa.Table:
-        tokens, requests = _Tokens.of(block["text"], self.vocabulary, len(self.tables)), []
-        for level, table in enumerate(self.tables):
-            keys, _ = tokens.ngram_keys(level + 1)
-            shards = shard_of(keys, len(table.sizes))
-            starts, sizes = runs(changes(shards))
-            address = {"block": np.full(len(starts), block["block"][0].as_py()), "level": np.full(len(starts), level)}
-            requests.append(pa.table({**address, "shard": shards[starts], "records": packed(keys, sizes)}))
-        return pa.concat_tables(requests)
 
-    def _answer(self, requests: pa.Table) -> pa.Table:
-        table = self.tables[requests["level"][0].as_py()]
-        asked, sizes = unpacked(requests["records"], np.uint64)
-        keys, places = distinct_keys(asked)
-        counts = packed(_counts_in(table, keys).take(places, axis=0).ravel(), sizes * table.width)
-        return requests.drop_columns("records").append_column("records", counts)
 
-    def _score_answered(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """In the order of their shards, the answers of a level are in the order of the keys that were asked."""
+def train(
+    documents: DataFrame, order: int = ORDER, folder: str | None = None, tokens_per_pass: int = TOKENS_PER_PASS
+) -> LanguageModel:
+    """Count all n-grams of up to ``order`` tokens into a new shared ``folder``, or else into scratch space.
 
-        def answered(level: int, keys: np.ndarray) -> np.ndarray:
-            own = answers.filter(answers["level"].to_numpy() == level).sort_by("shard")
-            return unpacked(own["records"], np.int64)[0].reshape(len(keys), -1)
-
-        return self._score_block(block, [partial(answered, level) for level in range(len(self.tables))])
-
-    def _score_block(self, block: pa.Table | pa.RecordBatch, lookups: Sequence) -> pa.Table:
-        """``lookups`` has, for each order, a function from ascending keys to their rows of counts."""
-        tokens = _Tokens.of(block["text"], self.vocabulary, len(self.tables))
-        outcomes = self.vocabulary.size + 1
-        probability = np.full(len(tokens.places), 1 / outcomes)
-        contexts, context = np.array([self.empty_context]), np.zeros(len(tokens.places), np.int64)
-        for length, (lookup, discounts) in enumerate(zip(lookups, self.discounts, strict=True), 1):
-            keys, starting_at = tokens.ngram_keys(length)
-            counts = lookup(keys)
-            discounted = counts[:, 0] - np.array([0, *discounts])[np.minimum(counts[:, 0], 3)]
-            total, set_aside = contexts[:, 0][context], (contexts[:, 1:] @ discounts)[context]
-            mass = discounted[starting_at[tokens.places - length + 1]] + set_aside * probability
-            np.divide(mass, total, out=probability, where=total > 0)
-            contexts, context = counts[:, 1:], starting_at[tokens.places - length]
-
-        base = (tokens.frequencies + BASE_SMOOTHING) / (self.train_tokens + BASE_SMOOTHING * outcomes)
-        per_text = partial(np.add.reduceat, indices=offsets_of(tokens.per_text)[:-1])
-        return pa.table(
-            {
-                "doc_id": block["doc_id"],
-                "n_tokens": tokens.per_text,
-                "n_known": per_text(tokens.frequencies > 0, dtype=np.int64),
-                "base_score": per_text(np.log10(base)),
-                "score": per_text(np.log10(probability)),
-            }
-        )
-
-
-def train(documents: DataFrame, order: int = ORDER, folder: str | None = None) -> LanguageModel:
-    """Count all n-grams of up to ``order`` tokens into the new shared ``folder``, or into scratch space.
-
-    Each order takes about ten bytes for each of its distinct n-grams, and one shuffle.
+    A null or empty text counts as an end mark, and a repeated row counts again. ``tokens_per_pass`` only
+    trades shuffle space against the number of passes; it has no effect on the scores.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
     spark = documents.sparkSession
     root = Folder(spark, folder or scratch_dir(spark, "language-model"))
     texts = documents.select("doc_id", text_bytes().alias("text"))
-    with Steps(spark, "language-model"):
-        vocabulary, train_tokens = _count_words(texts, root)
-        shards = _shards(spark, train_tokens / _TOKENS_PER_SHARD)
+    with Steps(spark, "language-model") as steps:
+        vocabulary, tokens = _count_words(texts, root)
+        pass_bits = min((tokens // tokens_per_pass).bit_length(), _MOST_PASS_BITS)
+        shards = _at_least_cores(root, (tokens >> pass_bits) / _TOKENS_PER_SHARD) << pass_bits
         word_bytes = vocabulary.size.bit_length() // 8 + 1
-        shuffles = [
-            CountShuffle(
-                _new_folder(root, f"order-{length}"), shards, length, word_bytes, _LOWER_ORDER_COUNTS if length < order else 1
-            )
-            for length in range(1, order + 1)
+        tables = [
+            CountTable(at, _new_folder(root, f"table-{at}"), shards, keying, word_bytes, CONTEXT_WIDTH if at % 2 else 1)
+            for at, keying in enumerate(keyings(order, pass_bits))
         ]
-        _count_ngrams(texts, vocabulary, shuffles)
-        tables, summaries = zip(*(shuffle.open(spark) for shuffle in shuffles), strict=True)
-
-    total, seen, (once, twice, *_) = summaries[0]
-    discounts = [_discounts(summary) for summary in summaries]
-    model = LanguageModel(vocabulary, list(tables), discounts, [total, once, twice, seen - once - twice], train_tokens)
+        ranks = steps.store(_as_ranks(texts, vocabulary, tables[-1]))
+        passes = [steps.store(_count_pass(ranks, tables, vocabulary.size, number)) for number in range(1 << pass_bits)]
+        steps.release(ranks)
+        arrays, summaries = zip(*finish(union_by_name(passes), tables), strict=True)
+
+    total, (once, twice, *_) = summaries[0]
+    empty_context = [total, once, twice, arrays[0].size - once - twice]
+    discounts = [_discounts(summary) for summary in summaries[::2]]
+    model = LanguageModel(vocabulary, list(arrays), pass_bits, empty_context, discounts, tokens)
     if folder:
-        spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(model)))).write.text(root.child(_MANIFEST).path)
+        model.save_manifest(spark, folder)
     return model
 
 
 def _count_words(texts: DataFrame, root: Folder) -> tuple[HashArrays, int]:
-    shards = _shards(root.spark, total_bytes(texts) / _TEXT_BYTES_PER_VOCABULARY_SHARD)
-    shuffle = CountShuffle(_new_folder(root, "vocabulary"), shards, order=1, word_bytes=8, width=1)
+    shards = _at_least_cores(root, total_bytes(texts) / _TEXT_BYTES_PER_VOCABULARY_SHARD)
+    table = CountTable(0, _new_folder(root, "vocabulary"), shards, Keying(1), word_bytes=8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 2 * _BLOCK_BYTES):
-            yield from shuffle.send(Tally.of(_token_hashes(block["text"])[0]))
+        for block in text_blocks(batches, BLOCK_BYTES):
+            yield from table.send(token_hashes(block["text"])[0])
 
-    shuffle.finish(spread(texts).mapInArrow(count, MESSAGES))
-    vocabulary, summary = shuffle.open(root.spark)
+    ((vocabulary, summary),) = finish(spread(texts).mapInArrow(count, MESSAGES), [table])
     return vocabulary, summary.total
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: HashArrays, shuffles: list[CountShuffle]) -> None:
-    order = len(shuffles)
+def _as_ranks(texts: DataFrame, vocabulary: HashArrays, highest: CountTable) -> DataFrame:
+    """Each ``text`` as the ids of its start marks and tokens."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, order = MappedArrays(vocabulary), highest.keying.length
+        for block in text_blocks(batches, BLOCK_BYTES):
+            tokens = Tokens.of(block["text"], words, order)
+            data = narrowed(tokens.ids[:, None], highest.word_bytes).ravel()
+            yield pa.record_batch({"text": packed(data, (tokens.per_text + order - 1) * highest.word_bytes)})
+
+    return spread(texts).mapInArrow(convert, "text BINARY")
+
+
+def _count_pass(ranks: DataFrame, tables: list[CountTable], start_mark: int, number: int) -> DataFrame:
+    """Computing the result writes this pass's shards. It holds the messages to the tables of single words."""
+    highest = tables[-1]
+    (order, pivot, pass_bits), word_bytes = highest.keying, highest.word_bytes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            tokens = _Tokens.of(block["text"], vocabulary, order)
-            ngrams = sliding_window_view(tokens.ids, order)[tokens.places - order + 1]
-            yield from shuffles[-1].send(Tally.of(ngrams))
+        for block in text_blocks(batches, BLOCK_BYTES // 2 << pass_bits):
+            ids = unpacked(block["text"])[0].reshape(-1, word_bytes)
+            pivots = ids[pivot : len(ids) - order + 1 + pivot, 0]
+            starts = np.flatnonzero(pivots & ((1 << pass_bits) - 1) == number)
+            ngrams = widened(np.hstack([ids.take(starts + at, axis=0) for at in range(order)]), word_bytes)
+            yield from highest.send(ngrams.compress(ngrams[:, -1] != start_mark, axis=0))
 
-    messages = spread(texts).mapInArrow(count, MESSAGES)
-    for length in range(order, 1, -1):
-        messages = shuffles[length - 1].receive(messages, partial(_pass_down, shuffles[length - 2]))
-    shuffles[0].finish(messages)
+    messages = ranks.mapInArrow(count, MESSAGES)
+    for _ in range(order - 1):
+        messages = add_up(messages, tables, partial(_derive, tables))
+    return messages
 
 
-def _pass_down(lower: CountShuffle, ngrams: Tally) -> Iterator[pa.RecordBatch]:
-    """Each distinct n-gram is one more word before its suffix, and one more word after its context."""
-    count = ngrams.counts[:, 0]
-    suffixes = Tally.of(ngrams.words[:, 1:])
-    yield from lower.send(suffixes._replace(counts=np.pad(suffixes.counts, [(0, 0), (0, _LOWER_ORDER_COUNTS - 1)])))
-    contexts = Tally.of(ngrams.words[:, :-1], np.stack([count, count == 1, count == 2, count > 2]).T)
-    yield from lower.send(contexts._replace(counts=np.pad(contexts.counts, [(0, 0), (1, 0)])))
+def _derive(tables: list[CountTable], table: CountTable, ngrams: Tally) -> Iterator[pa.RecordBatch]:
+    """Each distinct n-gram is one more word after its context, and one more word before its suffix."""
+    if table.width == CONTEXT_WIDTH:
+        return
+    count, (suffixes, contexts) = ngrams.counts, tables[table.number - 2 : table.number]
+    yield from contexts.send(ngrams.words[:, :-1], np.hstack([count, count == 1, count == 2, count > 2]))
+    yield from suffixes.send(ngrams.words[:, 1:])
 
 
 def _discounts(summary: Summary) -> list[float]:
@@ -248,18 +134,8 @@ def _discounts(summary: Summary) -> list[float]:
     return discounts if min(discounts) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A column with the hash of each token of all texts, and the number of tokens in each text."""
-    hashes = [word_hashes([*words_of(text), _END_MARK]) for text in texts.to_pylist()]
-    return np.concatenate(hashes)[:, None], np.array([len(tokens) for tokens in hashes])
-
-
-def _counts_in(table: HashArrays, keys: np.ndarray) -> np.ndarray:
-    return table.find(keys)[1]
-
-
-def _shards(spark: SparkSession, needed: float) -> int:
-    return max(spark.sparkContext.defaultParallelism, math.ceil(needed))
+def _at_least_cores(root: Folder, shards: float) -> int:
+    return max(root.spark.sparkContext.defaultParallelism, math.ceil(shards))
 
 
 def _new_folder(root: Folder, name: str) -> str:

@@ -1,29 +1,45 @@
-"""Add up the counts of n-grams across a corpus, into sorted hash arrays.
+"""Add up counts of n-grams across a corpus, into sorted hash arrays.
 
 A task first adds up its own block, so a frequent n-gram is sent once per block. N-grams are then shuffled
-by ranges of their hash, which no word or phrase can unbalance, and the task that adds up a range writes it
-as one shard. It can pass counts of shorter n-grams on to the next shuffle in the same step.
+by ranges of their hash, which spreads those of a frequent word or context evenly, and the task that adds up
+a range writes it as one shard. In the same step it can pass derived counts on to the next shuffle.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from marmita.llm.arrays import changes, packed, runs, sort_order, unpacked
-from marmita.llm.hash_arrays import HashArrays, has_shard, map_shard, write_shard
+from marmita.llm.arrays import changes, narrowed, packed, runs, sort_order, unpacked, widened
+from marmita.llm.hash_arrays import HashArrays, Shard, has_shard, map_shard, write_shard
 from marmita.llm.hashing import row_hashes, shard_of
 
-MESSAGES = "shard LONG, wide BOOLEAN, records BINARY"
+MESSAGES = "table LONG, shard LONG, wide BOOLEAN, records BINARY"
 
-_MESSAGES = pa.schema({"shard": pa.int64(), "wide": pa.bool_(), "records": pa.binary()})
+_MESSAGES = pa.schema({"table": pa.int64(), "shard": pa.int64(), "wide": pa.bool_(), "records": pa.binary()})
 _NARROW_LIMIT = 255
+_COUNT_BYTES = {False: 1, True: 8}
 _COUNTS_OF_COUNTS = 4
 
 
+class Keying(NamedTuple):
+    """How sequences of ``length`` words are hashed.
+
+    A key starts with the ``pass_bits`` low bits of the word at ``pivot``. So each pass of a count that takes
+    the words in turn fills a range of shards of its own.
+    """
+
+    length: int
+    pivot: int = 0
+    pass_bits: int = 0
+
+    def keys(self, words: np.ndarray) -> np.ndarray:
+        return row_hashes(words) >> self.pass_bits | words[:, self.pivot].astype(np.uint64) << (64 - self.pass_bits)
+
+
 class Tally(NamedTuple):
     """Distinct n-grams in the order of their ``keys``: a row of ``words`` and a row of ``counts`` for each."""
 
@@ -31,92 +47,106 @@ class Tally(NamedTuple):
     words: np.ndarray
     counts: np.ndarray
 
-    @classmethod
-    def of(cls, words: np.ndarray, counts: np.ndarray | None = None) -> Self:
-        """Add up the rows of ``counts``, or a count of one each, for equal rows of ``words``."""
-        keys = row_hashes(words)
-        order = sort_order(keys)
-        starts, lengths = runs(changes(keys[order]))
-        if counts is None:
-            totals = lengths[:, None]
-        else:
-            totals = np.stack([np.add.reduceat(column[order], starts, dtype=np.int64) for column in counts.T], axis=1)
-        first = order[starts]
-        return cls(keys[first], words.take(first, axis=0), totals)
-
 
 class Summary(NamedTuple):
-    """Of a table's first column: its ``total``, the number of n-grams ``seen``, and how many 1, 2, 3 and 4 times."""
+    """The ``total`` of a table's first count, and for how many keys that count is 1, 2, 3 and 4."""
 
     total: int
-    seen: int
     counts_of_counts: list[int]
 
 
 @dataclass(frozen=True)
-class CountShuffle:
-    """One shuffle of n-grams of ``order`` words, each ``word_bytes`` wide, with ``width`` counts, into ``folder``."""
+class CountTable:
+    """A table in the making, with ``width`` counts for a key. In messages, a word takes ``word_bytes``."""
 
+    number: int
     folder: str
     shards: int
-    order: int
+    keying: Keying
     word_bytes: int
-    width: int
+    width: int = 1
+
+    def send(self, words: np.ndarray, counts: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+        """Messages that add the rows of ``counts``, or one each, to the n-grams in the rows of ``words``.
 
-    def send(self, tally: Tally) -> Iterator[pa.RecordBatch]:
-        """Pack a tally by shard. Nearly all counts fit one byte; the others travel apart."""
-        is_wide = (tally.counts > _NARROW_LIMIT).any(axis=1)
-        for wide in (False, True):
+        Nearly all sums of a block fit one byte; the others travel apart.
+        """
+        tally = self._tally(words, counts)
+        is_wide = np.any([column > _NARROW_LIMIT for column in tally.counts.T], axis=0)
+        for wide, count_bytes in _COUNT_BYTES.items():
             chosen = np.flatnonzero(is_wide == wide)
-            words = tally.words.take(chosen, axis=0).astype("<u8").view(np.uint8).reshape(-1, self.order, 8)
-            records = np.empty(len(chosen), self._record(wide))
-            records["words"], records["counts"] = words[:, :, : self.word_bytes], tally.counts.take(chosen, axis=0)
+            sums = narrowed(tally.counts.take(chosen, axis=0), count_bytes)
+            records = np.hstack([narrowed(tally.words.take(chosen, axis=0), self.word_bytes), sums])
             shards = shard_of(tally.keys[chosen], self.shards)
             starts, sizes = runs(changes(shards))
-            yield pa.record_batch([shards[starts], np.full(len(starts), wide), packed(records, sizes)], _MESSAGES)
-
-    def receive(self, messages: DataFrame, forward: Callable[[Tally], Iterator[pa.RecordBatch]] | None) -> DataFrame:
-        """Add up and write each shard when the result, the messages that ``forward`` makes of it, is computed."""
-
-        def finish_shard(received: pa.Table) -> pa.Table:
-            tally = self._add_up(received)
-            write_shard(self.folder, received["shard"][0].as_py(), tally.keys, tally.counts)
-            return pa.Table.from_batches(forward(tally) if forward else [], _MESSAGES)
-
-        return messages.groupBy("shard").applyInArrow(finish_shard, MESSAGES)
-
-    def finish(self, messages: DataFrame) -> None:
-        """Run the last shuffle of a chain, and with it all before it."""
-        self.receive(messages, None).write.format("noop").mode("append").save()
-
-    def open(self, spark: SparkSession) -> tuple[HashArrays, Summary]:
-        """The written table and its summary. Tasks read the shards; one row for each reaches the driver."""
-
-        def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                figures = [self._figures(number) for number in batch["id"].to_pylist()]
-                yield pa.record_batch({"shard": batch["id"], "figures": pa.array(figures, pa.list_(pa.int64()))})
-
-        rows = spark.range(self.shards).mapInArrow(summarise, "shard LONG, figures ARRAY<LONG>").collect()
-        figures = np.array([row.figures for row in sorted(rows)])
-        total, seen, *counts_of_counts = figures[:, 1:].sum(axis=0).tolist()
-        return HashArrays(self.folder, figures[:, 0].tolist(), self.width), Summary(total, seen, counts_of_counts)
-
-    def _figures(self, number: int) -> list[int]:
-        if not has_shard(self.folder, number):
-            return [0] * (3 + _COUNTS_OF_COUNTS)
-        shard = map_shard(self.folder, number)
-        count, keys = shard.rows[:, 0], np.bincount(shard.codes)
-        rare = (keys[count == times].sum() for times in range(1, _COUNTS_OF_COUNTS + 1))
-        return [keys.sum(), keys @ count, keys[count > 0].sum(), *rare]
-
-    def _add_up(self, received: pa.Table) -> Tally:
-        is_wide = received["wide"].to_numpy()
-        parts = [unpacked(received["records"].filter(is_wide == wide), self._record(wide))[0] for wide in (False, True)]
-        words = np.zeros((sum(map(len, parts)), self.order, 8), np.uint8)
-        words[:, :, : self.word_bytes] = np.concatenate([part["words"] for part in parts])
-        return Tally.of(words.view("<u8")[:, :, 0], np.concatenate([part["counts"] for part in parts]))
-
-    def _record(self, wide: bool) -> np.dtype:
-        counts = ("counts", "<i8" if wide else "u1", (self.width,))
-        return np.dtype([("words", "u1", (self.order, self.word_bytes)), counts])
+            address = [np.full(len(starts), self.number), shards[starts], np.full(len(starts), wide)]
+            yield pa.record_batch([*address, packed(records.ravel(), sizes * records.shape[1])], _MESSAGES)
+
+    def write(self, messages: pa.Table) -> Tally:
+        """Add up all messages to one shard, and write it."""
+        is_wide, words, counts = messages["wide"].to_numpy(), [], []
+        counts_start = self.keying.length * self.word_bytes
+        for wide, count_bytes in _COUNT_BYTES.items():
+            data, _ = unpacked(messages["records"].filter(is_wide == wide))
+            records = data.reshape(-1, counts_start + self.width * count_bytes)
+            words.append(records[:, :counts_start])
+            counts.append(widened(records[:, counts_start:], count_bytes))
+        tally = self._tally(widened(np.concatenate(words), self.word_bytes), np.concatenate(counts))
+        shard = Shard.of(tally.keys, tally.counts, exact=self.keying.length == 1)
+        write_shard(self.folder, messages["shard"][0].as_py(), shard)
+        return tally
+
+    def _tally(self, words: np.ndarray, counts: np.ndarray | None) -> Tally:
+        keys = self.keying.keys(words)
+        order = sort_order(keys)
+        starts, lengths = runs(changes(keys[order]))
+        if counts is None:
+            sums = lengths[:, None]
+        else:
+            running = np.cumsum(counts.take(order, axis=0), axis=0)
+            sums = np.diff(running.take(starts + lengths - 1, axis=0), axis=0, prepend=0)
+        first = order[starts]
+        return Tally(keys[first], words.take(first, axis=0), sums)
+
+
+Forward = Callable[[CountTable, Tally], Iterable[pa.RecordBatch]]
+
+
+def add_up(messages: DataFrame, tables: Sequence[CountTable], forward: Forward) -> DataFrame:
+    """The messages that ``forward`` derives from each finished shard. Computing them writes the shards."""
+
+    def finish_shard(received: pa.Table) -> pa.Table:
+        table = tables[received["table"][0].as_py()]
+        return pa.Table.from_batches(forward(table, table.write(received)), _MESSAGES)
+
+    return messages.groupBy("table", "shard").applyInArrow(finish_shard, MESSAGES)
+
+
+def finish(messages: DataFrame, tables: Sequence[CountTable]) -> list[tuple[HashArrays, Summary]]:
+    """Add up the last messages, and return every table with its summary."""
+    add_up(messages, tables, lambda table, tally: []).write.format("noop").mode("append").save()
+    return _summarised(messages.sparkSession, tables)
+
+
+def _summarised(spark: SparkSession, tables: Sequence[CountTable]) -> list[tuple[HashArrays, Summary]]:
+    """Tasks read the shards, of which all tables have as many, and a few figures for each reach the driver."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            figures = np.array([[_figures(table, number) for table in tables] for number in batch["id"].to_pylist()])
+            yield batch.append_column("figures", packed(figures.ravel(), [figures[0].size] * len(batch)))
+
+    rows = spark.range(tables[0].shards).mapInArrow(summarise, "id LONG, figures BINARY").toArrow().sort_by("id")
+    by_table = unpacked(rows["figures"], np.int64)[0].reshape(len(rows), len(tables), -1).transpose(1, 2, 0)
+    return [
+        (HashArrays(table.folder, sizes, table.width), Summary(sum(totals), [sum(keys) for keys in rare]))
+        for table, (sizes, totals, *rare) in zip(tables, by_table.tolist(), strict=True)
+    ]
+
+
+def _figures(table: CountTable, number: int) -> list[int]:
+    counts = np.empty(0, np.int64)
+    if has_shard(table.folder, number):
+        shard = map_shard(table.folder, number)
+        counts = shard.counts_at(np.arange(len(shard.codes)))[:, 0]
+    return [len(counts), counts.sum(), *(np.count_nonzero(counts == n + 1) for n in range(_COUNTS_OF_COUNTS))]
