@@ -47,16 +47,17 @@ def lookup_all(
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys are not in ``stored``. Keys must be unique and non-null on both sides.
+    """The ``rows`` whose keys are not in ``stored``. Keys must be unique and non-null on both sides."""
+    return rows.join(narrowed_to(stored.select(*keys), rows, keys), list(keys), "left_anti").select(*rows.columns)
 
-    Narrowing ``stored`` to the arriving keys first lets Spark broadcast a small load, so that a large
-    stored table is scanned but not shuffled.
+
+def narrowed_to(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those ``stored`` rows whose keys are among the ``rows``, ahead of a join of the two.
+
+    Spark broadcasts the keys of a small load for this, so that a large stored table is scanned but not shuffled.
     """
-    keys = list(keys)
-    stored = stored.select(*keys)
-    if fits_broadcast(rows.select(*keys)) and not fits_broadcast(stored):
-        stored = stored.join(rows, keys, "left_semi")
-    return rows.join(stored, keys, "left_anti").select(*rows.columns)
+    is_worthwhile = fits_broadcast(rows.select(*keys)) and not fits_broadcast(stored)
+    return stored.join(rows, list(keys), "left_semi") if is_worthwhile else stored
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -21,6 +21,12 @@ def counting(rows: DataFrame, /, **conditions: Column) -> tuple[DataFrame, Obser
     return rows.observe(counts, F.count(F.lit(1)).alias("rows"), *matching), counts
 
 
+def content_measures(*columns: str) -> list[Column]:
+    """Aggregates for the number of ``rows``, and for a ``digest`` of their columns that ignores their order."""
+    total = F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38,0)"))
+    return [F.count(F.lit(1)).alias("rows"), F.hex(F.xxhash64(total)).alias("digest")]
+
+
 def profile_columns(rows: DataFrame, order_by: str) -> DataFrame:
     """One row per column but ``order_by``: the table's size, the column's nulls and its first value."""
     fields = [field for field in rows.schema if field.name != order_by]

@@ -6,10 +6,11 @@ therefore makes the load safe to repeat.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from marmita.functions import json_values
+from marmita.operators.profiling import content_measures
 from marmita.sources.folders import Folder
 from marmita.sources.tables import empty_table
 
@@ -38,6 +39,21 @@ def append_batch(
     return True
 
 
+def append_delivery(rows: DataFrame, root: str, name: str, identified_by: Sequence[str] = ("*",)) -> int:
+    """Store ``rows`` as the batch ``<name>.<digest of the rows>``, and return how many were added.
+
+    The same rows under the same name add nothing, while other rows under a name used before are kept too.
+    """
+    measured = Observation()
+    with Folder(rows.sparkSession, root).staging() as staged:
+        rows.observe(measured, *content_measures(*identified_by)).write.parquet(staged.path)
+        target = Folder(rows.sparkSession, batch_path(root, f"{name}.{measured.get['digest']}"))
+        if not measured.get["rows"] or target.exists():
+            return 0
+        staged.move_to(target)
+    return measured.get["rows"]
+
+
 def append_batches(
     rows: DataFrame, root: str, file_format: str = "parquet", skip_existing: bool = False
 ) -> list[str]:

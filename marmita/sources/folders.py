@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+_OUTGOING = "_outgoing"
+_VERSION = "snapshot_version="
+
 
 def version_name() -> str:
     """A unique name that sorts by the time it was made."""
@@ -24,16 +27,18 @@ def version_name() -> str:
 class Folder:
     """A path on a local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, relative: Folder | None = None):
+        """A ``relative`` on the same file system saves looking that up again."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
+        self._relative = relative
 
     def child(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def sibling(self, name: str) -> Folder:
-        return Folder(self.spark, self.path.removesuffix(self.name) + name)
+        return Folder(self.spark, self.path.removesuffix(self.name) + name, self)
 
     def qualified(self) -> str:
         """The absolute path with its scheme. A catalog would resolve a relative one against its own folder."""
@@ -52,6 +57,25 @@ class Folder:
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the ``<column>=<value>`` folders, sorted, with any that a stopped replacement set aside."""
+        names = {*self.child_names(f"{column}="), *self.child(_OUTGOING).child_names(f"{column}=")}
+        return sorted(name.partition("=")[2] for name in names)
+
+    def set_aside(self) -> list[Folder]:
+        """The contents of those children whose replacement stopped halfway."""
+        outgoing = self.child(_OUTGOING)
+        return [outgoing.child(name) for name in outgoing.child_names() if not self.child(name).exists()]
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._location)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create this path as a small file, which must be new."""
+        with closing(self._file_system.create(self._location, False)) as file:
+            file.write(text.encode())
+
     def empty_file_names(self) -> list[str]:
         """The files of length zero directly inside this folder, which Spark's readers pass over."""
         entries = self._file_system.listStatus(self._location)
@@ -89,17 +113,31 @@ class Folder:
         staged.move_to(self)
         self._archive(outgoing)
 
+    def retire(self) -> None:
+        """File this folder under ``_history``."""
+        self._archive(self)
+
     def current(self) -> Folder | None:
         """Where the contents are now: here, or set aside by a replacement that stopped halfway."""
         return next((folder for folder in (self, self._outgoing) if folder.exists()), None)
 
-    def _archive(self, outgoing: Folder) -> None:
-        if outgoing.exists():
-            outgoing.move_to(self.sibling(f"_history/{self.name}/{version_name()}"))
+    def add_version(self, staged: Folder) -> None:
+        """Make ``staged`` the latest version in this folder. Versions never move, so a catalog can point at one."""
+        latest = self.latest_version()
+        number = int(latest.name.removeprefix(_VERSION)) + 1 if latest else 1
+        staged.move_to(self.child(f"{_VERSION}{number:010d}"))
+
+    def latest_version(self) -> Folder | None:
+        versions = self.child_names(_VERSION)
+        return self.child(versions[-1]) if versions else None
+
+    def _archive(self, contents: Folder) -> None:
+        if contents.exists():
+            contents.move_to(self.sibling(f"_history/{self.name}/{version_name()}"))
 
     @property
     def _outgoing(self) -> Folder:
-        return self.sibling(f"_outgoing/{self.name}")
+        return self.sibling(f"{_OUTGOING}/{self.name}")
 
     @cached_property
     def _location(self):
@@ -107,6 +145,8 @@ class Folder:
 
     @cached_property
     def _file_system(self):
+        if self._relative:
+            return self._relative._file_system
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
@@ -125,8 +165,11 @@ class TemporaryFolder(Folder):
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a path to write to; it becomes ``path`` only if the block ends without an error."""
+    """Yield a path to write to; it becomes ``path``, or its latest version, only if the block ends without an error."""
     target = Folder(spark, path)
     with target.staging() as staged:
         yield staged.path
-        target.replace_with(staged)
+        if target.latest_version():
+            target.add_version(staged)
+        else:
+            target.replace_with(staged)

@@ -1,6 +1,6 @@
 """Parquet datasets that are replaced whole, or one partition at a time, without a moment of data loss."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,10 +16,18 @@ def replace_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = (
     """
     with replacing(rows.sparkSession, path) as staged:
         rows.write.partitionBy(*partition_by).parquet(staged)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = read_snapshot_or_empty(rows.sparkSession, path, rows.schema)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def add_snapshot_version(rows: DataFrame, path: str) -> None:
+    """Like :func:`replace_snapshot`, but as a new version in ``path``, so that earlier ones stay where they are."""
+    dataset = Folder(rows.sparkSession, path)
+    with dataset.staging() as staged:
+        rows.write.parquet(staged.path)
+        dataset.add_version(staged)
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions that ``rows`` has values of ``column`` for, and leave the others alone."""
     dataset = Folder(rows.sparkSession, path)
@@ -29,9 +37,27 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
             dataset.child(name).replace_with(staged.child(name))
 
 
+def read_partitions(
+    dataset: Folder, column: str, schema: StructType, values: Iterable[object] | None = None
+) -> DataFrame:
+    """The rows under some or all values of ``column``, without that column, also after a stopped replacement.
+
+    Only the wanted folders are listed. A dataset or value that was never written counts as having no rows.
+    """
+    if not dataset.exists():
+        folders = []
+    elif values is None:
+        folders = [dataset, *dataset.set_aside()]
+    else:
+        folders = [current for value in values if (current := dataset.child(f"{column}={value}").current())]
+    if not folders:
+        return empty_table(dataset.spark, schema)
+    return dataset.spark.read.schema(schema).parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read the last complete version of a dataset, also after a replacement that stopped halfway."""
-    current = Folder(spark, path).current()
+    current = _current(Folder(spark, path))
     if current is None:
         raise FileNotFoundError(path)
     return spark.read.parquet(current.path)
@@ -39,5 +65,9 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def read_snapshot_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like :func:`read_snapshot`, but a dataset that was never written counts as having no rows."""
-    current = Folder(spark, path).current()
+    current = _current(Folder(spark, path))
     return spark.read.schema(schema).parquet(current.path) if current else empty_table(spark, schema)
+
+
+def _current(dataset: Folder) -> Folder | None:
+    return dataset.latest_version() or dataset.current()

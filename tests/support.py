@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
 import operator
 import re
@@ -11,12 +12,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marmita.domain.schemas import RAW_TABLES
+from marmita.sources.folders import Folder
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
@@ -54,6 +57,21 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.spark_partition_id() < 0, "on purpose").isNull())
 
 
+@contextmanager
+def stopping_after(renames: int) -> Iterator[None]:
+    """Expect the block to be stopped by an error in place of the rename that follows so many."""
+    move_to, done = Folder.move_to, itertools.count()
+
+    def move_or_stop(folder: Folder, target: Folder) -> None:
+        if next(done) >= renames:
+            raise InterruptedError
+        move_to(folder, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        yield
+
+
 def files_under(path: str) -> dict[Path, int]:
     """Every file below ``path`` with the time it was last changed."""
     return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*") if file.is_file()}

@@ -144,10 +144,11 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark, as_if_large):
     assert tuples(rows) == [(*trip, *counts(*trip[1:])) for trip in trips]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
+@pytest.mark.parametrize("finishing_links", [0, 1000])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, finishing_links):
     chain = random.Random(5).sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(300, 400)), (500, 501), (501, 502), (502, 500)]
-    components = connected_components(table(spark, "a INT, b INT", [*edges, edges[0], (600, 600)]))
+    components = connected_components(table(spark, "a INT, b INT", [*edges, edges[0], (600, 600)]), finishing_links)
     expected = {**dict.fromkeys(range(1, 200), 0), **dict.fromkeys([*range(301, 400), 999], 300), 501: 500, 502: 500}
     assert tuples(components) == sorted(expected.items())
 

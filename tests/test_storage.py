@@ -6,6 +6,7 @@ import os
 from datetime import datetime, time
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pandas as pd
 import pytest
@@ -22,7 +23,7 @@ from marmita.sources.folders import Folder
 from marmita.sources.pandas_files import read_pandas_parquet
 from marmita.sources.snapshots import read_snapshot, replace_snapshot
 from marmita.sources.tables import stream_table
-from marmita.workspace import CHECKPOINT_SETTING, scratch_dir
+from marmita.workspace import CHECKPOINT_SETTING, Steps, scratch_dir
 from tests.support import failing, files_under, table, tuples
 
 NOON = datetime(2024, 12, 31, 12)
@@ -186,3 +187,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
         scratch_dir(cluster, "test")
+
+
+def test_the_tables_of_steps_go_when_they_are_released_or_the_block_ends(spark):
+    with Steps(spark, "test") as steps:
+        first, second = steps.store(spark.range(1)), steps.store(spark.range(1))
+        first_file, second_file = (Path(urlsplit(rows.inputFiles()[0]).path) for rows in (first, second))
+        steps.release(first)
+        assert second_file.exists() and not first_file.exists()
+    assert not second_file.exists()
