@@ -16,6 +16,8 @@ from marmita.functions.columns import ColumnOrName, evaluate_once, quoted
 from marmita.functions.numbers import finite
 
 OBJECT = "map<string,variant>"
+# What Spark allows one VARIANT to hold.
+MAX_VALUE_BYTES = 128 << 20
 
 Fields = Mapping[str, str]
 Encoders = Mapping[type[DataType], Callable[[Column], Column]]
@@ -23,7 +25,12 @@ Encoders = Mapping[type[DataType], Callable[[Column], Column]]
 # A text is parsed as ``[<text>,<mark>]``. Only if it is one whole value does the mark, which the data
 # cannot know, turn up as the second element.
 _END_MARK = secrets.randbits(62)
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 
 # By default Spark leaves null fields out and cuts times to milliseconds.
 WRITE_OPTIONS = {
@@ -36,20 +43,24 @@ WRITE_OPTIONS = {
 def with_json(rows: DataFrame, name: str, text: ColumnOrName, shape: str = OBJECT) -> DataFrame:
     """Add ``text`` parsed into ``shape``, a Spark type whose leaves are VARIANT.
 
-    The column is null if the text is not valid JSON. Any part that has another shape is null too.
+    The column is null if the text is not valid JSON. Any part that has another shape is null too. A text too
+    large for one VARIANT raises an error rather than pass for invalid.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == _END_MARK
-    value = F.when(is_whole, F.try_variant_get(name, "$[0]", shape))
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")), "array<variant>", _PARSE_OPTIONS)
+    too_large = F.raise_error(f"A JSON text has more than {MAX_VALUE_BYTES} bytes")
+    framed = F.when(F.octet_length(text) > MAX_VALUE_BYTES, too_large).otherwise(framed)
+    is_whole = F.try_variant_get(F.get(name, 1), "$", "bigint") == _END_MARK
+    value = F.when(is_whole, F.try_variant_get(F.get(name, 0), "$", shape))
     return evaluate_once(evaluate_once(rows, name, framed), name, value)
 
 
 def with_json_array(rows: DataFrame, name: str, text: ColumnOrName, element_shape: str = OBJECT) -> DataFrame:
-    """Like :func:`with_json` for a text that should be an array, however long.
+    """Like :func:`with_json` for a text that should be an array, which may be larger.
 
-    Each element becomes a VARIANT of its own, so Spark's size limit for one applies to the elements only.
+    Each element becomes a VARIANT of its own. Only if one of them is too large for that is the column null.
     """
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(f",[{_END_MARK}]]")), "array<array<variant>>", _STRICT)
+    framed = F.concat(F.lit("["), text, F.lit(f",[{_END_MARK}]]"))
+    framed = F.from_json(framed, "array<array<variant>>", _PARSE_OPTIONS)
     is_whole = F.try_variant_get(F.get(F.get(name, 1), 0), "$", "bigint") == _END_MARK
     elements = F.transform(F.get(name, 0), lambda element: F.try_variant_get(element, "$", element_shape))
     return evaluate_once(evaluate_once(rows, name, framed), name, F.when(is_whole, elements))

@@ -21,9 +21,14 @@ def comma_joined(values: ColumnOrName) -> Column:
     return F.array_join(to_column(values).cast("array<string>"), ",")
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """The text in lower case by Unicode's default rules. Plain ``lower`` follows the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def user_name(first_name: ColumnOrName, last_name: ColumnOrName) -> Column:
     """``first.last`` in lower case; null if either name is."""
-    return F.concat(F.lower(first_name), F.lit("."), F.lower(last_name))
+    return F.concat(lower_case(first_name), F.lit("."), lower_case(last_name))
 
 
 def mail_address(user: ColumnOrName, domain: Column) -> Column:

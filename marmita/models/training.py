@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marmita.functions.columns import ColumnOrName, to_column
+from marmita.functions.text import lower_case
 from marmita.functions.times import timestamp_literal
 from marmita.sources.folders import replacing
 
@@ -27,7 +28,7 @@ def with_features(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def category(column: str) -> Column:
     """A label with its spelling variants folded together."""
-    return F.lower(F.trim(column))
+    return lower_case(F.trim(column))
 
 
 def fit_and_store(estimator: Estimator, training: DataFrame, path: str) -> None:

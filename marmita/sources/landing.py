@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from marmita.domain.schemas import RAW_TABLES
 from marmita.functions.columns import first_label
-from marmita.functions.json_values import OBJECT, with_json_array
+from marmita.functions.json_values import MAX_VALUE_BYTES, OBJECT, with_json_array
 from marmita.functions.times import BATCH_NAME_FORMAT, format_batch_name, parse_batch_name, parse_timestamp
 from marmita.lake import Lake
 from marmita.sources.batches import BATCH, append_batch, append_batches, batch_path, read_batches
@@ -97,5 +97,10 @@ def upload_records(uploads: DataFrame, *kept: str) -> DataFrame:
 
 
 def unreadable_uploads(uploads: DataFrame) -> DataFrame:
-    """The inspected uploads that are stray or corrupt, with that as their ``reason``."""
-    return uploads.where(F.isnull("records")).selectExpr("file_path", "state AS reason", "file_text")
+    """The inspected uploads that are stray or corrupt, with that as their ``reason``.
+
+    A file that is large enough to hold a record beyond Spark's limit may be valid, and has a reason of its own.
+    """
+    is_in_doubt = (F.col("state") == "corrupt") & (F.octet_length("file_text") > MAX_VALUE_BYTES)
+    reason = F.when(is_in_doubt, "corrupt_or_record_too_large").otherwise(F.col("state"))
+    return uploads.where(F.isnull("records")).select("file_path", reason.alias("reason"), "file_text")

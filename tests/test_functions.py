@@ -14,7 +14,7 @@ from marmita.functions.business_calendar import business_bucket, is_black_friday
 from marmita.functions.columns import sql_string
 from marmita.functions.numbers import sum_cents, to_cents
 from marmita.functions.tax_ids import CNPJ, CPF
-from marmita.functions.text import percent_encoded, render
+from marmita.functions.text import percent_encoded, render, user_name
 from marmita.functions.tiers import Tiers, is_above
 from tests.support import evaluate, physical_plan, table
 
@@ -164,7 +164,7 @@ def test_a_json_value_of_another_type_is_null(spark, data_type, accepted):
 def test_json_is_parsed_once_however_often_it_is_filtered(spark):
     parsed = json_values.with_json(spark.range(3).selectExpr("string(id) AS text"), "value", "text")
     field = json_values.typed(F.col("value.a"), "bigint")
-    assert physical_plan(parsed.where(field > 1).select(field)).count("parseJson") == 1
+    assert physical_plan(parsed.where(field > 1).select(field)).count("from_json(") == 1
 
 
 def test_json_records_keep_nulls_at_every_level(spark):
@@ -173,3 +173,14 @@ def test_json_records_keep_nulls_at_every_level(spark):
     record = json_values.to_json_records(table(spark, schema, [row]), beside=["id"]).first().record
     assert "\n" not in record
     assert json.loads(record) == {"a.b": row[1], "s": {"x": None, "t": None}, "l": [1.5, None, None], "m": {"k": None}}
+
+
+def test_user_names_do_not_depend_on_the_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        names = spark.range(1).select(user_name(F.lit("IÇA"), F.lit("LIMÃO")).alias("name"))
+        assert (names.first().name, names.dtypes) == ("iça.limão", [("name", "string")])
+    finally:
+        locales.setDefault(before)
