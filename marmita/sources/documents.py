@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from marmita.functions.columns import ColumnOrName
 from marmita.functions.extended_json import extended_json_ready
-from marmita.functions.json_values import Fields, object_with, typed_fields, with_json
+from marmita.functions.json_values import Fields, json_ready, object_with, typed_fields, with_json
 from marmita.functions.times import BATCH_NAME_FORMAT, format_batch_name, to_unix_millis
 from marmita.lake import Lake
 from marmita.operators.profiling import counting
 from marmita.sources.batches import BATCH, BatchExistsError, append_batch, append_batches, read_batches
+from marmita.sources.stores import Store
 
 # An object id is 8 hex digits of batch time, 2 for the collection, and these for the document's number.
 _NUMBER_DIGITS = 14
@@ -44,6 +45,11 @@ def append_documents(rows: DataFrame, lake: Lake, collection: str, batch_time: d
     return counts.get["rows"]
 
 
+def insert_documents(rows: DataFrame, store: Store) -> int:
+    """Like :func:`append_documents`, straight into a document store through its connector, which assigns the ids."""
+    return store.write(json_ready(rows), append=True)
+
+
 def append_document_batches(rows: DataFrame, lake: Lake, collection: str, batch_time: str, number: str) -> list[str]:
     """Add several batches in one pass, skipping those already stored, and return the names added.
 
