@@ -1,18 +1,26 @@
 """From JSON objects whose keys and types vary to tables. Objects come as ``map<string,variant>``."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marmita.functions.columns import quoted
-from marmita.functions.json_values import Fields, json_type, typed
+from marmita.functions.json_values import OBJECT, Fields, json_type, typed
 from marmita.operators.joins import lookup
+from marmita.operators.shaping import union_by_name
 from marmita.workspace import materialize
 
 RESCUED = "_rescued"
-# More keys than this are data rather than schema. The rarer ones stay available in ``_rescued``.
-MAX_DISCOVERED_COLUMNS = 1000
+MAX_COLUMNS = 10_000
+
+# For a key whose values are all of one of these kinds. Arrays, objects and mixed values stay VARIANT.
+_COLUMN_TYPES = {"string": "string", "boolean": "boolean", "integer": "bigint", "number": "double"}
+
+
+class TooManyKeysError(ValueError):
+    """The objects have more distinct keys than a table should have columns; the keys are probably data."""
 
 
 def field_types(rows: DataFrame, group: str, record: str) -> DataFrame:
@@ -40,33 +48,104 @@ def field_types(rows: DataFrame, group: str, record: str) -> DataFrame:
     )
 
 
-def to_columns(rows: DataFrame, record: str, declared: Fields, dropped: Sequence[str] = ()) -> DataFrame:
+def to_columns(
+    rows: DataFrame,
+    record: str,
+    declared: Fields | None = None,
+    optional: Fields | None = None,
+    dropped: Sequence[str] = (),
+    max_columns: int = MAX_COLUMNS,
+) -> DataFrame:
     """Replace ``record`` by one column for each top-level key that any object has, but the ``dropped``.
 
-    Declared keys get their declared type, and all others hold JSON text, so no type is ever guessed.
-    Whatever fits no column is kept as JSON text in the map ``_rescued``: values of the wrong type, and
-    keys that cannot be told apart from another column or that exceed the column limit.
+    ``declared`` keys always get a column of their type, and ``optional`` ones if they occur; a value of another
+    type is kept as JSON text in the map ``_rescued``. Every other key gets the type that all of its values
+    have, or VARIANT. Its column's metadata holds that ``kind`` and the ``key``, as a name that is taken already,
+    in any case, gets a number. More than ``max_columns`` keys raise :class:`TooManyKeysError`.
+    """
+    beside, members = [name for name in rows.columns if name != record], F.col(record)
+    kinds = {key: kind for key, kind in _kinds_of_keys(rows, record, max_columns).items() if key not in dropped}
+    fields = {**(declared or {}), **{key: kind for key, kind in (optional or {}).items() if key in kinds}}
+    further = [key for key in kinds if key not in fields]
+    names = _free_names(further, taken=[*beside, *fields, RESCUED])
+
+    columns = [typed(members[key], data_type).alias(key) for key, data_type in fields.items()]
+    for key, name in zip(further, names, strict=True):
+        value = F.try_variant_get(members[key], "$", _COLUMN_TYPES.get(kinds[key], "variant"))
+        present = F.when(~F.is_variant_null(members[key]), value)
+        columns.append(present.alias(name, metadata={"key": key, "kind": kinds[key]}))
+    if not fields:
+        return rows.select(*map(quoted, beside), *columns)
+
+    placed = rows.select(*map(quoted, beside), *columns, members.alias(RESCUED))
+    unplaced = F.array_compact(F.array(*(F.when(F.isnull(quoted(key)), key) for key in fields)))
+    texts = F.map_from_arrays(unplaced, F.transform(unplaced, lambda key: _json_text(F.col(RESCUED)[key])))
+    return placed.withColumn(RESCUED, F.map_filter(texts, lambda _, text: text.isNotNull()))
+
+
+def to_members(rows: DataFrame, *kept: str) -> DataFrame:
+    """The reverse of :func:`to_columns` for undeclared keys: a row of ``key``, ``kind`` and VARIANT ``value`` each."""
+    members = [
+        F.struct(F.lit(field.metadata["key"]), F.lit(field.metadata["kind"]), F.col(quoted(field.name)).cast("variant"))
+        for field in rows.schema
+        if "key" in field.metadata
+    ]
+    listed = F.array(*members).cast("array<struct<key:string,kind:string,value:variant>>")
+    return rows.select(*kept, F.inline(listed)).where(F.isnotnull("value"))
+
+
+def leaves(members: DataFrame) -> DataFrame:
+    """For rows with a ``key`` and a VARIANT ``value``, one row per string, number or boolean at any depth.
+
+    ``key`` gives way to ``path``, a JSON pointer, and ``json_type``. Each depth takes one pass over its values.
     """
-    beside = [name for name in rows.columns if name != record]
-    members = F.col(record)
-    further = _further_keys(rows, record, taken=[*beside, *declared, *dropped, RESCUED])
-    columns = {key: typed(members[key], data_type) for key, data_type in declared.items()}
-    columns |= {key: _json_text(members[key]) for key in further}
-    is_placed = F.array(*(F.when(F.isnotnull(quoted(key)), key) for key in declared), *map(F.lit, (*further, *dropped)))
-    unplaced = F.array_except(F.map_keys(members), is_placed)
-    texts = F.map_from_arrays(unplaced, F.transform(unplaced, lambda key: _json_text(members[key])))
-    rescued = F.map_filter(texts, lambda _, text: text.isNotNull())
-    return rows.withColumns(columns).withColumn(RESCUED, rescued).drop(record)
+    beside, found = members.drop("key", "value").columns, []
+    step = F.replace(F.replace("key", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    elements = F.transform(
+        F.try_variant_get("value", "$", "array<variant>"),
+        lambda value, place: F.struct(place.cast("string").alias("key"), value.alias("value")),
+    )
+    children = F.coalesce(F.map_entries(F.try_variant_get("value", "$", OBJECT)), elements)
+    members = members.withColumn("path", F.lit(""))
+    while True:
+        placed = {"path": F.concat("path", F.lit("/"), step), "json_type": json_type("value")}
+        level = materialize(members.withColumns(placed).drop("key"), "leaves")
+        found.append(level.where(F.col("json_type").isin("string", "number", "boolean")))
+        containers = level.where(F.col("json_type").isin("array", "object"))
+        if containers.isEmpty():
+            return union_by_name(found)
+        members = containers.select(*beside, "path", F.inline(children))
 
 
 def _json_text(value: Column) -> Column:
     return F.when(~F.is_variant_null(value), F.to_json(value))
 
 
-def _further_keys(rows: DataFrame, record: str, taken: Sequence[str]) -> list[str]:
-    """The most frequent undeclared keys. Column names ignore case, so one spelling of each counts."""
-    keys = rows.select(F.explode(F.map_keys(record)).alias("key"))
-    free = keys.where(~F.lower("key").isin("", record.lower(), *(name.lower() for name in taken)))
-    spellings = free.groupBy(F.lower("key")).agg(F.min("key").alias("key"), F.count("*").alias("uses"))
-    frequent = spellings.orderBy(F.desc("uses"), "key").limit(MAX_DISCOVERED_COLUMNS)
-    return sorted(row.key for row in frequent.collect())
+def _kinds_of_keys(rows: DataFrame, record: str, limit: int) -> dict[str, str]:
+    """Every top-level key, in order, with what its values other than null have in common."""
+    kind = F.when(F.schema_of_variant("value") == "BIGINT", "integer").otherwise(json_type("value"))
+    members = rows.select(F.explode(record)).select("key", F.when(~F.is_variant_null("value"), kind).alias("kind"))
+    found = members.groupBy("key").agg(F.collect_set("kind")).orderBy("key").take(limit + 1)
+    if len(found) > limit:
+        raise TooManyKeysError(f"The objects have more than {limit} distinct keys")
+    return {key: _common_kind(set(kinds)) for key, kinds in found}
+
+
+def _common_kind(kinds: set[str]) -> str:
+    if kinds == {"integer", "number"}:
+        return "number"
+    return kinds.pop() if len(kinds) == 1 else "mixed"
+
+
+def _free_names(keys: Sequence[str], taken: Collection[str]) -> Iterator[str]:
+    """A column name for each key: the key, or else the key and a number that makes it no other key's name."""
+
+    def folded(name: str) -> str:
+        return "".join(letter.upper()[0].lower()[0] for letter in name)
+
+    used, wanted = {"", *map(folded, taken)}, set(map(folded, keys))
+    for key in keys:
+        numbered = (f"{key}_{number}" for number in count(2) if folded(f"{key}_{number}") not in used | wanted)
+        name = next(numbered) if folded(key) in used else key
+        used.add(folded(name))
+        yield name

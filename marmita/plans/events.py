@@ -7,8 +7,8 @@ from marmita.functions.numbers import sum_cents, to_cents
 from marmita.functions.tiers import Tiers
 from marmita.lake import Lake
 from marmita.operators.dedup import keep_first, nulls_last
-from marmita.sources.snapshots import replace_snapshot
-from marmita.sources.warehouse import load_table
+from marmita.sources.snapshots import add_snapshot_version
+from marmita.sources.warehouse import load_snapshot
 
 VALUE_TIERS = Tiers({"high": 72, "medium": 40}, lowest="low")
 
@@ -22,6 +22,7 @@ def first_events(events: DataFrame) -> DataFrame:
 
 def first_event_tiers(events: DataFrame, lake: Lake, tiers: Tiers = VALUE_TIERS) -> DataFrame:
     """Load the first events through bronze into the warehouse, and total that table by value tier."""
-    bronze = replace_snapshot(first_events(events), lake.bronze("events"))
-    by_tier = load_table(bronze, lake, "events").groupBy(tiers.label("value").alias("tier"))
+    add_snapshot_version(first_events(events), lake.bronze("events"))
+    table = load_snapshot(events.sparkSession, lake.bronze("events"), lake, "events")
+    by_tier = table.groupBy(tiers.label("value").alias("tier"))
     return by_tier.agg(F.count("*").alias("event_count"), sum_cents(to_cents("value")).alias("total_cents"))

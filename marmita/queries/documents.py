@@ -1,10 +1,14 @@
 """Semi-structured sources: the document-store export and the uploaded JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marmita.domain.schemas import MERCHANT_PROFILE_RECORD
+from marmita.functions.json_values import typed
 from marmita.lake import Lake
-from marmita.plans import exports, uploads
+from marmita.operators.schemaless import leaves, to_members
+from marmita.operators.shaping import union_labelled
+from marmita.plans import elt, exports, uploads
 from marmita.sources.tables import read_table
 
 
@@ -13,6 +17,24 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.describe_collections(read_table(spark, data_dir, "collection_docs"))
 
 
+def snapshot_undeclared_collections(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Every value of every document, read back from bronze snapshots whose columns were typed by the data."""
+    docs = read_table(spark, data_dir, "collection_docs")
+    snapshots = elt.snapshot_undeclared(docs, lake or Lake.scratch(spark)) or {None: docs.limit(0)}
+    members = union_labelled({name: to_members(rows, "seq") for name, rows in snapshots.items()}, "collection_name")
+    value = F.col("value")
+    return leaves(members).select(
+        F.col("collection_name").cast("string"),
+        "seq",
+        "path",
+        F.col("kind").alias("column_type"),
+        typed(value, "string").alias("text_value"),
+        typed(value, "double").alias("number_value"),
+        typed(value, "boolean").alias("flag_value"),
+        F.when(F.col("kind") == "integer", typed(value, "bigint")).alias("integer_value"),
+    )
+
+
 def normalize_extended_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object id and date wrappers of every exported line as typed columns."""
     return exports.unwrap_extended_json(read_table(spark, data_dir, "collection_docs"))
