@@ -16,7 +16,8 @@ from marmita.lake import Lake
 from marmita.operators.joins import lookup
 from marmita.operators.temporal import count_overlaps
 from marmita.plans.orders import as_parent, distinct_orders
-from marmita.sources.snapshots import read_snapshot_or_empty, replace_snapshot
+from marmita.sources.folders import Folder
+from marmita.sources.keyed import KeyedTable
 
 LICENCE = "driver_license_number"
 
@@ -57,14 +58,11 @@ def merge_order_status(statuses: DataFrame, lake: Lake) -> DataFrame:
     any stage. A stored row competes like one more event, so no earlier load is read again, and neither
     the order of loads nor a replay matters.
     """
-    path = lake.silver("order_status")
     arrived = status_events(statuses).withColumn("first_time", F.col("status_time"))
-    candidates = arrived.unionByName(read_snapshot_or_empty(statuses.sparkSession, path, arrived.schema))
-    precedence = F.coalesce(_stage_no(), F.lit(len(STAGES) + 1))
-    merged = candidates.groupBy("order_id").agg(
-        F.max(F.struct("status_time", precedence, "status")).alias("latest"), F.min("first_time").alias("first_time")
-    )
-    return replace_snapshot(merged.select("order_id", "latest.status", "latest.status_time", "first_time"), path)
+    folder = Folder(statuses.sparkSession, lake.silver("order_status"))
+    stored = KeyedTable(folder, arrived.schema, "order_id", _current_status)
+    stored.merge(arrived)
+    return stored.read()
 
 
 def audit_lifecycles(statuses: DataFrame) -> DataFrame:
@@ -145,3 +143,11 @@ def _earliest_per_stage() -> Column:
 def _step_minutes(times: str) -> Column:
     """The minutes from each stage to the next; null where either has no time."""
     return F.zip_with(F.slice(times, 1, len(STAGES) - 1), F.slice(times, 2, len(STAGES) - 1), minutes_between)
+
+
+def _current_status(events: DataFrame) -> DataFrame:
+    precedence = F.coalesce(_stage_no(), F.lit(len(STAGES) + 1))
+    merged = events.groupBy("order_id").agg(
+        F.max(F.struct("status_time", precedence, "status")).alias("latest"), F.min("first_time").alias("first_time")
+    )
+    return merged.select("order_id", "latest.status", "latest.status_time", "first_time")

@@ -14,8 +14,8 @@ from marmita.operators.dedup import first_per_key
 from marmita.operators.joins import lookup, lookup_all
 from marmita.operators.profiling import DISTINCT_SKETCH_BITS, distinct_sketch
 from marmita.operators.shaping import project, union_by_name
-from marmita.sources.batches import BATCH
-from marmita.sources.ledger import MONTH, Ledger, Summary
+from marmita.sources.folders import Folder
+from marmita.sources.ledger import Ledger, Summary, whole_days
 from marmita.sources.snapshots import replace_snapshot
 from marmita.sources.tables import Tables
 from marmita.sources.warehouse import load_table
@@ -166,12 +166,34 @@ def load_daily_summary(orders: DataFrame, lake: Lake, load: str) -> DataFrame:
     Only the months that the load adds to are rewritten. In them ``load`` names it, and ``added_count``
     is the number of orders that it added to each day.
     """
-    ledger = Ledger(lake.silver("summarized_orders"), ["order_id"], "ordered_at")
-    entry = ledger.record(dated(orders).select("order_id", "ordered_at", "cents"), load)
-    subtotals = entry.added().groupBy(MONTH, F.to_date("ordered_at").alias("order_day")).agg(*order_totals())
-    added_count = F.sum(F.when(F.col(BATCH) == load, F.col("order_count")).otherwise(0))
-    summary = Summary(lake.gold("daily_orders"), ["order_day"])
-    return summary.add(entry, subtotals, added_count.alias("added_count"), F.lit(load).alias("load"))
+    spark = orders.sparkSession
+    arrived = dated(orders).select("order_id", "ordered_at", "cents", F.lit(load).alias("load"))
+    ledger = Ledger(Folder(spark, lake.silver("summarized_orders")), arrived.schema, ["order_id"], "ordered_at")
+    days = ledger.read(whole_days(ledger.record(arrived))).groupBy(F.to_date("ordered_at").alias("order_day"))
+    added_count = F.count_if(F.col("load") == load).alias("added_count")
+    totals = days.agg(*order_totals(), added_count, F.lit(load).alias("load"))
+    summary = Summary(Folder(spark, lake.gold("daily_orders")), totals.schema, "order_day")
+    changed = totals.join(summary.read(), ["order_day", "order_count"], "left_anti")
+    summary.refresh(changed, others={"added_count": F.lit(0).cast("bigint"), "load": F.lit(load)})
+    return summary.read()
+
+
+def buyer_retention(orders: DataFrame) -> DataFrame:
+    """For the buyers of each first month, how many ordered in that and each later month, and what share that is."""
+    placed = dated(orders).where(F.isnotnull("user_id"))
+    months = distinct_orders(placed, "user_id", month_start("ordered_at").alias("month")).groupBy("user_id", "month")
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    visits = months.count().withColumn("cohort_month", cohort)
+    cells = visits.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+    size = F.max("active_buyers").over(Window.partitionBy("cohort_month"))
+    return cells.agg(F.count("*").alias("active_buyers"), F.sum("count").alias("order_count")).select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        "active_buyers",
+        "order_count",
+        (F.col("active_buyers") / size).alias("retention"),
+    )
 
 
 def store_buyer_sketches(orders: DataFrame, lake: Lake) -> DataFrame:

@@ -16,11 +16,14 @@ from marmita.functions.text import digits_of
 from marmita.functions.times import month_start, parse_date, parse_iso_timestamp, parse_timestamp
 from marmita.lake import Lake
 from marmita.operators.dedup import keep_last, last_per_key
+from marmita.operators.joins import absent_from, lookup, narrowed_to
 from marmita.operators.profiling import counting
+from marmita.plans.deliveries import stage_times
 from marmita.plans.orders import with_order_time
 from marmita.sources.documents import typed_documents
-from marmita.sources.snapshots import replace_snapshot
-from marmita.workspace import cached, in_parallel
+from marmita.sources.folders import Folder
+from marmita.sources.snapshots import read_snapshot, read_snapshot_or_empty, replace_snapshot
+from marmita.workspace import Steps, cached, in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -138,12 +141,7 @@ def silver_orders(orders: DataFrame, lake: Lake) -> tuple[Published, OrderCounts
     """
     renamed = orders.withColumnsRenamed({"user_id": "user_cpf", "payment_id": "payment_uuid"})
     typed = with_order_time(renamed).withColumn("amount_cents", to_cents("total_amount"))
-    problems = {
-        "bad_date": F.isnull("ordered_at"),
-        "bad_amount": F.isnull("amount_cents") | (F.col("amount_cents") < 0),
-        "missing_key": F.greatest(*map(F.isnull, ORDER_LINKS)),
-    }
-    judged = typed.withColumn("reject_reason", first_label(problems))
+    judged = _judged(typed)
     accepted, accepted_count = counting(judged.where(F.isnull("reject_reason")).select(*ORDER_COLUMNS).distinct())
     rejected, rejected_count = counting(judged.where(F.isnotnull("reject_reason")).distinct())
     by_month = accepted.withColumn("order_month", month_start("ordered_at"))
@@ -153,3 +151,42 @@ def silver_orders(orders: DataFrame, lake: Lake) -> tuple[Published, OrderCounts
     counts = OrderCounts(read, repeated=read - kept - refused, accepted=kept, rejected=refused)
     log.info("%s", counts)
     return published, counts
+
+
+def replay_quarantine(statuses: DataFrame, payments: DataFrame, lake: Lake) -> Published:
+    """Repair the quarantined orders from the other feeds, and move those that now pass into silver.
+
+    A missing time becomes that of the order's first ``Order Placed`` event, and a missing or negative amount
+    that of its payment. Silver gains its rows before the quarantine loses them, and only those that it lacks,
+    so a rerun after a stop leaves every order in exactly one of the two.
+    """
+    spark, path = statuses.sparkSession, lake.silver("orders")
+    held = read_snapshot(spark, lake.quarantine("orders"))
+    undated = held.where(F.isnull("ordered_at"))
+    placings = stage_times(narrowed_to(statuses, undated, ["order_id"]), {"placed_at": "Order Placed"})
+    paid = payments.select(F.col("uuid").alias("payment_uuid"), to_cents("amount").alias("paid_cents"))
+    paid = narrowed_to(paid.where("paid_cents >= 0"), held, ["payment_uuid"]).distinct()
+    usable_cents = F.when(F.col("amount_cents") >= 0, F.col("amount_cents"))
+    repairs = {
+        "ordered_at": F.coalesce("ordered_at", "placed_at"),
+        "amount_cents": F.coalesce(usable_cents, "paid_cents", "amount_cents"),
+    }
+    informed = lookup(held, paid, "payment_uuid").join(placings, "order_id", "left")
+    with Steps(spark, "repairs") as steps:
+        judged = steps.store(_judged(informed.withColumns(repairs)).select(*held.columns))
+        passing = judged.where(F.isnull("reject_reason")).select(*ORDER_COLUMNS)
+        passing = passing.withColumn("order_month", month_start("ordered_at"))
+        absent = absent_from(passing, read_snapshot_or_empty(spark, path, passing.schema), ["order_id"])
+        absent.write.mode("append").partitionBy("order_month").parquet(Folder(spark, path).current().path)
+        remaining = replace_snapshot(judged.where(F.isnotnull("reject_reason")), lake.quarantine("orders"))
+    return Published(read_snapshot_or_empty(spark, path, passing.schema), remaining)
+
+
+def _judged(orders: DataFrame) -> DataFrame:
+    """Set ``reject_reason`` to the first rule that a typed order breaks, or to null."""
+    problems = {
+        "bad_date": F.isnull("ordered_at"),
+        "bad_amount": F.isnull("amount_cents") | (F.col("amount_cents") < 0),
+        "missing_key": F.greatest(*map(F.isnull, ORDER_LINKS)),
+    }
+    return orders.withColumn("reject_reason", first_label(problems))

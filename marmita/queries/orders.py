@@ -13,6 +13,11 @@ def order_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     return orders.order_fact(read_tables(spark, data_dir, *names), lake or Lake.scratch(spark))
 
 
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers grouped by the month of their first order, and the share of them who order in each later month."""
+    return orders.buyer_retention(_orders(spark, data_dir))
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders matched with payments: what is missing, shared, unsettled or different in amount."""
     return orders.reconcile_payments(_orders(spark, data_dir), read_table(spark, data_dir, "payments"))

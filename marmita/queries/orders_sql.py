@@ -87,3 +87,18 @@ FROM (
     GROUP BY ALL)
 QUALIFY place <= 3
 """
+
+BUYER_RETENTION = f"""
+WITH placed AS (
+    SELECT user_id, date_trunc('month', ordered_at)::DATE AS month,
+           min(month) OVER (PARTITION BY user_id) AS cohort_month
+    FROM {sql.DATED_ORDERS}
+    WHERE user_id IS NOT NULL
+), cohorts AS (
+    SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM placed GROUP BY ALL
+)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since, cohort_size,
+       count(DISTINCT user_id) AS active_buyers, count(*) AS order_count, active_buyers / cohort_size AS retention
+FROM placed JOIN cohorts USING (cohort_month)
+GROUP BY cohort_month, months_since, cohort_size
+"""

@@ -7,6 +7,7 @@ from marmita.operators.shaping import union_by_name
 from marmita.plans import menus, silver
 from marmita.plans.exports import in_collection
 from marmita.sources.tables import read_table
+from marmita.workspace import materialize
 
 
 def silver_users(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -31,6 +32,16 @@ def silver_orders(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return union_by_name(published).select(*silver.ORDER_COLUMNS, "reject_reason")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Every order after the quarantined ones were repaired, with why it was rejected at first and is now."""
+    lake = lake or Lake.scratch(spark)
+    before, _ = silver.silver_orders(read_table(spark, data_dir, "food_orders"), lake)
+    first_reasons = materialize(before.quarantined.selectExpr("order_id", "reject_reason AS first_reason"), "reasons")
+    statuses, payments = (read_table(spark, data_dir, name) for name in ("order_status", "payments"))
+    orders = union_by_name(silver.replay_quarantine(statuses, payments, lake)).join(first_reasons, "order_id", "left")
+    return orders.select("order_id", "ordered_at", "amount_cents", "first_reason", "reject_reason")
+
+
 def menu_price_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The periods in which each dish kept its price and availability."""
     return menus.price_history(read_table(spark, data_dir, "menu_items"), lake or Lake.scratch(spark))

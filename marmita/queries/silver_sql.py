@@ -40,6 +40,26 @@ SELECT order_id, user_id AS user_cpf, restaurant_cnpj, menu_id, driver_license_n
 FROM {sql.DISTINCT_ORDERS}
 """
 
+REPLAY_QUARANTINE = f"""
+WITH placings AS (
+    SELECT order_id, min(event_time) AS placed_at FROM {sql.STATUS_EVENTS} WHERE status = 'Order Placed' GROUP BY ALL
+), paid AS (
+    SELECT DISTINCT uuid AS payment_uuid, {sql.cents("amount")} AS paid_cents FROM payments WHERE paid_cents >= 0
+), repaired AS (
+    SELECT * REPLACE (
+        coalesce(ordered_at, placed_at) AS ordered_at,
+        CASE WHEN amount_cents >= 0 THEN amount_cents ELSE coalesce(paid_cents, amount_cents) END AS amount_cents
+    )
+    FROM ({SILVER_ORDERS}) LEFT JOIN placings USING (order_id) LEFT JOIN paid USING (payment_uuid)
+)
+SELECT order_id, ordered_at, amount_cents, repaired.reject_reason AS first_reason,
+       CASE WHEN ordered_at IS NULL THEN 'bad_date'
+            WHEN amount_cents IS NULL OR amount_cents < 0 THEN 'bad_amount'
+            WHEN user_cpf || restaurant_cnpj || menu_id || driver_license_number || payment_uuid IS NULL
+                THEN 'missing_key' END AS reject_reason
+FROM repaired
+"""
+
 MENU_PRICE_HISTORY = f"""
 WITH versions AS (
     SELECT *, {sql.timestamp("dt_current_timestamp")} AS valid_from

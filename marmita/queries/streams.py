@@ -21,13 +21,13 @@ def stream_dedup_status(spark: SparkSession, data_dir: str, lake: Lake | None =
     """Every distinct status event, typed and stored once."""
     lake = lake or Lake.scratch(spark)
     statuses.store_new_events(stream_table(spark, data_dir, "order_status"), lake).awaitTermination()
-    return statuses.stored_events(spark, lake)
+    return statuses.event_ledger(spark, lake).read()
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The open orders that have been quiet for more than 15 minutes."""
     lake = lake or Lake.scratch(spark)
-    statuses.track_open_orders(stream_table(spark, data_dir, "order_status"), lake).awaitTermination()
+    statuses.track_orders(stream_table(spark, data_dir, "order_status"), lake).awaitTermination()
     return statuses.stalled_orders(spark, lake)
 
 

@@ -1,119 +1,117 @@
 """Insert-only tables of events, for loads and streams that may be late or repeated without limit.
 
 A watermark would drop late rows, and stream state without one would grow on the executors for ever.
-A ledger keeps that memory in the lake instead, in ``month=<first day>/batch=<load>`` folders. Copies of
-an event share its time, so a load lists and reads only the months that it touches.
+A ledger keeps that memory in the lake instead, in one folder per day with the rows sorted by hour. Copies
+of an event share its time, so a load lists only the days, and reads only the hours, that it touches.
+
+Nothing depends on what a load is called. A row is stored if its key is absent, and whatever is derived
+from a ledger is worked out anew for the hours that a load touched. So any replay, in any portions, is safe.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marmita.functions.times import month_start
+from marmita.functions.times import month_start, to_unix_millis
 from marmita.operators.joins import absent_from
 from marmita.sources.batches import BATCH
-from marmita.sources.folders import Folder
-from marmita.sources.snapshots import read_snapshot_or_empty, replace_partitions
-from marmita.sources.tables import empty_table
+from marmita.sources.filed_batches import ROWS_PER_FILE, FiledBatches
+from marmita.sources.folders import Folder, version_name
+from marmita.sources.snapshots import read_partitions, replace_partitions
+from marmita.workspace import cached
 
 MONTH = "month"
 
+# Hours are numbered from the start of 1970. Parquet can skip rows by a number, but not by a zone-less time.
+_HOUR = "hour_no"
+_MILLIS_PER_HOUR = 3_600_000
+_MOST_PUSHED_RANGES = 64
+
 
 @dataclass(frozen=True)
-class _MonthlyLoads:
-    """The folders of a ledger. Each load's part of a month appears whole, and only once."""
+class Ledger:
+    """Rows of ``schema`` that are unique by ``keys``, filed by the column ``time``."""
 
     root: Folder
     schema: StructType
+    keys: Sequence[str]
+    time: str
 
-    def folder(self, month: date, load: str | None = None) -> Folder:
-        return self.root.child(f"{MONTH}={month}" if load is None else f"{MONTH}={month}/{BATCH}={load}")
-
-    def append(self, rows: DataFrame, load: str) -> list[date]:
-        """Store a load's rows in those of their months that lack this load, and return all their months."""
-        with self.root.staging() as staged:
-            rows.write.partitionBy(MONTH).parquet(staged.path)
-            months = [date.fromisoformat(name.partition("=")[2]) for name in staged.child_names(f"{MONTH}=")]
-            for month in months:
-                if not (target := self.folder(month, load)).exists():
-                    staged.child(f"{MONTH}={month}").move_to(target)
-        return months
+    def record(self, rows: DataFrame) -> set[int]:
+        """Store the rows that are not stored yet, and return the hours of all ``rows``, new or not.
 
-    def read(self, months: Iterable[date], load: str | None = None) -> DataFrame:
-        """The rows of some months, of one load or of all, with their load as ``batch``."""
-        spark, schema = self.root.spark, StructType(list(self.schema.fields)).add(BATCH, "string")
-        paths = [folder.path for month in months if (folder := self.folder(month, load)).exists()]
-        if not paths:
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).option("basePath", self.root.path).parquet(*paths)
+        Keys and times must not be null, and rows with equal keys must be copies.
+        """
+        hour = F.floor(to_unix_millis(self.time) / _MILLIS_PER_HOUR).cast("int").alias(_HOUR)
+        is_first_load = not self.root.exists()
+        with cached(rows.select(*self.schema.names, hour)) as arrived:
+            # However large the load, the calendar bounds this set.
+            hours = set(arrived.agg(F.collect_set(_HOUR)).first()[0])
+            if hours:
+                new = absent_from(arrived.distinct(), self.read(hours), self.keys)
+                self._batches.append(new.withColumn(BATCH, F.lit(version_name())))
+        if not is_first_load:
+            self._batches.compact_crowded(_days(hours))
+        return hours
+
+    def read(self, hours: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some ``hours``. If these are very scattered, their whole days are returned."""
+        rows = self._batches.read(None if hours is None else _days(hours))
+        if hours and len(ranges := _ranges(hours)) <= _MOST_PUSHED_RANGES:
+            rows = rows.where(reduce(or_, (F.col(_HOUR).between(*ends) for ends in ranges)))
+        return rows.drop(_HOUR)
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+        """Merge the loads of every day, and return the days that needed it. Busy days are merged as they grow."""
+        return self._batches.compact(rows_per_file)
+
+    @property
+    def _batches(self) -> FiledBatches:
+        schema = StructType(list(self.schema.fields)).add(_HOUR, "integer")
+        return FiledBatches(self.root, schema, "day", F.to_date(self.time), sort_by=[_HOUR])
 
 
 @dataclass(frozen=True)
-class Entry:
-    """A recorded ``load`` and the ``months`` that it added rows to."""
-
-    load: str
-    months: list[date]
-    _stored: _MonthlyLoads
-
-    def added(self) -> DataFrame:
-        """The rows that were new with this load."""
-        return self._stored.read(self.months, self.load).drop(BATCH)
-
-    def known(self, months: Iterable[date]) -> DataFrame:
-        """The ledger's rows of some months, this load's included."""
-        return self._stored.read(months).drop(BATCH)
-
-    def known_before(self, months: Iterable[date]) -> DataFrame:
-        """The ledger's rows of some months that other loads brought."""
-        return self._stored.read(months).where(F.col(BATCH) != self.load).drop(BATCH)
+class Summary:
+    """Totals of ``schema`` for each value of the date or time ``period``, in one folder per month."""
 
+    root: Folder
+    schema: StructType
+    period: str
 
-@dataclass(frozen=True)
-class Ledger:
-    """Rows at ``path`` that are unique by ``keys``, filed by the month of ``time`` and by load."""
+    def refresh(self, totals: DataFrame, others: Mapping[str, Column] | None = None) -> None:
+        """Replace the periods that ``totals`` has rows for, and rewrite only their months.
 
-    path: str
-    keys: Sequence[str]
-    time: str
+        ``others`` are new values for the remaining rows of those months.
+        """
+        month = month_start(self.period)
+        with cached(totals):
+            months = [row[0] for row in totals.select(month.cast("string")).distinct().collect()]
+            stored = read_partitions(self.root, MONTH, self.schema, months)
+            remaining = stored.join(totals.select(self.period), self.period, "left_anti").withColumns(others or {})
+            replace_partitions(totals.unionByName(remaining).withColumn(MONTH, month), self.root.path, MONTH)
 
-    def record(self, rows: DataFrame, load: str) -> Entry:
-        """Store the rows that are not stored yet. Recording a ``load`` again only completes it.
+    def read(self) -> DataFrame:
+        return read_partitions(self.root, MONTH, self.schema)
 
-        Keys and times must not be null, and rows with equal keys must be copies.
-        """
-        arrived = rows.distinct().withColumn(MONTH, month_start(self.time))
-        stored = _MonthlyLoads(Folder(rows.sparkSession, self.path), arrived.schema)
-        if not stored.root.exists():
-            return Entry(load, stored.append(arrived, load), stored)
-        # However large the load, the calendar bounds this list.
-        months = sorted(row[0] for row in rows.select(month_start(self.time)).distinct().collect())
-        stored.append(absent_from(arrived, stored.read(months), self.keys), load)
-        return Entry(load, [month for month in months if stored.folder(month, load).exists()], stored)
 
+def whole_days(hours: Iterable[int]) -> set[int]:
+    """All hours of the days that ``hours`` lie in."""
+    return {24 * day + hour for day in {hour // 24 for hour in hours} for hour in range(24)}
 
-@dataclass(frozen=True)
-class Summary:
-    """Sums over a ledger's rows per ``keys``, stored at ``path`` in one folder per month."""
 
-    path: str
-    keys: Sequence[str]
+def _days(hours: Iterable[int]) -> list[str]:
+    return [str(np.datetime64(day, "D")) for day in sorted({hour // 24 for hour in hours})]
 
-    def add(self, entry: Entry, subtotals: DataFrame, *extras: Column) -> DataFrame:
-        """Add a load's ``subtotals`` per month and keys, and return the whole summary as stored.
 
-        Each load's subtotals are stored once, and the months that it touches are summed anew from the
-        stored subtotals. No ledger row is read twice, and a repeat or a stop halfway counts nothing
-        twice. ``extras`` are further aggregates over the subtotals, whose load is in ``batch``.
-        """
-        spark = subtotals.sparkSession
-        by_load = _MonthlyLoads(Folder(spark, f"{self.path}_by_load"), subtotals.schema)
-        by_load.append(subtotals, entry.load)
-        sums = (F.try_sum(name).alias(name) for name in subtotals.drop(MONTH, *self.keys).columns)
-        totals = by_load.read(entry.months).groupBy(MONTH, *self.keys).agg(*sums, *extras)
-        replace_partitions(totals, self.path, MONTH)
-        return read_snapshot_or_empty(spark, self.path, totals.schema)
+def _ranges(hours: Iterable[int]) -> list[tuple[int, int]]:
+    """The first and the last hour of each unbroken run."""
+    runs = (list(run) for _, run in groupby(enumerate(sorted(hours)), lambda placed: placed[1] - placed[0]))
+    return [(run[0][1], run[-1][1]) for run in runs]

@@ -4,7 +4,7 @@ Rows can be weeks late and copies can follow at any time, so these streams remem
 in ledgers rather than in watermarked state.
 """
 
-from datetime import date, timedelta
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +17,10 @@ from marmita.lake import Lake
 from marmita.operators.joins import lookup
 from marmita.operators.shaping import project, union_labelled
 from marmita.plans.orders import as_parent, dated, dated_payments, order_totals
-from marmita.sources.batches import BATCH, append_batch, read_batches
-from marmita.sources.ledger import MONTH, Entry, Ledger, Summary
-from marmita.sources.snapshots import read_snapshot_or_empty
-from marmita.streaming.running import load_name, start
-from marmita.workspace import in_parallel
+from marmita.sources.folders import Folder
+from marmita.sources.ledger import Ledger, Summary
+from marmita.streaming.running import start
+from marmita.workspace import cached, in_parallel
 
 HOURLY_ORDERS = "hourly_orders"
 PAID_ORDERS = "paid_orders"
@@ -35,65 +34,64 @@ _PAIR_SCHEMA = """
 
 def total_by_hour(orders: DataFrame, restaurants: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the order count and revenue of every clock hour and restaurant city up to date."""
-    ledger = Ledger(lake.silver("counted_orders"), ["order_id"], "ordered_at")
-    summary = Summary(lake.gold(HOURLY_ORDERS), ["hour_start", "city"])
-    cities = as_parent(restaurants, "cnpj", "restaurant_cnpj", "city")
+    spark, cities = orders.sparkSession, as_parent(restaurants, "cnpj", "restaurant_cnpj", "city")
+    arriving = dated(orders).select("order_id", "ordered_at", "restaurant_cnpj", "cents")
+    ledger = Ledger(Folder(spark, lake.silver("counted_orders")), arriving.schema, ["order_id"], "ordered_at")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        arrived = dated(batch).select("order_id", "ordered_at", "restaurant_cnpj", "cents")
-        entry = ledger.record(arrived, load_name(batch_id))
-        located = lookup(entry.added().drop("order_id"), cities, "restaurant_cnpj")
-        hours = located.groupBy(MONTH, hour_start("ordered_at").alias("hour_start"), "city")
-        summary.add(entry, hours.agg(*order_totals()))
+        touched = ledger.read(ledger.record(batch))
+        located = lookup(touched.drop("order_id"), cities, "restaurant_cnpj")
+        hours = located.groupBy(hour_start("ordered_at").alias("hour_start"), "city")
+        _hourly_summary(spark, lake).refresh(hours.agg(*order_totals()))
 
-    return start(orders.writeStream.foreachBatch(count), lake.progress(HOURLY_ORDERS), every)
+    return start(arriving.writeStream.foreachBatch(count), lake.progress(HOURLY_ORDERS), every)
 
 
 def hourly_totals(spark: SparkSession, lake: Lake) -> DataFrame:
     """What :func:`total_by_hour` has counted so far."""
-    schema = StructType.fromDDL(_HOURLY_SCHEMA)
-    return read_snapshot_or_empty(spark, lake.gold(HOURLY_ORDERS), schema).select(*schema.names)
+    return _hourly_summary(spark, lake).read()
 
 
 def pair_with_payments(orders: DataFrame, payments: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append each order whose payment follows within an hour, as soon as both have arrived."""
-    paid = dated_payments(payments)
-    sides = {
-        "orders": project(dated(orders), "order_id", "ordered_at", "total_amount", payment_uuid="payment_id"),
-        "payments": project(paid, "paid_at", payment_uuid="uuid", paid_amount="amount", payment_status="status"),
-    }
-    ledgers = {
-        "orders": Ledger(lake.silver("payable_orders"), ["order_id"], "ordered_at"),
-        "payments": Ledger(lake.silver("received_payments"), ["payment_uuid"], "paid_at"),
-    }
+    """Append each order whose payment follows within an hour, as soon as both have arrived.
+
+    Each side of a micro-batch is joined with only those hours of the other side that the window can reach.
+    """
+    spark, paid = orders.sparkSession, dated_payments(payments)
+    placed = project(dated(orders), "order_id", "ordered_at", "total_amount", payment_uuid="payment_id")
+    paid = project(paid, "paid_at", payment_uuid="uuid", paid_amount="amount", payment_status="status")
+    known_orders = Ledger(Folder(spark, lake.silver("payable_orders")), placed.schema, ["order_id"], "ordered_at")
+    known_payments = Ledger(Folder(spark, lake.silver("received_payments")), paid.schema, ["payment_uuid"], "paid_at")
+    delays = range(math.ceil(PAYMENT_WINDOW_MINUTES / 60) + 1)
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        load = load_name(batch_id)
-        arrived = {side: batch.where(F.col("side") == side).select(*rows.columns) for side, rows in sides.items()}
-        recordings = (partial(ledgers[side].record, arrived[side], load) for side in sides)
-        order_entry, payment_entry = in_parallel(batch.sparkSession, recordings)
-        append_batch(_completed_pairs(order_entry, payment_entry), lake.silver(PAID_ORDERS), load)
+        with cached(batch):
+            new_orders = batch.where(F.col("side") == "orders").select(*placed.columns)
+            new_payments = batch.where(F.col("side") == "payments").select(*paid.columns)
+            recordings = partial(known_orders.record, new_orders), partial(known_payments.record, new_payments)
+            order_hours, payment_hours = in_parallel(batch.sparkSession, recordings)
+            later_payments = known_payments.read({hour + delay for hour in order_hours for delay in delays})
+            earlier_orders = known_orders.read({hour - delay for hour in payment_hours for delay in delays})
+            pairs = _paired(new_orders, later_payments).unionByName(_paired(earlier_orders, new_payments.distinct()))
+            _pair_ledger(spark, lake).record(pairs)
 
-    return start(union_labelled(sides, "side").writeStream.foreachBatch(pair), lake.progress(PAID_ORDERS), every)
+    both = union_labelled({"orders": placed, "payments": paid}, "side")
+    return start(both.writeStream.foreachBatch(pair), lake.progress(PAID_ORDERS), every)
 
 
 def paid_orders(spark: SparkSession, lake: Lake) -> DataFrame:
     """What :func:`pair_with_payments` has paired so far."""
-    return read_batches(spark, lake.silver(PAID_ORDERS), StructType.fromDDL(_PAIR_SCHEMA)).drop(BATCH)
+    return _pair_ledger(spark, lake).read()
 
 
-def _completed_pairs(orders: Entry, payments: Entry) -> DataFrame:
-    """The pairs whose second half has just come: new orders with any payment, old orders with a new one."""
+def _paired(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    delay = minutes_between("ordered_at", "paid_at")
+    return lookup(orders, payments, "payment_uuid", "inner").where(delay.between(0, PAYMENT_WINDOW_MINUTES))
 
-    def paired(order_rows: DataFrame, payment_rows: DataFrame) -> DataFrame:
-        return lookup(order_rows.drop(MONTH), payment_rows.drop(MONTH), "payment_uuid", "inner")
 
-    of_new_orders = paired(orders.added(), payments.known(_with_neighbours(orders.months)))
-    of_old_orders = paired(orders.known_before(_with_neighbours(payments.months)), payments.added())
-    delay = minutes_between("ordered_at", "paid_at")
-    return of_new_orders.unionByName(of_old_orders).where(delay.between(0, PAYMENT_WINDOW_MINUTES))
+def _hourly_summary(spark: SparkSession, lake: Lake) -> Summary:
+    return Summary(Folder(spark, lake.gold(HOURLY_ORDERS)), StructType.fromDDL(_HOURLY_SCHEMA), "hour_start")
 
 
-def _with_neighbours(months: list[date]) -> list[date]:
-    """An order and its payment can lie on either side of a month's end."""
-    return sorted({(month + timedelta(days=days)).replace(day=1) for month in months for days in (-1, 0, 31)})
+def _pair_ledger(spark: SparkSession, lake: Lake) -> Ledger:
+    return Ledger(Folder(spark, lake.silver(PAID_ORDERS)), StructType.fromDDL(_PAIR_SCHEMA), ["order_id"], "ordered_at")

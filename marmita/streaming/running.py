@@ -11,8 +11,3 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def load_name(batch_id: int) -> str:
-    """The name of a micro-batch's output. Spark replays a batch under the same id, so it is stored once."""
-    return f"{batch_id:010d}"

@@ -1,10 +1,8 @@
 """Streams over order status events."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,95 +11,70 @@ from marmita.domain.lifecycle import CLOSING_STATUSES, MAX_STEP_MINUTES
 from marmita.functions.times import minutes_between
 from marmita.lake import Lake
 from marmita.plans.deliveries import status_events, with_event_time
-from marmita.sources.batches import append_batch, read_batches
+from marmita.sources.batches import append_delivery
+from marmita.sources.folders import Folder
+from marmita.sources.keyed import KeyedTable
 from marmita.sources.ledger import Ledger
-from marmita.sources.snapshots import read_snapshot_or_empty, replace_snapshot
-from marmita.streaming.running import load_name, start
-from marmita.workspace import cached, in_parallel
+from marmita.streaming.running import start
+from marmita.workspace import in_parallel
 
 STATUS_EVENTS = "status_events"
-OPEN_ORDERS = "open_orders"
+ORDER_STATES = "order_states"
 
 _EVENT_SCHEMA = "order_id STRING, status STRING, status_time TIMESTAMP_NTZ"
-_OPEN_ORDER_SCHEMA = "order_id STRING, last_status STRING, last_time TIMESTAMP_NTZ, is_closed BOOLEAN"
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SCHEMA = "order_id STRING, last_status STRING, last_time TIMESTAMP_NTZ, is_closed BOOLEAN"
 
 
 def store_new_events(statuses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each distinct event once, however late it or a copy of it comes; quarantine the unusable."""
-    ledger = Ledger(lake.silver(STATUS_EVENTS), ["order_id", "status", "status_time"], "status_time")
+    ledger = event_ledger(statuses.sparkSession, lake)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         reason = F.when(F.isnull("status"), "null_status").otherwise("bad_time").alias("reason")
         unusable = with_event_time(batch).where(F.isnull("event_time")).select(*batch.columns, reason)
         writes = (
-            partial(ledger.record, status_events(batch), load_name(batch_id)),
-            partial(append_batch, unusable, lake.quarantine(STATUS_EVENTS), load_name(batch_id)),
+            partial(ledger.record, status_events(batch)),
+            partial(append_delivery, unusable, lake.quarantine(STATUS_EVENTS), f"{batch_id:010d}"),
         )
         in_parallel(batch.sparkSession, writes)
 
     return start(statuses.writeStream.foreachBatch(store), lake.progress(STATUS_EVENTS), every)
 
 
-def stored_events(spark: SparkSession, lake: Lake) -> DataFrame:
-    """What :func:`store_new_events` has stored so far."""
+def event_ledger(spark: SparkSession, lake: Lake) -> Ledger:
+    """Where :func:`store_new_events` stores the events."""
     schema = StructType.fromDDL(_EVENT_SCHEMA)
-    return read_batches(spark, lake.silver(STATUS_EVENTS), schema).select(*schema.names)
+    return Ledger(Folder(spark, lake.silver(STATUS_EVENTS)), schema, schema.names, "status_time")
 
 
-def track_open_orders(statuses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep a table of the orders that are not closed, with their latest event.
+def track_orders(statuses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep a table of every order's latest event, and of whether it is closed.
 
-    The stream's state is one small row per order, on disk. It has no watermark, because an order must
-    stay closed however late its earlier events arrive. The table also keeps the most recently active
-    order, closed or not, whose time serves as the stream's clock.
+    An order must stay closed however late its earlier events arrive, so its state can never be dropped.
+    It is therefore kept in the lake and not on the executors, and a micro-batch writes only its own orders.
     """
     events = status_events(statuses).toDF("order_id", "last_status", "last_time")
-    states = _order_states(events.withColumn("is_closed", F.col("last_status").isin(list(CLOSING_STATUSES))))
-
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        with cached(_order_states(_tracked(changed.sparkSession, lake).unionByName(changed))) as orders:
-            sets_clock = F.col("last_time") == _now(orders)
-            replace_snapshot(orders.where(~F.col("is_closed") | sets_clock), lake.gold(OPEN_ORDERS))
-
-    writer = states.writeStream.outputMode("update").foreachBatch(publish)
-    with _state_on_disk(statuses.sparkSession):
-        return start(writer, lake.progress(OPEN_ORDERS), every)
+    events = events.withColumn("is_closed", F.col("last_status").isin(list(CLOSING_STATUSES)))
+    states = _order_states(statuses.sparkSession, lake)
+    writer = events.writeStream.foreachBatch(lambda batch, batch_id: states.merge(batch))
+    return start(writer, lake.progress(ORDER_STATES), every)
 
 
 def stalled_orders(spark: SparkSession, lake: Lake, patience_minutes: int = MAX_STEP_MINUTES) -> DataFrame:
     """The tracked open orders that had been quiet for too long when the stream's newest event happened."""
-    orders = _tracked(spark, lake)
-    idle = orders.where(~F.col("is_closed")).withColumn("idle", minutes_between("last_time", _now(orders)))
+    states = _order_states(spark, lake)
+    now = states.versions().agg(F.max("last_time")).scalar()
+    idle = states.read().where(~F.col("is_closed")).withColumn("idle", minutes_between("last_time", now))
     stalled = idle.where(F.col("idle") > patience_minutes)
     return stalled.select("order_id", "last_status", "last_time", F.floor("idle").alias("idle_minutes"))
 
 
-def _order_states(events: DataFrame) -> DataFrame:
+def _order_states(spark: SparkSession, lake: Lake) -> KeyedTable:
+    return KeyedTable(Folder(spark, lake.gold(ORDER_STATES)), StructType.fromDDL(_STATE_SCHEMA), "order_id", _reduce)
+
+
+def _reduce(events: DataFrame) -> DataFrame:
     """Reduce events, or earlier states, to one state per order. Their order and repeats do not matter."""
     latest = F.max(F.struct("last_time", "last_status")).alias("latest")
     states = events.groupBy("order_id").agg(latest, F.bool_or("is_closed").alias("is_closed"))
     return states.select("order_id", "latest.last_status", "latest.last_time", "is_closed")
-
-
-def _tracked(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_snapshot_or_empty(spark, lake.gold(OPEN_ORDERS), StructType.fromDDL(_OPEN_ORDER_SCHEMA))
-
-
-def _now(orders: DataFrame) -> Column:
-    return orders.agg(F.max("last_time")).scalar()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, which is not limited by the heap, unless the session chose."""
-    is_unset = spark.conf.get(_STATE_STORE_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(_STATE_STORE_SETTING)

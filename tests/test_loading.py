@@ -1,17 +1,18 @@
 """Keyed and incremental loads, and what they set aside. All rows are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marmita.domain.contracts import DRIVERS
 from marmita.operators.contracts import BIGINT, TEXT, Contract, ContractError
 from marmita.plans import deliveries, loading, orders, quality, silver, uploads
-from marmita.sources.folders import Folder
 from marmita.sources.relational import Database
-from tests.support import files_under, raw_table, table, tuples
+from tests.support import files_under, raw_table, stopping_after, table, tuples
 
 KEYED = "key BIGINT, seq INT, value STRING"
 UUID = "0F8FAD5B-D9CB-469F-A165-70867728950E"
@@ -34,6 +35,15 @@ def test_only_absent_keys_are_inserted(spark, lake):
     assert tuples(spark.read.parquet(lake.quarantine("t_loads")), "value", "reason") == [("keyless", "null_key")]
 
 
+def test_a_load_name_that_was_used_before_loses_no_row(spark, lake):
+    def insert(*rows):
+        return loading.insert_new_keys(table(spark, KEYED, rows), lake, "t", "key", "seq", "same").inserted
+
+    assert [insert((1, 1, "a"), (None, 2, "x")), insert((1, 3, "b"), (2, 4, "c"), (None, 5, "y"))] == [1, 1]
+    assert tuples(spark.read.parquet(lake.silver("t")), "value") == [("a",), ("c",)]
+    assert tuples(spark.read.parquet(lake.quarantine("t_loads")), "value") == [("x",), ("y",)]
+
+
 def test_a_stored_row_yields_only_to_a_newer_one(spark, lake):
     def merge(load, rows):
         report = loading.upsert_latest(table(spark, KEYED, rows), lake, "t", "key", "seq", load)
@@ -42,7 +52,8 @@ def test_a_stored_row_yields_only_to_a_newer_one(spark, lake):
     first = [(1, 1, "old"), (2, 9, "newest"), (None, 2, "keyless")]
     second = [(1, 5, None), (2, 3, "late"), (3, 4, "added")]
     assert [merge("1", first), merge("2", second), merge("1", first)] == [(2, 0), (1, 1), (0, 0)]
-    assert tuples(spark.read.parquet(lake.silver("t"))) == [(1, 5, None), (2, 9, "newest"), (3, 4, "added")]
+    stored = loading.latest_rows(spark, lake, "t", StructType.fromDDL(KEYED), "key", "seq")
+    assert tuples(stored.read()) == [(1, 5, None), (2, 9, "newest"), (3, 4, "added")]
     assert spark.read.parquet(lake.quarantine("t_loads")).count() == 1
 
 
@@ -66,10 +77,10 @@ def test_an_insert_carries_on_after_a_task_that_committed_and_ran_again(spark, d
     contract, rows = Contract("t", "id", {"id": BIGINT, "note": TEXT}), spark.range(20).selectExpr("id", "'x' AS note")
     database.recreate(contract)
 
-    def commit_some_rows_twice(self, absent, _):
+    def commit_some_rows_twice(self, absent, target):
         monkeypatch.undo()
-        self.append(absent.where("id < 3"), contract)
-        self.append(absent.coalesce(1), contract)
+        self.append(absent.where("id < 3"), target)
+        self.append(absent.coalesce(1), target)
 
     monkeypatch.setattr(Database, "append", commit_some_rows_twice)
     assert database.insert_new(rows, contract) == 20
@@ -82,6 +93,8 @@ def test_a_table_is_read_in_equal_parts_even_if_one_key_is_far_from_the_rest(spa
     database.recreate(contract)
     database.append(spark.range(-1, 2999).replace(0, 2**60), contract)
     assert tuples(database.read(contract).groupBy(F.spark_partition_id()).count(), "count") == [(1000,)] * 3
+    cut_by_caller = replace(database, key_bounds={"t": [10]}).read(contract)
+    assert tuples(cut_by_caller.groupBy(F.spark_partition_id()).count(), "count") == [(10,), (2990,)]
 
 
 def test_a_contract_splits_rows_or_if_strict_writes_nothing(spark, lake):
@@ -121,20 +134,30 @@ def test_late_orders_rewrite_only_their_months_and_count_once(spark, lake):
     assert january and files_under(f"{lake.gold('daily_orders')}/month=2024-01-01") == january
 
 
-@pytest.mark.parametrize("dataset", ["summarized_orders", "daily_orders_by_load", "daily_orders"])
-def test_a_load_that_stopped_between_two_months_is_completed_by_its_rerun(spark, lake, monkeypatch, dataset):
-    rows = raw_table(spark, "food_orders", [{"order_id": m, "order_date": f"2024-0{m}-01 12:00:00"} for m in "12"])
-    move_to = Folder.move_to
-
-    def stop_at_february(folder, target):
-        if f"/{dataset}/month=2024-02-01" in target.path:
-            raise InterruptedError
-        move_to(folder, target)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "move_to", stop_at_february)
-        orders.load_daily_summary(rows, lake, "only")
-    assert tuples(orders.load_daily_summary(rows, lake, "only"), "order_count") == [(1,), (1,)]
+@pytest.mark.parametrize("renames", range(6))
+def test_a_load_that_stopped_at_any_rename_is_completed_by_its_rerun_under_a_used_name(spark, lake, renames):
+    def load(*days):
+        rows = raw_table(spark, "food_orders", [{"order_id": day, "order_date": f"2024-{day} 12:00:00"} for day in days])
+        return orders.load_daily_summary(rows, lake, "only")
+
+    load("01-01")
+    with stopping_after(renames):
+        load("01-02", "02-01")
+    assert tuples(load("01-02", "02-01"), "order_count") == [(1,)] * 3
+
+
+@pytest.mark.parametrize("renames", range(2))
+def test_a_repaired_order_ends_up_in_silver_alone_even_after_a_stop(spark, lake, renames):
+    good = ("good", "u", "r", 1, "d", "2024-05-31 23:59:59", 1.0, "p", "")
+    rows = [good, ("undated", *good[1:5], "soon", -1.0, "p", ""), ("unlinked", None, *good[2:6], None, "p", "")]
+    silver.silver_orders(raw_table(spark, "food_orders", rows), lake)
+    statuses = raw_table(spark, "order_status", [("undated", "Order Placed", "2024-06-01 10:00:00", "")])
+    payments = raw_table(spark, "payments", [{"uuid": "p", "amount": 2.5}] * 2)
+    with stopping_after(renames):
+        silver.replay_quarantine(statuses, payments, lake)
+    replayed = silver.replay_quarantine(statuses, payments, lake)
+    assert tuples(replayed.rows, "order_id", "amount_cents") == [("good", 100), ("undated", 250)]
+    assert tuples(replayed.quarantined, "total_amount", "amount_cents", "reject_reason") == [(None, 250, "missing_key")]
 
 
 def test_silver_orders_account_for_every_row(spark, lake):

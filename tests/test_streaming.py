@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from marmita.lake import Lake
 from marmita.queries import streams, streams_sql
 from marmita.sources.landing import land_batch, stream_landed
 from marmita.streaming.ingest import ingest_to_bronze
@@ -42,6 +43,16 @@ def test_the_result_does_not_depend_on_arrival_or_stops(spark, lake, tmp_path, n
     assert_matches_sql(query(spark, raw, lake), raw, getattr(streams_sql, name.upper()))
 
 
+@pytest.mark.parametrize("name", list(STREAMED_TABLES)[1:])
+def test_a_fresh_checkpoint_over_an_existing_lake_loses_and_repeats_nothing(spark, lake, tmp_path, monkeypatch, name):
+    query, raw = getattr(streams, name), write_raw_tables(tmp_path, {"restaurants": ODD_TABLES["restaurants"]})
+    for instalment in range(2):
+        monkeypatch.setattr(Lake, "progress", lambda _, stream, folder=instalment: f"{tmp_path}/{folder}/{stream}")
+        write_raw_tables(tmp_path, {table: ODD_TABLES[table][instalment::2] for table in STREAMED_TABLES[name]})
+        result = query(spark, raw, lake)
+    assert_matches_sql(result, raw, getattr(streams_sql, name.upper()))
+
+
 def test_each_landed_batch_reaches_bronze_once(spark, lake):
     folder, rows = lake.landing("s", "e"), spark.range(2)
 
