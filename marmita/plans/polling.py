@@ -1,17 +1,30 @@
 """Polling the live feeds into a response log, from which all feed jobs and streams then read."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from calendar import timegm
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marmita.functions.times import BATCH_NAME_FORMAT, timestamp_literal
+from marmita.functions.text import render
+from marmita.functions.times import BATCH_NAME_FORMAT, month_start, timestamp_literal
 from marmita.lake import Lake
-from marmita.plans.quotes import price_requests
-from marmita.sources.batches import append_batch, batch_path
-from marmita.sources.folders import Folder
-from marmita.sources.http import Client, fetch
+from marmita.operators.joins import absent_from
+from marmita.operators.ordered import with_position
+from marmita.plans.quotes import price_requests, with_price
+from marmita.sources.batches import BATCH, append_batch, batch_path
+from marmita.sources.filed_batches import FiledBatches
+from marmita.sources.folders import Folder, version_name
+from marmita.sources.http import Client, fetch, with_parameters
+
+# An id is the second of its poll and, in this many bits, the number of its request; so later polls have higher ids.
+_REQUEST_BITS = 30
+_POLL = ["asset", "poll_day", "url"]
+_PRICE_LOG = """
+    asset STRING, poll_day DATE, url STRING, response_id BIGINT, attempts INT, http_status INT, body STRING,
+    failure STRING"""
 
 
 def quote_requests(spark: SparkSession, url_template: str, assets: Sequence[str]) -> DataFrame:
@@ -32,10 +45,11 @@ def poll_feeds(requests: DataFrame, client: Client, lake: Lake, data_dir: str, p
     log_path, batch_name = f"{data_dir}/feed_responses.parquet", polled_at.strftime(BATCH_NAME_FORMAT)
     if Folder(requests.sparkSession, batch_path(log_path, batch_name)).exists():
         return
-    identifier = F.xxhash64(F.lit(batch_name), "url")
-    responses = fetch(requests, client, lake.bronze("last_poll")).select(
-        identifier.alias("response_id"),
-        identifier.alias("request_id"),
+    identifier = F.col("position") + (timegm(polled_at.utctimetuple()) << _REQUEST_BITS)
+    numbered = with_position(requests, ["url"]).rows.withColumn("request_id", identifier).drop("position")
+    responses = fetch(numbered, client, lake.bronze("last_poll")).select(
+        F.col("request_id").alias("response_id"),
+        "request_id",
         "feed",
         "asset",
         "url",
@@ -45,3 +59,43 @@ def poll_feeds(requests: DataFrame, client: Client, lake: Lake, data_dir: str, p
         "body",
     )
     append_batch(responses, log_path, batch_name)
+
+
+def poll_prices(
+    watchlist: DataFrame,
+    days: Sequence[date],
+    base_url: str,
+    parameters: Mapping[str, str],
+    client: Client,
+    lake: Lake,
+    prepare: Callable[[DataFrame], DataFrame] = lambda requests: requests,
+) -> None:
+    """Ask for the price of every watched asset for each day, and append the raw answers to the price log.
+
+    The values of ``parameters`` are templates that may name ``{asset}`` and ``{poll_day}``. Polls that the log
+    has, failed ones too, are not made again. ``prepare`` can add what the client's transport needs to a request.
+    """
+    log = _price_log(watchlist.sparkSession, lake)
+    every_day = F.explode(F.lit(sorted(set(days))).cast("array<date>")).alias("poll_day")
+    url = with_parameters(base_url, {name: render(template) for name, template in parameters.items()})
+    wanted = watchlist.select("asset").dropna().distinct().select("asset", every_day).withColumn("url", url)
+    missing = absent_from(wanted, log.read({day.replace(day=1) for day in days}), _POLL)
+    answers = fetch(prepare(missing), client, lake.bronze("last_price_poll"))
+    log.append(answers.to(log.schema).withColumn(BATCH, F.lit(version_name())))
+
+
+def daily_prices(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every logged poll with its price, and the asset's latest price up to that day with the day that it is of."""
+    so_far = Window.partitionBy("asset").orderBy("poll_day")
+    latest = F.max(F.when(F.isnotnull("usd"), F.struct("poll_day", "usd"))).over(so_far)
+    return (
+        with_price(_price_log(spark, lake).read())
+        .select(*_POLL, "response_id", "usd", latest.alias("latest"))
+        .withColumns({"current_usd": F.col("latest.usd"), "priced_on": F.col("latest.poll_day")})
+        .drop("latest")
+    )
+
+
+def _price_log(spark: SparkSession, lake: Lake) -> FiledBatches:
+    folder = Folder(spark, lake.bronze("price_polls"))
+    return FiledBatches(folder, StructType.fromDDL(_PRICE_LOG), "month", month_start("poll_day"), ["poll_day"])

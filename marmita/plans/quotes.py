@@ -108,13 +108,17 @@ def price_requests(watchlist: DataFrame, url_template: str) -> DataFrame:
     return watchlist.select("asset").dropna().distinct().withColumn("url", fill_url(url_template, "asset"))
 
 
+def with_price(answers: DataFrame) -> DataFrame:
+    """Add ``usd``: the price that the ``body`` gives for the row's own ``asset``, if it is a number."""
+    return with_json(answers, "payload", "body", _PAYLOAD).select(*answers.columns, _asked_for("usd"))
+
+
 def price_watchlist(watchlist: DataFrame, requests: DataFrame, client: Client, lake: Lake) -> DataFrame:
     """Fetch the :func:`price_requests` and add ``url``, ``outcome`` and ``usd`` to every watchlist row.
 
     The outcome is ok, no_price, fetch_failed or no_key. A failure affects only its own asset.
     """
-    answers = with_json(fetch(requests, client, lake.bronze("price_answers")), "payload", "body", _PAYLOAD)
-    prices = answers.select("asset", "url", "failure", _asked_for("usd"))
+    prices = with_price(fetch(requests, client, lake.bronze("price_answers"))).select("asset", "url", "failure", "usd")
     problems = {"no_key": F.isnull("asset"), "fetch_failed": F.isnotnull("failure"), "no_price": F.isnull("usd")}
     outcome = first_label(problems, default="ok").alias("outcome")
     return lookup(watchlist, prices, "asset").select(*watchlist.columns, "url", outcome, "usd")

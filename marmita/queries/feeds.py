@@ -1,17 +1,21 @@
 """The quote and roster feeds. Jobs that fetch replay the logged answers instead of using the network."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marmita.functions.text import render
 from marmita.lake import Lake
-from marmita.plans import quotes, rosters
+from marmita.plans import polling, quotes, rosters
 from marmita.sources.http import fetch
-from marmita.sources.replay import logged_requests, replay_client, with_latest_answer
+from marmita.sources.replay import logged_requests, replay_client, with_answer_of_day, with_latest_answer
 from marmita.sources.reports import replace_lines
 from marmita.sources.tables import read_table
 
-PRICE_URL = "https://quotes.example/price?ids={crypto}&vs_currencies=usd"
+PRICE_SERVICE = "https://quotes.example/price"
+PRICE_PARAMETERS = {"ids": "{asset}", "vs_currencies": "usd"}
+PRICE_URL = PRICE_SERVICE + "?ids={crypto}&vs_currencies=usd"
 ACCESS_LOG_LINE = "{fetched_at} GET {url}: {http_status}"
 
 
@@ -30,6 +34,17 @@ def http_fanout(
     return quotes.price_watchlist(watchlist, requests, replay_client(spark), lake or Lake.scratch(spark))
 
 
+def poll_price_log(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Every watched asset polled on every day of the response log, with its latest known price on that day."""
+    lake, responses = lake or Lake.scratch(spark), _responses(spark, data_dir)
+    # The calendar bounds this list.
+    days = responses.agg(F.collect_set(F.to_date("fetched_at"))).first()[0]
+    watchlist, client = read_table(spark, data_dir, "asset_watchlist"), replay_client(spark)
+    with_answers = partial(with_answer_of_day, log=responses, day="poll_day")
+    polling.poll_prices(watchlist, days, PRICE_SERVICE, PRICE_PARAMETERS, client, lake, with_answers)
+    return polling.daily_prices(spark, lake)
+
+
 def quote_etl(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every bitcoin request fetched, reduced to its price and daily change, and reported as a line."""
     log = _responses(spark, data_dir).where((F.col("feed") == "quote") & (F.col("asset") == quotes.ASSET))
@@ -53,9 +68,14 @@ def filter_threshold(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return quotes.process_above(_bitcoin_prices(spark, data_dir), lake or Lake.scratch(spark))
 
 
-def classify_tiers(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Every bitcoin quote labelled high or low at 50,000 dollars, with the line that was logged for it."""
-    return quotes.classify(_bitcoin_prices(spark, data_dir), lake or Lake.scratch(spark))
+def classify_tiers(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, run_name: str | None = None
+) -> DataFrame:
+    """Every bitcoin quote labelled high or low at 50,000 dollars, with the line that was logged for it.
+
+    Each run adds its lines to the log, but a run with a ``run_name`` does so only once.
+    """
+    return quotes.classify(_bitcoin_prices(spark, data_dir), lake or Lake.scratch(spark), run_name=run_name)
 
 
 def route_and_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -179,3 +179,24 @@ FROM (
     SELECT response_id, place::INTEGER, 12, true, 'Crew ' || (place + 1), if(place < 9, 'Alpha', 'Beta')
     FROM (SELECT response_id, unnest(range(12)) AS place FROM {_ROSTERS} WHERE used_fallback))
 """
+
+POLL_PRICE_LOG = f"""
+WITH answers AS (
+    SELECT url, fetched_at::DATE AS poll_day, response_id,
+           CASE WHEN http_status BETWEEN 200 AND 299 THEN {sql.json_value("body")} END AS payload
+    FROM feed_responses
+    QUALIFY row_number() OVER (PARTITION BY url, poll_day ORDER BY fetched_at DESC, response_id DESC) = 1
+), polls AS (
+    SELECT asset, poll_day, 'https://quotes.example/price?ids=' || url_encode(asset) || '&vs_currencies=usd' AS url
+    FROM (SELECT DISTINCT asset FROM asset_watchlist), (SELECT DISTINCT poll_day FROM answers)
+    WHERE asset IS NOT NULL AND poll_day IS NOT NULL
+), priced AS (
+    SELECT asset, poll_day, url, response_id,
+           {sql.json_field(f"json_extract(payload, {_ASSET_POINTER})", "usd", "double")} AS usd
+    FROM polls LEFT JOIN answers USING (url, poll_day)
+)
+SELECT *, last_value(usd IGNORE NULLS) OVER so_far AS current_usd,
+       max(poll_day) FILTER (usd IS NOT NULL) OVER so_far AS priced_on
+FROM priced
+WINDOW so_far AS (PARTITION BY asset ORDER BY poll_day)
+"""

@@ -1,13 +1,14 @@
 """Fetching a table of JSON requests on the executors."""
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -18,8 +19,13 @@ from pyspark.sql.types import StructType
 
 from marmita.functions.columns import ColumnOrName, to_column
 from marmita.functions.text import percent_encoded, placeholders, render
+from marmita.operators.profiling import content_measures
+from marmita.sources.batches import append_batch
+from marmita.sources.folders import Folder
 from marmita.sources.snapshots import replace_snapshot
+from marmita.workspace import cached, scratch_dir
 
+_CHUNK = "_chunk"
 _RESULT = pa.schema(
     {"url": pa.string(), "attempts": pa.int32(), "http_status": pa.int32(), "body": pa.string(), "failure": pa.string()}
 )
@@ -61,12 +67,16 @@ def network_transport(request: Mapping[str, Any], attempt: int, timeout: float)
 
 @dataclass(frozen=True)
 class Client:
-    """How to reach a service. At most ``concurrency`` requests are in flight across the cluster."""
+    """How to reach a service. At most ``concurrency`` requests are in flight across the cluster.
+
+    A task makes about ``requests_per_task`` of them, which is all that is fetched again if it is lost.
+    """
 
     transport: Transport = network_transport
     max_attempts: int = 3
     timeout_seconds: float = 10.0
     concurrency: int = 8
+    requests_per_task: int = 1000
 
 
 def is_success(status: ColumnOrName) -> Column:
@@ -81,6 +91,13 @@ def fill_url(template: str, key: ColumnOrName) -> Column:
     return render(template, **{names.pop(): percent_encoded(key)})
 
 
+def with_parameters(base_url: str, parameters: Mapping[str, Column]) -> Column:
+    """The URL with the parameters added to its query in order, percent-encoded. Null values are left out."""
+    pairs = (F.concat(F.lit(f"{quote(name, safe='')}="), percent_encoded(value)) for name, value in parameters.items())
+    query = F.nullif(F.concat_ws("&", *pairs), F.lit(""))
+    return F.concat_ws("&" if "?" in base_url else "?", F.lit(base_url), query)
+
+
 def fetch(
     requests: DataFrame,
     client: Client,
@@ -96,6 +113,9 @@ def fetch(
     The result has the request's columns, then ``url``, ``attempts``, ``http_status``, ``body`` and
     ``failure``: null, or transport, status or parse for the last attempt. Request columns whose names
     start with an underscore are for the transport alone.
+
+    Many requests are fetched and committed in chunks. After a stop, a call with the same requests and
+    ``path`` asks only for the chunks that are missing.
     """
     kept = [field for field in requests.schema if field.name != "url" and not field.name.startswith("_")]
     kept_names = [field.name for field in kept]
@@ -107,12 +127,42 @@ def fetch(
             yield pa.record_batch(batch.select(kept_names).columns + results.columns, kept_names + _RESULT.names)
 
     schema = StructType(kept + from_arrow_schema(_RESULT).fields)
-    stored = replace_snapshot(requests.repartition(client.concurrency).mapInArrow(fetch_batches, schema), path)
+
+    def fetched(chunk: DataFrame) -> DataFrame:
+        return chunk.repartition(client.concurrency).mapInArrow(fetch_batches, schema)
+
+    with cached(requests):
+        size, digest = requests.agg(*content_measures("url", *kept_names)).first()
+        chunks = math.ceil(size / (client.concurrency * client.requests_per_task))
+        if chunks > 1:
+            _fetch_in_chunks(requests, ["url", *kept_names], fetched, path, chunks, digest)
+        else:
+            replace_snapshot(fetched(requests), path)
+    stored = requests.sparkSession.read.schema(schema).parquet(path, recursiveFileLookup=True)
     if fail_on_error and (failed := stored.where(F.isnotnull("failure")).first()):
         raise FetchError(f"GET {failed.url} failed ({failed.failure}); all results are at {path}")
     return stored
 
 
+def _fetch_in_chunks(
+    requests: DataFrame,
+    identity: list[str],
+    fetched: Callable[[DataFrame], DataFrame],
+    path: str,
+    chunks: int,
+    digest: str,
+) -> None:
+    """Collect the chunks in a folder named after the requests, and put it in place once it has all."""
+    spark, target = requests.sparkSession, Folder(requests.sparkSession, path)
+    unfinished, pending = target.sibling(f"_unfinished/{target.name}/{digest}-{chunks}"), scratch_dir(spark, "requests")
+    numbered = requests.withColumn(_CHUNK, F.pmod(F.xxhash64(F.to_json(F.struct(*identity))), F.lit(chunks)))
+    numbered.repartition(_CHUNK).write.mode("append").partitionBy(_CHUNK).parquet(pending)
+    for chunk in Folder(spark, pending).partition_values(_CHUNK):
+        rows = spark.read.schema(requests.schema).parquet(f"{pending}/{_CHUNK}={chunk}")
+        append_batch(fetched(rows), unfinished.path, chunk)
+    target.replace_with(unfinished)
+
+
 def _fetch_one(request: Mapping[str, Any], client: Client, accept: Callable[[Any], bool] | None) -> dict[str, Any]:
     outcome = {"url": request["url"], "attempts": 0, "failure": "transport"}
     for attempt in range(client.max_attempts):

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from marmita.sources.http import Answer, Client
 
+_REQUESTS_PER_TASK = 500_000
 _ANSWERS = "_answers"
 _ANSWER_COLUMNS = ("response_id", "url", "http_status", "body")
 
 
 def replay_client(spark: SparkSession, max_attempts: int = Client.max_attempts) -> Client:
     """A client for requests that carry their answers. No service is burdened, so it uses every core."""
-    return Client(_replay, max_attempts, concurrency=spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return Client(_replay, max_attempts, concurrency=cores, requests_per_task=_REQUESTS_PER_TASK)
 
 
 def logged_requests(log: DataFrame, max_attempts: int = Client.max_attempts) -> DataFrame:
@@ -38,6 +40,14 @@ def with_latest_answer(requests: DataFrame, log: DataFrame) -> DataFrame:
     return requests.join(log.groupBy("url").agg(latest.alias(_ANSWERS)), "url", "left")
 
 
+def with_answer_of_day(requests: DataFrame, log: DataFrame, day: str) -> DataFrame:
+    """Give each request, unique by ``url`` and ``day``, that day's last answer, with its id as ``response_id``."""
+    latest = F.max_by(F.struct(*_ANSWER_COLUMNS), F.struct("fetched_at", "response_id"))
+    answers = log.groupBy("url", F.to_date("fetched_at").alias(day))
+    answers = answers.agg(latest["response_id"].alias("response_id"), F.array(latest).alias(_ANSWERS))
+    return requests.join(answers, ["url", day], "left")
+
+
 def _replay(request: Mapping[str, Any], attempt: int, timeout: float) -> Answer | None:
     answers = request[_ANSWERS] or []
     if attempt >= len(answers):

@@ -1,9 +1,11 @@
 """Fetching and the feed jobs. No test uses the network; all answers are made up."""
 
 import io
+import json
 import logging
 import re
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from urllib.error import HTTPError
 
 import pytest
@@ -14,7 +16,7 @@ from marmita.plans import polling, quotes, rosters
 from marmita.queries import feeds, streams
 from marmita.sources import http
 from marmita.sources.http import Answer, Client, FetchError, fetch
-from tests.support import raw_table, table, tuples
+from tests.support import raw_table, stopping_after, table, tuples, write_raw_tables
 
 
 def scripted(spark, **answers):
@@ -132,3 +134,40 @@ def test_polled_answers_feed_the_reports_and_the_stream(spark, lake, tmp_path):
     assert calls.value == 2
     assert tuples(feeds.quote_daily_bars(spark, raw), "close_usd", "previous_close") == [(8e4, None), (8e4, 8e4)]
     assert tuples(streams.stream_quotes(spark, raw, lake), "tier") == [("high",), ("high",)]
+
+
+def test_the_latest_poll_gives_the_current_price(spark, lake, tmp_path):
+    requests = polling.quote_requests(spark, "{asset}", ["bitcoin"])
+    raw = write_raw_tables(tmp_path, {"asset_watchlist": [(1, "bitcoin")]})
+    for day in (1, 2, 4, 3):
+        client, _ = scripted(spark, bitcoin=[(200, json.dumps({"bitcoin": {"usd": day}}))])
+        polling.poll_feeds(requests, client, lake, raw, datetime(2025, 1, day))
+    assert tuples(feeds.http_fanout(spark, raw, url_template="{asset}"), "usd") == [(4.0,)]
+
+
+def test_a_stopped_fetch_asks_only_for_the_chunks_that_it_lacks(spark, lake):
+    urls = [f"u{number}" for number in range(30)]
+    client, calls = scripted(spark, **dict.fromkeys(urls, [(200, "1")]))
+    client, requests = replace(client, requests_per_task=5), table(spark, "url STRING", zip(urls))
+    with stopping_after(2):
+        fetch(requests, client, lake.bronze("answers"))
+    assert calls.value == len(urls)
+    assert tuples(fetch(requests, client, lake.bronze("answers")), "url") == sorted(zip(urls))
+    assert 0 < calls.value - len(urls) < len(urls) / 2
+
+
+def test_a_day_is_polled_once_with_its_parameters_and_a_failed_one_keeps_the_last_price(spark, lake):
+    watchlist, url = table(spark, "asset STRING", zip(["a b", "a b", None])), "service?key=1&ids=a%20b&on=2025-01-0{}"
+    client, calls = scripted(spark, **{url.format(1): [(200, '{"a b": {"usd": 5}}')], url.format(2): [(500, "")] * 3})
+    first, second = date(2025, 1, 1), date(2025, 1, 2)
+    for days in ([second], [first, second], [first], []):
+        polling.poll_prices(watchlist, days, "service?key=1", {"ids": "{asset}", "on": "{poll_day}"}, client, lake)
+    assert calls.value == 4
+    prices = tuples(polling.daily_prices(spark, lake), "poll_day", "usd", "current_usd", "priced_on")
+    assert prices == [(first, 5, 5, first), (second, None, 5, first)]
+
+
+def test_a_named_classification_adds_its_lines_once(spark, odd_dir, lake):
+    for _ in range(2):
+        lines = feeds.classify_tiers(spark, odd_dir, lake, run_name="daily").dropna(subset="log_line").count()
+    assert spark.read.text(lake.report("price_log")).count() == lines > 0
