@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +28,20 @@ from marmita.queries import (
     streams,
 )
 from marmita.session import build_session
+from marmita.sources.filed_batches import ROWS_PER_FILE
 from marmita.sources.http import Client
 from marmita.sources.landing import stream_landed
 from marmita.sources.relational import Database
 from marmita.sources.snapshots import replace_snapshot
+from marmita.sources.stores import Store
+from marmita.sources.tables import read_table
 from marmita.streaming.ingest import ingest_to_bronze
+from marmita.streaming.statuses import event_ledger
 
 # Credentials come from the environment, so that they show up in no process list.
 CREDENTIAL_VARIABLES = {"user": "MARMITA_JDBC_USER", "password": "MARMITA_JDBC_PASSWORD"}
 
+_CATALOG_SETTING = "spark.sql.catalogImplementation"
 _QUERY_MODULES = (loading, shaping, quality, documents, feeds, silver, orders, deliveries, streams, generation, models)
 
 
@@ -64,8 +69,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a folder of raw tables, and show or store its result."""
     query = available_queries()[args.query]
-    stores_something = "lake" in inspect.signature(query).parameters
-    result = query(spark, args.data, lake=args.lake) if stores_something else query(spark, args.data)
+    accepted = inspect.signature(query).parameters
+    if "lake" in accepted and args.lake is None and spark.conf.get(_CATALOG_SETTING) != "in-memory":
+        raise SystemExit("This catalog outlives the run, but scratch files do not; pass --lake")
+    result = query(spark, args.data, **{name: getattr(args, name) for name in ("lake", "run_name") if name in accepted})
     if args.output:
         replace_snapshot(result, args.output)
     else:
@@ -75,7 +82,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Generate a batch of test data into the landing zone, a database or document collections."""
     database = _database(spark, args) if args.jdbc_url else None
-    seeding.seed_target(spark, args.mode, args.lake, args.rows, args.seed, args.time, args.runs, database)
+    ids = {table: tuple(map(int, bounds.split(":"))) for table, bounds in args.ids}
+    seeding.seed_target(spark, args.mode, args.lake, args.rows, args.seed, args.time, args.runs, database, ids)
 
 
 def _elt_relational(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,6 +123,23 @@ def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     polling.poll_feeds(requests, Client(), args.lake, args.data, args.time)
 
 
+def _poll_prices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the price of every watched asset, and add the answers to the price log."""
+    watchlist = read_table(spark, args.data, "asset_watchlist")
+    polling.poll_prices(watchlist, args.days, args.url, dict(args.parameters), Client(), args.lake)
+
+
+def _load_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a table between two stores outside the catalog, each given by a format and options."""
+    source, target = Store(args.source, dict(args.source_options)), Store(args.target, dict(args.target_options))
+    elt.load_store(spark, source, target, args.append)
+
+
+def _compact_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small batches that the status stream has stored into few files per day."""
+    event_ledger(spark, args.lake).compact(args.rows_per_file)
+
+
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
     return Database(spark, args.jdbc_url, credentials)
@@ -125,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
     time_option = {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "default: now, in UTC"}
+    pairs_option = {"type": lambda pair: pair.split("=", 1), "nargs": "+", "default": []}
 
     def command(name: str, job: Callable, needs_lake: bool = True) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -136,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=available_queries(), metavar="query")
     run.add_argument("--data", required=True, help="the folder of raw tables")
     run.add_argument("--output", help="store the result here as Parquet")
+    run.add_argument("--run-name", help="a query that appends to a log does so only once under this name")
 
     seed = command("seed", _seed)
     seed.add_argument("mode", choices=seeding.MODES)
@@ -144,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     seed.add_argument("--time", **time_option)
     seed.add_argument("--runs", type=int, default=1, help="batches to append in the documents mode")
     seed.add_argument("--jdbc-url", help="the database of the relational mode")
+    seed.add_argument("--ids", **pairs_option, metavar="TABLE=LOW:HIGH", help="the ranges that ids are drawn from")
 
     command("elt-relational", _elt_relational).add_argument("--jdbc-url", required=True)
 
@@ -172,6 +200,20 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("--assets", nargs="+", default=["bitcoin"])
     poll.add_argument("--data", required=True, help="the folder of raw tables")
     poll.add_argument("--time", **time_option)
+
+    poll_prices = command("poll-prices", _poll_prices)
+    poll_prices.add_argument("url", help="the service's base URL")
+    poll_prices.add_argument("--parameters", **pairs_option, metavar="NAME=VALUE", help="values may name {asset}")
+    poll_prices.add_argument("--days", nargs="+", type=date.fromisoformat, default=[datetime.now(UTC).date()])
+    poll_prices.add_argument("--data", required=True, help="the folder of raw tables")
+
+    load_store = command("load-store", _load_store, needs_lake=False)
+    for side in ("source", "target"):
+        load_store.add_argument(f"--{side}", required=True, metavar="FORMAT")
+        load_store.add_argument(f"--{side}-options", **pairs_option, metavar="NAME=VALUE")
+    load_store.add_argument("--append", action="store_true", help="keep the rows that the target has")
+
+    command("compact-events", _compact_events).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     return parser
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from marmita import cli
+from marmita.domain.contracts import DRIVERS
 from tests.support import tuples
 
 
@@ -47,3 +48,8 @@ def test_seeded_landing_files_are_ingested(spark, marmita, lake):
     marmita("seed landing --rows 5 --seed 1")
     marmita("ingest kafka orders --schema food_orders")
     assert spark.read.parquet(lake.bronze("kafka_orders")).dropna().count() == 5
+
+
+def test_id_ranges_reach_the_seeded_relational_tables(spark, marmita, database):
+    marmita(f"seed relational --rows 50 --seed 1 --jdbc-url {database.url} --ids drivers=20000:2000000000")
+    assert database.read(DRIVERS).where("driver_id >= 20000").count() == 50
