@@ -34,6 +34,7 @@ _PROPAGATION_PASSES = 2
 _PRIOR_BUYERS = 10
 # The market that everyone belongs to besides their own.
 _EVERYWHERE = 0
+_POSITIONS_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -118,12 +119,15 @@ def _offers(buyers: DataFrame, visits: DataFrame, rankings: DataFrame, places: i
     """The untried restaurants that can be among a buyer's best, by market score or by overall share.
 
     A buyer who has tried n restaurants finds the best untried ones within a ranking's first
-    n + ``places``, so reading that far is exact.
+    n + ``places``, so reading that far is exact. A long stretch is read in blocks, by many tasks.
     """
     memberships = buyers.select(BUYER, "tried", F.explode(F.array("market", F.lit(_EVERYWHERE))).alias("market"))
     spans = rankings.groupBy("market").agg(F.min("position").alias("top"), F.max("position").alias("bottom"))
-    reach = F.sequence("top", F.least("bottom", F.col("top") + F.col("tried") + (places - 1)))
-    wanted = lookup(memberships, spans, "market", "inner").select(BUYER, F.explode(reach).alias("position"))
+    last = F.least("bottom", F.col("top") + F.col("tried") + (places - 1))
+    firsts = F.explode(F.sequence("top", last, F.lit(_POSITIONS_PER_BLOCK)))
+    blocks = lookup(memberships, spans, "market", "inner").select(BUYER, firsts.alias("first"), last.alias("last"))
+    reach = F.sequence("first", F.least("last", F.col("first") + (_POSITIONS_PER_BLOCK - 1)))
+    wanted = blocks.repartition(BUYER, "first").select(BUYER, F.explode(reach).alias("position"))
     offers = lookup(wanted, rankings, "position").groupBy(BUYER, RESTAURANT)
     offers = offers.agg(F.max("score").alias("score"), F.max("share").alias("share"))
     return offers.join(visits, [BUYER, RESTAURANT], "left_anti")
