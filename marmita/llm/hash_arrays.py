@@ -82,6 +82,13 @@ class Shard(NamedTuple):
         row[uncommon] += np.searchsorted(self.uncommon, places[uncommon])
         return self.rows.reshape(-1, self.layout[3]).take(row, axis=0)
 
+    def all_counts(self) -> np.ndarray:
+        return self.counts_at(np.arange(len(self.codes)))
+
+    def exact_keys(self) -> np.ndarray:
+        """The keys of a shard that left out none of their bits."""
+        return self.layout[0] + self.remainders
+
 
 @dataclass(frozen=True)
 class HashArrays:

@@ -20,28 +20,33 @@ from marmita.llm.arrays import narrowed, packed, text_blocks, unpacked, widened
 from marmita.llm.corpus import spread, text_bytes, total_bytes
 from marmita.llm.hash_arrays import HashArrays, MappedArrays
 from marmita.llm.language_model import BLOCK_BYTES, CONTEXT_WIDTH, LanguageModel, Tokens, keyings, token_hashes
-from marmita.llm.ngram_counts import MESSAGES, CountTable, Keying, Summary, Tally, add_up, finish
+from marmita.llm.ngram_counts import MESSAGES, CountTable, Keying, Summary, Tally, add_up, consolidated, finish
 from marmita.operators.shaping import union_by_name
-from marmita.sources.folders import Folder
+from marmita.sources.folders import Folder, TemporaryFolder
 from marmita.workspace import Steps, scratch_dir
 
 ORDER = 3
 TOKENS_PER_PASS = 16_000_000
+TOKENS_PER_SHARD = 1_000_000
 
 _MOST_PASS_BITS = 3
-_TOKENS_PER_SHARD = 1_000_000
 _TEXT_BYTES_PER_VOCABULARY_SHARD = 32 << 20
 # For counts of one, two and more, where a corpus is too small to estimate them.
 _DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
 
 
 def train(
-    documents: DataFrame, order: int = ORDER, folder: str | None = None, tokens_per_pass: int = TOKENS_PER_PASS
+    documents: DataFrame,
+    order: int = ORDER,
+    folder: str | None = None,
+    tokens_per_pass: int = TOKENS_PER_PASS,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> LanguageModel:
     """Count all n-grams of up to ``order`` tokens into a new shared ``folder``, or else into scratch space.
 
-    A null or empty text counts as an end mark, and a repeated row counts again. ``tokens_per_pass`` only
-    trades shuffle space against the number of passes; it has no effect on the scores.
+    A null or empty text counts as an end mark, and a repeated row counts again. The last two arguments have
+    no effect on the scores. One trades shuffle space against the number of passes, the other a task's memory,
+    about 200 bytes a token, against the number of files.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
@@ -49,9 +54,9 @@ def train(
     root = Folder(spark, folder or scratch_dir(spark, "language-model"))
     texts = documents.select("doc_id", text_bytes().alias("text"))
     with Steps(spark, "language-model") as steps:
-        vocabulary, tokens = _count_words(texts, root)
+        vocabulary, tokens = _count_words(texts, root, tokens_per_shard)
         pass_bits = min((tokens // tokens_per_pass).bit_length(), _MOST_PASS_BITS)
-        shards = _at_least_cores(root, (tokens >> pass_bits) / _TOKENS_PER_SHARD) << pass_bits
+        shards = _at_least_cores(root, (tokens >> pass_bits) / tokens_per_shard) << pass_bits
         word_bytes = vocabulary.size.bit_length() // 8 + 1
         tables = [
             CountTable(at, _new_folder(root, f"table-{at}"), shards, keying, word_bytes, CONTEXT_WIDTH if at % 2 else 1)
@@ -71,15 +76,18 @@ def train(
     return model
 
 
-def _count_words(texts: DataFrame, root: Folder) -> tuple[HashArrays, int]:
-    shards = _at_least_cores(root, total_bytes(texts) / _TEXT_BYTES_PER_VOCABULARY_SHARD)
-    table = CountTable(0, _new_folder(root, "vocabulary"), shards, Keying(1), word_bytes=8)
+def _count_words(texts: DataFrame, root: Folder, words_per_shard: int) -> tuple[HashArrays, int]:
+    needed = _at_least_cores(root, total_bytes(texts) / _TEXT_BYTES_PER_VOCABULARY_SHARD)
+    draft = TemporaryFolder(root, "draft")
+    table = CountTable(0, draft.qualified(), 1 << (needed - 1).bit_length(), Keying(1), word_bytes=8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
             yield from table.send(token_hashes(block["text"])[0])
 
-    ((vocabulary, summary),) = finish(spread(texts).mapInArrow(count, MESSAGES), [table])
+    ((words, summary),) = finish(spread(texts).mapInArrow(count, MESSAGES), [table])
+    vocabulary = consolidated(root.spark, words, _new_folder(root, "vocabulary"), words_per_shard)
+    draft.remove()
     return vocabulary, summary.total
 
 

@@ -124,10 +124,36 @@ def add_up(messages: DataFrame, tables: Sequence[CountTable], forward: Forward)
 
 def finish(messages: DataFrame, tables: Sequence[CountTable]) -> list[tuple[HashArrays, Summary]]:
     """Add up the last messages, and return every table with its summary."""
-    add_up(messages, tables, lambda table, tally: []).write.format("noop").mode("append").save()
+    _compute(add_up(messages, tables, lambda table, tally: []))
     return _summarised(messages.sparkSession, tables)
 
 
+def consolidated(spark: SparkSession, table: HashArrays, folder: str, keys_per_shard: int) -> HashArrays:
+    """Copy a table of single words into as few shards as its size needs.
+
+    Adding up needs shards in proportion to the corpus, a power of two of them, but readers want them in
+    proportion to the vocabulary. Neighbouring shards hold neighbouring ranges, so nothing is shuffled.
+    """
+    step = min(len(table.sizes), 1 << (keys_per_shard // max(*table.sizes, 1) // 2).bit_length())
+    sizes = np.reshape(table.sizes, (-1, step))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                if parts := [map_shard(table.folder, number * step + at) for at in np.flatnonzero(sizes[number])]:
+                    keys = np.concatenate([part.exact_keys() for part in parts])
+                    counts = np.concatenate([part.all_counts() for part in parts])
+                    write_shard(folder, number, Shard.of(keys, counts, exact=True))
+            yield batch
+
+    _compute(spark.range(len(sizes)).mapInArrow(merge, "id LONG"))
+    return HashArrays(folder, sizes.sum(axis=1).tolist(), table.width)
+
+
+def _compute(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
 def _summarised(spark: SparkSession, tables: Sequence[CountTable]) -> list[tuple[HashArrays, Summary]]:
     """Tasks read the shards, of which all tables have as many, and a few figures for each reach the driver."""
 
@@ -145,8 +171,6 @@ def _summarised(spark: SparkSession, tables: Sequence[CountTable]) -> list[tuple
 
 
 def _figures(table: CountTable, number: int) -> list[int]:
-    counts = np.empty(0, np.int64)
-    if has_shard(table.folder, number):
-        shard = map_shard(table.folder, number)
-        counts = shard.counts_at(np.arange(len(shard.codes)))[:, 0]
+    is_empty = not has_shard(table.folder, number)
+    counts = np.empty(0, np.int64) if is_empty else map_shard(table.folder, number).all_counts()[:, 0]
     return [len(counts), counts.sum(), *(np.count_nonzero(counts == n + 1) for n in range(_COUNTS_OF_COUNTS))]

@@ -83,7 +83,7 @@ def test_odd_rows_at_every_order_in_one_pass_or_several(spark, order, tokens_per
 
 def test_a_stored_model_too_large_to_map_whole_scores_alike_after_lost_tasks(spark, tmp_path):
     training, scored, folder = skewed_documents(1, 200), ODD_DOCUMENTS + skewed_documents(2, 50), f"{tmp_path}/a model"
-    train(failing_once(documents(spark, training)), folder=folder, tokens_per_pass=5000)
+    train(failing_once(documents(spark, training)), folder=folder, tokens_per_pass=5000, tokens_per_shard=150)
     scores = LanguageModel.load(spark, folder).score(documents(spark, scored), max_mapped_bytes=0)
     assert tuples(scores, *COLUMNS) == brute_force(training, scored, 3)
 
