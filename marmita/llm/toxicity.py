@@ -1,9 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-A text's features say which n-grams it has, each multiplied by the logarithm of how much likelier the n-gram
-is in toxic texts (Wang and Manning, "Baselines and Bigrams", 2012). Presence, unlike frequency, is not
-diluted by length, so a few insults still show in a long text. N-grams are hashed to a fixed number of
-features, which bounds the model whatever the size of the corpus.
+A text's features are the counts of its n-grams, each multiplied by the logarithm of how much likelier the
+n-gram is in toxic texts (Wang and Manning, "Baselines and Bigrams", 2012). Counts saturate at three and are not
+divided by the length, so a few insults still show in a long text and common n-grams do not drown them. N-grams
+are hashed to a fixed number of features, which bounds the model whatever the size of the corpus.
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from marmita.llm.arrays import changes, text_blocks
+from marmita.llm.arrays import changes, runs, text_blocks
 from marmita.llm.corpus import spread, text_bytes
 from marmita.llm.hashing import extended, mix
 from marmita.workspace import Steps
@@ -30,6 +30,7 @@ THRESHOLD = 0.5
 
 _NGRAM_LENGTHS = range(3, 7)
 _FEATURE_BITS = 22
+_SATURATION = 3
 # The value of the G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 _L2_PENALTY = 3.0
@@ -41,7 +42,7 @@ _CHARACTERS_AT_ONCE = 1 << 18
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed n-grams in ascending order, what each adds to the log odds of a text, and the log odds without any."""
+    """Hashed n-grams in ascending order, what one occurrence adds to the log odds, and the log odds without any."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -64,7 +65,8 @@ class ToxicityModel:
         def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             places = _places(self.features)
             for texts in batches:
-                log_odds = np.array([self.weights[_present(text.as_py(), places)].sum() for text in texts])
+                found = (_present(text.as_py(), places) for text in texts)
+                log_odds = np.array([(self.weights[at] * counts).sum() for at, counts in found])
                 yield pa.array(np.exp(-np.logaddexp(0, -log_odds - self.intercept)), pa.float64())
 
         return F.arrow_udf(probabilities, "double")(text_bytes())
@@ -120,24 +122,25 @@ def _log_count_ratios(examples: DataFrame, limit: int, steps: Steps) -> tuple[np
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of a task each feature is present."""
+    """The total of each feature over the clean and over the toxic texts of a task."""
     counts = np.zeros((2, 1 << _FEATURE_BITS), np.int32)
     for block in text_blocks(batches, _BLOCK_BYTES):
         for label, text in zip(block["label"].to_pylist(), block["text"].to_pylist(), strict=True):
-            counts[label, _union(_ngrams(text))] += 1
+            features, times = _counted(_ngrams(text))
+            np.add.at(counts[label], features, times)
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"feature": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
 def _vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """The examples as sparse vectors that hold the ratio of each n-gram present."""
+    """The examples as sparse vectors of counts times ratios."""
     vector_type = to_arrow_type(VectorUDT())
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = _places(features)
         for block in text_blocks(batches, _BLOCK_BYTES):
             found = (_present(text, places) for text in block["text"].to_pylist())
-            vectors = [{"type": 0, "size": len(ratios), "indices": at, "values": ratios[at]} for at in found]
+            vectors = [{"type": 0, "size": len(ratios), "indices": at, "values": ratios[at] * n} for at, n in found]
             yield pa.record_batch({"label": block["label"], "features": pa.array(vectors, vector_type)})
 
     return examples.mapInArrow(vectorise, StructType().add("label", "integer").add("features", VectorUDT()))
@@ -152,7 +155,7 @@ def _ngrams(text: bytes) -> Iterator[np.ndarray]:
         for length in range(2, _NGRAM_LENGTHS.stop):
             hashes = extended(hashes[:-1], symbols[length - 1 :])
             if length in _NGRAM_LENGTHS:
-                yield (hashes >> (64 - _FEATURE_BITS)).astype(np.int32)
+                yield (hashes[:_CHARACTERS_AT_ONCE] >> (64 - _FEATURE_BITS)).astype(np.int32)
 
 
 def _places(features: np.ndarray) -> np.ndarray:
@@ -162,17 +165,23 @@ def _places(features: np.ndarray) -> np.ndarray:
     return places
 
 
-def _present(text: bytes, places: np.ndarray) -> np.ndarray:
-    """The places, counted from 0, of the model's features that a text has."""
+def _present(text: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places, counted from 0, of the model's features that a text has, and their counts."""
     found = (places.take(ngrams) for ngrams in _ngrams(text))
-    return _union(at[at > 0] for at in found) - 1
+    return _counted(at[at > 0].astype(np.int32) - 1 for at in found)
 
 
-def _union(arrays: Iterator[np.ndarray]) -> np.ndarray:
-    union = np.empty(0, np.int32)
-    for values in arrays:
-        union = np.concatenate([union, values], dtype=np.int32, casting="unsafe")
-        if len(union) > 2 << _FEATURE_BITS:
-            union = np.unique(union)
-    union.sort()
-    return union[changes(union)]
+def _counted(arrays: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and their saturated counts. Memory is bounded for any text."""
+
+    def count(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values.sort()
+        starts, lengths = runs(changes(values))
+        return values[starts], np.minimum(lengths, _SATURATION).astype(np.int32)
+
+    held = np.empty(0, np.int32)
+    for more in arrays:
+        held = np.concatenate([held, more])
+        if len(held) > (_SATURATION + 1) << _FEATURE_BITS:
+            held = np.repeat(*count(held))
+    return count(held)
