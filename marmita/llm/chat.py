@@ -146,8 +146,8 @@ def validate(formatted: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE) -
 def _with_state(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
     """Add each turn's ``position``, and as ``state`` the role before it.
 
-    A conversation is sorted in stretches of turn numbers, so that no task holds all of a huge one. What a
-    stretch inherits comes from one summary row for each earlier stretch.
+    A conversation is sorted in stretches of turn numbers, so that no task holds all of a huge one unless its
+    rows share their numbers. What a stretch inherits comes from one summary row for each earlier stretch.
     """
     turns = turns.withColumn("stretch", F.expr(f"turn DIV {turns_per_stretch:d}"))
     keys = ["conversation", "stretch"]

@@ -9,7 +9,8 @@ from tests.support import table, tuples
 
 
 def write_tables(spark, folder, rows, labels) -> str:
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    measured = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    measured.write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id LONG, toxic INT", labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
