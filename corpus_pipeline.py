@@ -37,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     shortened = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return shortened
-    return shortened.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return shortened.withColumn("n_chars", F.coalesce(length, "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
