@@ -1,7 +1,7 @@
 """A read-only table from 64-bit hashes to rows of counts, as sorted arrays that tasks write and map.
 
 The table is cut by hash range into shards of bounded size, each one uncompressed Arrow file in a shared
-folder. Nothing passes through the driver, and a worker's memory holds only the pages that it touches.
+folder. No process ever loads the table: a worker's memory holds only the pages that it touches.
 
 A key takes under six bytes. Sorted hashes have their leading bits in common, so a directory says where
 each bucket of about eight keys starts, and only the next 32 bits are stored; an absent key is taken for a

@@ -113,7 +113,7 @@ class LanguageModel:
         texts gives every text the probability one.
 
         Up to ``max_mapped_bytes``, workers map all tables and nothing is shuffled. Of a larger model they all
-        map the vocabulary only, and n-grams are sent to the one task that maps their shard. The result is the same.
+        map the vocabulary only, and n-grams are sent to tasks that map one shard each. The result is the same.
         """
         texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         if sum(table.size for table in self.tables) * BYTES_PER_KEY <= max_mapped_bytes:
@@ -121,7 +121,9 @@ class LanguageModel:
         else:
             blocks = in_blocks(texts, BLOCK_BYTES).rows
             asked = blocks.groupBy("block").applyInArrow(lambda block: self._ask(block), _LOOKUPS)
-            answers = asked.groupBy("table", "shard").applyInArrow(lambda keys: self._answer(keys), _LOOKUPS)
+            # As many blocks as there are shards ask one shard for about a block's worth of keys.
+            requests = asked.groupBy("table", "shard", F.expr(f"block DIV {len(self.tables[0].sizes)}"))
+            answers = requests.applyInArrow(lambda keys: self._answer(keys), _LOOKUPS)
             both = blocks.groupBy("block").cogroup(answers.groupBy("block"))
             scores = both.applyInArrow(lambda block, counts: self._score_answered(block, counts), _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -155,7 +155,7 @@ def _compute(rows: DataFrame) -> None:
 
 
 def _summarised(spark: SparkSession, tables: Sequence[CountTable]) -> list[tuple[HashArrays, Summary]]:
-    """Tasks read the shards, of which all tables have as many, and a few figures for each reach the driver."""
+    """Tasks read the shards, of which all tables have as many, and only a few figures for each are collected."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
