@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marmita.functions.columns import ColumnOrName
+from marmita.llm.corpus import or_empty
 
 TURNS_PER_STRETCH = 4096
 
@@ -116,7 +117,7 @@ def format_turns(
     flagged, not dropped. A null text or role is empty; a null turn comes last; rows with one turn number,
     repeated ones too, are ordered by role and text; and rows without a ``conv_id`` are one conversation.
     """
-    role, text = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn")
     placed = _with_state(turns.select(F.struct("conv_id").alias("conversation"), turn, role, text), turns_per_stretch)
     return placed.select(

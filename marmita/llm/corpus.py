@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marmita.functions.columns import ColumnOrName
+from marmita.functions.columns import ColumnOrName, to_column
 from marmita.operators.joins import estimated_bytes
 
 # What identifies a row between the steps of an operator, even where ids are null or repeat.
@@ -40,14 +40,19 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def or_empty(text: ColumnOrName) -> Column:
+    """The text; empty for null, also in a column that has no type because it holds nothing else."""
+    return F.coalesce(to_column(text).cast("string"), F.lit(""))
+
+
 def text_bytes(text: ColumnOrName = "text") -> Column:
     """The text as UTF-8 bytes; none for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    return or_empty(text).cast("binary")
 
 
 def valid_text(text: ColumnOrName = "text") -> Column:
     """The text with U+FFFD for bytes that are not UTF-8; empty for null."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return F.make_valid_utf8(or_empty(text))
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marmita.functions.columns import ColumnOrName
 from marmita.llm.arrays import runs
-from marmita.llm.corpus import ROW_KEY, as_doc_id, keep_rows, row_key
+from marmita.llm.corpus import ROW_KEY, as_doc_id, keep_rows, or_empty, row_key
 from marmita.workspace import Steps, materialize
 
 _SPLITTER_BYTES = 32
@@ -31,7 +31,7 @@ _MARKS = (
 
 def normalised(text: ColumnOrName) -> Column:
     """The text with each run of ASCII white space as one blank; empty for null."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), _IRREGULAR_SPACE, " ")
+    return F.regexp_replace(or_empty(text), _IRREGULAR_SPACE, " ")
 
 
 def find_copies(documents: DataFrame) -> DataFrame:
