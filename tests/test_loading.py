@@ -137,8 +137,8 @@ def test_late_orders_rewrite_only_their_months_and_count_once(spark, lake):
 @pytest.mark.parametrize("renames", range(6))
 def test_a_load_that_stopped_at_any_rename_is_completed_by_its_rerun_under_a_used_name(spark, lake, renames):
     def load(*days):
-        rows = raw_table(spark, "food_orders", [{"order_id": day, "order_date": f"2024-{day} 12:00:00"} for day in days])
-        return orders.load_daily_summary(rows, lake, "only")
+        rows = [{"order_id": day, "order_date": f"2024-{day} 12:00:00"} for day in days]
+        return orders.load_daily_summary(raw_table(spark, "food_orders", rows), lake, "only")
 
     load("01-01")
     with stopping_after(renames):
