@@ -69,8 +69,11 @@ def append_batches(
         if arrived & stored and not skip_existing:
             raise BatchExistsError(f"{root} already holds {', '.join(sorted(arrived & stored))}")
         added = sorted(arrived - stored)
-        for name in added:
-            staged.child(name).move_to(dataset.child(name))
+        if dataset.exists():
+            for name in added:
+                staged.child(name).move_to(dataset.child(name))
+        else:
+            staged.move_to(dataset)
     return [name.removeprefix(_PREFIX) for name in added]
 
 

@@ -45,10 +45,11 @@ class FiledBatches:
         filed = rows.withColumns({self.label: self.date, BATCH: name}).hint("rebalance", self.label)
         with self.root.staging() as staged:
             self._write(filed, staged)
-            if not self.root.exists():
-                return staged.move_to(self.root)
-            for date in staged.child_names(f"{self.label}="):
-                self._add(staged.child(date), self.root.child(date))
+            if self.root.exists():
+                for date in staged.child_names(f"{self.label}="):
+                    self._add(staged.child(date), self.root.child(date))
+            else:
+                staged.move_to(self.root)
 
     def read(self, dates: Iterable[object] | None = None) -> DataFrame:
         """The rows of some dates, or of all."""
@@ -92,11 +93,11 @@ class FiledBatches:
 
     @staticmethod
     def _add(arrived: Folder, date: Folder) -> None:
-        stored = date.current()
-        if stored is None:
-            return arrived.move_to(date)
-        for batch in set(_loose_batches(arrived)).difference(_all_batches(stored)):
-            arrived.child(batch).move_to(stored.child(batch))
+        if stored := date.current():
+            for batch in set(_loose_batches(arrived)).difference(_all_batches(stored)):
+                arrived.child(batch).move_to(stored.child(batch))
+        else:
+            arrived.move_to(date)
 
 
 def _loose_batches(date: Folder) -> list[str]:

@@ -7,6 +7,7 @@ is ever deleted. Spark skips these underscore folders when it lists their parent
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -51,11 +52,11 @@ class Folder:
         return self._file_system.getFileStatus(self._location).isFile()
 
     def child_names(self, prefix: str = "") -> list[str]:
-        """The names directly inside this folder, sorted; none if it does not exist."""
+        """The names directly inside this folder that start with ``prefix``, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
-        return sorted(name for name in names if name.startswith(prefix))
+        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{re.escape(prefix)}*")
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._location, wanted))
 
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``<column>=<value>`` folders, sorted, with any that a stopped replacement set aside."""
