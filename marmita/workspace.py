@@ -1,11 +1,12 @@
 """Shared scratch space for intermediate tables, and running independent Spark jobs side by side."""
 
 import tempfile
-import uuid
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Self, TypeVar
+from typing import ClassVar, Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,10 @@ class Steps:
     when they are released or the block ends, so a result that outlives the block is :func:`materialize`-d.
     """
 
+    # Blocks may overlap in threads. With one stack for all, the last to end restores what the first found.
+    _earlier_settings: ClassVar[dict[SparkSession, list[str]]] = defaultdict(list)
+    _lock = threading.Lock()
+
     def __init__(self, spark: SparkSession, label: str):
         self._spark, self._label = spark, label
         self._folders: dict[DataFrame, TemporaryFolder] = {}
@@ -57,12 +62,14 @@ class Steps:
             self._folders.pop(table).remove()
 
     def __enter__(self) -> Self:
-        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        with Steps._lock:
+            Steps._earlier_settings[self._spark].append(self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+            self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        with Steps._lock:
+            self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, Steps._earlier_settings[self._spark].pop())
         self.release(*self._folders)
 
 
