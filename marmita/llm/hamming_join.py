@@ -1,13 +1,18 @@
 """A self-join of signatures on their Hamming distance that never lists the pairs within a known group.
 
 Signatures that share a key are a *bucket*. :meth:`HammingIndex.pivots` gives each signature one likely
-partner, which is enough to join a huge group of near copies in linear time. :meth:`HammingIndex.pairs_across`
-then returns every close pair that is not in one group yet. It compares a bucket in tiles of bounded size,
-and skips the tiles that lie wholly inside the bucket's largest group.
+partner, which is enough to join most of a huge group of near copies in linear time.
+:meth:`HammingIndex.links_across` then goes through every close pair that is not in one group yet. It cuts a
+bucket into tiles of bounded size, skips those that lie wholly inside the bucket's largest group, and confirms
+pairs inside their tile. So only links that join two groups ever become rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +25,26 @@ from marmita.workspace import Steps
 
 TILE_SIDE = 1024
 
+# A side of a tile holds fewer members if their sizes would add up to more than this.
+_SIZE_PER_SIDE = 400_000
 _KEYS_PER_TASK = 2_000_000
 _PAIRS_AT_ONCE = 1 << 13
+_TILE = ["key", "low_band", "high_band"]
+
+
+class Check(NamedTuple):
+    """The exact test behind the signatures: ``matches`` takes what ``prepare`` makes of two texts."""
+
+    prepare: Callable[[bytes], Any]
+    matches: Callable[[Any, Any], bool]
 
 
 class HammingIndex:
-    """The buckets of a stored table of unique ``id`` and ``signature``. It lasts as long as ``steps``."""
+    """The buckets of a stored table of ``id``, ``signature`` and ``size``. It lasts as long as ``steps``."""
 
     def __init__(self, signatures: DataFrame, scheme: SignatureScheme, steps: Steps):
-        self._signatures, self._scheme, self._steps = signatures.select("id", "signature"), scheme, steps
-        postings = _postings(self._signatures, scheme)
+        self._signatures, self._scheme, self._steps = signatures, scheme, steps
+        postings = _postings(signatures.select("id", "signature"), scheme)
         buckets = steps.store(postings.groupBy("key").count().where("count > 1"))
         centrality = F.sum("count").over(Window.partitionBy("id")).alias("centrality")
         self._members = steps.store(postings.join(buckets.hint("shuffle_hash"), "key").select("key", "id", centrality))
@@ -44,25 +59,34 @@ class HammingIndex:
         leaders = self._steps.store(self._members.groupBy("key").agg(best))
         return self._members.join(leaders, "key").groupBy("id").agg(F.max("best")["pivot"].alias("pivot"))
 
-    def pairs_across(self, groups: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-        """Every pair of ``id`` and ``other`` in different groups and within the scheme's distance, once.
+    def links_across(self, groups: DataFrame, texts: DataFrame, check: Check, tile_side: int = TILE_SIDE) -> DataFrame:
+        """Pairs of groups that connect exactly what all close pairs that pass the ``check`` would connect.
 
-        ``groups`` maps ``id`` to ``group``; an id that it lacks is in the group of its own name.
+        ``groups`` maps ``id`` to ``group``; an id that it lacks is in the group of its own name. A ``text``
+        of ``texts`` is sent only to the tiles in which its ``id`` has a close pair.
         """
-        members = self._members.join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group"))
-        sizes = members.groupBy("key", "group").count()
-        buckets = sizes.groupBy("key").agg(
-            F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("total")
+        scheme, placed = self._scheme, _in_tiles(self._contested(groups, tile_side))
+        involved = _gathered(placed).mapInArrow(lambda tiles: _involved(tiles, scheme), placed.schema)
+        tiles = _gathered(self._steps.store(involved).join(texts, "id"))
+        return tiles.mapInArrow(lambda batches: _spanning_links(batches, scheme, check), "id LONG, other LONG")
+
+    def _contested(self, groups: DataFrame, tile_side: int) -> DataFrame:
+        """The members of buckets with several groups, with the bands that the main group and the others need."""
+        share = F.greatest(F.col("size") / _SIZE_PER_SIDE, F.lit(1 / tile_side)).alias("share")
+        grouped = self._signatures.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+        nodes = self._steps.store(grouped.select("id", "group", "signature", share))
+        members = self._members.select("key", "id")
+        shares = members.join(nodes, "id").groupBy("key", "group").agg(F.sum("share").alias("share"))
+        buckets = shares.groupBy("key").agg(
+            F.max(F.struct("share", "group")).alias("main"), F.sum("share").alias("total"), F.count("*").alias("groups")
         )
-        mixed = buckets.where("main.count < total").select(
+        mixed = buckets.where("groups > 1").select(
             "key",
             F.col("main.group").alias("main_group"),
-            F.ceil(F.col("main.count") / tile_side).alias("main_bands"),
-            F.ceil((F.col("total") - F.col("main.count")) / tile_side).alias("other_bands"),
+            F.ceil("main.share").alias("main_bands"),
+            F.ceil(F.col("total") - F.col("main.share")).alias("other_bands"),
         )
-        contested = members.join(self._steps.store(mixed), "key").join(self._signatures, "id")
-        scheme = self._scheme
-        return _tiles(contested).mapInArrow(lambda tiles: _close_pairs(tiles, scheme), "id LONG, other LONG")
+        return members.join(self._steps.store(mixed), "key").join(nodes, "id")
 
 
 def _postings(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
@@ -76,47 +100,83 @@ def _postings(signatures: DataFrame, scheme: SignatureScheme) -> DataFrame:
     return signatures.repartition(tasks, "id").mapInArrow(post, "key LONG, id LONG")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _in_tiles(members: DataFrame) -> DataFrame:
     """Hash a bucket's members to bands, those of its main group last, and pair the other bands with all."""
     draw, others, is_main = F.xxhash64("id"), F.col("other_bands"), F.col("group") == F.col("main_group")
     band = F.when(is_main, others + F.pmod(draw, "main_bands")).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + F.col("main_bands")) - 1)
-    member = F.struct("id", "group", "signature")
-    copies = members.select("key", band.alias("band"), F.explode(partners).alias("partner"), member.alias("member"))
-    tiles = copies.groupBy("key", F.least("band", "partner"), F.greatest("band", "partner")).agg(
-        F.collect_list(F.when(F.col("band") <= F.col("partner"), F.col("member"))).alias("rows"),
-        F.collect_list(F.when(F.col("band") >= F.col("partner"), F.col("member"))).alias("columns"),
-        F.bool_or(F.col("band") == F.col("partner")).alias("diagonal"),
-    )
-    return tiles.select("key", "rows", "columns", "diagonal")
-
-
-def _close_pairs(batches: Iterator[pa.RecordBatch], scheme: SignatureScheme) -> Iterator[pa.RecordBatch]:
-    """Compare the rows and columns of each tile. A pair is reported only under the first key that it shares."""
+    copies = members.withColumn("band", band).withColumn("partner", F.explode(partners))
+    ends = F.least("band", "partner").alias("low_band"), F.greatest("band", "partner").alias("high_band")
+    return copies.select("key", *ends, "band", "id", "group", "signature")
+
+
+def _gathered(placed: DataFrame) -> DataFrame:
+    """One row per tile, with its ``members`` in the order of their bands."""
+    member = F.struct("band", *placed.drop(*_TILE, "band").columns)
+    return placed.groupBy(*_TILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
+
+
+def _close_pairs(tiles: pa.RecordBatch, scheme: SignatureScheme) -> Iterator[np.ndarray]:
+    """Matrices whose rows are a tile and the places of two of its members among those of all tiles.
+
+    These are the pairs of different groups within the scheme's distance, each under the first key it shares.
+    """
+    members, counts = tiles["members"].flatten(), tiles["members"].value_lengths().to_numpy()
+    band, group = members.field("band").to_numpy(), members.field("group").to_numpy()
+    signatures, bounds = _matrix(members.field("signature"), scheme), offsets_of(counts)
+    tile = np.repeat(np.arange(len(tiles)), counts)
+    key, low_band, high_band = (tiles[name].to_numpy()[tile] for name in _TILE)
+    high_start = bounds[:-1] + np.add.reduceat(band < high_band, bounds[:-1], dtype=np.int64)
+    first_partner = np.maximum(np.arange(len(members)) + 1, high_start[tile])
+    partners = np.where(band == low_band, bounds[tile + 1] - first_partner, 0)
+    for part in slices_within(partners, _PAIRS_AT_ONCE):
+        one = np.repeat(np.arange(part.start, part.stop), partners[part])
+        pairs = np.stack([tile[one], one, ragged_range(first_partner[part], partners[part])], axis=1)
+        pairs = pairs[group[pairs[:, 1]] != group[pairs[:, 2]]]
+        ones, others = signatures[pairs[:, 1]], signatures[pairs[:, 2]]
+        is_close = np.count_nonzero(ones != others, axis=1) <= scheme.max_distance
+        pairs, keys = pairs[is_close], scheme.keys(ones[is_close])
+        first_shared = (keys == scheme.keys(others[is_close])).argmax(axis=1)
+        yield pairs[keys[np.arange(len(pairs)), first_shared] == key[pairs[:, 1]]]
+
+
+def _involved(batches: Iterator[pa.RecordBatch], scheme: SignatureScheme) -> Iterator[pa.RecordBatch]:
+    """The members of each tile that are in one of its close pairs."""
+    for tiles in batches:
+        members = pa.RecordBatch.from_struct_array(tiles["members"].flatten())
+        tile_of = np.full(len(members), -1)
+        for pairs in _close_pairs(tiles, scheme):
+            tile_of[pairs[:, 1:]] = pairs[:, :1]
+        places, kept = tiles.select(_TILE).take(tile_of[tile_of >= 0]), members.filter(tile_of >= 0)
+        yield pa.record_batch(places.columns + kept.columns, places.schema.names + kept.schema.names)
+
+
+def _spanning_links(
+    batches: Iterator[pa.RecordBatch], scheme: SignatureScheme, check: Check
+) -> Iterator[pa.RecordBatch]:
     for tiles in batches:
-        ids, groups, signatures = _side(tiles["rows"], scheme)
-        other_ids, other_groups, other_signatures = _side(tiles["columns"], scheme)
-        tile = np.repeat(np.arange(len(tiles)), tiles["rows"].value_lengths().to_numpy())
-        key, diagonal = tiles["key"].to_numpy()[tile], tiles["diagonal"].to_numpy(zero_copy_only=False)[tile]
-        widths = tiles["columns"].value_lengths().to_numpy()
-        first_column, width = offsets_of(widths)[tile], widths[tile]
-        for rows in slices_within(width, _PAIRS_AT_ONCE):
-            one = np.repeat(np.arange(rows.start, rows.stop), width[rows])
-            other = ragged_range(first_column[rows], width[rows])
-            is_open = (groups[one] != other_groups[other]) & (~diagonal[one] | (ids[one] < other_ids[other]))
-            one, other = one[is_open], other[is_open]
-            is_close = np.count_nonzero(signatures[one] != other_signatures[other], axis=1) <= scheme.max_distance
-            one, other = one[is_close], other[is_close]
-            if len(one):
-                keys = scheme.keys(signatures[one])
-                first_shared = (keys == scheme.keys(other_signatures[other])).argmax(axis=1)
-                is_first = keys[np.arange(len(one)), first_shared] == key[one]
-                yield pa.record_batch({"id": ids[one[is_first]], "other": other_ids[other[is_first]]})
-
-
-def _side(members: pa.ListArray, scheme: SignatureScheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, groups, signatures = members.flatten().flatten()
-    return ids.to_numpy(), groups.to_numpy(), _matrix(signatures, scheme)
+        members, links = tiles["members"].flatten(), []
+        groups, texts = members.field("group").to_pylist(), members.field("text")
+        pairs = (pair for found in _close_pairs(tiles, scheme) for pair in found.tolist())
+        for _, of_tile in groupby(pairs, itemgetter(0)):
+            links += _join_groups(of_tile, groups, texts, check)
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["id", "other"])
+
+
+def _join_groups(pairs: Iterator[list[int]], groups: list[int], texts: pa.Array, check: Check) -> Iterator[tuple]:
+    """Check the pairs of one tile, but none whose groups an earlier pair has connected."""
+    prepared, joined_to = cache(lambda member: check.prepare(texts[member].as_py())), {}
+
+    def root(group: int) -> int:
+        while group in joined_to:
+            group = joined_to[group]
+        return group
+
+    for _, one, other in pairs:
+        lesser, greater = sorted((root(groups[one]), root(groups[other])))
+        if lesser != greater and check.matches(prepared(one), prepared(other)):
+            joined_to[greater] = lesser
+            yield lesser, greater
 
 
 def _matrix(signatures: pa.Array, scheme: SignatureScheme) -> np.ndarray:

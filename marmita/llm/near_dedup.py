@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash, a multi-index Hamming join and an exact check.
 
 Two documents are *linked* if the Jaccard similarity of their sets of word shingles reaches a threshold.
-Documents with the same set are one class from the start. The Hamming join proposes every pair of classes
-with close signatures, unless links already connect them; each proposal is confirmed on the full sets of
-words; and connected components of the confirmed links give the groups.
+Documents with the same set are one class from the start. The Hamming join finds every pair of classes
+with close signatures; unless links connect them already, each is confirmed on the full sets of shingles;
+and connected components of the confirmed links give the groups.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from xxhash import xxh3_128_hexdigest
 
 from marmita.llm.arrays import changes, text_blocks
 from marmita.llm.corpus import NULL_ID, ROW_KEY, as_doc_id, keep_rows, keyed_texts, spread
-from marmita.llm.hamming_join import HammingIndex
+from marmita.llm.hamming_join import Check, HammingIndex
 from marmita.llm.hashing import mix, window_hashes, word_hashes, words_of
 from marmita.llm.signatures import SignatureScheme
 from marmita.operators.components import connected_components
@@ -63,19 +63,20 @@ def drop_near_copies(
 
 def _components(documents: DataFrame, shingle_words: int, similarity: float, miss_rate: float) -> DataFrame:
     scheme = SignatureScheme.for_similarity(similarity, miss_rate)
+    threshold = Fraction(str(similarity)).as_integer_ratio()
+    check = Check(partial(_shingle_set, shingle_words=shingle_words), partial(_are_similar, *threshold))
     texts = keyed_texts(documents)
     with Steps(documents.sparkSession, "near-copies") as steps:
         sketches = steps.store(spread(texts).mapInArrow(lambda rows: _sketch(rows, shingle_words, scheme), _SKETCHES))
         linkable = sketches.where(F.isnotnull("set_digest")).groupBy("set_digest", "signature")
-        classes = steps.store(linkable.agg(F.min("id").alias("id")))
+        classes = steps.store(linkable.agg(F.min("id").alias("id"), F.min("n_shingles").alias("size")))
         index = HammingIndex(classes, scheme, steps)
         pivots = steps.store(index.pivots().withColumnRenamed("pivot", "other"))
         candidates = steps.store(texts.join(pivots, "id", "left_semi").select("id", "text"))
-        confirmed = partial(_confirmed, texts=candidates, shingle_words=shingle_words, similarity=similarity)
 
-        stars = connected_components(confirmed(pivots.where("id != other")))
-        proposals = steps.store(index.pairs_across(stars.toDF("id", "group")))
-        roots = connected_components(stars.union(confirmed(proposals))).withColumnRenamed("node", "id")
+        stars = connected_components(_confirmed(pivots.where("id != other"), candidates, check))
+        links = index.links_across(stars.toDF("id", "group"), candidates, check)
+        roots = connected_components(stars.union(links)).withColumnRenamed("node", "id")
 
         rooted = classes.join(roots, "id", "left").select("set_digest", F.coalesce("component", "id").alias("root"))
         component = F.coalesce("root", "id")
@@ -109,23 +110,25 @@ def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     return shingles[changes(shingles)]
 
 
-def _shingle_set(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
+def _shingle_set(text: bytes, shingle_words: int) -> set[bytes]:
     words = words_of(text)
-    return set(zip(*(words[start:] for start in range(min(shingle_words, len(words)))), strict=False))
+    shifted = (words[start:] for start in range(min(shingle_words, len(words))))
+    return set(map(b" ".join, zip(*shifted, strict=False)))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """The stored pairs of ``id`` and ``other`` whose texts are similar enough, by exact arithmetic."""
-    threshold = Fraction(str(similarity))
+def _are_similar(numerator: int, denominator: int, one: set, other: set) -> bool:
+    common = len(one & other)
+    return denominator * common >= numerator * (len(one) + len(other) - common) > 0
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, check: Check) -> DataFrame:
+    """The stored pairs of ``id`` and ``other`` whose texts pass the check."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=2)(partial(_shingle_set, shingle_words=shingle_words))
+        prepared = lru_cache(maxsize=2)(check.prepare)
         for batch in batches:
-            linked = []
-            for text, other_text in zip(batch["text"], batch["other_text"], strict=True):
-                other, one = shingles(other_text.as_py()), shingles(text.as_py())
-                common = len(one & other)
-                linked.append(common >= threshold * (len(one) + len(other) - common) > 0)
+            both = zip(batch["other_text"], batch["text"], strict=True)
+            linked = [check.matches(prepared(other.as_py()), prepared(one.as_py())) for other, one in both]
             yield batch.select(["id", "other"]).filter(pa.array(linked, pa.bool_()))
 
     sides = {"id": texts, "other": texts.toDF("other", "other_text")}
