@@ -1,7 +1,9 @@
 """Token ids from a file of the ``tokenizers`` library."""
 
+import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,7 +19,17 @@ ID_BYTES = 4
 
 _BLOCK_BYTES = 1 << 20
 _REMEMBERED_WORDS = 800_000
-_PROBE = " One  word,\ttwo's\n\n3 4\r\n\x0b\x0c. é ́b ".encode()
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha() and letter.lower().isalpha()]
+_CLOSING_SIGNS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{''.join(_LATIN_LETTERS)}]+)([{_CLOSING_SIGNS}]*)")
+# A text on which a tokenizer shows whether the shortcuts below hold for it.
+_PROBE = " ".join(
+    [
+        " One  word,\ttwo's\n\n3 4\r\n\x0b\x0c. e \u0301b",
+        "".join(_LATIN_LETTERS) + _CLOSING_SIGNS,
+        *(letter + sign for letter in _LATIN_LETTERS for sign in _CLOSING_SIGNS),
+    ]
+)
 
 
 def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -39,20 +51,54 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFram
 
 
 def _text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """If the tokenizer drops white space, a text's ids are those of its words, and these can be remembered."""
+    """The quickest way to the tokenizer's own ids.
+
+    If it drops white space, a text's ids are those of its words, and these can be remembered.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    whole = partial(_encode_whole, tokenizer)
+    probe = " ".join([_PROBE, *(f"a{token}" for token in tokenizer.get_added_tokens_decoder().values())]).encode()
+    for words in (_plain_word_memo(tokenizer), Memo(whole, _REMEMBERED_WORDS)):
+        if _encode_by_word(words, probe) == whole(probe):
+            return partial(_encode_by_word, words)
+    return whole
+
 
-    def encode_whole(text: bytes) -> bytes:
-        return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    words = Memo(encode_whole, _REMEMBERED_WORDS)
 
-    def encode_by_word(text: bytes) -> bytes:
-        return b"".join(map(words.__getitem__, text.split()))
+def _encode_by_word(words: Memo, text: bytes) -> bytes:
+    return b"".join(map(words.__getitem__, text.split()))
 
-    return encode_by_word if encode_by_word(_PROBE) == encode_whole(_PROBE) else encode_whole
+
+def _plain_word_memo(tokenizer: Tokenizer) -> Memo:
+    """Words of Latin letters go straight to the tokenizer's model, spelt as its earlier steps spell each letter.
+
+    Those steps take three times as long as the model does.
+    """
+    model, spelling = tokenizer.model, {ord(letter): _prepared(tokenizer, letter) for letter in _LATIN_LETTERS}
+
+    def encode_word(word: bytes) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
+            return _encode_whole(tokenizer, word)
+        letters, signs = plain.groups()
+        if signs:
+            return words[letters.encode()] + words[signs.encode()]
+        return _as_bytes([token.id for token in model.tokenize(letters.translate(spelling))])
+
+    words = Memo(encode_word, _REMEMBERED_WORDS)
+    return words
+
+
+def _prepared(tokenizer: Tokenizer, text: str) -> str:
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
 
 
 def _as_bytes(ids: list[int]) -> bytes:

@@ -1,5 +1,6 @@
 """Packing against the tokenizer's own ids and a plain best-fit search."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -64,6 +65,14 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     assert tuples(found) == in_order((doc_id, ids.tobytes()) for doc_id, ids in expected_ids(ODD_DOCUMENTS, name))
 
 
+def test_remembered_words_of_any_letters_marks_and_signs_have_the_ids_of_the_whole_text(spark):
+    draw = random.Random(0)
+    pieces = [*map(chr, range(0x20, 0x3D0)), *"     ..,,;:!?''aeiost" * 40, "<|endoftext|>", "\u3000", "'s"]
+    rows = [(doc_id, "".join(draw.choices(pieces, k=500))) for doc_id in range(100)]
+    found = tokenize(documents(spark, rows), queries.tokenizer_file(queries.WORD_TOKENIZER), end_id=1)
+    assert tuples(found) == [(doc_id, ids.tobytes()) for doc_id, ids in expected_ids(rows)]
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(1, "a b c d"), (2, "a b c"), (3, "a b"), (4, "c d")]
     pieces = pack(documents(spark, rows), queries.tokenizer_file(queries.WORD_TOKENIZER), window=6)
