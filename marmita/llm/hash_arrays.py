@@ -104,7 +104,7 @@ class HashArrays:
 
 
 class MappedArrays:
-    """A task's view of a table. It maps each shard when a lookup first needs it."""
+    """A worker's view of a table. It maps each shard when a lookup first needs it."""
 
     def __init__(self, table: HashArrays):
         self._table, self._ranks_before = table, offsets_of(table.sizes)

@@ -5,9 +5,13 @@ from functools import reduce
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
+from marmita.llm.arrays import offsets_of
+
 # The constants of SplitMix64: its increment, used here as a polynomial's base, and its two multipliers.
 _BASE = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_LONG_WORD_BYTES = 32
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -15,8 +19,26 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each of the :func:`words_of` all texts, and their number in each text.
+
+    Words are hashed where they lie, eight bytes at a time, and only the rare long ones become Python objects.
+    """
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    data = np.frombuffer(joined, np.uint8)
+    is_blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = mix(extended(eight_bytes_from[starts] & _LOW_BYTES.take(lengths, mode="clip"), lengths.view(np.uint64)))
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        longer = np.flatnonzero(lengths > done)
+        following = eight_bytes_from[starts[longer] + done] & _LOW_BYTES.take(lengths[longer] - done, mode="clip")
+        hashes[longer] = mix(hashes[longer] ^ following)
+    for word in np.flatnonzero(lengths > _LONG_WORD_BYTES):
+        hashes[word] = xxh3_64_intdigest(joined[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -21,6 +21,7 @@ from marmita.llm.corpus import in_blocks, spread, text_bytes
 from marmita.llm.hash_arrays import BYTES_PER_KEY, HashArrays, MappedArrays
 from marmita.llm.hashing import shard_of, word_hashes, words_of
 from marmita.llm.ngram_counts import Keying
+from marmita.llm.workers import PerWorker
 
 MAX_MAPPED_BYTES = 16 << 30
 # What the unigram baseline adds to every count.
@@ -29,8 +30,8 @@ BLOCK_BYTES = 4 << 20
 # A context has the total of the counts after it, and how many of these counts are one, two, and more.
 CONTEXT_WIDTH = 4
 
-# No word is empty, so this can stand for the end of a text.
-_END_MARK = b""
+# The hash that stands for the end of a text.
+_END_MARK = 0
 _MANIFEST = "manifest"
 _SCORES = "doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE"
 _LOOKUPS = "block LONG, table LONG, shard LONG, records BINARY"
@@ -49,17 +50,19 @@ def keyings(order: int, pass_bits: int) -> list[Keying]:
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A column with the hash of each token of all texts, and the number of tokens in each text."""
-    hashes = [word_hashes([*words_of(text), _END_MARK]) for text in texts.to_pylist()]
-    return np.concatenate(hashes).view(np.int64)[:, None], np.array([len(tokens) for tokens in hashes])
+    words, per_text = word_hashes(texts.to_pylist())
+    return np.insert(words, np.cumsum(per_text), _END_MARK).view(np.int64)[:, None], per_text + 1
 
 
 class Tokens(NamedTuple):
-    """The texts of a block as one stream of ``ids``: ranks in the vocabulary, its size for a start mark, or -1.
+    """The texts of a block as one ``stream`` of indexes into its distinct ``words``.
 
+    A word is its rank in the vocabulary, the vocabulary's size for the start mark, or -1 if it is unknown.
     ``places`` are those of the tokens in the stream, and ``frequencies`` their counts in training.
     """
 
-    ids: np.ndarray
+    words: np.ndarray
+    stream: np.ndarray
     places: np.ndarray
     frequencies: np.ndarray
     per_text: np.ndarray
@@ -71,13 +74,20 @@ class Tokens(NamedTuple):
         ranks, counts = vocabulary.find(keys)
         padded = offsets_of(per_text + order - 1)
         places = ragged_range(padded[:-1] + order - 1, per_text)
-        ids = np.full(padded[-1], vocabulary.size)
-        ids[places] = ranks[key_of_token]
-        return cls(ids, places, counts.ravel()[key_of_token], per_text)
+        stream = np.full(padded[-1], len(keys))
+        stream[places] = key_of_token
+        return cls(np.append(ranks, vocabulary.size), stream, places, counts.ravel()[key_of_token], per_text)
+
+    @property
+    def ids(self) -> np.ndarray:
+        return self.words[self.stream]
 
     def keys(self, keying: Keying) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys of the stream's sequences in a table, and which of them starts at each place."""
-        return distinct_keys(keying.keys(sliding_window_view(self.ids, keying.length)))
+        if keying.length > 1:
+            return distinct_keys(keying.keys(sliding_window_view(self.ids, keying.length)))
+        keys, key_of_word = distinct_keys(keying.keys(self.words[:, None]))
+        return keys, key_of_word[self.stream]
 
 
 @dataclass(frozen=True)
@@ -117,7 +127,8 @@ class LanguageModel:
         """
         texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         if sum(table.size for table in self.tables) * BYTES_PER_KEY <= max_mapped_bytes:
-            scores = spread(texts).mapInArrow(lambda batches: self._score_in_place(batches), _SCORES)
+            mapped = PerWorker(documents.sparkSession, _mapped, *map(asdict, (self.vocabulary, *self.tables)))
+            scores = spread(texts).mapInArrow(lambda batches: self._score_in_place(batches, *mapped.get()), _SCORES)
         else:
             blocks = in_blocks(texts, BLOCK_BYTES).rows
             asked = blocks.groupBy("block").applyInArrow(lambda block: self._ask(block), _LOOKUPS)
@@ -128,10 +139,11 @@ class LanguageModel:
             scores = both.applyInArrow(lambda block, counts: self._score_answered(block, counts), _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
-    def _score_in_place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, lookups = MappedArrays(self.vocabulary), [MappedArrays(table).counts for table in self.tables]
+    def _score_in_place(
+        self, batches: Iterator[pa.RecordBatch], words: MappedArrays, *tables: MappedArrays
+    ) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
-            yield from self._score_block(block, words, lookups).to_batches()
+            yield from self._score_block(block, words, [table.counts for table in tables]).to_batches()
 
     def _ask(self, block: pa.Table) -> pa.Table:
         tokens, requests = Tokens.of(block["text"], MappedArrays(self.vocabulary), self.order), []
@@ -180,17 +192,24 @@ class LanguageModel:
         """From equal chances upwards, each order with a known context shares out its discounts as the one below."""
         table_keyings = keyings(self.order, self.pass_bits)
 
-        def rows_at(number: int, starts: np.ndarray) -> np.ndarray:
+        def rows_at(number: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The distinct rows of counts that the block needs from a table, and the row for each start."""
             keys, starting_at = tokens.keys(table_keyings[number])
-            return lookups[number](keys).take(starting_at[starts], axis=0)
+            return lookups[number](keys), starting_at[starts]
 
-        probability, contexts = np.full(len(tokens.places), 1 / outcomes), np.array([self.empty_context])
+        probability = np.full(len(tokens.places), 1 / outcomes)
+        contexts, context = np.array([self.empty_context]), 0
         for before, discounts in enumerate(self.discounts):
             if before:
-                contexts = rows_at(2 * before - 1, tokens.places - before)
-            count = rows_at(2 * before, tokens.places - before).ravel()
-            total, once, twice, more = contexts.T
+                contexts, context = rows_at(2 * before - 1, tokens.places - before)
+            totals, once, twice, more = contexts.T
             set_aside = discounts[0] * once + discounts[1] * twice + discounts[2] * more
-            mass = count - np.array([0, *discounts]).take(count, mode="clip") + set_aside * probability
-            np.divide(mass, total, out=probability, where=total > 0)
+            counts, ngram = rows_at(2 * before, tokens.places - before)
+            discounted = (counts - np.array([0, *discounts]).take(counts, mode="clip")).ravel()
+            total = totals[context]
+            np.divide(discounted[ngram] + set_aside[context] * probability, total, out=probability, where=total > 0)
         return probability
+
+
+def _mapped(*tables: dict) -> list[MappedArrays]:
+    return [MappedArrays(HashArrays(**table)) for table in tables]

@@ -87,8 +87,9 @@ def _components(documents: DataFrame, shingle_words: int, similarity: float, mis
 def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, scheme: SignatureScheme) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         sizes, digests, signatures = [], [], []
-        for row_id, text in zip(block["id"].to_pylist(), block["text"].to_pylist(), strict=True):
-            shingles = _shingle_hashes(text, shingle_words)
+        hashes, per_text = word_hashes(block["text"].to_pylist())
+        for row_id, words in zip(block["id"].to_pylist(), np.split(hashes, np.cumsum(per_text)[:-1]), strict=True):
+            shingles = _shingle_hashes(words, shingle_words)
             can_link = len(shingles) > 0 and row_id != NULL_ID
             sizes.append(len(shingles))
             digests.append(xxh3_128_hexdigest(shingles) if can_link else None)
@@ -103,9 +104,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], shingle_words: int, scheme: Signa
         )
 
 
-def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+def _shingle_hashes(words: np.ndarray, shingle_words: int) -> np.ndarray:
     """The distinct hashes, in ascending order."""
-    words = word_hashes(words_of(text))
     shingles = np.sort(mix(window_hashes(words, min(shingle_words, len(words)))))
     return shingles[changes(shingles)]
 

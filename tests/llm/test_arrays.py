@@ -8,12 +8,13 @@ from hypothesis import strategies as st
 
 from marmita.llm.arrays import distinct_keys, narrowed, packed, slices_within, sort_order, unpacked, widened
 from marmita.llm.hash_arrays import Shard
-from marmita.llm.hashing import byte_window_hashes, mix
+from marmita.llm.hashing import byte_window_hashes, mix, word_hashes, words_of
 from marmita.llm.suffix_array import common_prefixes, sort_suffixes
 from marmita.llm.workers import Memo
 
 quickly = settings(deadline=None, database=None, derandomize=True)
 repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"aaaaaaa", b"ab"]), max_size=40).map(b"".join)
+wordy_bytes = st.lists(st.sampled_from([b" ", b"\r", b"\0", b"a", b"A", b"\xc1", b"x" * 7, b"x" * 16])).map(b"".join)
 keys_with_ties = st.lists(st.one_of(st.integers(0, 9), st.integers(0, 2**64 - 1)), max_size=60)
 
 
@@ -38,6 +39,15 @@ def test_windows_hash_alike_exactly_if_they_are_equal(text, width):
     assert len(set(zip(hashes, windows, strict=True))) == len(set(hashes)) == len(set(windows))
 
 
+@quickly
+@given(st.lists(wordy_bytes))
+def test_words_of_any_length_hash_alike_exactly_if_they_are_equal(texts):
+    hashes, per_text = word_hashes(texts)
+    words = [word for text in texts for word in words_of(text)]
+    assert per_text.tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(zip(hashes.tolist(), words, strict=True))) == len(set(hashes.tolist())) == len(set(words))
+
+
 @quickly
 @given(keys_with_ties)
 def test_keys_are_sorted_stably(values):
