@@ -16,7 +16,11 @@ from marmita.sources.folders import Folder, TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and a Python worker each hold a batch more than once, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 T = TypeVar("T")
 
@@ -37,12 +41,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 class Steps:
     """The intermediate tables of a job with many steps, which take up disk only while they are needed.
 
-    Inside the ``with`` block, the shuffle files of an action go as soon as it has ended. Stored tables go
-    when they are released or the block ends, so a result that outlives the block is :func:`materialize`-d.
+    Inside the ``with`` block, Arrow batches are small, and the shuffle files of an action go as soon as it has
+    ended. Stored tables go when they are released or the block ends, so use :func:`materialize` for a result.
     """
 
     # Blocks may overlap in threads. With one stack for all, the last to end restores what the first found.
-    _earlier_settings: ClassVar[dict[SparkSession, list[str]]] = defaultdict(list)
+    _earlier_settings: ClassVar[dict[SparkSession, list[dict[str, str]]]] = defaultdict(list)
     _lock = threading.Lock()
 
     def __init__(self, spark: SparkSession, label: str):
@@ -63,15 +67,19 @@ class Steps:
 
     def __enter__(self) -> Self:
         with Steps._lock:
-            Steps._earlier_settings[self._spark].append(self._spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
-            self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+            Steps._earlier_settings[self._spark].append({name: self._spark.conf.get(name) for name in _STEP_SETTINGS})
+            self._apply(_STEP_SETTINGS)
         return self
 
     def __exit__(self, *_: object) -> None:
         with Steps._lock:
-            self._spark.conf.set(_SHUFFLE_CLEANUP_SETTING, Steps._earlier_settings[self._spark].pop())
+            self._apply(Steps._earlier_settings[self._spark].pop())
         self.release(*self._folders)
 
+    def _apply(self, settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            self._spark.conf.set(name, value)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
