@@ -3,29 +3,31 @@
 import re
 import struct
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marmita.llm.arrays import text_blocks
-from marmita.llm.corpus import spread, text_bytes
-from marmita.llm.workers import Memo, PerWorker
+from marmita.llm.corpus import spread, valid_text
+from marmita.llm.workers import PerWorker
 
 ID_BYTES = 4
 
-_BLOCK_BYTES = 1 << 20
-_REMEMBERED_WORDS = 800_000
+_BLOCK_BYTES = 6 << 20
+_REMEMBERED_BYTES = 32 << 20
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha() and letter.lower().isalpha()]
 _CLOSING_SIGNS = ".,;:!?"
 _PLAIN_WORD = re.compile(f"([{''.join(_LATIN_LETTERS)}]+)([{_CLOSING_SIGNS}]*)")
 # A text on which a tokenizer shows whether the shortcuts below hold for it.
 _PROBE = " ".join(
     [
-        " One  word,\ttwo's\n\n3 4\r\n\x0b\x0c. e \u0301b",
+        " One  word,\ttwo's\n\n3 4\r\n\x0b\x0c. e ́b",
         "".join(_LATIN_LETTERS) + _CLOSING_SIGNS,
         *(letter + sign for letter in _LATIN_LETTERS for sign in _CLOSING_SIGNS),
     ]
@@ -38,59 +40,79 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFram
     Ids are unsigned little-endian 32-bit integers in one binary value, which training code can map as it is.
     A null or empty text has just the end id.
     """
-    encoder = PerWorker(documents.sparkSession, _text_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = PerWorker(documents.sparkSession, _block_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
     end = _as_bytes([end_id])
 
     def tokenize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            ids = [encoded + end for encoded in map(encoder.get(), block["text"].to_pylist())]
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": pa.array(ids, pa.binary())})
+            ids = pc.binary_join_element_wise(encoder.get()(block["text"]), end, b"")
+            yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+        pa.default_memory_pool().release_unused()
 
-    texts = spread(documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")))
+    texts = spread(documents.select(F.col("doc_id").cast("long"), valid_text().alias("text")))
     return texts.mapInArrow(tokenize_blocks, "doc_id LONG, ids BINARY")
 
 
-def _text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """The quickest way to the tokenizer's own ids.
+class _WordByWord:
+    """Encodes texts by their words, and remembers a bounded number of these in two compact arrays.
 
-    If it drops white space, a text's ids are those of its words, and these can be remembered.
+    When they are full the newer half goes: in text, the words that come first are mostly the frequent ones.
     """
+
+    def __init__(self, encode_word: Callable[[str], bytes]):
+        self._encode_word = encode_word
+        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        asked_as, places = pc.index_in(self._known["word"], distinct), np.full(len(distinct), -1)
+        places[asked_as.drop_null()] = np.flatnonzero(asked_as.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        added = pa.record_batch({"word": new, "ids": _each(self._encode_word, new)})
+        self._known = pa.concat_batches([self._known, added])
+        return self._known["ids"].take(places)
+
+
+def _block_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """The quickest way to the tokenizer's own ids. If it drops white space, a text's ids are those of its words."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole = partial(_encode_whole, tokenizer)
-    probe = " ".join([_PROBE, *(f"a{token}" for token in tokenizer.get_added_tokens_decoder().values())]).encode()
-    for words in (_plain_word_memo(tokenizer), Memo(whole, _REMEMBERED_WORDS)):
-        if _encode_by_word(words, probe) == whole(probe):
-            return partial(_encode_by_word, words)
-    return whole
-
-
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    probe = pa.array([_PROBE, *(f"a{token}" for token in tokenizer.get_added_tokens_decoder().values())])
+    for encode_word in (_plain_word_encoder(tokenizer), whole):
+        if (by_word := _WordByWord(encode_word))(probe) == _each(whole, probe):
+            return by_word
+    return partial(_each, whole)
 
 
-def _encode_by_word(words: Memo, text: bytes) -> bytes:
-    return b"".join(map(words.__getitem__, text.split()))
+def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
+    return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _plain_word_memo(tokenizer: Tokenizer) -> Memo:
+def _plain_word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     """Words of Latin letters go straight to the tokenizer's model, spelt as its earlier steps spell each letter.
 
     Those steps take three times as long as the model does.
     """
     model, spelling = tokenizer.model, {ord(letter): _prepared(tokenizer, letter) for letter in _LATIN_LETTERS}
+    encode_signs = lru_cache(partial(_encode_whole, tokenizer))
 
-    def encode_word(word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace"))):
+    def encode_word(word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
             return _encode_whole(tokenizer, word)
         letters, signs = plain.groups()
-        if signs:
-            return words[letters.encode()] + words[signs.encode()]
-        return _as_bytes([token.id for token in model.tokenize(letters.translate(spelling))])
+        return _as_bytes([token.id for token in model.tokenize(letters.translate(spelling))]) + encode_signs(signs)
 
-    words = Memo(encode_word, _REMEMBERED_WORDS)
-    return words
+    return encode_word
 
 
 def _prepared(tokenizer: Tokenizer, text: str) -> str:
@@ -101,5 +123,9 @@ def _prepared(tokenizer: Tokenizer, text: str) -> str:
     return text
 
 
+def _each(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    return pa.array(map(encode, texts.to_pylist()), pa.binary())
+
+
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
