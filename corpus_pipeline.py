@@ -16,6 +16,10 @@ from marmita.llm.queries import WORD_TOKENIZER, tokenizer_file, toxicity_model
 from marmita.llm.substring_dedup import remove_repeats
 from marmita.workspace import Steps, materialize
 
+# Every passage of more than 50 words is this long, while a stock sentence, which is no reason to edit a
+# document, mostly is not.
+PASSAGE_BYTES = 100
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the labelled ones, calls toxic."""
@@ -34,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that a document with a lesser id has too, and bring ``n_chars`` up to date."""
-    shortened = remove_repeats(docs)
+    shortened = remove_repeats(docs, PASSAGE_BYTES)
     if "n_chars" not in docs.columns:
         return shortened
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
