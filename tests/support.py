@@ -98,12 +98,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
-    """Run SQL with the raw tables of ``data_dir`` as views."""
+    """Run SQL with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
-        for name in RAW_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
