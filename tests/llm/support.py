@@ -2,14 +2,12 @@
 
 import random
 from collections.abc import Iterable
-from pathlib import Path
 
-import duckdb
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import table, tuples
+from tests.support import run_duckdb, table, tuples
 
 Document = tuple[int | None, str | None]
 
@@ -79,9 +77,7 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pass_on, rows.schema)
 
 
-def assert_matches_sql(rows: DataFrame, data_dir: str, name: str, statement: str) -> None:
-    """Compare with what DuckDB makes of the table ``name``."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
-        expected = connection.sql(statement)
-        assert tuples(rows, *expected.columns) == in_order(expected.fetchall())
+def assert_agrees_with_sql(rows: DataFrame, data_dir: str, statement: str) -> None:
+    """Compare the columns that the statement has with what DuckDB makes of it."""
+    expected = run_duckdb(data_dir, statement)
+    assert tuples(rows, *expected.schema.names) == in_order(tuple(row.values()) for row in expected.to_pylist())

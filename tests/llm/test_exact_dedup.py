@@ -6,7 +6,7 @@ from hashlib import sha256
 
 from marmita.llm import queries, queries_sql
 from marmita.llm.exact_dedup import drop_copies, find_copies
-from tests.llm.support import ODD_DOCUMENTS, assert_matches_sql, documents, failing_once, in_order, prose, rank
+from tests.llm.support import ODD_DOCUMENTS, assert_agrees_with_sql, documents, failing_once, in_order, prose, rank
 from tests.support import settings, tuples
 
 
@@ -22,7 +22,7 @@ def brute_force(rows) -> list[tuple]:
 
 
 def test_the_sample_documents(spark, data_dir):
-    assert_matches_sql(queries.exact_copies(spark, data_dir), data_dir, "documents", queries_sql.EXACT_COPIES)
+    assert_agrees_with_sql(queries.exact_copies(spark, data_dir), data_dir, queries_sql.EXACT_COPIES)
 
 
 def test_odd_rows_and_lost_tasks(spark):

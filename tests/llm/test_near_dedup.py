@@ -11,7 +11,7 @@ from marmita.llm.hashing import mix
 from marmita.llm.near_dedup import drop_near_copies, find_near_copies
 from marmita.llm.signatures import SignatureScheme
 from marmita.workspace import Steps
-from tests.llm.support import ODD_DOCUMENTS, assert_matches_sql, documents, edited, in_order, prose
+from tests.llm.support import ODD_DOCUMENTS, assert_agrees_with_sql, documents, edited, in_order, prose
 from tests.support import table, tuples
 
 
@@ -38,7 +38,7 @@ def brute_force(rows, width: int) -> list[tuple]:
 
 
 def test_the_sample_documents(spark, data_dir):
-    assert_matches_sql(queries.near_copies(spark, data_dir), data_dir, "documents", queries_sql.NEAR_COPIES)
+    assert_agrees_with_sql(queries.near_copies(spark, data_dir), data_dir, queries_sql.NEAR_COPIES)
 
 
 def test_odd_rows_a_chain_and_a_large_group_around_the_threshold(spark, as_if_large):

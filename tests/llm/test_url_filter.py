@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marmita.llm import queries, queries_sql
 from marmita.llm.url_filter import Rule, UrlVocabulary, drop_blocked, judge_urls
-from tests.llm.support import assert_matches_sql
+from tests.llm.support import assert_agrees_with_sql
 from tests.support import physical_plan, table, tuples
 
 VOCABULARY = UrlVocabulary(strict=["bad", "link farm"], soft={"bet": 1.5, "free": 0.5, "win": 0.5})
@@ -19,7 +19,7 @@ def pages(spark, urls):
 def test_the_sample_pages_are_judged_from_their_urls_alone(spark, data_dir):
     verdicts = queries.url_verdicts(spark, data_dir)
     assert "html" not in physical_plan(verdicts) and "Exchange" not in physical_plan(verdicts)
-    assert_matches_sql(verdicts, data_dir, "pages", queries_sql.URL_RULE_MATCHES)
+    assert_agrees_with_sql(verdicts, data_dir, queries_sql.URL_RULE_MATCHES)
 
 
 def test_the_longest_rule_that_fits_decides(spark):
