@@ -23,7 +23,7 @@ from marmita.operators.joins import lookup
 from marmita.workspace import Steps, materialize
 
 MIN_LENGTH = 50
-COPIES_PER_ROUTE = 2048
+COPIES_PER_ROUTE = 256
 
 _SORTED_AT_ONCE = 1 << 19
 _WINDOWS_PER_BATCH = 1 << 15
@@ -81,7 +81,8 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         row = np.repeat(np.arange(len(block)), sizes)
         offset = np.arange(len(data)) - offsets_of(sizes)[row]
         is_window = offset + length <= sizes[row]
-        is_repeat = is_window & _has_lesser_owner(data, np.where(is_window, block["id"].to_numpy()[row], NULL_ID), length)
+        owners = np.where(is_window, block["id"].to_numpy()[row], NULL_ID)
+        is_repeat = is_window & _has_lesser_owner(data, owners, length)
 
         starts, counts = runs(changes(is_repeat, row))
         starts, counts = starts[is_repeat[starts]], counts[is_repeat[starts]]
