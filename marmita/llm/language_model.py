@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marmita.llm.arrays import changes, distinct_keys, offsets_of, packed, ragged_range, runs, text_blocks, unpacked
 from marmita.llm.corpus import in_blocks, spread, text_bytes
 from marmita.llm.hash_arrays import BYTES_PER_KEY, HashArrays, MappedArrays
-from marmita.llm.hashing import shard_of, word_hashes, words_of
+from marmita.llm.hashing import shard_of, word_hashes
 from marmita.llm.ngram_counts import Keying
 from marmita.llm.workers import PerWorker
 
