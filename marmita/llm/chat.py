@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from marmita.functions.columns import ColumnOrName
 from marmita.llm.corpus import or_empty
+from marmita.operators.joins import lookup
+from marmita.operators.ordered import with_position
+from marmita.workspace import materialize
 
 TURNS_PER_STRETCH = 4096
 
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _LAST_TURN = 2**63 - 1
+_TURN_ORDER = ["turn", "role", "text"]
 
 
 class RoleFormat(NamedTuple):
@@ -119,8 +123,8 @@ def format_turns(
     """
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn")
-    placed = _with_state(turns.select(F.struct("conv_id").alias("conversation"), turn, role, text), turns_per_stretch)
-    return placed.select(
+    spoken = turns.select(F.struct("conv_id").alias("conversation"), turn, role, text)
+    return _with_state(_in_stretches(spoken, turns_per_stretch)).select(
         "conversation.conv_id",
         "position",
         "role",
@@ -144,13 +148,31 @@ def validate(formatted: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE) -
     )
 
 
-def _with_state(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
+def _in_stretches(turns: DataFrame, size: int) -> DataFrame:
+    """Add a ``stretch`` that rises along a conversation and has at most ``size`` rows, so that a huge one is split.
+
+    A stretch is a range of turn numbers. Where numbers repeat so often that a range has too many rows, these
+    are ranked by a distributed sort and cut by their rank.
+    """
+    numbers = F.expr(f"turn DIV {size:d}").alias("numbers")
+    ranged = turns.withColumn("range", F.xxhash64("conversation", numbers))
+    crowded = materialize(ranged.groupBy("range").count().where(F.col("count") > size).select("range"), "crowded")
+
+    def cut(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.select(*turns.columns, F.struct(numbers, part.cast("long").alias("part")).alias("stretch"))
+
+    if crowded.isEmpty():
+        return cut(turns, F.lit(0))
+    sparse, dense = (lookup(ranged, crowded, "range", how) for how in ("left_anti", "left_semi"))
+    ranked = with_position(dense, ["conversation", *_TURN_ORDER]).rows
+    return cut(sparse, F.lit(0)).union(cut(ranked, F.expr(f"position DIV {size:d}")))
+
+
+def _with_state(turns: DataFrame) -> DataFrame:
     """Add each turn's ``position``, and as ``state`` the role before it.
 
-    A conversation is sorted in stretches of turn numbers, so that no task holds all of a huge one unless its
-    rows share their numbers. What a stretch inherits comes from one summary row for each earlier stretch.
+    Each stretch is sorted by itself. What it inherits comes from one summary row for each earlier stretch.
     """
-    turns = turns.withColumn("stretch", F.expr(f"turn DIV {turns_per_stretch:d}"))
     keys = ["conversation", "stretch"]
     stretches = turns.groupBy(*keys).agg(F.count("*").alias("size"), F.max(F.struct("turn", "role")).alias("last"))
     earlier = Window.partitionBy("conversation").orderBy("stretch")
@@ -159,7 +181,7 @@ def _with_state(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
         (F.sum("size").over(earlier) - F.col("size")).alias("turns_before"),
         F.lag("last.role").over(earlier).alias("state_before"),
     )
-    in_order = Window.partitionBy(*keys).orderBy("turn", "role", "text")
+    in_order = Window.partitionBy(*keys).orderBy(*_TURN_ORDER)
     return turns.join(inherited.where("turns_before > 0"), keys, "left").withColumns(
         {
             "position": F.zeroifnull("turns_before") + F.row_number().over(in_order) - 1,

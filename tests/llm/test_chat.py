@@ -1,7 +1,7 @@
 """Chat formatting by round trip. All turns are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
@@ -80,6 +80,17 @@ def test_nulls_ties_and_repeated_rows_have_a_fixed_place(spark):
     assert validate(format_turns(turns(spark, []))).count() == 0
 
 
+def test_a_huge_conversation_whose_turn_numbers_repeat_is_spread_over_tasks(spark, as_if_large):
+    draw = random.Random(0)
+    rows = [(None, draw.randrange(3), ROLES[draw.choice("ua")], draw.choice("xyz")) for _ in range(600)]
+    rows += [*[(None, 0, "system", "copy")] * 600, (None, -40, "user", "first"), (None, 40, "tool", "last")]
+    rows += [*[(1, None, "user", "copy")] * 30, (2, 0, "user", "Hi"), (2, 1, "assistant", "Ho")]
+    cut = format_turns(turns(spark, rows), turns_per_stretch=16).withColumn("task", F.spark_partition_id())
+    found = tuples(cut)
+    assert [row[:-1] for row in found] == tuples(format_turns(turns(spark, rows)))
+    assert max(Counter(row[-1] for row in found).values()) < len(rows) / 3
+
+
 def test_a_template_can_have_its_own_roles_and_learn_the_end_of_a_turn(spark):
     bot = RoleFormat("<|bot|>", "<|end|>", followed_by=["bot"], learn_text=True, learn_closing=True)
     template = ChatTemplate({"bot": bot}, first_roles=["bot"], last_roles=["bot"], begin="<|go|>")
