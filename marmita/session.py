@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark would list each of up to 10,000 folders in a task of its own, which costs more than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The JVM never compiles a longer method. Past this size Spark falls back to several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression triples the time to build wide plans.
