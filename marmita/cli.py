@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marmita.domain.contracts import RELATIONAL_TABLES
 from marmita.domain.schemas import RAW_TABLES
 from marmita.lake import Lake
-from marmita.plans import elt, polling, seeding
+from marmita.plans import elt, erasure, polling, seeding
 from marmita.queries import (
     deliveries,
     documents,
@@ -140,6 +140,12 @@ def _compact_events(spark: SparkSession, args: argparse.Namespace) -> None:
     event_ledger(spark, args.lake).compact(args.rows_per_file)
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase people from the bronze tables, and print the earlier copies that are left for you to delete."""
+    for path in erasure.erase_persons(spark.read.text(args.cpfs).toDF("cpf"), args.lake).to_purge:
+        print(path)
+
+
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
     return Database(spark, args.jdbc_url, credentials)
@@ -214,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     load_store.add_argument("--append", action="store_true", help="keep the rows that the target has")
 
     command("compact-events", _compact_events).add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    command("erase", _erase).add_argument("cpfs", help="a text file with one CPF on each line")
     return parser
 
 

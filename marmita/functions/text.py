@@ -16,6 +16,11 @@ def digits_of(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
+def identifying_digits(text: ColumnOrName) -> Column:
+    """The digits of a tax ID or phone number; null for placeholders such as ``00000-0000`` that have only one kind."""
+    return F.nullif(F.regexp_replace(digits_of(text), r"\A(.)\1*+\z", ""), F.lit(""))
+
+
 def comma_joined(values: ColumnOrName) -> Column:
     """An array's non-null elements as text; null for a null array."""
     return F.array_join(to_column(values).cast("array<string>"), ",")

@@ -1,9 +1,9 @@
 """Finding the records, across systems, that belong to one person."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marmita.functions.text import digits_of, render
+from marmita.functions.text import identifying_digits, render
 from marmita.operators.components import connected_components
 from marmita.operators.joins import lookup
 from marmita.operators.shaping import union_labelled
@@ -18,7 +18,7 @@ def identity_clusters(tables: Tables) -> DataFrame:
     are never paired. All that share a CPF are one node, and each phone number links its holders' CPFs
     to the least of them, so only the few phones that several people share enter the graph.
     """
-    links = _link_digits("cpf").alias("cpf"), _link_digits("phone_number").alias("phone")
+    links = identifying_digits("cpf").alias("cpf"), identifying_digits("phone_number").alias("phone")
     records = union_labelled({name: rows.select("seq", *links) for name, rows in tables.items()})
     holders = records.dropna().groupBy("phone").agg(F.min("cpf").alias("phone_cpf"))
     node = F.coalesce("cpf", "phone_cpf", render("phone {phone}"), render("record {table_name} {seq}"))
@@ -32,8 +32,3 @@ def identity_clusters(tables: Tables) -> DataFrame:
     return lookup(members, materialize(clusters, "clusters"), "cluster").selectExpr(
         "table_name", "seq", "least.table_name AS cluster_table", "least.seq AS cluster_seq", "cluster_size"
     )
-
-
-def _link_digits(column: str) -> Column:
-    """A value's digits; null for placeholders such as ``00000-0000`` that lack two different ones."""
-    return F.nullif(F.regexp_replace(digits_of(column), r"\A(.)\1*+\z", ""), F.lit(""))

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 _OUTGOING = "_outgoing"
+_STAGING = "_staging"
 _VERSION = "snapshot_version="
 
 
@@ -99,7 +100,7 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new path beside this folder. Whatever is still in it afterwards is discarded."""
-        staged = self.sibling(f"_staging/{version_name()}")
+        staged = self.sibling(f"{_STAGING}/{version_name()}")
         try:
             yield staged
         finally:
@@ -132,9 +133,20 @@ class Folder:
         versions = self.child_names(_VERSION)
         return self.child(versions[-1]) if versions else None
 
+    def earlier_copies(self) -> list[Folder]:
+        """Outdated versions, replaced contents, and whatever is staged beside this folder."""
+        latest, staging = self.latest_version(), self.sibling(_STAGING)
+        outdated = [self.child(name) for name in self.child_names() if name != latest.name] if latest else []
+        replaced = [self._history, self._outgoing] if self.exists() else [self._history]
+        return [*outdated, *filter(Folder.exists, replaced), *map(staging.child, staging.child_names())]
+
     def _archive(self, contents: Folder) -> None:
         if contents.exists():
-            contents.move_to(self.sibling(f"_history/{self.name}/{version_name()}"))
+            contents.move_to(self._history.child(version_name()))
+
+    @property
+    def _history(self) -> Folder:
+        return self.sibling(f"_history/{self.name}")
 
     @property
     def _outgoing(self) -> Folder:
