@@ -31,8 +31,9 @@ THRESHOLD = 0.5
 _NGRAM_LENGTHS = range(3, 7)
 _FEATURE_BITS = 22
 _SATURATION = 3
-# The value of the G statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# The value of the G statistic that chance exceeds once in 100,000 times: a few hundred texts have that many n-grams.
+_SIGNIFICANT = 19.51
+_LEAST_FEATURES = 100
 _L2_PENALTY = 3.0
 _ITERATIONS = 50
 _EXAMPLES_PER_TASK = 8_000
@@ -77,10 +78,10 @@ def train(
 ) -> ToxicityModel:
     """Fit a model to the documents for whose ``doc_id`` the table ``labels`` has a ``toxic`` of 0 or 1.
 
-    Beyond ``max_examples`` labels, that many are chosen by a hash of the id. The ``max_features`` n-grams
-    that differ most significantly between the classes are used. Null labels and ids are ignored, and of
-    conflicting labels 1 wins. With fewer than two classes, every text gets the smoothed share of toxic
-    examples, which is below the threshold when there are no labels at all.
+    Beyond ``max_examples`` labels, that many are chosen by a hash of the id. Up to ``max_features`` n-grams
+    that differ significantly between the classes are used, or the best hundred where labels are too few for
+    that. Null labels and ids are ignored, and of conflicting labels 1 wins. With fewer than two classes, every
+    text gets the smoothed share of toxic examples, which is below the threshold when there are no labels at all.
     """
     with Steps(documents.sparkSession, "toxicity") as steps:
         examples = _examples(documents, labels, max_examples, steps)
@@ -116,8 +117,9 @@ def _log_count_ratios(examples: DataFrame, limit: int, steps: Steps) -> tuple[np
     # Two imagined occurrences, split as the classes are, leave the ratio of a rare n-gram near zero.
     ratio = F.log(F.col("toxic") / shares["toxic"] + 2) - F.log(F.col("clean") / shares["clean"] + 2)
     rated = counts.select("feature", ratio.alias("ratio"), (2 * (clean_term + toxic_term)).alias("significance"))
-    best = rated.where(F.col("significance") > _SIGNIFICANT).orderBy(F.desc("significance"), "feature").limit(limit)
-    chosen = best.toArrow().sort_by("feature")
+    best = rated.orderBy(F.desc("significance"), "feature").limit(limit).toArrow()
+    significant = np.count_nonzero(best["significance"].to_numpy() > _SIGNIFICANT)
+    chosen = best[: max(significant, _LEAST_FEATURES)].sort_by("feature")
     return chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
 
 

@@ -40,6 +40,19 @@ def test_dropping_keeps_clean_rows_unchanged(spark, model):
     assert model.score(documents(spark, [])).count() == 0
 
 
+def test_a_handful_of_labels_is_enough_to_learn_from(spark):
+    rows = [(seed, prose(seed, 3) + (" grumblewort" if seed < 3 else "")) for seed in range(8)]
+    few = train(documents(spark, rows), table(spark, LABELS, [(seed, int(seed < 3)) for seed, _ in rows]))
+    unseen = documents(spark, [(1, "you grumblewort"), (2, "hello")])
+    assert tuples(few.score(unseen), "doc_id", "predicted") == [(1, 1), (2, 0)]
+
+
+def test_labelled_texts_without_any_ngram_give_the_share_of_toxic_ones(spark):
+    rows = documents(spark, [(1, None), (2, ""), (3, "")])
+    scores = train(rows, table(spark, LABELS, [(1, 1), (2, 0), (3, 0)])).score(rows)
+    assert [score for (score,) in tuples(scores, "score")] == pytest.approx([1.5 / 4.5] * 3)
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_without_two_classes_every_text_gets_the_same_score(spark, labels, predicted):
     rows = documents(spark, [(1, "one"), (2, None), (3, "three")])
