@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marmita.llm.arrays import packed, ragged_range, unpacked
 from marmita.llm.corpus import total_bytes
-from marmita.llm.tokenizing import ID_BYTES, tokenize
+from marmita.llm.tokenizing import ID_BYTES, ID_TYPE, narrowest_id_type, tokenize
 
 WINDOW = 2048
 END_ID = 1
@@ -38,9 +38,10 @@ def pack(
     if window < 1:
         raise ValueError("A window must hold at least one token")
     pools = max(1, math.ceil(total_bytes(documents) / pool_bytes))
-    tokens = tokenize(documents, tokenizer_file, end_id)
-    pooled = tokens.withColumn("pool", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, window), _PIECES)
+    id_type = narrowest_id_type(tokenizer_file, end_id)
+    tokens = tokenize(documents, tokenizer_file, end_id, id_type, with_hash=True)
+    pooled = tokens.select("doc_id", "ids", F.pmod("row_hash", F.lit(pools)).alias("pool"))
+    return pooled.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, window, id_type), _PIECES)
 
 
 def assemble(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -103,9 +104,9 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
     return sequences, offsets
 
 
-def _pack_pool(pool: pa.Table, window: int) -> pa.Table:
+def _pack_pool(pool: pa.Table, window: int, id_type: np.dtype) -> pa.Table:
     pool = pool.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-    ids, doc_tokens = unpacked(pool["ids"], np.uint32)
+    ids, doc_tokens = unpacked(pool["ids"], id_type)
     piece_counts = -(-doc_tokens // window)
     row = np.repeat(np.arange(len(pool)), piece_counts)
     starts = ragged_range(np.zeros_like(piece_counts), piece_counts) * window
@@ -119,6 +120,6 @@ def _pack_pool(pool: pa.Table, window: int) -> pa.Table:
             "doc_tokens": doc_tokens[row],
             "sequence_id": (pool["pool"][0].as_py() << _POOL_BITS) + sequences,
             "offset": offsets,
-            "ids": packed(ids, lengths),
+            "ids": packed(ids.astype(ID_TYPE, copy=False), lengths),
         }
     )

@@ -1,9 +1,8 @@
 """Token ids from a file of the ``tokenizers`` library."""
 
-import re
-import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,18 +11,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
-from marmita.llm.arrays import text_blocks
+from marmita.llm.arrays import offsets_of, slices_within, text_blocks, unpacked
 from marmita.llm.corpus import spread, valid_text
+from marmita.llm.word_merges import WordMerges
 from marmita.llm.workers import PerWorker
 
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
+ID_BYTES = ID_TYPE.itemsize
 
+_SHORT_ID_TYPE = np.dtype("<u2")
+_HASH_SEED = 42
 _BLOCK_BYTES = 6 << 20
+_MERGED_BYTES = 256 << 10
 _REMEMBERED_BYTES = 32 << 20
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha() and letter.lower().isalpha()]
 _CLOSING_SIGNS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{''.join(_LATIN_LETTERS)}]+)([{_CLOSING_SIGNS}]*)")
 # A text on which a tokenizer shows whether the shortcuts below hold for it.
 _PROBE = " ".join(
     [
@@ -34,23 +38,34 @@ _PROBE = " ".join(
 )
 
 
-def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def tokenize(
+    documents: DataFrame, tokenizer_file: str, end_id: int, id_type: np.dtype = ID_TYPE, with_hash: bool = False
+) -> DataFrame:
     """Return ``doc_id`` and ``ids``: the ids of each text and then ``end_id``, without other special tokens.
 
-    Ids are unsigned little-endian 32-bit integers in one binary value, which training code can map as it is.
-    A null or empty text has just the end id.
+    Ids are unsigned little-endian 32-bit integers in one binary value, which training code can map as it is;
+    for a shuffle, ask for the :func:`narrowest_id_type`. A null or empty text has just the end id.
+    ``with_hash`` adds a ``row_hash`` of both columns, which is the same for every ``id_type``.
     """
-    encoder = PerWorker(documents.sparkSession, _block_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
-    end = _as_bytes([end_id])
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = PerWorker(documents.sparkSession, _block_encoder, definition, id_type)
+    end = np.array([end_id], id_type).tobytes()
 
     def tokenize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             ids = pc.binary_join_element_wise(encoder.get()(block["text"]), end, b"")
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+            hashes = {"row_hash": _row_hashes(block["doc_id"], ids, id_type)} if with_hash else {}
+            yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids, **hashes})
         pa.default_memory_pool().release_unused()
 
     texts = spread(documents.select(F.col("doc_id").cast("long"), valid_text().alias("text")))
-    return texts.mapInArrow(tokenize_blocks, "doc_id LONG, ids BINARY")
+    return texts.mapInArrow(tokenize_blocks, "doc_id LONG, ids BINARY" + (", row_hash LONG" if with_hash else ""))
+
+
+def narrowest_id_type(tokenizer_file: str, end_id: int) -> np.dtype:
+    """16 bits if they hold ``end_id`` and every id of the tokenizer, or else 32."""
+    greatest = max([end_id, *Tokenizer.from_file(str(tokenizer_file)).get_vocab().values()])
+    return _SHORT_ID_TYPE if greatest <= np.iinfo(_SHORT_ID_TYPE).max else ID_TYPE
 
 
 class _WordByWord:
@@ -59,8 +74,8 @@ class _WordByWord:
     When they are full the newer half goes: in text, the words that come first are mostly the frequent ones.
     """
 
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._encode_word = encode_word
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
+        self._encode_words = encode_words
         self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -76,56 +91,44 @@ class _WordByWord:
         places[asked_as.drop_null()] = np.flatnonzero(asked_as.is_valid())
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        added = pa.record_batch({"word": new, "ids": _each(self._encode_word, new)})
+        added = pa.record_batch({"word": new, "ids": self._encode_words(new)})
         self._known = pa.concat_batches([self._known, added])
         return self._known["ids"].take(places)
 
 
-def _block_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+def _block_encoder(definition: str, id_type: np.dtype = ID_TYPE) -> Callable[[pa.Array], pa.Array]:
     """The quickest way to the tokenizer's own ids. If it drops white space, a text's ids are those of its words."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole = partial(_encode_whole, tokenizer)
+    one_by_one, merges = partial(_encode_one_by_one, tokenizer, id_type), WordMerges.of(tokenizer)
+    together = [partial(_encode_together, tokenizer, merges, id_type)] if merges else []
     probe = pa.array([_PROBE, *(f"a{token}" for token in tokenizer.get_added_tokens_decoder().values())])
-    for encode_word in (_plain_word_encoder(tokenizer), whole):
-        if (by_word := _WordByWord(encode_word))(probe) == _each(whole, probe):
+    for encode_words in (*together, one_by_one):
+        if (by_word := _WordByWord(encode_words))(probe) == one_by_one(probe):
             return by_word
-    return partial(_each, whole)
-
-
-def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
-    return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-
-
-def _plain_word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
-    """Words of Latin letters go straight to the tokenizer's model, spelt as its earlier steps spell each letter.
-
-    Those steps take three times as long as the model does.
-    """
-    model, spelling = tokenizer.model, {ord(letter): _prepared(tokenizer, letter) for letter in _LATIN_LETTERS}
-    encode_signs = lru_cache(partial(_encode_whole, tokenizer))
-
-    def encode_word(word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return _encode_whole(tokenizer, word)
-        letters, signs = plain.groups()
-        return _as_bytes([token.id for token in model.tokenize(letters.translate(spelling))]) + encode_signs(signs)
-
-    return encode_word
+    return one_by_one
 
 
-def _prepared(tokenizer: Tokenizer, text: str) -> str:
-    if tokenizer.normalizer is not None:
-        text = tokenizer.normalizer.normalize_str(text)
-    if tokenizer.pre_tokenizer is not None:
-        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
-    return text
+def _encode_one_by_one(tokenizer: Tokenizer, id_type: np.dtype, texts: pa.Array) -> pa.Array:
+    ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+    return pa.array((np.array(own, id_type).tobytes() for own in ids), pa.binary())
 
 
-def _each(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
-    return pa.array(map(encode, texts.to_pylist()), pa.binary())
+def _encode_together(tokenizer: Tokenizer, merges: WordMerges, id_type: np.dtype, words: pa.Array) -> pa.Array:
+    """Merge the words in arrays, and leave to the library those that need it."""
+    covered = merges.covers(words)
+    plain, others = words.filter(covered), words.filter(~covered)
+    parts = slices_within(pc.binary_length(plain).to_numpy(), _MERGED_BYTES)
+    ids = [*(merges.encode(plain[part], id_type) for part in parts), _encode_one_by_one(tokenizer, id_type, others)]
+    return pa.concat_arrays(ids).take(np.where(covered, np.cumsum(covered), len(plain) + np.cumsum(~covered)) - 1)
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _row_hashes(doc_ids: pa.Array, ids: pa.Array, id_type: np.dtype) -> np.ndarray:
+    """The ``xxhash64`` of each ``doc_id`` and its ids at full width."""
+    values, counts = unpacked(ids, id_type)
+    hashes = []
+    for doc_id, (start, end) in zip(doc_ids.to_pylist(), pairwise(offsets_of(counts).tolist()), strict=True):
+        seed = _HASH_SEED if doc_id is None else xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), _HASH_SEED)
+        hashes.append(xxh64_intdigest(values[start:end].astype(ID_TYPE), seed))
+    return np.array(hashes, np.uint64).view(np.int64)

@@ -1,19 +1,25 @@
 """Packing against the tokenizer's own ids and a plain best-fit search."""
 
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
+from cProfile import Profile
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marmita.llm import queries
 from marmita.llm.corpus import read_corpus_table
 from marmita.llm.packing import assemble, best_fit_decreasing, pack
-from marmita.llm.tokenizing import tokenize
+from marmita.llm.tokenizing import _block_encoder, narrowest_id_type, tokenize
+from marmita.llm.word_merges import WordMerges
 from tests.llm.support import ODD_DOCUMENTS, documents, in_order
 from tests.support import tuples
 
@@ -24,6 +30,10 @@ def expected_ids(rows, name: str = queries.WORD_TOKENIZER) -> list[tuple]:
     return [(doc_id, np.array(own, "<u4")) for (doc_id, _), own in zip(rows, ids, strict=True)]
 
 
+def word_tokenizer_definition() -> str:
+    return Path(queries.tokenizer_file(queries.WORD_TOKENIZER)).read_text(encoding="utf-8")
+
+
 def sequence_lengths(pieces, window: int) -> list[int]:
     """Also asserts that each sequence is filled from 0 without gaps."""
     ends = defaultdict(int)
@@ -73,6 +83,50 @@ def test_remembered_words_of_any_letters_marks_and_signs_have_the_ids_of_the_who
     assert tuples(found) == [(doc_id, ids.tobytes()) for doc_id, ids in expected_ids(rows)]
 
 
+@pytest.mark.parametrize("characters", ["etaoinshrÉñç", "etaoin0123-/@.", "оеаинтсрΣλ", "的一是不了人，。🙂"])
+def test_new_words_take_no_call_each(characters):
+    # Words made up for the test, nearly all of them different.
+    draw = random.Random(0)
+    words = ["".join(draw.choices(characters, k=draw.randint(6, 12))) for _ in range(100_000)]
+    encode, text = _block_encoder(word_tokenizer_definition()), " ".join(words)
+    with Profile() as profile:
+        found = encode(pa.array([text]))
+    assert found.to_pylist() == [ids[:-1].tobytes() for _, ids in expected_ids([(1, text)])]
+    assert sum(entry.callcount for entry in profile.getstats()) < len(words)
+
+
+def test_words_merged_in_arrays_have_the_ids_of_the_library():
+    # Words made up for the test: characters of all planes beside others, and runs on both sides of a long piece.
+    characters = [chr(code) for code in (*range(0x3000), *range(0x3000, 0xD800, 37), *range(0xE000, 0x110000, 101))]
+    words = [f"{character}a{character}{character}1{character}." for character in characters]
+    words += [f"{run * count}!x" for run in ("a", "ha", "é", "漢", "-", "7") for count in range(1, 120)]
+    tokenizer = Tokenizer.from_str(word_tokenizer_definition())
+    merges = WordMerges.of(tokenizer)
+    covered = pa.array(words).filter(merges.covers(pa.array(words)))
+    assert len(covered) > 10_000
+    expected = expected_ids(list(enumerate(covered.to_pylist())))
+    assert merges.encode(covered, np.dtype("<u4")).to_pylist() == [ids[:-1].tobytes() for _, ids in expected]
+    assert not merges.covers(pa.array(["it's", "e\u0301", "\u1100\u1161", "a\u00a0b", "a<|endoftext|>"])).any()
+
+
+def test_narrow_ids_take_half_the_bytes_and_hash_like_wide_ones(spark):
+    tokenizer_file, rows = queries.tokenizer_file(queries.WORD_TOKENIZER), documents(spark, ODD_DOCUMENTS)
+    narrow = tokenize(rows, tokenizer_file, 1, narrowest_id_type(tokenizer_file, 1), with_hash=True)
+    wide = tokenize(rows, tokenizer_file, 1).withColumn("row_hash", F.xxhash64("doc_id", "ids"))
+    assert tuples(narrow) == in_order(
+        (doc_id, np.frombuffer(ids, "<u4").astype("<u2").tobytes(), row_hash) for doc_id, ids, row_hash in tuples(wide)
+    )
+
+
+@pytest.mark.parametrize(("word_id", "end_id"), [(65_535, 1), (65_536, 1), (65_535, 65_536)])
+def test_ids_beyond_sixteen_bits_are_kept(spark, tmp_path, word_id, end_id):
+    definition = json.loads(word_tokenizer_definition())
+    definition["model"]["vocab"]["the</w>"], definition["added_tokens"] = word_id, []
+    (tokenizer_file := tmp_path / "tokenizer.json").write_text(json.dumps(definition))
+    pieces = pack(documents(spark, [(1, "the")]), str(tokenizer_file), end_id=end_id)
+    assert tuples(pieces, "ids") == [(np.array([word_id, end_id], "<u4").tobytes(),)]
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     rows = [(1, "a b c d"), (2, "a b c"), (3, "a b"), (4, "c d")]
     pieces = pack(documents(spark, rows), queries.tokenizer_file(queries.WORD_TOKENIZER), window=6)
